@@ -1,0 +1,60 @@
+"""Streams that only append rows to a table of their own.
+
+Spark's file sink logs the files of each micro-batch, which makes these exactly-once as they are.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tallybook.operators.invoicing import late_events
+from tallybook.sources.files import Files
+from tallybook.sources.literal import literal_frame
+from tallybook.sources.tables import USAGE_EVENTS, Table, ddl
+from tallybook.sources.warehouse import Warehouse
+from tallybook.streaming.ingest import RESEND_HORIZON, drop_recent_resends
+from tallybook.streaming.runner import writer_for
+
+LATE_EVENTS = Table(
+    "late_events",
+    {name: USAGE_EVENTS.columns[name] for name in ("event_id", "customer_id", "meter", "quantity")}
+    | {"usage_period": "string", "closes_missed": "bigint", "late_by_us": "bigint"},
+)
+LIVE_EVENTS = Table("live_events", USAGE_EVENTS.columns)
+
+
+def start_late_routing(
+    events: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
+) -> StreamingQuery:
+    """Append the events that missed a close to ``LATE_EVENTS``.
+
+    The cutoffs are read when the stream starts, so restart it after closing a month.
+    """
+    late = late_events(events, warehouse.snapshot().calendar().closes)
+    return _append(late, warehouse, LATE_EVENTS, interval)
+
+
+def start_live_events(
+    requests: DataFrame,
+    warehouse: Warehouse,
+    interval: timedelta | None = None,
+    horizon: timedelta = RESEND_HORIZON,
+) -> StreamingQuery:
+    """Append a request stream's events to ``LIVE_EVENTS``, without recent re-sends."""
+    return _append(drop_recent_resends(requests, horizon), warehouse, LIVE_EVENTS, interval)
+
+
+def read_appended(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of all finished micro-batches."""
+    spark, folder = warehouse.spark, f"{warehouse.root}/{table.name}"
+    if not Files(spark, folder).exists(folder):
+        return literal_frame(spark, [], ddl(table.columns))
+    return spark.read.schema(ddl(table.columns)).parquet(folder)
+
+
+def _append(
+    rows: DataFrame, warehouse: Warehouse, table: Table, interval: timedelta | None
+) -> StreamingQuery:
+    writer = writer_for(rows, warehouse, table.name, interval)
+    return writer.format("parquet").start(f"{warehouse.root}/{table.name}")

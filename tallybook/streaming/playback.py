@@ -1,0 +1,49 @@
+"""Playing a stored table back as a stream, to fill a new stream's tables from history."""
+
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallybook.functions.times import instant
+from tallybook.sources.files import Files
+from tallybook.sources.inputs import stream_input
+from tallybook.sources.scratch import scratch_folder
+from tallybook.sources.tables import Table
+
+SLICES = 3
+
+
+class Playback:
+    """A table's rows, released into ``stream`` in a few slices in order of ``received_at``.
+
+    Rows received at the same instant stay in one slice, so any finer order among them holds too.
+    """
+
+    def __init__(self, table: Table, rows: DataFrame, slices: int = SLICES):
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "playback")
+        self._files, self._slices = Files(spark, folder), slices
+        self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
+        self._files.make_folder(self._released)
+        self.stream = stream_input(spark, table, self._released)
+
+        shares = [step / slices for step in range(1, slices + 1)]
+        ends = rows.agg(F.percentile_approx("received_at", shares, 100)).first()[0] or []
+        passed = [(F.col("received_at") > instant(end)).cast("int") for end in ends[:-1]]
+        sliced = rows.select(*table.columns, sum(passed, F.lit(0)).alias("slice"))
+        sliced.write.partitionBy("slice").parquet(self._waiting)
+
+    def release(self) -> Iterator[str]:
+        """Hand the stream one more slice at each step, and yield that slice's folder."""
+        for number in range(self._slices):
+            waiting, released = f"{self._waiting}/slice={number}", f"{self._released}/{number}"
+            if self._files.exists(waiting):
+                self._files.move(waiting, released)
+                yield released
+
+    def drain_into(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Run a stream that stops when it is drained, resuming it for each slice."""
+        for _ in self.release():
+            start(self.stream).awaitTermination()
