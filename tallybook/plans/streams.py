@@ -1,0 +1,98 @@
+"""Queries that play stored tables back through the streaming jobs and return what those built."""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallybook.operators.monitoring import rollup_freshness
+from tallybook.operators.rollup import CELL, days_with_new_events
+from tallybook.sources.inputs import read_input
+from tallybook.sources.tables import (
+    INGEST_REQUESTS,
+    ROLLUP_FRESHNESS,
+    RUNNING_ESTIMATES,
+    TIER_NOTICES,
+    USAGE_EVENTS,
+    USAGE_HOURLY,
+    Table,
+)
+from tallybook.sources.warehouse import Warehouse, open_tables, working_copy
+from tallybook.streaming import appends, charges
+from tallybook.streaming.ingest import start_ingestion
+from tallybook.streaming.playback import Playback
+from tallybook.streaming.rollup import follow_store, start_rollup
+from tallybook.streaming.runner import StartStream, running
+
+_POLL = timedelta(milliseconds=100)
+_FRESHNESS_COMMITS = 6
+
+
+def stream_ingest_events(spark: SparkSession, location: str) -> DataFrame:
+    """Ingest the waiting requests as a stream, and list the events that it adds to the store."""
+    warehouse = working_copy(spark, location)
+    position = warehouse.snapshot().position(USAGE_EVENTS)
+    _play(warehouse, INGEST_REQUESTS, start_ingestion)
+    return warehouse.snapshot().added_since(USAGE_EVENTS, position).select(*USAGE_EVENTS.columns)
+
+
+def stream_dedupe_bounded_state(spark: SparkSession, location: str) -> DataFrame:
+    """The request stream's events without re-sends, remembering each id for only a day."""
+    warehouse = working_copy(spark, location)
+    _play(warehouse, INGEST_REQUESTS, appends.start_live_events)
+    return appends.read_appended(warehouse, appends.LIVE_EVENTS)
+
+
+def stream_hourly_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly usage as the rollup stream builds it, with no event too late to count."""
+    warehouse = working_copy(spark, location)
+    _play(warehouse, USAGE_EVENTS, start_rollup)
+    return warehouse.snapshot().read(USAGE_HOURLY).select(*CELL, "quantity")
+
+
+def stream_requests_to_daily_usage(spark: SparkSession, location: str) -> DataFrame:
+    """Run ingestion and the rollup as chained streams, and list the days that gained usage."""
+    warehouse = working_copy(spark, location)
+    position = warehouse.snapshot().position(USAGE_EVENTS)
+    with running(follow_store(warehouse, _POLL)):
+        _play(warehouse, INGEST_REQUESTS, start_ingestion)
+    tables = warehouse.snapshot()
+    added = tables.added_since(USAGE_EVENTS, position)
+    return days_with_new_events(tables.read(USAGE_HOURLY), added)
+
+
+def stream_rollup_freshness(spark: SparkSession, location: str) -> DataFrame:
+    """Store the events again under a running rollup stream, and measure how long they wait."""
+    events, warehouse = open_tables(spark, location).read(USAGE_EVENTS), working_copy(spark)
+    playback = Playback(USAGE_EVENTS, events, _FRESHNESS_COMMITS)
+    with running(follow_store(warehouse, _POLL, log_freshness=True)):
+        for folder in playback.release():
+            arrived = read_input(spark, USAGE_EVENTS, folder)
+            warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: arrived})
+    return rollup_freshness(warehouse.snapshot().read(ROLLUP_FRESHNESS))
+
+
+def stream_running_estimates(spark: SparkSession, location: str) -> DataFrame:
+    """Each customer's estimated bill per month, as the estimate stream keeps it."""
+    warehouse = working_copy(spark, location)
+    _play(warehouse, USAGE_EVENTS, charges.start_estimates)
+    return warehouse.snapshot().read(RUNNING_ESTIMATES)
+
+
+def stream_tier_crossings(spark: SparkSession, location: str) -> DataFrame:
+    """One notice for each time that a customer's month enters a higher tier."""
+    warehouse = working_copy(spark, location)
+    _play(warehouse, USAGE_EVENTS, charges.start_tier_notices)
+    return warehouse.snapshot().read(TIER_NOTICES)
+
+
+def stream_late_event_routing(spark: SparkSession, location: str) -> DataFrame:
+    """The events that the stream sets aside because their month had closed when they arrived."""
+    warehouse = working_copy(spark, location)
+    _play(warehouse, USAGE_EVENTS, appends.start_late_routing)
+    return appends.read_appended(warehouse, appends.LATE_EVENTS)
+
+
+def _play(warehouse: Warehouse, table: Table, start: StartStream) -> None:
+    playback = Playback(table, warehouse.snapshot().read(table))
+    playback.drain_into(partial(start, warehouse=warehouse))
