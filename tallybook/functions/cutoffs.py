@@ -1,6 +1,7 @@
 """Where an event stands against the cutoffs of closed months.
 
-The filters also name the partition column ``received_day``, which lets Spark skip whole folders.
+Spark cannot skip Parquet data by a ``timestamp_ntz``, so the filters repeat their bound on the derived
+dates: ``received_month`` skips folders and ``received_day`` skips row groups.
 """
 
 from collections.abc import Sequence
@@ -15,34 +16,44 @@ from tallybook.periods import Close
 
 def received_by(moment: datetime) -> Column:
     """The event arrived at or before ``moment``."""
-    return (F.col("received_day") <= moment.date()) & (F.col("received_at") <= instant(moment))
+    return _received_dates("<=", moment) & (F.col("received_at") <= instant(moment))
 
 
 def received_after(moment: datetime | None) -> Column:
     """The event arrived later than ``moment``. Without a moment, every event did."""
     if moment is None:
         return F.lit(True)
-    return (F.col("received_day") >= moment.date()) & (F.col("received_at") > instant(moment))
+    return _received_dates(">=", moment) & (F.col("received_at") > instant(moment))
 
 
 def covered_by(close: Close) -> Column:
     """The event is billed by ``close`` or by an earlier close."""
-    return (F.col("usage_month") <= close.period.first_day) & received_by(close.cutoff)
+    return _is_due(close) & received_by(close.cutoff)
 
 
 def billing_month(closes: Sequence[Close]) -> Column:
     """The month of the first of ``closes`` that covers the event, or null."""
-    months = [F.when(covered_by(close), close.period.first_day) for close in closes]
+    months = [F.when(_is_due(c) & _is_in_time(c), c.period.first_day) for c in closes]
     return F.coalesce(*months, F.lit(None).cast("date"))
 
 
 def missed_cutoffs(closes: Sequence[Close]) -> Column:
     """The cutoffs, oldest first, that would have billed the event had it been there in time."""
-    missed = [
-        F.when(
-            (F.col("usage_month") <= close.period.first_day) & received_after(close.cutoff),
-            instant(close.cutoff),
-        )
-        for close in closes
-    ]
+    missed = [F.when(_is_due(c) & ~_is_in_time(c), instant(c.cutoff)) for c in closes]
     return F.array_compact(F.array(*missed).cast("array<timestamp_ntz>"))
+
+
+def _received_dates(comparison: str, moment: datetime) -> Column:
+    day = moment.date()
+    return F.expr(
+        f"received_month {comparison} date'{day.replace(day=1)}'"
+        f" and received_day {comparison} date'{day}'"
+    )
+
+
+def _is_due(close: Close) -> Column:
+    return F.col("usage_month") <= close.period.first_day
+
+
+def _is_in_time(close: Close) -> Column:
+    return F.col("received_at") <= instant(close.cutoff)

@@ -25,7 +25,7 @@ def utc_now() -> datetime:
 
 def instant(moment: datetime) -> Column:
     """``moment`` as a literal."""
-    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz'{as_utc(moment).isoformat()}'")
 
 
 def day_of(time: Column | str) -> Column:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybook.errors import CheckFailed, WriteConflict
 from tallybook.functions.cutoffs import received_after, received_by
@@ -51,22 +52,22 @@ def run_pass(
         return events if received_through is None else events.where(received_by(received_through))
 
     events, last_pass = visible(base.read(USAGE_EVENTS)), base.marks.get(PASS_MARK)
-    if last_pass is None:
-        dirty = materialize(rollup.hourly_cells(events))
-        changed = rollup.changed_cells(dirty, base.read(USAGE_HOURLY))
-    else:
-        since = datetime.fromisoformat(last_pass["watermark"]) - overlap
-        unseen = visible(base.added_since(USAGE_EVENTS, last_pass["position"]))
-        dirty = materialize(rollup.touched_cells(events.where(received_after(since)).union(unseen)))
-        changed = _changes(base, events, dirty)
     watermark = min(at, received_through or at)
-    stored = warehouse.commit(
-        base,
-        add={USAGE_HOURLY: changed.withColumn("updated_at", instant(at))},
-        marks=_progress(base, watermark),
-    )
+    progress = _progress(base, watermark)
+    if last_pass is None:
+        cells = rollup.hourly_cells(events).withColumn("updated_at", instant(at))
+        stored = warehouse.commit(base, replace={USAGE_HOURLY: cells}, marks=progress)
+        created = stored.read(USAGE_HOURLY).count()
+        return PassReport(watermark, created, created)
+
+    since = datetime.fromisoformat(last_pass["watermark"]) - overlap
+    unseen = visible(base.added_since(USAGE_EVENTS, last_pass["position"]))
+    dirty = materialize(rollup.touched_cells(events.where(received_after(since)).union(unseen)))
+    updates = _recompute(base, events, dirty, at)
+    stored = warehouse.commit(base, add={USAGE_HOURLY: updates}, marks=progress)
     written = stored.added_since(USAGE_HOURLY, base.position(USAGE_HOURLY))
-    return PassReport(watermark, dirty.count(), written.count())
+    changed = written.where(F.col("updated_at") == instant(at))
+    return PassReport(watermark, dirty.count(), changed.count())
 
 
 def rebuild_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
@@ -76,8 +77,9 @@ def rebuild_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataF
     cells = materialize(rollup.touched_cells(rollup.occurred_between(events, start, end)))
     hour = timedelta(hours=1)
     whole_hours = rollup.occurred_between(events, start - hour, end + hour)
-    changed = materialize(_changes(base, whole_hours, cells))
-    warehouse.commit(base, add={USAGE_HOURLY: changed.withColumn("updated_at", instant(utc_now()))})
+    updates = materialize(_recompute(base, whole_hours, cells, utc_now()))
+    warehouse.commit(base, add={USAGE_HOURLY: updates})
+    changed = updates.where("not (quantity <=> old_quantity)")
     return changed.selectExpr(*rollup.CELL, "old_quantity", "quantity as new_quantity")
 
 
@@ -90,9 +92,9 @@ def verify_total(tables: Snapshot) -> None:
         raise CheckFailed(f"the rollup holds {rolled_up}, but the events add up to {raw}")
 
 
-def _changes(base: Snapshot, events: DataFrame, cells: DataFrame) -> DataFrame:
+def _recompute(base: Snapshot, events: DataFrame, cells: DataFrame, at: datetime) -> DataFrame:
     fresh = rollup.recompute_cells(events, cells)
-    return rollup.changed_cells(fresh, base.lookup(USAGE_HOURLY, cells))
+    return rollup.replace_cells(fresh, base.lookup(USAGE_HOURLY, cells), at)
 
 
 def _progress(base: Snapshot, watermark: datetime) -> dict:

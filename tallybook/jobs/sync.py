@@ -21,6 +21,7 @@ from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import CRM_SYNC_LOG, INVOICE_LINES, INVOICES
 from tallybook.sources.warehouse import Snapshot, Warehouse
+from tallybook.threads import side_by_side
 
 RETRY_PAUSE = timedelta(seconds=0.5)
 
@@ -123,11 +124,13 @@ def attempt_steps(warehouse: Warehouse, period: Period, records: DataFrame) -> I
     used = base.marks.get(_ATTEMPTS_MARK, {})
     attempt_no = used.get(str(period), 0) + 1
     warehouse.commit(base, marks={_ATTEMPTS_MARK: used | {str(period): attempt_no}})
-    sizes = dict(records.groupBy("entity").count().collect())
+    standing = crm_sync.with_send_reason(records, base.read(CRM_SYNC_LOG))
+    due = materialize(standing.where("reason is not null"))
+    in_month, to_send = side_by_side(warehouse.spark, _count_by_entity, [records, due])
     for entity in ENTITIES:
-        step = send(warehouse, records, entities=[entity])
-        skipped = sizes.get(entity.name, 0) - step.sent
-        yield StepReport(attempt_no, entity.name, step.sent, skipped, step.failed)
+        sent = to_send.get(entity.name, 0)
+        failed = send(warehouse, due, force=True, entities=[entity]).failed if sent else 0
+        yield StepReport(attempt_no, entity.name, sent, in_month.get(entity.name, 0) - sent, failed)
 
 
 def sync_with_retries(
@@ -203,6 +206,10 @@ def current_export(tables: Snapshot, period: Period) -> str:
         raise NotFound(f"{period} has not been exported") from None
 
 
+def _count_by_entity(records: DataFrame) -> dict[str, int]:
+    return dict(records.groupBy("entity").count().collect())
+
+
 def _finish_attempts(warehouse: Warehouse, month: str, succeeded: bool) -> None:
     base = warehouse.snapshot()
     open_attempts = {m: n for m, n in base.marks.get(_ATTEMPTS_MARK, {}).items() if m != month}

@@ -10,7 +10,6 @@ from tallybook.operators.groups import ROWS_PER_TASK, running_sum, up_to_row
 from tallybook.operators.rating import join_tiers, with_charges
 from tallybook.operators.rollup import METER_MONTH, daily_totals, monthly_usage, with_usage_period
 from tallybook.periods import Close
-from tallybook.sources.scratch import materialize
 
 _ARRIVAL = ["received_at", "event_id"]
 _CUSTOMER_MONTH = ["customer_id", "usage_month"]
@@ -95,28 +94,24 @@ def event_costs(
 
 
 def tier_crossings(
-    events: DataFrame, totals: DataFrame, prices: DataFrame, rows_per_task: int = ROWS_PER_TASK
+    events: DataFrame, earlier: DataFrame, prices: DataFrame, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """The event with which a month's usage entered each tier after the first.
 
-    ``totals`` has each group's ``earlier_quantity`` before ``events`` and its ``quantity`` after
-    them. It shows which groups pass a bound at all, and only their events are put in order.
+    ``earlier`` is the ``monthly_usage`` from before ``events``. Its rows have no arrival time, so they
+    sort first and open each running sum without a join.
     """
-    passed = F.expr(
-        "tier.tier_no > 1 and earlier_quantity <= tier.lower_bound and tier.lower_bound < quantity"
+    opening = earlier.select(*METER_MONTH, "quantity")
+    both = events.unionByName(opening, allowMissingColumns=True)
+    running = _with_running_quantity(both, rows_per_task).where("event_id is not null")
+    enters = F.expr(
+        "tier.tier_no > 1 and tier.lower_bound < running_quantity"
+        " and running_quantity - quantity <= tier.lower_bound"
     )
-    bounds = materialize(
-        join_tiers(totals, prices, passed).select(
-            *METER_MONTH, "earlier_quantity", "tier.tier_no", "tier.lower_bound"
-        )
-    )
-    candidates = events.join(bounds, METER_MONTH, "left_semi")
     return with_usage_period(
-        _with_running_quantity(candidates, rows_per_task)
-        .join(bounds, METER_MONTH)
-        .withColumn("running_quantity", F.expr("earlier_quantity + running_quantity").cast(TOTAL))
-        .where("running_quantity - quantity <= lower_bound and lower_bound < running_quantity")
-        .select(*METER_MONTH, "tier_no", "event_id", "received_at", "running_quantity")
+        join_tiers(running, prices, enters).select(
+            *METER_MONTH, "tier.tier_no", "event_id", "received_at", "running_quantity"
+        )
     )
 
 

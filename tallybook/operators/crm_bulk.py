@@ -1,11 +1,11 @@
 """Reading the result files of the CRM's bulk uploads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.csv_text import csv_fields, csv_header, csv_records, unquoted
+from tallybook.functions.times import hour_of
 from tallybook.operators.crm_records import ENTITIES, RECORD
-from tallybook.sources.scratch import materialize
 
 MAX_ATTEMPTS = 5
 NOT_PROCESSED = "not processed"
@@ -44,25 +44,45 @@ def upload_outcomes(jobs: DataFrame) -> DataFrame:
 
 
 def dead_letters(outcomes: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The records whose last ``max_attempts`` or more uploads have all failed."""
-    attempts = materialize(
-        outcomes.select(
-            *RECORD, "success", "error_text", F.struct("finished_at", "job_id").alias("turn")
-        )
+    """The records whose last ``max_attempts`` or more uploads have all failed.
+
+    Attempts are reduced hour by hour first, so a record that is retried without end has at most one
+    row per hour by the time that its history is looked at as a whole.
+    """
+    is_failure = ~F.col("success")
+    attempts = outcomes.select(
+        *RECORD,
+        hour_of("finished_at").alias("hour"),
+        F.struct("finished_at", "job_id").alias("turn"),
+        "success",
+        is_failure.cast("long").alias("failed_attempts"),
+        F.when(is_failure, F.col("finished_at")).alias("first_failed_at"),
+        F.col("error_text").alias("last_error"),
     )
-    last_successes = attempts.where("success").groupBy(RECORD).agg(F.max("turn").alias("last_ok"))
+    streaks = _since_last_success(_since_last_success(attempts, [*RECORD, "hour"]), RECORD)
+    return streaks.where(F.col("failed_attempts") >= max_attempts).selectExpr(
+        *RECORD,
+        "failed_attempts",
+        "first_failed_at",
+        "turn.finished_at as last_failed_at",
+        "last_error",
+    )
+
+
+def _since_last_success(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge consecutive spans of attempts, each of which counts its failures after any success."""
+    last_success = F.max(F.when(F.col("success"), F.col("turn"))).over(Window.partitionBy(keys))
     return (
-        attempts.where("not success")
-        .join(last_successes, RECORD, "left")
-        .where("last_ok is null or turn > last_ok")
-        .groupBy(RECORD)
+        spans.withColumn("last_success", last_success)
+        .where("last_success is null or turn >= last_success")
+        .groupBy(keys)
         .agg(
-            F.count("*").alias("failed_attempts"),
-            F.min("turn.finished_at").alias("first_failed_at"),
-            F.max("turn.finished_at").alias("last_failed_at"),
-            F.max_by("error_text", "turn").alias("last_error"),
+            F.max("turn").alias("turn"),
+            F.bool_or("success").alias("success"),
+            F.sum("failed_attempts").alias("failed_attempts"),
+            F.min("first_failed_at").alias("first_failed_at"),
+            F.max_by("last_error", "turn").alias("last_error"),
         )
-        .where(F.col("failed_attempts") >= max_attempts)
     )
 
 

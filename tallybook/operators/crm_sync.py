@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import TOTAL
@@ -36,27 +36,22 @@ def upsert_outcomes(
 
     New ids are hashes of the record's key and ``id_seed``, so a retried task makes the same ones.
     """
-    parents = crm[ACCOUNT].select("external_id", "crm_id")
-    outcomes = {}
-    for entity in (entity for entity in ENTITIES if entity in entities):
-        rows = records.where(F.col("entity") == entity.name)
-        error = F.when(F.expr("coalesce(external_id, '') = ''"), "missing external id")
-        if entity.has_parent:
-            rows = rows.join(parents.toDF("parent_customer", "account_id"), "parent_customer", "left")
-            orphaned = joined("no account for customer ", F.ifnull("parent_customer", F.lit("")))
-            error = error.when(F.col("account_id").isNull(), orphaned)
-        existing = crm[entity].selectExpr("external_id", "crm_id as kept_crm_id")
-        new_id = F.substring(F.sha2(F.concat_ws("/", F.lit(id_seed), *RECORD), 256), 1, 32)
-        outcomes[entity] = rows.join(existing, "external_id", "left").withColumns(
-            {
-                "error_text": error,
-                "created": error.isNull() & F.col("kept_crm_id").isNull(),
-                "crm_id": F.when(error.isNull(), F.coalesce("kept_crm_id", new_id)),
-            }
-        )
-        if entity is ACCOUNT:
-            parents = parents.union(outcomes[entity].where("created").select(parents.columns))
-    return stacked(outcomes)
+    held = stacked({e: crm[e].selectExpr("external_id", "crm_id as kept_crm_id") for e in entities})
+    sent = records.where(F.col("entity").isin([entity.name for entity in entities]))
+    rows = sent.join(held, RECORD, "left")
+    error = F.when(F.expr("coalesce(external_id, '') = ''"), "missing external id")
+    if any(entity.has_parent for entity in entities):
+        rows = _with_account_ids(rows, crm[ACCOUNT], id_seed if ACCOUNT in entities else None)
+        is_orphan = (F.col("entity") != ACCOUNT.name) & F.col("account_id").isNull()
+        error = error.when(is_orphan, F.concat_ws(" ", F.lit("no account for customer"), "customer"))
+    crm_id = F.coalesce("kept_crm_id", _new_id(id_seed, F.col("entity"), F.col("external_id")))
+    return rows.withColumns(
+        {
+            "error_text": error,
+            "created": error.isNull() & F.col("kept_crm_id").isNull(),
+            "crm_id": F.when(error.isNull(), crm_id),
+        }
+    )
 
 
 def upserted_rows(outcomes: DataFrame, entity: Entity) -> DataFrame:
@@ -127,3 +122,23 @@ def summary_merge_report(merged: DataFrame, outcomes: DataFrame) -> DataFrame:
         "usage_period",
         f"try_cast(quantity as {TOTAL}) as quantity",
     )
+
+
+def _with_account_ids(rows: DataFrame, accounts: DataFrame, id_seed: str | None) -> DataFrame:
+    """Add the ``account_id`` of each row's ``customer``; with a seed, also if it is only now created.
+
+    A customer has at most one record per meter and month, so its rows can meet in one task.
+    """
+    is_account = F.col("entity") == ACCOUNT.name
+    customer = F.when(is_account, F.col("external_id")).otherwise(F.col("parent_customer"))
+    known = accounts.selectExpr("external_id as customer", "crm_id as account_id")
+    rows = rows.withColumn("customer", customer).join(known, "customer", "left")
+    if id_seed is None:
+        return rows
+    is_sent = F.bool_or(is_account & (F.col("customer") != "")).over(Window.partitionBy("customer"))
+    created_now = F.when(is_sent, _new_id(id_seed, F.lit(ACCOUNT.name), F.col("customer")))
+    return rows.withColumn("account_id", F.coalesce("account_id", created_now))
+
+
+def _new_id(seed: str, entity: Column, external_id: Column) -> Column:
+    return F.substring(F.sha2(joined(seed, "/", entity, "/", external_id), 256), 1, 32)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.money import total
 from tallybook.functions.times import day_of
+from tallybook.operators.accruals import meter_estimates
 from tallybook.operators.crm_records import INVOICE
 from tallybook.operators.groups import last_per_key, top_per_group
-from tallybook.operators.rollup import hourly_cells
+from tallybook.operators.rollup import hourly_cells, monthly_usage
 from tallybook.periods import Period
 
 PAGE_SIZE = 500
@@ -46,6 +47,14 @@ def usage_series(
     )
 
 
+def month_so_far(
+    events: DataFrame, prices: DataFrame, customer_id: str, period: Period
+) -> DataFrame:
+    """One customer's month per meter, with the charge so far and the age of its newest data."""
+    usage = monthly_usage(events.where(F.col("customer_id") == customer_id))
+    return meter_estimates(usage, prices).where(F.col("usage_period") == str(period))
+
+
 def invoice_pages(
     invoices: DataFrame,
     sync_log: DataFrame,

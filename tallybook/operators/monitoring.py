@@ -7,7 +7,7 @@ rows, so they need one scan and shuffle next to nothing.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.times import day_of, micros_between, month_of, period_text
+from tallybook.functions.times import day_of, micros_between, period_text
 from tallybook.operators.percentiles import exact_percentiles
 
 # A quantile's rank is off by at most 1 / accuracy of the group's size.
@@ -24,8 +24,7 @@ def arrival_lag() -> Column:
 
 def lag_percentiles(events: DataFrame) -> DataFrame:
     """Exact percentiles of arrival lag per meter and month of arrival."""
-    arrivals = events.withColumn("received_month", month_of("received_at"))
-    return exact_percentiles(arrivals, ["meter", "received_month"], arrival_lag()).select(
+    return exact_percentiles(events, ["meter", "received_month"], arrival_lag()).select(
         "meter",
         period_text("received_month").alias("received_period"),
         F.col("count").alias("events"),

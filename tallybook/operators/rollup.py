@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import total
 from tallybook.functions.times import day_of, hour_of, instant, month_of, period_text
 from tallybook.periods import Period
-from tallybook.sources.tables import in_partitions_of
+from tallybook.sources.tables import partitions_in
 
 CELL = ["customer_id", "meter", "hour_start"]
 METER_DAY = ["customer_id", "meter", "usage_day"]
@@ -80,15 +80,24 @@ def touched_cells(events: DataFrame) -> DataFrame:
 
 
 def recompute_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
-    """Sum all events of the given cells afresh. Doing so twice can never count an event twice."""
-    nearby = _with_hour(in_partitions_of(events, cells, "usage_month"))
-    return nearby.groupBy(CELL).agg(*_measures()).join(cells, CELL, "left_semi")
+    """Sum all events of the given cells afresh. Doing so twice can never count an event twice.
+
+    Spark moves the join below the sum if ``cells`` is small enough to broadcast. Otherwise events
+    are summed first, and a busy cell reaches the join as a single row.
+    """
+    nearby = events.where(F.col("usage_month").isin(partitions_in(cells, "usage_month")))
+    return hourly_cells(nearby).join(cells, CELL, "left_semi")
+
+
+def replace_cells(fresh: DataFrame, stored: DataFrame, at: datetime) -> DataFrame:
+    """The rows to upsert so that the stored cells become the ``fresh`` ones."""
+    return _updates(_beside_stored(fresh, stored), at)
 
 
-def changed_cells(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``fresh`` cells that are new or differ from the stored ones, with ``old_quantity``."""
-    old = stored.selectExpr(*CELL, "quantity as old_quantity")
-    return fresh.join(old, CELL, "left").where("not (quantity <=> old_quantity)")
+def add_to_cells(gains: DataFrame, stored: DataFrame, at: datetime) -> DataFrame:
+    """The rows to upsert so that the stored cells grow by the ``hourly_cells`` of new events."""
+    sums = {name: F.expr(f"{name} + coalesce(old_{name}, 0)") for name in ("quantity", "events")}
+    return _updates(_beside_stored(gains, stored).withColumns(sums), at)
 
 
 def compare_with_events(cells: DataFrame, events: DataFrame) -> DataFrame:
@@ -134,6 +143,19 @@ def with_usage_period(rows: DataFrame) -> DataFrame:
     return shown.withColumnRenamed("usage_month", "usage_period")
 
 
+def _beside_stored(cells: DataFrame, stored: DataFrame) -> DataFrame:
+    old = (f"{name} as old_{name}" for name in ("quantity", "events", "updated_at"))
+    return cells.join(stored.selectExpr(*CELL, *old), CELL, "left")
+
+
+def _updates(paired: DataFrame, at: datetime) -> DataFrame:
+    """Only what differs is written, and ``updated_at`` moves only when the quantity does."""
+    same_quantity = F.expr("quantity <=> old_quantity")
+    updated_at = F.when(same_quantity, F.col("old_updated_at")).otherwise(instant(at))
+    differing = paired.where(~same_quantity | F.expr("events != old_events"))
+    return differing.withColumn("updated_at", updated_at)
+
+
 def _with_hour(events: DataFrame) -> DataFrame:
     return events.withColumn("hour_start", hour_of("occurred_at"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallybook.jobs.rollup import rebuild, run_pass
 from tallybook.operators import dashboard, monitoring, rollup
-from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import INVOICES, USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import open_tables, working_copy
 
@@ -17,10 +16,8 @@ PASS_TIMES = (datetime(2026, 4, 1), datetime(2026, 5, 15, 12, 30), datetime(2026
 
 def hourly_usage(spark: SparkSession, location: str) -> DataFrame:
     """Build the whole hourly usage table from the events in one batch."""
-    warehouse = working_copy(spark, location)
-    cells = materialize(rollup.hourly_cells(warehouse.snapshot().read(USAGE_EVENTS)))
-    rebuild(warehouse, cells)
-    return cells.drop("updated_at")
+    tables = rebuild(working_copy(spark, location))
+    return tables.read(USAGE_HOURLY).select(*rollup.CELL, "quantity", "events")
 
 
 def incremental_hourly_rollup(

@@ -3,7 +3,6 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybook.functions.money import AMOUNT, TOTAL
 
@@ -11,8 +10,8 @@ TIME = "timestamp_ntz"
 
 
 @dataclass(frozen=True)
-class Partition:
-    """A folder level of a table, with the SQL that derives it from a row."""
+class Derived:
+    """A column that is computed from a row and stored with it, so that readers can skip files."""
 
     type: str
     expression: str
@@ -29,16 +28,17 @@ class Table:
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
-    partitions: dict[str, Partition] = field(default_factory=dict)
+    derived: dict[str, Derived] = field(default_factory=dict)
+    partitions: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        return self.columns | {name: level.type for name, level in self.partitions.items()}
+        return self.columns | {name: column.type for name, column in self.derived.items()}
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly this table's columns and types, followed by its partitions."""
+        """``rows`` with exactly this table's columns and types, followed by the derived ones."""
         selected = {name: f"cast({name} as {kind})" for name, kind in self.columns.items()}
-        selected |= {name: level.expression for name, level in self.partitions.items()}
+        selected |= {name: column.expression for name, column in self.derived.items()}
         return rows.selectExpr(*(f"{sql} as {name}" for name, sql in selected.items()))
 
 
@@ -46,21 +46,20 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def in_partitions_of(rows: DataFrame, others: DataFrame, level: str) -> DataFrame:
-    """``rows`` cut down to the partitions that ``others`` has rows in, so no others are read.
+def partitions_in(rows: DataFrame, level: str) -> list:
+    """The partitions that ``rows`` fall in, for a filter that keeps all others from being read.
 
-    Partitions are days or months: the calendar bounds the list, not the amount of data.
+    Partitions are months: the calendar bounds the list, not the amount of data.
     """
-    wanted = [row[0] for row in others.select(level).distinct().collect()]
-    return rows.where(F.col(level).isin(wanted))
+    return [row[0] for row in rows.select(level).distinct().collect()]
 
 
 def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
-def _month_of(column: str) -> Partition:
-    return Partition("date", f"trunc(cast({column} as date), 'month')")
+def _month_of(column: str) -> Derived:
+    return Derived("date", f"trunc(cast({column} as date), 'month')")
 
 
 # Ingestion. Events are filed by when they happened and by when they arrived, because a close
@@ -77,10 +76,12 @@ USAGE_EVENTS = Table(
         "occurred_at": TIME,
         "received_at": TIME,
     },
-    partitions={
+    derived={
         "usage_month": _month_of("occurred_at"),
-        "received_day": Partition("date", "cast(received_at as date)"),
+        "received_month": _month_of("received_at"),
+        "received_day": Derived("date", "cast(received_at as date)"),
     },
+    partitions=("usage_month", "received_month"),
 )
 REFUSED_REQUESTS = Table(
     "refused_requests", INGEST_REQUESTS.columns | _text("reason"), key=("request_id",)
@@ -95,14 +96,21 @@ REFUSED_LINES = Table(
 
 USAGE_HOURLY = Table(
     "usage_hourly",
-    {**_text("customer_id", "meter"), "hour_start": TIME, "quantity": TOTAL, "updated_at": TIME},
+    {
+        **_text("customer_id", "meter"),
+        "hour_start": TIME,
+        "quantity": TOTAL,
+        "events": "bigint",
+        "updated_at": TIME,
+    },
     key=("customer_id", "meter", "hour_start"),
-    partitions={"usage_month": _month_of("hour_start")},
+    derived={"usage_month": _month_of("hour_start")},
+    partitions=("usage_month",),
 )
 ROLLUP_FRESHNESS = Table(
     "rollup_freshness",
-    {"store_version": "bigint", "stored_at": TIME, "visible_at": TIME, "events": "bigint"},
-    key=("store_version",),
+    {"event_write_no": "bigint", "stored_at": TIME, "visible_at": TIME, "events": "bigint"},
+    key=("event_write_no",),
 )
 
 
@@ -111,7 +119,7 @@ def _running_totals(name: str) -> Table:
         name,
         {**_text("customer_id", "meter"), "usage_month": "date", "quantity": TOTAL, "events": "bigint"},
         key=("customer_id", "meter", "usage_month"),
-        partitions={"usage_month": Partition("date", "usage_month")},
+        partitions=("usage_month",),
     )
 
 
@@ -182,7 +190,7 @@ INVOICES = Table(
         "content_hash": "string",
         "created_at": TIME,
     },
-    partitions={"billing_period": Partition("string", "billing_period")},
+    partitions=("billing_period",),
 )
 INVOICE_LINES = Table(
     "invoice_lines",
@@ -194,7 +202,8 @@ INVOICE_LINES = Table(
         "unit_price": AMOUNT,
         "amount_cents": "bigint",
     },
-    partitions={"invoice_period": Partition("string", "substring(invoice_id, 5, 7)")},
+    derived={"invoice_period": Derived("string", "substring(invoice_id, 5, 7)")},
+    partitions=("invoice_period",),
 )
 
 # The CRM's records and what is known about uploads to it.
@@ -219,7 +228,7 @@ CRM_SYNC_LOG = Table(
         "synced_at": TIME,
     },
     key=("entity", "external_id"),
-    partitions={"entity": Partition("string", "entity")},
+    partitions=("entity",),
 )
 CRM_BULK_JOBS = Table(
     "crm_bulk_jobs",

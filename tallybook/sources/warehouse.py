@@ -4,7 +4,7 @@ Plain Parquet cannot update rows, nor publish two tables at once, and a month's
 together with their lines and cutoff. So Spark writes every change to a new folder, and a small
 numbered file then names the folders that make up each table::
 
-    <root>/<table>/version=7/attempt=<random>/<partitions>/part-*.parquet
+    <root>/<table>/write_no=3/attempt=<random>/<partitions>/part-*.parquet
     <root>/versions/0000000007.json
 
 Readers follow the newest file. A job that stops halfway leaves only folders that nothing names.
@@ -14,6 +14,7 @@ No file is ever changed or removed.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -30,12 +31,12 @@ from tallybook.periods import Calendar
 from tallybook.sources.files import Files
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl, in_partitions_of
+from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl, partitions_in
 from tallybook.threads import side_by_side
 
 Changes = Mapping[Table, DataFrame]
 
-_VERSION_FOLDER = "/version="
+_WRITE_FOLDER = re.compile(r"(?P<table>.*)/write_no=(?P<number>[0-9]+)/attempt=[^/]+")
 
 
 @dataclass(frozen=True)
@@ -59,19 +60,18 @@ class Snapshot:
         """
         rows = read_folders(self.spark, table, self.folders_of(table))
         if self.folders_of(table):
-            for level in table.partitions.keys() & set(keys.columns):
-                rows = in_partitions_of(rows, keys, level)
+            for level in set(table.partitions) & set(keys.columns):
+                rows = rows.where(F.col(level).isin(partitions_in(keys, level)))
         return self._current(table, rows.join(keys, keys.columns, "left_semi"))
 
-    def position(self, table: Table) -> str | None:
-        """How far ``table`` has been written, for a later ``added_since``."""
-        return next(reversed(self.folders_of(table)), None)
+    def position(self, table: Table) -> int:
+        """The number of the table's last write, for a later ``added_since``."""
+        return max(map(write_no, self.folders_of(table)), default=-1)
 
-    def added_since(self, table: Table, position: str | None) -> DataFrame:
+    def added_since(self, table: Table, position: int) -> DataFrame:
         """The rows written after ``position``, without reading others; all if it was rewritten."""
-        folders = self.folders_of(table)
-        start = folders.index(position) + 1 if position in folders else 0
-        return read_folders(self.spark, table, folders[start:]).drop("version")
+        added = [folder for folder in self.folders_of(table) if write_no(folder) > position]
+        return read_folders(self.spark, table, added).drop("write_no")
 
     def calendar(self) -> Calendar:
         return Calendar.read(self.read(BILLING_PERIODS))
@@ -83,7 +83,7 @@ class Snapshot:
         if table.key and len(self.folders_of(table)) > 1:
             grouping = list(dict.fromkeys([*table.key, *table.partitions]))
             values = [name for name in table.columns if name not in grouping]
-            rows = rows.groupBy(grouping).agg(*(F.max_by(v, "version").alias(v) for v in values))
+            rows = rows.groupBy(grouping).agg(*(F.max_by(v, "write_no").alias(v) for v in values))
         return rows.selectExpr(*table.stored_columns)
 
 
@@ -104,21 +104,19 @@ class Warehouse:
         size. The source is never written to, and has to stay where it is.
         """
         warehouse = cls(spark, root)
-        if warehouse.exists():
-            raise LocationError(f"{root} already holds a warehouse")
-        folders, version = {}, 1
+        folders = {}
         if source is not None:
-            tables, files = open_tables(spark, source), Files(spark, source)
+            files = Files(spark, source)
             if not files.exists(source):
                 raise LocationError(f"{source} does not exist")
-            folders = {name: own for name, own in tables.folders.items() if files.exists(own[0])}
-            version = tables.version + 1
-        warehouse._publish(Snapshot(spark, warehouse.root, version, folders, {}), added=folders)
-        warehouse._files.publish_text(f"{warehouse.root}/first_version", str(version))
+            tables = open_tables(spark, source).folders
+            folders = {name: own for name, own in tables.items() if files.exists(own[-1])}
+        if not warehouse._publish(Snapshot(spark, warehouse.root, 1, folders, {}), added=folders):
+            raise LocationError(f"{root} already holds a warehouse")
         return warehouse
 
     def exists(self) -> bool:
-        return self._files.exists(f"{self.root}/first_version")
+        return self._files.exists(self._version_file(1))
 
     def snapshot(self) -> Snapshot:
         """The newest version. Later commits do not change what it reads."""
@@ -143,7 +141,7 @@ class Warehouse:
         marks has changed since ``base``, nothing is published and ``WriteConflict`` is raised.
         """
         add, replace, marks = add or {}, replace or {}, dict(marks or {})
-        written = self._write_all({**add, **replace}, base.version + 1)
+        written = self._write_all(base, {**add, **replace})
         added = {table.name: [written[table]] for table in add}
         folders = {table.name: [*base.folders_of(table), written[table]] for table in add}
         folders |= {table.name: [written[table]] for table in replace}
@@ -166,9 +164,10 @@ class Warehouse:
         rows = base.read(table).hint("rebalance", *table.partitions)
         return self.commit(base, replace={table: rows})
 
-    def _write_all(self, changes: Changes, version: int) -> dict[Table, str]:
+    def _write_all(self, base: Snapshot, changes: Changes) -> dict[Table, str]:
         def write(table: Table) -> str:
-            folder = f"{self.root}/{table.name}{_VERSION_FOLDER}{version}/attempt={uuid.uuid4()}"
+            number = base.position(table) + 1
+            folder = f"{self.root}/{table.name}/write_no={number}/attempt={uuid.uuid4()}"
             table.conform(changes[table]).write.partitionBy([*table.partitions]).parquet(folder)
             return folder
 
@@ -193,31 +192,32 @@ class Warehouse:
         def is_free(version: int) -> bool:
             return not self._files.exists(self._version_file(version))
 
-        first, span = int(self._files.read_text(f"{self.root}/first_version")), 1
-        while not is_free(first + span):
-            span *= 2
-        return bisect_left(range(first + span), True, lo=first + span // 2, key=is_free) - 1
+        beyond = 2
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_free) - 1
 
 
 def read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
-    """All rows in ``folders``, each with the ``version`` that wrote it; 0 for plain files."""
+    """All rows in ``folders``, superseded or not, each with the ``write_no`` of its folder."""
     parts, by_table_folder = [], {}
     for folder in folders:
-        if folder.endswith(".parquet"):
-            plain = spark.read.schema(ddl(table.columns)).parquet(folder)
-            parts.append(table.conform(plain).selectExpr("*", "0L as version"))
+        if written := _WRITE_FOLDER.fullmatch(folder):
+            by_table_folder.setdefault(written["table"], []).append(folder)
         else:
-            by_table_folder.setdefault(folder.rpartition(_VERSION_FOLDER)[0], []).append(folder)
-    columns = table.stored_columns | {"version": "bigint"}
-    for table_folder, written in by_table_folder.items():
+            plain = spark.read.schema(ddl(table.columns)).parquet(folder)
+            parts.append(table.conform(plain).selectExpr("*", "0L as write_no"))
+    columns = table.stored_columns | {"write_no": "bigint"}
+    for table_folder, writes in by_table_folder.items():
         reader = spark.read.schema(ddl(columns)).option("basePath", table_folder)
-        parts.append(reader.parquet(*written).selectExpr(*columns))
+        parts.append(reader.parquet(*writes).selectExpr(*columns))
     return reduce(DataFrame.union, parts) if parts else literal_frame(spark, [], ddl(columns))
 
 
-def version_of(folder: str) -> int:
-    """The ``version`` that ``read_folders`` gives the rows of a folder."""
-    return 0 if folder.endswith(".parquet") else int(folder.split("/")[-2].split("=")[1])
+def write_no(folder: str) -> int:
+    """A folder's place among its table's writes. Plain files that the table started from are 0."""
+    written = _WRITE_FOLDER.fullmatch(folder)
+    return int(written["number"]) if written else 0
 
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:

@@ -47,7 +47,8 @@ def start_tier_notices(
 
     def changes(batch: DataFrame, tables: Snapshot) -> Changes:
         totals = _advance(batch, tables, TIER_TOTALS, METER_MONTH)
-        notices = accruals.tier_crossings(batch, totals, price_list(tables.read(PRICE_PLANS)))
+        earlier = totals.withColumn("quantity", F.col("earlier_quantity"))
+        notices = accruals.tier_crossings(batch, earlier, price_list(tables.read(PRICE_PLANS)))
         return {TIER_TOTALS: totals, TIER_NOTICES: notices}
 
     return runner.start(events, warehouse, "tier_stream", changes, interval)

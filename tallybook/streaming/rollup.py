@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.errors import WriteConflict
 from tallybook.functions.times import instant, month_of, utc_now
 from tallybook.jobs.rollup import STREAM_MARK
-from tallybook.operators.rollup import CELL, hourly_cells
+from tallybook.operators.rollup import CELL, add_to_cells, hourly_cells
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
-from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_EVENTS, USAGE_HOURLY
-from tallybook.sources.warehouse import Changes, Snapshot, Warehouse, read_folders, version_of
+from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_EVENTS, USAGE_HOURLY, ddl
+from tallybook.sources.warehouse import Changes, Snapshot, Warehouse, read_folders, write_no
 from tallybook.streaming import runner
 
 _COMMITS_PER_BATCH = 1000
@@ -62,25 +62,22 @@ def follow_store(
 
 
 def _cell_changes(events: DataFrame, tables: Snapshot) -> Changes:
-    if tables.folders_of(USAGE_HOURLY) and STREAM_MARK not in tables.marks:
+    gains, now = hourly_cells(events), utc_now()
+    if not tables.folders_of(USAGE_HOURLY):
+        return {USAGE_HOURLY: gains.withColumn("updated_at", instant(now))}
+    if STREAM_MARK not in tables.marks:
         raise WriteConflict("this warehouse's hourly usage is kept by batch jobs")
-    gains = materialize(hourly_cells(events).select(*CELL, "quantity"))
+    gains = materialize(gains)
     touched = gains.select(*CELL, month_of("hour_start").alias("usage_month"))
-    stored = tables.lookup(USAGE_HOURLY, touched).selectExpr(*CELL, "quantity as old_quantity")
-    changed = gains.join(stored, CELL, "left").where("old_quantity is null or quantity != 0")
-    updated = {
-        "quantity": F.expr("quantity + coalesce(old_quantity, 0)"),
-        "updated_at": instant(utc_now()),
-    }
-    return {USAGE_HOURLY: changed.withColumns(updated)}
+    return {USAGE_HOURLY: add_to_cells(gains, tables.lookup(USAGE_HOURLY, touched), now)}
 
 
 def _log_freshness(warehouse: Warehouse, events: DataFrame, stored_at: dict[str, datetime]) -> None:
     visible_at = utc_now()
-    waits = literal_frame(
-        warehouse.spark,
-        [(version_of(folder), at, visible_at) for folder, at in stored_at.items()],
-        "store_version bigint, stored_at timestamp_ntz, visible_at timestamp_ntz",
-    )
-    sizes = events.groupBy(F.col("version").alias("store_version")).agg(F.count("*").alias("events"))
-    warehouse.commit(warehouse.snapshot(), add={ROLLUP_FRESHNESS: sizes.join(waits, "store_version")})
+    sizes = dict(events.groupBy("write_no").count().collect())
+    rows = [
+        (write_no(folder), at, visible_at, sizes.get(write_no(folder), 0))
+        for folder, at in stored_at.items()
+    ]
+    log = literal_frame(warehouse.spark, rows, ddl(ROLLUP_FRESHNESS.columns))
+    warehouse.commit(warehouse.snapshot(), add={ROLLUP_FRESHNESS: log})

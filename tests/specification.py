@@ -1,9 +1,12 @@
 """Running a query's DuckDB specification and holding a DataFrame to it."""
 
+import importlib
 import math
 import os
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -51,3 +54,14 @@ def _rows(table: pa.Table) -> Counter:
         return tuple(value) if isinstance(value, list) else value
 
     return Counter(zip(*(map(comparable, column.to_pylist()) for column in table.columns)))
+
+
+def specified_queries(*modules: ModuleType) -> dict[str, tuple[Callable, str]]:
+    """Each query of the modules that has SQL beside it, by name."""
+    found = {}
+    for module in modules:
+        statements = vars(importlib.import_module(f"{module.__name__}_sql"))
+        for name, query in vars(module).items():
+            if callable(query) and name.upper() in statements and not name.startswith("_"):
+                found[name] = (query, statements[name.upper()])
+    return found
