@@ -114,6 +114,12 @@ def rerate(call: Call) -> None:
     call.show(rerating.changed_invoices(compared), "invoice_id")
 
 
+@commands.add(MONTH_OR_ALL, *ROWS)
+def rerate_lines(call: Call) -> None:
+    """List the invoice lines that today's events and plans would change."""
+    call.show(rerate_jobs.rerate_lines(call.tables(), call.args.month), "invoice_id", *rerating.LINE_KEY)
+
+
 @commands.add(_INVOICE_ID)
 def rerate_invoice(call: Call) -> None:
     """Recompute one invoice and show it beside the stored one."""

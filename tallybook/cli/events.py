@@ -1,7 +1,5 @@
 """Commands that take events in, roll them up and show usage."""
 
-from time import sleep
-
 from pyspark.sql import functions as F
 
 from tallybook.cli.commands import (
@@ -79,10 +77,11 @@ def event(call: Call) -> None:
 @commands.add(_EVERY)
 def rollup(call: Call) -> None:
     """Bring hourly usage up to date by recomputing the cells that have new events."""
-    call.report(rollup_jobs.run_pass(call.warehouse))
-    while call.args.every is not None:
-        sleep(call.args.every.total_seconds())
+    if call.args.every is None:
         call.report(rollup_jobs.run_pass(call.warehouse))
+        return
+    for report in rollup_jobs.run_passes(call.warehouse, call.args.every):
+        call.report(report)
 
 
 @commands.add()

@@ -24,6 +24,7 @@ from tallybook.sources.tables import (
     ddl,
 )
 from tallybook.sources.warehouse import Snapshot, Warehouse
+from tallybook.threads import side_by_side
 
 # The default cutoff lies this far back, so that requests still being ingested fall after it and
 # are billed as late usage next month instead of being missed.
@@ -63,8 +64,11 @@ def close_period(warehouse: Warehouse, period: Period, cutoff: datetime | None =
         close = calendar.admit(period, as_utc(cutoff or utc_now() - CUTOFF_LAG))
         tables = _store(warehouse, tables, close)
     invoices, lines = ledger_of(tables, [period])
-    count, cents = invoices.agg(F.count("*"), whole_sum("total_cents")).first()
-    adjustments = lines.where("kind = 'adjustment'").count()
+    (count, cents), adjustments = side_by_side(
+        warehouse.spark,
+        invoices.agg(F.count("*"), whole_sum("total_cents")).first,
+        lines.where("kind = 'adjustment'").count,
+    )
     return CloseResult(str(period), close.cutoff, already_closed, count, cents, adjustments)
 
 

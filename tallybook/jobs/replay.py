@@ -2,7 +2,9 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import LocationError
@@ -50,7 +52,7 @@ def replay(live: Snapshot, scratch: str, runs: int = 2, seed: int = 1) -> Replay
         folder = f"{scratch}/replay-{run_no}-{uuid.uuid4().hex}"
         return _rebuild(run_no, live, _shuffled_copy(live, folder, f"{seed}/{run_no}"))
 
-    results = side_by_side(live.spark, run, range(1, runs + 1))
+    results = side_by_side(live.spark, *(partial(run, run_no) for run_no in range(1, runs + 1)))
     return ReplayReport(
         results,
         runs_agree=len({result.set_digest for result in results}) == 1,
@@ -73,22 +75,23 @@ def _shuffled_copy(live: Snapshot, folder: str, salt: str) -> Snapshot:
             rows = rows.repartition(place).sortWithinPartitions(place)
         rows.write.parquet(f"{folder}/{table.name}.parquet")
 
-    side_by_side(live.spark, copy, [USAGE_EVENTS, PRICE_PLANS, BILLING_PERIODS])
+    side_by_side(live.spark, *(partial(copy, t) for t in (USAGE_EVENTS, PRICE_PLANS, BILLING_PERIODS)))
     return open_tables(live.spark, folder)
 
 
 def _rebuild(run_no: int, live: Snapshot, copy: Snapshot) -> ReplayRun:
     stored = live.read(INVOICES)
     rebuilt = materialize(assemble(recomputed_lines(copy)).select("invoice_id", "content_hash"))
-    mismatched = materialize(hash_mismatches(stored, rebuilt))
-    first_ids = mismatched.orderBy("invoice_id").limit(REPORTED_IDS).collect()
-    whole = set_digests(rebuilt, F.lit("rebuilt"))["rebuilt"]
-    return ReplayRun(
-        run_no=run_no,
-        events_replayed=copy.read(USAGE_EVENTS).count(),
-        invoices_rebuilt=whole.invoices,
-        stored_invoices=stored.count(),
-        mismatched=mismatched.count(),
-        mismatched_ids=[row.invoice_id for row in first_ids],
-        set_digest=whole.digest,
+    whole, (mismatched, first_ids), events, stored_invoices = side_by_side(
+        live.spark,
+        lambda: set_digests(rebuilt, F.lit("rebuilt"))["rebuilt"],
+        lambda: _count_and_first(hash_mismatches(stored, rebuilt)),
+        copy.read(USAGE_EVENTS).count,
+        stored.count,
     )
+    return ReplayRun(run_no, events, whole.invoices, stored_invoices, mismatched, first_ids, whole.digest)
+
+
+def _count_and_first(ids: DataFrame) -> tuple[int, list[str]]:
+    ids = materialize(ids)
+    return ids.count(), [row.invoice_id for row in ids.orderBy("invoice_id").take(REPORTED_IDS)]

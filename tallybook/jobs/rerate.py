@@ -1,7 +1,5 @@
 """Recomputing closed months with their stored cutoffs and today's plans. Nothing is written."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,25 +8,28 @@ from tallybook.jobs.close import draft_lines, ledger_of
 from tallybook.operators.documents import assemble, stored_documents
 from tallybook.operators.invoicing import invoice_lines
 from tallybook.operators.price_plans import price_list
-from tallybook.operators.rerating import compare_invoices
-from tallybook.periods import Close, Period
+from tallybook.operators.rerating import changed_lines, compare_invoices
+from tallybook.periods import Period
 from tallybook.sources.tables import INVOICE_LINES, INVOICES, PRICE_PLANS, USAGE_EVENTS
 from tallybook.sources.warehouse import Snapshot
 
 
-def recomputed_lines(tables: Snapshot, closes: Sequence[Close] | None = None) -> DataFrame:
-    """The lines of ``closes``, by default all that were made, from one pass over the events."""
-    closes = tables.calendar().closes if closes is None else closes
+def recomputed_lines(tables: Snapshot) -> DataFrame:
+    """The lines of all closed months, from one pass over the events."""
+    closes = tables.calendar().closes
     return invoice_lines(tables.read(USAGE_EVENTS), price_list(tables.read(PRICE_PLANS)), closes)
 
 
 def rerate(tables: Snapshot, period: Period | None = None) -> DataFrame:
     """Every invoice of one closed month, or of all, beside its recomputation."""
-    if period is None:
-        stored = stored_documents(tables.read(INVOICES), tables.read(INVOICE_LINES))
-        return compare_invoices(stored, assemble(recomputed_lines(tables)))
-    lines = draft_lines(tables, tables.calendar().close_of(period))
-    return compare_invoices(stored_documents(*ledger_of(tables, [period])), assemble(lines))
+    invoices, lines, recomputed = _both_sides(tables, period)
+    return compare_invoices(stored_documents(invoices, lines), assemble(recomputed))
+
+
+def rerate_lines(tables: Snapshot, period: Period | None = None) -> DataFrame:
+    """The lines of one closed month, or of all, that a recomputation changes."""
+    _, lines, recomputed = _both_sides(tables, period)
+    return changed_lines(lines, recomputed)
 
 
 def rerate_invoice(tables: Snapshot, invoice_id: str) -> DataFrame:
@@ -42,3 +43,10 @@ def rerate_invoice(tables: Snapshot, invoice_id: str) -> DataFrame:
     recomputed = invoice_lines(events, price_list(tables.read(PRICE_PLANS)), [close])
     stored = (table.where(is_wanted) for table in ledger_of(tables, [close.period]))
     return compare_invoices(stored_documents(*stored), assemble(recomputed))
+
+
+def _both_sides(tables: Snapshot, period: Period | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored invoices, the stored lines and the recomputed lines. An open month is refused."""
+    if period is None:
+        return tables.read(INVOICES), tables.read(INVOICE_LINES), recomputed_lines(tables)
+    return *ledger_of(tables, [period]), draft_lines(tables, tables.calendar().close_of(period))

@@ -1,5 +1,7 @@
 """Keeping the hourly usage table in step with the event store, by recomputing whole cells."""
 
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -10,8 +12,9 @@ from tallybook.errors import CheckFailed, WriteConflict
 from tallybook.functions.cutoffs import received_after, received_by
 from tallybook.functions.money import total
 from tallybook.functions.times import instant, utc_now
+from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.operators import rollup
-from tallybook.sources.scratch import materialize
+from tallybook.sources.scratch import materialize, scratch_scope
 from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import Snapshot, Warehouse
 
@@ -70,6 +73,16 @@ def run_pass(
     return PassReport(watermark, dirty.count(), changed.count())
 
 
+def run_passes(warehouse: Warehouse, pause: timedelta) -> Iterator[PassReport]:
+    """Run one pass after another, for as long as the caller goes on asking for reports."""
+    while True:
+        with scratch_scope():
+            report = run_pass(warehouse)
+        merge_recent_writes(warehouse, [USAGE_HOURLY])
+        yield report
+        time.sleep(pause.total_seconds())
+
+
 def rebuild_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
     """Recompute every cell with an event from ``start`` up to ``end``. Returns what changed."""
     base = _snapshot_for_batch(warehouse)

@@ -126,7 +126,9 @@ def attempt_steps(warehouse: Warehouse, period: Period, records: DataFrame) -> I
     warehouse.commit(base, marks={_ATTEMPTS_MARK: used | {str(period): attempt_no}})
     standing = crm_sync.with_send_reason(records, base.read(CRM_SYNC_LOG))
     due = materialize(standing.where("reason is not null"))
-    in_month, to_send = side_by_side(warehouse.spark, _count_by_entity, [records, due])
+    in_month, to_send = side_by_side(
+        warehouse.spark, lambda: _count_by_entity(records), lambda: _count_by_entity(due)
+    )
     for entity in ENTITIES:
         sent = to_send.get(entity.name, 0)
         failed = send(warehouse, due, force=True, entities=[entity]).failed if sent else 0

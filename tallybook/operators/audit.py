@@ -1,18 +1,60 @@
 """Checks of the ledger: against the rules of its tables, and against the raw events."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.cutoffs import covered_by
 from tallybook.functions.money import TOTAL, micro_dollars, total, whole_sum
 from tallybook.operators import rating
+from tallybook.operators.crm_records import ENTITIES
 from tallybook.operators.documents import with_headers
 from tallybook.operators.rollup import monthly_usage, with_usage_period
 from tallybook.periods import Close
+from tallybook.sources.tables import (
+    BILLING_PERIODS,
+    CRM_SYNC_LOG,
+    INVOICE_LINES,
+    INVOICES,
+    PRICE_PLANS,
+    Table,
+)
 
 LINE_KINDS = ("usage", "minimum", "adjustment")
 _METER_PERIOD = ["customer_id", "meter", "usage_period"]
 
+# What the jobs take for granted beyond ``rule_violations``: each table's key, and what holds of every
+# row, under the name that a breach is reported by.
+CONSTRAINTS = {
+    PRICE_PLANS: (
+        ("meter", "effective_from"),
+        {
+            "bad_model": "if(pricing_model = 'flat', unit_price is not null and tiers is null,"
+            " pricing_model = 'graduated' and unit_price is null and tiers is not null)",
+            "negative_minimum": "min_commit_cents >= 0",
+        },
+    ),
+    BILLING_PERIODS: (
+        ("billing_period",),
+        {
+            "bad_month": "billing_period rlike '^[0-9]{4}-(0[1-9]|1[0-2])$'",
+            "closed_early": "substring(string(closed_at), 1, 7) > billing_period",
+        },
+    ),
+    INVOICES: (
+        ("invoice_id",),
+        {
+            "bad_id": "invoice_id = concat('inv_', billing_period, '_', customer_id)",
+            "negative_total": "total_cents >= 0",
+        },
+    ),
+    INVOICE_LINES: (("invoice_id", "line_no"), {"negative_quantity": "quantity >= 0"}),
+    CRM_SYNC_LOG: (CRM_SYNC_LOG.key, {"bad_status": "status in ('ok', 'failed')"}),
+    **{entity.table: (entity.table.key, {"no_crm_id": "crm_id != ''"}) for entity in ENTITIES},
+}
+
 
 def rule_violations(
     events: DataFrame, periods: DataFrame, invoices: DataFrame, lines: DataFrame
@@ -29,6 +71,24 @@ def rule_violations(
     )
 
 
+def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table and rule of ``CONSTRAINTS``: how many rows break it, and the smallest key among them."""
+
+    def check(table: Table, rows: DataFrame) -> DataFrame:
+        key, conditions = CONSTRAINTS[table]
+        offences = [F.expr(f"count_if(({sql}) is not true) as {name}") for name, sql in conditions.items()]
+        per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), *offences)
+        tally = _tally(
+            per_key.withColumn("key", F.concat_ws("/", *key)),
+            "key",
+            key_repeated=F.when(F.col("copies") > 1, F.col("copies")),
+            **{name: F.col(name) for name in conditions},
+        )
+        return tally.select(F.lit(table.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, (check(table, rows) for table, rows in tables.items()))
+
+
 def quantity_gaps(
     events: DataFrame, invoices: DataFrame, lines: DataFrame, latest: Close
 ) -> DataFrame:

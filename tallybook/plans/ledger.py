@@ -55,6 +55,12 @@ def audit_ledger(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def audit_table_constraints(spark: SparkSession, location: str) -> DataFrame:
+    """The same for the keys and checks of the plan, month, sync log and CRM tables."""
+    tables = open_tables(spark, location)
+    return audit.constraint_violations({table: tables.read(table) for table in audit.CONSTRAINTS})
+
+
 def billed_quantity_proof(spark: SparkSession, location: str) -> DataFrame:
     """Where billed quantities differ from the events. No rows means all usage was billed once."""
     tables = open_tables(spark, location)

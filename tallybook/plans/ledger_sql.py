@@ -75,6 +75,34 @@ AUDIT_LEDGER = "\nUNION ALL\n".join(
     + [_rule(name, "invoice_id", offenders) for name, offenders in _INVOICE_RULES.items()]
 )
 
+_CONSTRAINTS = {
+    ("price_plans", "meter, effective_from"): {
+        "bad_model": """(pricing_model, unit_price IS NULL, tiers IS NULL)
+            NOT IN (('flat', false, true), ('graduated', true, false))""",
+        "negative_minimum": "min_commit_cents < 0",
+    },
+    ("billing_periods", "billing_period"): {
+        "bad_month": "len(billing_period) != 7 OR try_strptime(billing_period, '%Y-%m') IS NULL",
+        "closed_early": "closed_at < try_strptime(billing_period, '%Y-%m') + INTERVAL 1 MONTH",
+    },
+    ("invoices", "invoice_id"): {
+        "bad_id": "invoice_id != 'inv_' || billing_period || '_' || customer_id",
+        "negative_total": "total_cents < 0",
+    },
+    ("invoice_lines", "invoice_id, line_no"): {"negative_quantity": "quantity < 0"},
+    ("crm_sync_log", "entity, external_id"): {"bad_status": "status NOT IN ('ok', 'failed')"},
+    ("crm_accounts", "external_id"): {"no_crm_id": "coalesce(crm_id, '') = ''"},
+    ("crm_usage_summaries", "external_id"): {"no_crm_id": "coalesce(crm_id, '') = ''"},
+    ("crm_invoices", "external_id"): {"no_crm_id": "coalesce(crm_id, '') = ''"},
+}
+AUDIT_TABLE_CONSTRAINTS = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{name}' AS rule_name, count(*) AS violations,
+        min(concat_ws('/', {key})) AS first_id
+    FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS copies FROM {table}) WHERE {offends}"""
+    for (table, key), rules in _CONSTRAINTS.items()
+    for name, offends in {"key_repeated": "copies > 1", **rules}.items()
+)
+
 BILLED_QUANTITY_PROOF = f"""WITH {_DUE_AND_BILLED}
 SELECT customer_id, meter, usage_period, coalesce(used, 0) AS event_quantity,
     coalesce(invoiced, 0) AS ledger_quantity, event_quantity - ledger_quantity AS gap_quantity

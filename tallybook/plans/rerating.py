@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.errors import NotFound
 from tallybook.jobs.replay import replay
-from tallybook.jobs.rerate import recomputed_lines, rerate, rerate_invoice
+from tallybook.jobs.rerate import rerate, rerate_invoice, rerate_lines
 from tallybook.operators import invoicing, rerating
 from tallybook.operators.price_plans import price_list, price_list_at_close
 from tallybook.sources.literal import literal_frame
@@ -28,9 +28,8 @@ def rerate_closed_months(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rerate_changed_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Those changes line by line."""
-    tables = open_tables(spark, location)
-    return rerating.changed_lines(tables.read(INVOICE_LINES), recomputed_lines(tables))
+    """The invoice lines that would appear, disappear or change if closed months were billed again."""
+    return rerate_lines(open_tables(spark, location))
 
 
 def rerate_summary(spark: SparkSession, location: str) -> DataFrame:

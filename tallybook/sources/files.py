@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,21 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new, uniquely named folder that goes away when the application ends."""
+    def temporary_folder(self, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Make a new, uniquely named folder that goes away when the application ends.
+
+        Returns it with a function that removes it sooner.
+        """
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+        path = self._path(folder)
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+
+        def remove() -> None:
+            self._fs.delete(path, True)
+            self._fs.cancelDeleteOnExit(path)
+
+        return folder, remove
 
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):

@@ -1,17 +1,33 @@
 """Intermediate results, kept where every executor can read them and none can lose them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.errors import LocationError
 from tallybook.sources.files import Files
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir``, kept until the application or ``scratch_scope`` ends."""
     shared = _shared_folder(spark)
-    return Files(spark, shared).temporary_folder(shared, f"tallybook-{purpose}")
+    folder, remove = Files(spark, shared).temporary_folder(shared, f"tallybook-{purpose}")
+    if (removals := _removals.get()) is not None:
+        removals.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, so a long run does not pile them up."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ No file is ever changed or removed.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ Changes = Mapping[Table, DataFrame]
 _WRITE_FOLDER = re.compile(r"(?P<table>.*)/write_no=(?P<number>[0-9]+)/attempt=[^/]+")
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Snapshot:
     """All tables as of one version. ``marks`` hold the progress of jobs, such as watermarks."""
 
@@ -69,7 +69,7 @@ class Snapshot:
         return max(map(write_no, self.folders_of(table)), default=-1)
 
     def added_since(self, table: Table, position: int) -> DataFrame:
-        """The rows written after ``position``, without reading others; all if it was rewritten."""
+        """The rows written after ``position``, and any that have been compacted together with them."""
         added = [folder for folder in self.folders_of(table) if write_no(folder) > position]
         return read_folders(self.spark, table, added).drop("write_no")
 
@@ -141,37 +141,59 @@ class Warehouse:
         marks has changed since ``base``, nothing is published and ``WriteConflict`` is raised.
         """
         add, replace, marks = add or {}, replace or {}, dict(marks or {})
-        written = self._write_all(base, {**add, **replace})
-        added = {table.name: [written[table]] for table in add}
-        folders = {table.name: [*base.folders_of(table), written[table]] for table in add}
-        folders |= {table.name: [written[table]] for table in replace}
-        head = base
-        while True:
-            result = Snapshot(
-                self.spark, self.root, head.version + 1, head.folders | folders, head.marks | marks
-            )
-            if self._publish(result, added):
-                return result
-            head = self.snapshot()
-            overtaken = [n for n in folders if head.folders.get(n) != base.folders.get(n)]
-            overtaken += [n for n in marks if head.marks.get(n) != base.marks.get(n)]
+        changes = {**add, **replace}
+        writes = [partial(self._write, t, rows, base.position(t) + 1) for t, rows in changes.items()]
+        written = dict(zip(changes, side_by_side(self.spark, *writes), strict=True))
+
+        def folders_after(head: Snapshot) -> dict[Table, list[str]]:
+            overtaken = [table.name for table in changes if head.position(table) != base.position(table)]
+            overtaken += [name for name in marks if head.marks.get(name) != base.marks.get(name)]
             if overtaken:
                 raise WriteConflict(f"another job changed {', '.join(overtaken)}; run again")
+            kept = {table: head.folders_of(table) for table in add}
+            return {table: [*kept.get(table, []), folder] for table, folder in written.items()}
 
-    def compact(self, table: Table) -> Snapshot:
-        """Rewrite a table as one folder of evenly sized files, without superseded rows."""
-        base = self.snapshot()
-        rows = base.read(table).hint("rebalance", *table.partitions)
-        return self.commit(base, replace={table: rows})
+        return self._advance(base, folders_after, marks, {table.name: [written[table]] for table in add})
 
-    def _write_all(self, base: Snapshot, changes: Changes) -> dict[Table, str]:
-        def write(table: Table) -> str:
-            number = base.position(table) + 1
-            folder = f"{self.root}/{table.name}/write_no={number}/attempt={uuid.uuid4()}"
-            table.conform(changes[table]).write.partitionBy([*table.partitions]).parquet(folder)
-            return folder
+    def compact(self, table: Table, after: int = -1) -> Snapshot:
+        """Merge a table's writes, or those ``after`` a position, into one folder of well-sized files.
 
-        return dict(zip(changes, side_by_side(self.spark, write, changes)))
+        The table's rows stay the same, so other jobs may go on adding to it meanwhile.
+        """
+        base = self.snapshot()
+        merged = [folder for folder in base.folders_of(table) if write_no(folder) > after]
+        if not merged:
+            return base
+        rows = dataclasses.replace(base, folders={table.name: merged}).read(table)
+        folder = self._write(table, rows.hint("rebalance", *table.partitions), base.position(table))
+
+        def folders_after(head: Snapshot) -> dict[Table, list[str]]:
+            current = set(head.folders_of(table))
+            if not current.issuperset(merged):
+                raise WriteConflict(f"another job rewrote {table.name}")
+            return {table: sorted([folder, *current.difference(merged)], key=write_no)}
+
+        return self._advance(base, folders_after, marks={}, added={})
+
+    def _write(self, table: Table, rows: DataFrame, number: int) -> str:
+        folder = f"{self.root}/{table.name}/write_no={number}/attempt={uuid.uuid4()}"
+        table.conform(rows).write.partitionBy([*table.partitions]).parquet(folder)
+        return folder
+
+    def _advance(
+        self,
+        head: Snapshot,
+        folders_after: Callable[[Snapshot], dict[Table, list[str]]],
+        marks: dict[str, Any],
+        added: dict[str, list[str]],
+    ) -> Snapshot:
+        """Publish the version after ``head``, or after whichever others get there first."""
+        while True:
+            folders = head.folders | {table.name: own for table, own in folders_after(head).items()}
+            result = Snapshot(self.spark, self.root, head.version + 1, folders, head.marks | marks)
+            if self._publish(result, added):
+                return result
+            head = self.snapshot()
 
     def _publish(self, state: Snapshot, added: dict[str, list[str]]) -> bool:
         content = {

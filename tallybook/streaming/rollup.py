@@ -6,6 +6,7 @@ cells it touches, so an event counts at any age and the work follows the size of
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.errors import WriteConflict
 from tallybook.functions.times import instant, month_of, utc_now
+from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.jobs.rollup import STREAM_MARK
 from tallybook.operators.rollup import CELL, add_to_cells, hourly_cells
 from tallybook.sources.literal import literal_frame
@@ -52,11 +54,11 @@ def follow_store(
         if not stored_at:
             return
         events = read_folders(spark, USAGE_EVENTS, list(stored_at))
-        is_new = runner.commit_once(
-            warehouse, STREAM_MARK, batch_id, lambda tables: _cell_changes(events, tables)
-        )
-        if is_new and log_freshness:
+        written = runner.commit_once(warehouse, STREAM_MARK, batch_id, partial(_cell_changes, events))
+        if written and log_freshness:
             _log_freshness(warehouse, events, stored_at)
+            written.append(ROLLUP_FRESHNESS)
+        merge_recent_writes(warehouse, written)
 
     return runner.writer_for(commits, warehouse, STREAM_MARK, interval).foreachBatch(apply).start()
 

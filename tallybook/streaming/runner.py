@@ -8,6 +8,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallybook.errors import WriteConflict
+from tallybook.jobs.housekeeping import merge_recent_writes
+from tallybook.sources.scratch import scratch_scope
+from tallybook.sources.tables import Table
 from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
 
 
@@ -44,17 +48,24 @@ def writer_for(
 
 def commit_once(
     warehouse: Warehouse, name: str, batch_id: int, changes: Callable[[Snapshot], Changes]
-) -> bool:
-    """Commit a micro-batch's changes, unless that has happened before. True if it did so now.
+) -> list[Table]:
+    """Commit a micro-batch's changes, unless that has happened before. Returns the tables written.
 
     Spark repeats a batch if it stopped before noting it as done. The batch's number is stored in the
-    same commit as its changes, so a repeat is recognized.
+    same commit as its changes, so a repeat is recognized. A stream that has lost its checkpoint numbers
+    its batches anew, and is refused because it would skip or repeat input.
     """
     base = warehouse.snapshot()
-    if batch_id <= base.marks.get(name, -1):
-        return False
-    warehouse.commit(base, add=changes(base), marks={name: batch_id})
-    return True
+    stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    done = base.marks.get(name, {"stream_id": stream_id, "batch_id": -1})
+    if done["stream_id"] != stream_id:
+        raise WriteConflict(f"the checkpoint of {name} is not the one that wrote this warehouse")
+    if batch_id <= done["batch_id"]:
+        return []
+    with scratch_scope():
+        added = changes(base)
+        warehouse.commit(base, add=added, marks={name: done | {"batch_id": batch_id}})
+    return list(added)
 
 
 def start(
@@ -64,9 +75,14 @@ def start(
     changes: Callable[[DataFrame, Snapshot], Changes],
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Start a stream that commits ``changes(batch, tables)`` once for every micro-batch."""
+    """Start a stream that commits ``changes(batch, tables)`` once for every micro-batch.
+
+    A stream that keeps running also keeps its tables compacted.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_once(warehouse, name, batch_id, lambda tables: changes(batch, tables))
+        written = commit_once(warehouse, name, batch_id, lambda tables: changes(batch, tables))
+        if interval is not None:
+            merge_recent_writes(warehouse, written)
 
     return writer_for(stream, warehouse, name, interval).foreachBatch(apply).start()

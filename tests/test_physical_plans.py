@@ -10,7 +10,7 @@ from tallybook.operators import first_write, requests
 from tallybook.operators.documents import assemble
 from tallybook.periods import Close, Period
 from tallybook.plans import closing, ledger
-from tallybook.sources.tables import INGEST_REQUESTS, USAGE_EVENTS
+from tallybook.sources.tables import INGEST_REQUESTS, PRICE_PLANS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables, working_copy
 from tests.builders import STANDARD_PLANS, at, event, frame
 from tests.specification import sample_tables
