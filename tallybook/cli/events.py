@@ -29,18 +29,18 @@ from tallybook.sources.tables import (
     USAGE_EVENTS,
     USAGE_HOURLY,
 )
-from tallybook.streaming import appends, charges
+from tallybook.streaming import charges
 from tallybook.streaming.ingest import start_ingestion
-from tallybook.streaming.rollup import follow_store, start_rollup
-
-# Each streaming job, with the table whose rows its input files hold.
-STREAMS = {
-    "ingest": (INGEST_REQUESTS, start_ingestion),
-    "live-events": (INGEST_REQUESTS, appends.start_live_events),
-    "rollup": (USAGE_EVENTS, start_rollup),
-    "estimates": (USAGE_EVENTS, charges.start_estimates),
-    "tier-notices": (USAGE_EVENTS, charges.start_tier_notices),
-    "late-events": (USAGE_EVENTS, appends.start_late_routing),
+from tallybook.streaming.late_events import start_late_routing
+from tallybook.streaming.live_events import start_live_events
+from tallybook.streaming.rollup import start_rollup
+
+REQUEST_STREAMS = {"ingest": start_ingestion, "live-events": start_live_events}
+EVENT_STREAMS = {
+    "rollup": start_rollup,
+    "estimates": charges.start_estimates,
+    "tier-notices": charges.start_tier_notices,
+    "late-events": start_late_routing,
 }
 _EVERY = argument("--every", "keep running, at this many seconds; default: stop when done", type=seconds)
 _CUSTOMER = argument("customer", "a customer id")
@@ -61,10 +61,13 @@ def ingest(call: Call) -> None:
     call.show(ingestion.report(), "request_id")
 
 
-@commands.add(argument("files", "JSON Lines files with one event per line"))
+@commands.add(
+    argument("files", "JSON Lines files with one event per line"),
+    argument("--received-at", "the arrival time to stamp them with; default: now", type=time),
+)
 def backfill(call: Call) -> None:
     """Load event files into the store."""
-    call.report(ingest_jobs.load_event_files(call.warehouse, call.args.files))
+    call.report(ingest_jobs.load_event_files(call.warehouse, call.args.files, call.args.received_at))
 
 
 @commands.add(argument("event_id", "the id that the producer gave the event"))
@@ -110,29 +113,28 @@ def rollup_check(call: Call) -> int:
 
 
 @commands.add(
-    argument("job", "the job to run", choices=STREAMS),
-    argument("inbox", "the folder in which input files appear"),
+    argument("job", "the job to run", choices=REQUEST_STREAMS),
+    argument("inbox", "the folder in which files of requests appear"),
     argument("--max-bytes", "the most input to take in one micro-batch", type=int),
     FORMAT,
     _EVERY,
 )
 def stream(call: Call) -> None:
-    """Run a streaming job on a folder of requests or events. It resumes where it stopped."""
+    """Run a streaming job on a folder of requests. It resumes where it stopped."""
     args = call.args
-    table, start = STREAMS[args.job]
-    rows = stream_input(call.spark, table, args.inbox, args.format, args.max_bytes)
-    start(rows, call.warehouse, args.every).awaitTermination()
+    requests = stream_input(call.spark, INGEST_REQUESTS, args.inbox, args.format, args.max_bytes)
+    REQUEST_STREAMS[args.job](call.warehouse, requests, args.every).awaitTermination()
 
 
-@commands.add(_EVERY)
+@commands.add(argument("job", "the job to run", choices=EVENT_STREAMS), _EVERY)
 def follow(call: Call) -> None:
-    """Keep hourly usage current with a stream over the warehouse's own events."""
-    follow_store(call.warehouse, call.args.every, log_freshness=True).awaitTermination()
+    """Run a streaming job on the warehouse's own events. It resumes where it stopped."""
+    EVENT_STREAMS[call.args.job](call.warehouse, interval=call.args.every).awaitTermination()
 
 
 @commands.add(*ROWS)
 def freshness(call: Call) -> None:
-    """Show, per day, how long stored events waited for that stream."""
+    """Show, per day, how long stored events waited for the rollup stream."""
     call.show(monitoring.rollup_freshness(call.tables().read(ROLLUP_FRESHNESS)), "stored_day")
 
 

@@ -38,8 +38,8 @@ def month_of(time: Column | str) -> Column:
 
 
 def hour_of(time: Column | str) -> Column:
-    """The first instant of the hour."""
-    return F.timestamp_add("HOUR", F.hour(time), day_of(time).cast("timestamp_ntz"))
+    """The first instant of the hour. As a tumbling window, it leaves out rows without a time."""
+    return F.window(time, "1 hour")["start"]
 
 
 def period_text(month: str) -> Column:

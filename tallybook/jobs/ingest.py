@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.event_json import EVENT_FIELDS
 from tallybook.functions.times import instant, utc_now
 from tallybook.operators import first_write
+from tallybook.operators.groups import first_per_key
 from tallybook.operators.requests import (
     MAX_BATCH_EVENTS,
     check_event_lines,
@@ -76,7 +77,10 @@ def load_event_files(warehouse: Warehouse, path: str, received_at: datetime | No
     lines = check_event_lines(read_event_lines(warehouse.spark, path))
     lines = materialize(lines.withColumn("line", F.expr("if(faults is null, null, line)")))
     valid = lines.where("faults is null").select(*(f"event.{f}" for f in EVENT_FIELDS), *LINE_ORDER)
-    new = first_write.new_events(valid, base.read(USAGE_EVENTS), LINE_ORDER)
+    if base.folders_of(USAGE_EVENTS):
+        new = first_write.new_events(valid, base.read(USAGE_EVENTS), LINE_ORDER)
+    else:
+        new = first_per_key(valid, ["event_id"], LINE_ORDER)
     stored = warehouse.commit(
         base,
         add={

@@ -27,14 +27,7 @@ def new_events(
     deliveries: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
     """The first delivery of every id that the store does not hold yet."""
-    return not_yet_stored(first_deliveries(deliveries, order), stored)
-
-
-def first_deliveries(deliveries: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    return materialize(first_per_key(deliveries, ["event_id"], order))
-
-
-def not_yet_stored(firsts: DataFrame, stored: DataFrame) -> DataFrame:
+    firsts = materialize(first_per_key(deliveries, ["event_id"], order))
     return firsts.join(stored_among(stored, firsts), "event_id", "left_anti")
 
 

@@ -1,15 +1,18 @@
 """Queries that play stored tables back through the streaming jobs and return what those built."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators.monitoring import rollup_freshness
 from tallybook.operators.rollup import CELL, days_with_new_events
 from tallybook.sources.inputs import read_input
 from tallybook.sources.tables import (
     INGEST_REQUESTS,
+    LATE_EVENTS,
     ROLLUP_FRESHNESS,
     RUNNING_ESTIMATES,
     TIER_NOTICES,
@@ -18,14 +21,16 @@ from tallybook.sources.tables import (
     Table,
 )
 from tallybook.sources.warehouse import Warehouse, open_tables, working_copy
-from tallybook.streaming import appends, charges
+from tallybook.streaming import charges
 from tallybook.streaming.ingest import start_ingestion
+from tallybook.streaming.late_events import start_late_routing
+from tallybook.streaming.live_events import read_live_events, start_live_events
 from tallybook.streaming.playback import Playback
-from tallybook.streaming.rollup import follow_store, start_rollup
-from tallybook.streaming.runner import StartStream, running
+from tallybook.streaming.rollup import start_rollup
+from tallybook.streaming.runner import running
 
 _POLL = timedelta(milliseconds=100)
-_FRESHNESS_COMMITS = 6
+_FRESHNESS_COMMITS = 5
 
 
 def stream_ingest_events(spark: SparkSession, location: str) -> DataFrame:
@@ -39,8 +44,8 @@ def stream_ingest_events(spark: SparkSession, location: str) -> DataFrame:
 def stream_dedupe_bounded_state(spark: SparkSession, location: str) -> DataFrame:
     """The request stream's events without re-sends, remembering each id for only a day."""
     warehouse = working_copy(spark, location)
-    _play(warehouse, INGEST_REQUESTS, appends.start_live_events)
-    return appends.read_appended(warehouse, appends.LIVE_EVENTS)
+    _play(warehouse, INGEST_REQUESTS, start_live_events)
+    return read_live_events(warehouse)
 
 
 def stream_hourly_rollup(spark: SparkSession, location: str) -> DataFrame:
@@ -54,7 +59,7 @@ def stream_requests_to_daily_usage(spark: SparkSession, location: str) -> DataFr
     """Run ingestion and the rollup as chained streams, and list the days that gained usage."""
     warehouse = working_copy(spark, location)
     position = warehouse.snapshot().position(USAGE_EVENTS)
-    with running(follow_store(warehouse, _POLL)):
+    with running(start_rollup(warehouse, interval=_POLL)):
         _play(warehouse, INGEST_REQUESTS, start_ingestion)
     tables = warehouse.snapshot()
     added = tables.added_since(USAGE_EVENTS, position)
@@ -65,7 +70,7 @@ def stream_rollup_freshness(spark: SparkSession, location: str) -> DataFrame:
     """Store the events again under a running rollup stream, and measure how long they wait."""
     events, warehouse = open_tables(spark, location).read(USAGE_EVENTS), working_copy(spark)
     playback = Playback(USAGE_EVENTS, events, _FRESHNESS_COMMITS)
-    with running(follow_store(warehouse, _POLL, log_freshness=True)):
+    with running(start_rollup(warehouse, interval=_POLL)):
         for folder in playback.release():
             arrived = read_input(spark, USAGE_EVENTS, folder)
             warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: arrived})
@@ -89,10 +94,12 @@ def stream_tier_crossings(spark: SparkSession, location: str) -> DataFrame:
 def stream_late_event_routing(spark: SparkSession, location: str) -> DataFrame:
     """The events that the stream sets aside because their month had closed when they arrived."""
     warehouse = working_copy(spark, location)
-    _play(warehouse, USAGE_EVENTS, appends.start_late_routing)
-    return appends.read_appended(warehouse, appends.LATE_EVENTS)
+    _play(warehouse, USAGE_EVENTS, start_late_routing)
+    return warehouse.snapshot().read(LATE_EVENTS)
 
 
-def _play(warehouse: Warehouse, table: Table, start: StartStream) -> None:
+def _play(
+    warehouse: Warehouse, table: Table, start: Callable[[Warehouse, DataFrame], StreamingQuery]
+) -> None:
     playback = Playback(table, warehouse.snapshot().read(table))
-    playback.drain_into(partial(start, warehouse=warehouse))
+    playback.drain_into(partial(start, warehouse))

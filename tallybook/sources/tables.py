@@ -145,6 +145,16 @@ TIER_NOTICES = Table(
         "running_quantity": TOTAL,
     },
 )
+LATE_EVENTS = Table(
+    "late_events",
+    {
+        **_text("event_id", "customer_id", "meter"),
+        "quantity": AMOUNT,
+        "usage_period": "string",
+        "closes_missed": "bigint",
+        "late_by_us": "bigint",
+    },
+)
 
 # Prices.
 
@@ -271,6 +281,7 @@ INPUT_TABLES = (
     CRM_SYNC_LOG,
     CRM_BULK_JOBS,
 )
+# The tables that jobs build from those.
 DERIVED_TABLES = (
     REFUSED_REQUESTS,
     REFUSED_LINES,
@@ -281,6 +292,7 @@ DERIVED_TABLES = (
     RUNNING_ESTIMATES,
     TIER_TOTALS,
     TIER_NOTICES,
+    LATE_EVENTS,
     RECONCILIATION_RUNS,
 )
 TABLES = {table.name: table for table in INPUT_TABLES + DERIVED_TABLES}

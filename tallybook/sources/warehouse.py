@@ -50,19 +50,15 @@ class Snapshot:
     marks: dict[str, Any]
 
     def read(self, table: Table) -> DataFrame:
-        return self._current(table, read_folders(self.spark, table, self.folders_of(table)))
+        return self._current(table, lambda rows: rows)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``, which holds key and partition columns.
-
-        Only the partitions that ``keys`` names are read, and only the matching rows are shuffled
-        to find their newest version.
-        """
-        rows = read_folders(self.spark, table, self.folders_of(table))
+        """The rows that match a row of ``keys``, read only from the partitions that ``keys`` names."""
+        wanted = F.lit(True)
         if self.folders_of(table):
             for level in set(table.partitions) & set(keys.columns):
-                rows = rows.where(F.col(level).isin(partitions_in(keys, level)))
-        return self._current(table, rows.join(keys, keys.columns, "left_semi"))
+                wanted &= F.col(level).isin(partitions_in(keys, level))
+        return self._current(table, lambda rows: rows.where(wanted).join(keys, keys.columns, "left_semi"))
 
     def position(self, table: Table) -> int:
         """The number of the table's last write, for a later ``added_since``."""
@@ -79,12 +75,22 @@ class Snapshot:
     def folders_of(self, table: Table) -> list[str]:
         return self.folders.get(table.name, [])
 
-    def _current(self, table: Table, rows: DataFrame) -> DataFrame:
-        if table.key and len(self.folders_of(table)) > 1:
-            grouping = list(dict.fromkeys([*table.key, *table.partitions]))
-            values = [name for name in table.columns if name not in grouping]
-            rows = rows.groupBy(grouping).agg(*(F.max_by(v, "write_no").alias(v) for v in values))
-        return rows.selectExpr(*table.stored_columns)
+    def _current(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's newest row.
+
+        The oldest folder holds the bulk of a table. It is not shuffled as long as the keys written since
+        are few enough for Spark to broadcast.
+        """
+        folders, columns = self.folders_of(table), list(table.stored_columns)
+        if not table.key or len(folders) < 2:
+            return narrow(read_folders(self.spark, table, folders)).selectExpr(*columns)
+        oldest, later = (narrow(read_folders(self.spark, table, part)) for part in (folders[:1], folders[1:]))
+        key = list(dict.fromkeys([*table.key, *table.partitions]))
+        kept = oldest.join(later, key, "left_anti")
+        if len(folders) > 2:
+            newest = [F.max_by(column, "write_no").alias(column) for column in columns if column not in key]
+            later = later.groupBy(key).agg(*newest)
+        return kept.selectExpr(*columns).union(later.selectExpr(*columns))
 
 
 class Warehouse:
@@ -101,16 +107,17 @@ class Warehouse:
         """Start a warehouse, empty or as a copy of the tables at ``source``.
 
         The copy shares the source's files instead of repeating them, so it costs the same at any
-        size. The source is never written to, and has to stay where it is.
+        size. The source is never written to, and has to stay where it is. Derived tables and the
+        progress of jobs are not copied, so every job starts afresh.
         """
         warehouse = cls(spark, root)
         folders = {}
         if source is not None:
-            files = Files(spark, source)
-            if not files.exists(source):
+            if not _exists(spark, source):
                 raise LocationError(f"{source} does not exist")
-            tables = open_tables(spark, source).folders
-            folders = {name: own for name, own in tables.items() if files.exists(own[-1])}
+            tables = open_tables(spark, source)
+            offered = {table.name: tables.folders_of(table) for table in INPUT_TABLES}
+            folders = {name: own for name, own in offered.items() if own and _exists(spark, own[0])}
         if not warehouse._publish(Snapshot(spark, warehouse.root, 1, folders, {}), added=folders):
             raise LocationError(f"{root} already holds a warehouse")
         return warehouse
@@ -254,3 +261,7 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
 def working_copy(spark: SparkSession, location: str | None = None) -> Warehouse:
     """A scratch warehouse that starts as the tables at ``location``, or empty, for trial runs."""
     return Warehouse.create(spark, scratch_folder(spark, "warehouse"), location)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return Files(spark, path).exists(path)

@@ -3,21 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.functions.times import EPOCH, instant, micros_between
 from tallybook.jobs.ingest import plan_ingestion
-from tallybook.operators.requests import check_requests, deliveries
-from tallybook.sources.tables import USAGE_EVENTS
 from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
 from tallybook.streaming import runner
 
-RESEND_HORIZON = timedelta(hours=24)
-
 
 def start_ingestion(
-    requests: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
+    warehouse: Warehouse, requests: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Store every event of a request stream exactly once, and quarantine refused requests.
 
@@ -28,22 +22,4 @@ def start_ingestion(
     def changes(batch: DataFrame, tables: Snapshot) -> Changes:
         return plan_ingestion(tables, batch).changes()
 
-    return runner.start(requests, warehouse, "ingest_stream", changes, interval)
-
-
-def drop_recent_resends(requests: DataFrame, horizon: timedelta = RESEND_HORIZON) -> DataFrame:
-    """A request stream's valid events, without those whose id arrived within the last ``horizon``.
-
-    This never reads the event store, and its state is one entry per id of the last ``horizon``. In
-    return, a repeat that comes later than that passes, and of copies within one micro-batch any one
-    is kept. It suits live views; billing needs ``start_ingestion``. The watermark follows arrival,
-    not occurrence, so an event is never dropped for being old.
-    """
-    arrival = F.timestamp_micros(micros_between(instant(EPOCH), F.col("received_at")))
-    return (
-        deliveries(check_requests(requests))
-        .withColumn("arrival", arrival)
-        .withWatermark("arrival", f"{horizon // timedelta(seconds=1)} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(*USAGE_EVENTS.columns)
-    )
+    return runner.start(warehouse, "ingest_stream", requests, changes, interval)

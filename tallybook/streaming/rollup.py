@@ -2,10 +2,10 @@
 
 A windowed aggregate would either drop events behind its watermark or keep every cell in its state
 for ever. Here the stored table is the state: each micro-batch is summed by cell and added to the
-cells it touches, so an event counts at any age and the work follows the size of the batch.
+cells it touches, so an event counts at any age and only changed cells are written.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,50 +17,21 @@ from tallybook.functions.times import instant, month_of, utc_now
 from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.jobs.rollup import STREAM_MARK
 from tallybook.operators.rollup import CELL, add_to_cells, hourly_cells
-from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
-from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_EVENTS, USAGE_HOURLY, ddl
-from tallybook.sources.warehouse import Changes, Snapshot, Warehouse, read_folders, write_no
+from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_HOURLY
+from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
 from tallybook.streaming import runner
 
-_COMMITS_PER_BATCH = 1000
-
 
 def start_rollup(
-    events: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
-) -> StreamingQuery:
-    """Roll up any stream of stored events, such as a folder that another system appends to."""
-    return runner.start(events, warehouse, STREAM_MARK, _cell_changes, interval)
-
-
-def follow_store(
-    warehouse: Warehouse, interval: timedelta | None = None, log_freshness: bool = False
+    warehouse: Warehouse, events: DataFrame | None = None, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Roll up the warehouse's own events: first all that it holds, then whatever is added.
+    """Roll up a stream of events, by default the warehouse's own.
 
-    The stream reads the list of commits instead of the data folders, so it never sees the files of
-    an ingestion that did not finish, nor those that a compaction has rewritten.
+    For its own events it also logs, in ``ROLLUP_FRESHNESS``, how long each commit of them waited.
     """
-    spark = warehouse.spark
-    commits = (
-        spark.readStream.option("maxFilesPerTrigger", _COMMITS_PER_BATCH)
-        .schema("committed_at string, added map<string,array<string>>")
-        .json(warehouse.versions_folder)
-        .select(F.explode(F.col("added")[USAGE_EVENTS.name]), "committed_at")
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        stored_at = {folder: datetime.fromisoformat(at) for folder, at in batch.collect()}
-        if not stored_at:
-            return
-        events = read_folders(spark, USAGE_EVENTS, list(stored_at))
-        written = runner.commit_once(warehouse, STREAM_MARK, batch_id, partial(_cell_changes, events))
-        if written and log_freshness:
-            _log_freshness(warehouse, events, stored_at)
-            written.append(ROLLUP_FRESHNESS)
-        merge_recent_writes(warehouse, written)
-
-    return runner.writer_for(commits, warehouse, STREAM_MARK, interval).foreachBatch(apply).start()
+    log = partial(_log_freshness, warehouse) if events is None else None
+    return runner.start(warehouse, STREAM_MARK, events, _cell_changes, interval, after_commit=log)
 
 
 def _cell_changes(events: DataFrame, tables: Snapshot) -> Changes:
@@ -74,12 +45,9 @@ def _cell_changes(events: DataFrame, tables: Snapshot) -> Changes:
     return {USAGE_HOURLY: add_to_cells(gains, tables.lookup(USAGE_HOURLY, touched), now)}
 
 
-def _log_freshness(warehouse: Warehouse, events: DataFrame, stored_at: dict[str, datetime]) -> None:
-    visible_at = utc_now()
-    sizes = dict(events.groupBy("write_no").count().collect())
-    rows = [
-        (write_no(folder), at, visible_at, sizes.get(write_no(folder), 0))
-        for folder, at in stored_at.items()
-    ]
-    log = literal_frame(warehouse.spark, rows, ddl(ROLLUP_FRESHNESS.columns))
-    warehouse.commit(warehouse.snapshot(), add={ROLLUP_FRESHNESS: log})
+def _log_freshness(warehouse: Warehouse, events: DataFrame) -> None:
+    waits = events.groupBy(F.col("write_no").alias("event_write_no"), "stored_at").agg(
+        F.count("*").alias("events"), instant(utc_now()).alias("visible_at")
+    )
+    warehouse.commit(warehouse.snapshot(), add={ROLLUP_FRESHNESS: waits})
+    merge_recent_writes(warehouse, [ROLLUP_FRESHNESS])

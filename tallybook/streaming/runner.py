@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,24 +12,35 @@ from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.sources.scratch import scratch_scope
 from tallybook.sources.tables import Table
 from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
+from tallybook.streaming.store_feed import committed_events, event_commits
 
 
-class StartStream(Protocol):
-    """The shape of the functions that start a streaming job."""
+def start(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame | None,
+    changes: Callable[[DataFrame, Snapshot], Changes],
+    interval: timedelta | None = None,
+    after_commit: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Start a stream that commits ``changes(batch, tables)`` once for every micro-batch.
 
-    def __call__(
-        self, stream: DataFrame, /, warehouse: Warehouse, interval: timedelta | None = None
-    ) -> StreamingQuery: ...
+    Without a ``stream`` it reads the warehouse's own events: first all that are stored, then whatever is
+    added. With an ``interval`` it keeps running, and keeps the tables that it writes compacted.
+    """
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = committed_events(warehouse, batch) if stream is None else batch
+        if rows is None:
+            return
+        written = commit_once(warehouse, name, batch_id, lambda tables: changes(rows, tables))
+        if written and after_commit:
+            after_commit(rows)
+        if interval is not None:
+            merge_recent_writes(warehouse, written)
 
-@contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Keep a continuous stream running during a block, let it catch up, and stop it."""
-    try:
-        yield query
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    source = event_commits(warehouse) if stream is None else stream
+    return writer_for(source, warehouse, name, interval).foreachBatch(apply).start()
 
 
 def writer_for(
@@ -68,21 +78,11 @@ def commit_once(
     return list(added)
 
 
-def start(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    changes: Callable[[DataFrame, Snapshot], Changes],
-    interval: timedelta | None = None,
-) -> StreamingQuery:
-    """Start a stream that commits ``changes(batch, tables)`` once for every micro-batch.
-
-    A stream that keeps running also keeps its tables compacted.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        written = commit_once(warehouse, name, batch_id, lambda tables: changes(batch, tables))
-        if interval is not None:
-            merge_recent_writes(warehouse, written)
-
-    return writer_for(stream, warehouse, name, interval).foreachBatch(apply).start()
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Keep a continuous stream running during a block, let it catch up, and stop it."""
+    try:
+        yield query
+        query.processAllAvailable()
+    finally:
+        query.stop()

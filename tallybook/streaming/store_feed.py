@@ -1,0 +1,36 @@
+"""A warehouse's own event store as the source of a stream.
+
+The stream reads the list of commits instead of the data folders, so it never sees the files of an
+ingestion that did not finish, nor those that a compaction has rewritten.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallybook.functions.times import instant
+from tallybook.sources.tables import USAGE_EVENTS
+from tallybook.sources.warehouse import Warehouse, read_folders, write_no
+
+COMMITS_PER_BATCH = 1000
+
+
+def event_commits(warehouse: Warehouse) -> DataFrame:
+    """A stream with the ``folder`` and the time of every commit that adds events."""
+    return (
+        warehouse.spark.readStream.option("maxFilesPerTrigger", COMMITS_PER_BATCH)
+        .schema("committed_at string, added map<string,array<string>>")
+        .json(warehouse.versions_folder)
+        .select(F.explode(F.col("added")[USAGE_EVENTS.name]).alias("folder"), "committed_at")
+    )
+
+
+def committed_events(warehouse: Warehouse, commits: DataFrame) -> DataFrame | None:
+    """The events of a micro-batch of commits, with ``write_no`` and ``stored_at``; None if it is empty."""
+    times = {folder: datetime.fromisoformat(at) for folder, at in commits.collect()}
+    if not times:
+        return None
+    stored_at = [F.when(F.col("write_no") == write_no(folder), instant(at)) for folder, at in times.items()]
+    events = read_folders(warehouse.spark, USAGE_EVENTS, list(times))
+    return events.withColumn("stored_at", F.coalesce(*stored_at))

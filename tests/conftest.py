@@ -2,10 +2,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallybook.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
 
-pytest.register_assert_rewrite("tests.specification")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,6 +24,12 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    """The folder of a small set of all tables that is full of edge cases."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def warehouse_of(spark, tmp_path_factory):
     """Make a warehouse that starts with the given rows, by table name."""

@@ -31,7 +31,7 @@ def run_sql(sql: str, location: str) -> pa.Table:
 def assert_matches(result: DataFrame, sql: str, location: str) -> None:
     """Same columns, same types and the same rows the same number of times, in any order."""
     actual, expected = result.toArrow(), run_sql(sql, location)
-    assert _layout(actual) == _layout(expected)
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} is not {_layout(expected)}"
     actual_rows, expected_rows = _rows(actual), _rows(expected)
     surplus, lacking = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not (surplus or lacking), (

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tallybook.cli import main
-from tests.builders import sent_event
+from tests.builders import request, sent_event
 
 
 @pytest.fixture
@@ -31,8 +31,7 @@ def column(rows, name):
 
 
 def raw_request(request_id, **changes):
-    body = json.dumps(sent_event(f"r{request_id}", **changes))
-    return {"request_id": request_id, "received_at": "2026-01-10T12:01:00", "endpoint": "single", "body": body}
+    return request(request_id, sent_event(f"r{request_id}", **changes)) | {"received_at": "2026-01-10T12:01"}
 
 
 def test_events_become_usage(tallybook, tmp_path):
@@ -43,7 +42,8 @@ def test_events_become_usage(tallybook, tmp_path):
     tallybook("event", "r2", status=1)
 
     tallybook("rollup-check", status=3)
-    assert column(tallybook("rollup-range", "2026-01-10T13:00+01:00", "2026-01-11"), "new_quantity") == ["2.000000"]
+    rebuilt = tallybook("rollup-range", "2026-01-10T13:00+01:00", "2026-01-11")
+    assert column(rebuilt, "new_quantity") == ["2.000000"]
     assert column(tallybook("rollup"), "dirty_cells") == [1]
     assert tallybook("rollup-rebuild") == [{"cells": 1}]
     tallybook("compact", "usage_events")
@@ -55,6 +55,8 @@ def test_events_become_usage(tallybook, tmp_path):
     plans = json_lines(tmp_path / "plans", plan | {"min_commit_cents": 0, "effective_from": "2026-01-01"})
     assert column(tallybook("load-plans", plans, "--format", "json"), "outcome") == ["inserted"]
     assert column(tallybook("estimate", "acme", "2026-01"), "estimate_cents") == [50]
+    tallybook("follow", "estimates")
+    assert column(tallybook("read", "running_estimates"), "estimate_cents") == [50]
     assert len(tallybook("read", "usage_events", "--limit", "1")) == 1
 
 
@@ -79,7 +81,7 @@ def test_usage_becomes_invoices_and_crm_records(spark, tallybook, tmp_path):
     assert column(tallybook("account", "acme", "Acme Ltd"), "created") == [False]
     assert column(tallybook("crm-record", "Invoice__c", invoice), "parent_name") == ["Acme Ltd"]
     assert column(tallybook("repair"), "drift_before") == [1, 0, 0]
-    assert tallybook("rerate", "2026-01") == []
+    assert tallybook("rerate", "2026-01") == tallybook("rerate-lines") == []
     assert column(tallybook("rerate-invoice", invoice), "identical") == [True]
     assert column(tallybook("replay", str(tmp_path / "scratch"), "--runs", "1"), "ledger_matches") == [True]
     tallybook("query", "invoice_documents", "--output", str(tmp_path / "documents"))

@@ -59,8 +59,15 @@ def edit(warehouse, table, change):
 
 
 def header(customer, status="finalized"):
-    ids = {"invoice_id": f"inv_2026-01_{customer}", "customer_id": customer, "billing_period": "2026-01"}
-    return ids | {"status": status, "total_cents": 123456, "content_hash": "-", "created_at": at("2026-02-02")}
+    return {
+        "invoice_id": f"inv_2026-01_{customer}",
+        "customer_id": customer,
+        "billing_period": "2026-01",
+        "status": status,
+        "total_cents": 123456,
+        "content_hash": "-",
+        "created_at": at("2026-02-02"),
+    }
 
 
 def test_payloads_are_json_with_sorted_keys(synced):
@@ -114,7 +121,9 @@ def test_hand_edits_show_as_drift_until_they_are_repaired(synced):
     difference = {"field_name": "total", "ledger_value": "90.00", "crm_value": "1.00"}
     assert json.loads(before.details) == {
         "missing": [{"entity": "Usage_Summary__c", "external_id": "beta:storage:2026-01"}],
-        "mismatched": [{"entity": "Invoice__c", "external_id": "inv_2026-01_acme", "differences": [difference]}],
+        "mismatched": [
+            {"entity": "Invoice__c", "external_id": "inv_2026-01_acme", "differences": [difference]}
+        ],
     }
 
 
@@ -173,7 +182,8 @@ def test_logging_the_same_uploads_again_changes_nothing(spark, warehouse_of):
         "entity": ACCOUNT.name,
         "finished_at": at("2026-02-03"),
         "sent": [{"external_id": id, "payload_hash": "h"} for id in "abc"],
-        "success_csv": "sf__Id,sf__Created,Name,Billing_Customer_Id__c\r\n1,true,b,a\r\n2,true,x,b\r\n3,true,,z",
+        "success_csv": "sf__Id,sf__Created,Name,Billing_Customer_Id__c\r\n"
+        "1,true,b,a\r\n2,true,x,b\r\n3,true,,z",
         "failed_csv": '"sf__Id","sf__Error","Billing_Customer_Id__c"\n"","no, ""b""\r\nfailed\\","b"\n',
     }
     warehouse, jobs = warehouse_of(), frame(spark, CRM_BULK_JOBS, [job, job])

@@ -15,16 +15,10 @@ from tallybook.plans import predictions, usage
 from tallybook.plans.shared_sql import BILLING
 from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables
-from tests.awkward_tables import write_awkward_tables
 from tests.builders import at, event, frame, tuples
 from tests.specification import assert_matches, run_sql, sample_tables
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.fixture(params=["sample", "awkward"])
 def location(request, awkward):
     return sample_tables("sf0.1") if request.param == "sample" else awkward
@@ -76,9 +70,9 @@ def test_active_customers_are_within_five_percent(spark, location, column, days_
 
 
 def test_freshness_weighs_each_commit_by_its_events(spark):
-    stored = at("2026-01-10 12:00")
+    stored, second = at("2026-01-10 12:00"), timedelta(seconds=1)
     log = [
-        {"event_write_no": no, "stored_at": stored, "visible_at": stored + timedelta(seconds=no), "events": size}
+        {"event_write_no": no, "stored_at": stored, "visible_at": stored + no * second, "events": size}
         for no, size in {1: 90, 2: 9, 3: 1, 60: 0}.items()
     ]
     report = monitoring.rollup_freshness(frame(spark, ROLLUP_FRESHNESS, log))
@@ -101,7 +95,7 @@ def test_the_forecast_beats_tripling_the_first_ten_days(spark):
     rows = forecasts.collect()
 
     def error(predict):
-        return math.dist([math.log1p(predict(r)) for r in rows], [math.log1p(r.actual_quantity) for r in rows])
+        return math.hypot(*(math.log1p(predict(row)) - math.log1p(row.actual_quantity) for row in rows))
 
     assert error(lambda row: row.forecast_quantity) <= 0.92 * error(lambda row: 3 * row.seen_quantity)
 
@@ -117,7 +111,8 @@ def test_late_risk_ranks_the_customers_who_turn_out_late(spark):
 def test_later_events_do_not_reach_a_forecast(spark, awkward):
     events = open_tables(spark, awkward).read(USAGE_EVENTS)
     known = events.where(received_by(at("2026-04-10 23:59:59.999999")))
-    with_all, with_known = (tuples(forecast.forecast_month(rows, Period(2026, 4))) for rows in (events, known))
+    april = Period(2026, 4)
+    with_all, with_known = (tuples(forecast.forecast_month(rows, april)) for rows in (events, known))
     assert [row[-1] for row in with_all] == pytest.approx([row[-1] for row in with_known])
     assert all(float(seen) <= predicted < math.inf for *_, seen, predicted in with_all)
 

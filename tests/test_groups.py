@@ -20,8 +20,8 @@ from tests.builders import tuples
 def skewed():
     rng = random.Random(1)
     keys = ["hot"] * 300 + ["warm"] * 51 + ["pair"] * 2 + ["alone"] + [f"k{n % 9}" for n in range(99)]
-    extremes = [0, 0, 7, 7, 7, -1, 2**55, -(2**55)]
-    rows = [(key, no, rng.choice([*extremes, *rng.choices(range(10**6, 10**6 + 500), k=30)])) for no, key in enumerate(keys)]
+    amounts = [0, 0, 7, 7, 7, -1, 2**55, -(2**55)] * 15 + list(range(10**6, 10**6 + 500))
+    rows = [(key, no, rng.choice(amounts)) for no, key in enumerate(keys)]
     return rng.sample(rows, len(rows))
 
 
@@ -54,7 +54,8 @@ def test_percentiles_equal_those_of_the_sorted_values(spark, skewed, copies):
         ranked = [values[round(Fraction(percent, 100) * (len(values) - 1))] for percent in (95, 99)]
         expected.append((key, len(values), statistics.median(map(Fraction, values)), *ranked, values[-1]))
 
-    found = exact_percentiles(as_frame(spark, skewed), ["key"], F.col("amount"), F.lit(copies), rows_per_task=25)
+    rows = as_frame(spark, skewed)
+    found = exact_percentiles(rows, ["key"], F.col("amount"), F.lit(copies), rows_per_task=25)
     assert tuples(found) == expected
 
 

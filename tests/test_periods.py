@@ -58,10 +58,6 @@ def test_times_with_a_zone_become_utc():
 def test_time_expressions_ignore_the_hour_that_the_session_zone_skips(spark):
     skipped = at("2026-03-08 02:30:00.000001")
     moment, earlier = times.instant(skipped), times.instant(skipped - timedelta(days=200, microseconds=1))
-    row = (
-        spark.range(1)
-        .select(times.hour_of(moment), times.micros_between(moment, earlier), times.month_of(moment).alias("m"))
-        .withColumn("m", times.period_text("m"))
-        .first()
-    )
+    values = (times.hour_of(moment), times.micros_between(moment, earlier), times.period_text("month"))
+    row = spark.range(1).select(times.month_of(moment).alias("month")).select(*values).first()
     assert tuple(row) == (at("2026-03-08 02:00"), -200 * 86_400_000_000 - 1, "2026-03")

@@ -55,7 +55,8 @@ def test_loading_adds_new_versions_with_new_ids_and_changes_none(spark, warehous
     ]
     submissions = frame(spark, PLAN_SUBMISSIONS, rows)
 
-    first, second = (tuples(load_submissions(warehouse, submissions), "submission_id", "outcome") for _ in "12")
+    first = tuples(load_submissions(warehouse, submissions), "submission_id", "outcome")
+    second = tuples(load_submissions(warehouse, submissions), "submission_id", "outcome")
 
     assert [outcome for _, outcome in first] == ["exists", "invalid", "inserted", "exists", "inserted"]
     assert "inserted" not in dict(second).values()

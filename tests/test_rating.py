@@ -124,7 +124,8 @@ def modelled_lines(tiers, minimum, quantity):
     for bound, price in tiers:
         share = (quantity if bound is None else min(quantity, bound)) - covered
         if share > 0:
-            result.append(("usage", share, math.floor(Fraction(share) * Fraction(price) * 100 + Fraction(1, 2))))
+            exact_cents = Fraction(share) * Fraction(price) * 100
+            result.append(("usage", share, math.floor(exact_cents + Fraction(1, 2))))
             covered += share
     if (shortfall := minimum - sum(line[2] for line in result)) > 0:
         result.append(("minimum", 1, shortfall))
@@ -136,7 +137,8 @@ def modelled_lines(tiers, minimum, quantity):
 def test_any_plan_prices_like_the_model(spark, drawn):
     plans, cases, expected = [], [], []
     for no, (tiers, minimum, quantities) in enumerate(drawn):
-        plans.append(plan(f"m{no}", [(bound and f"{bound:f}", f"{price:f}") for bound, price in tiers], minimum))
+        spelled = [(bound and f"{bound:f}", f"{price:f}") for bound, price in tiers]
+        plans.append(plan(f"m{no}", spelled, minimum))
         cases += [(f"m{no}", quantity) for quantity in quantities]
         expected += [modelled_lines(tiers, minimum, quantity) for quantity in quantities]
 

@@ -31,7 +31,8 @@ QUANTITIES = {
 }
 BAD_QUANTITIES = [
     *("-1", "0.0000001", "1e14", "99999999999999.9999995", "1." + "0" * 60 + "1", "1e-999999999"),
-    *("1.0000000000000000001e0", "true", "null", "[1]", '"NaN"', '""', '" 1"', '"+1"', '"01"', '"1."', '".5"'),
+    *("1.0000000000000000001e0", "true", "null", "[1]"),
+    *('"NaN"', '""', '" 1"', '"+1"', '"01"', '"1."', '".5"'),
 ]
 TIMES = {
     "2026-01-10T12:00:00.1234569999999Z": "2026-01-10 12:00:00.123456",
@@ -44,6 +45,7 @@ BAD_TIMES = [
     *("2026-02-29T12:00:00Z", "2026-01-10T24:00:00Z", "2026-01-10T12:00:60Z", "2026-01-10T12:00:00.Z"),
     *("2026-01-10T12:00:00+0530", "2026-01-10T12:00:00Z\n", "9999-12-31T23:59:59-01:00"),
 ]
+BAD_IDS = [17, "", "a b", "a\n", "é", "a" * 201]
 SINGLES = {
     **{body: [(0, "body")] for body in (None, "", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD[:-1] + ",}")},
     **{GOOD + tail: [(0, "body")] for tail in (" x", GOOD, "]", ",1]", "\0")},
@@ -53,7 +55,7 @@ SINGLES = {
     **{with_raw("quantity", raw): [(1, "quantity")] for raw in BAD_QUANTITIES},
     **{with_raw("occurred_at", json.dumps(text)): [] for text in TIMES},
     **{with_raw("occurred_at", json.dumps(text)): [(1, "occurred_at")] for text in BAD_TIMES},
-    **{with_raw("event_id", json.dumps(id)): [(1, "event_id")] for id in (17, "", "a b", "a\n", "é", "a" * 201)},
+    **{with_raw("event_id", json.dumps(id)): [(1, "event_id")] for id in BAD_IDS},
     with_raw("event_id", json.dumps(":" * 200)): [],
     with_raw("customer_id", '"a:b"'): [(1, "customer_id")],
     with_raw("meter", json.dumps("m" * 65)): [(1, "meter")],

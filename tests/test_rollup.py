@@ -1,7 +1,9 @@
+from datetime import timedelta
+
 import pytest
 
 from tallybook.errors import CheckFailed
-from tallybook.jobs.rollup import PassReport, rebuild, rebuild_range, run_pass, verify_total
+from tallybook.jobs.rollup import PassReport, rebuild, rebuild_range, run_pass, run_passes, verify_total
 from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
 from tests.builders import at, event, frame, tuples
 
@@ -15,7 +17,8 @@ def cells(warehouse, *columns):
 
 
 def test_a_rebuild_splits_on_the_hour_and_replaces_the_table(warehouse_of):
-    warehouse = warehouse_of(usage_events=[event(1, "2026-01-10 10:59:59.999999"), event(2, "2026-01-10 11:00")])
+    events = [event(1, "2026-01-10 10:59:59.999999"), event(2, "2026-01-10 11:00")]
+    warehouse = warehouse_of(usage_events=events)
     rebuild(warehouse)
     store(warehouse, event(4, "2026-01-10 11:30"))
     with pytest.raises(CheckFailed):
@@ -50,15 +53,17 @@ def test_passes_reopen_old_hours_and_leave_unchanged_cells_alone(warehouse_of):
 
 def test_a_pass_finds_events_that_were_stored_long_after_they_were_received(warehouse_of):
     warehouse = warehouse_of(usage_events=[event(5)])
-    run_pass(warehouse, at("2026-06-01"))
+    passes = run_passes(warehouse, pause=timedelta(0))
+    next(passes)
     store(warehouse, event(7))
-    assert run_pass(warehouse, at("2026-06-02")).rows_changed == 1
+    assert next(passes).rows_changed == 1
     assert cells(warehouse) == [(at("2026-01-10 12:00"), 12)]
 
 
 def test_a_range_rebuild_takes_whole_hours_and_nothing_else(warehouse_of):
     hours = ["09:50", "10:10", "10:30", "11:15", "11:45", "12:00"]
-    warehouse = warehouse_of(usage_events=[event(2**no, f"2026-01-10 {hour}") for no, hour in enumerate(hours)])
+    events = [event(2**no, f"2026-01-10 {hour}") for no, hour in enumerate(hours)]
+    warehouse = warehouse_of(usage_events=events)
     span = at("2026-01-10 10:30"), at("2026-01-10 11:15")
 
     assert tuples(rebuild_range(warehouse, *span), "old_quantity", "new_quantity") == [(None, 6)]

@@ -5,20 +5,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallybook.errors import WriteConflict
-from tallybook.jobs.rollup import rebuild, run_pass
+from tallybook.jobs.rollup import STREAM_MARK, rebuild, run_pass
 from tallybook.plans.streams import stream_dedupe_bounded_state, stream_rollup_freshness
 from tallybook.sources.inputs import stream_input
 from tallybook.sources.tables import (
     INGEST_REQUESTS,
+    LATE_EVENTS,
     REFUSED_REQUESTS,
     RUNNING_ESTIMATES,
     TIER_NOTICES,
     USAGE_EVENTS,
     USAGE_HOURLY,
 )
-from tallybook.streaming import appends, charges, runner
+from tallybook.streaming import charges, runner
 from tallybook.streaming.ingest import start_ingestion
-from tallybook.streaming.rollup import follow_store, start_rollup
+from tallybook.streaming.late_events import start_late_routing
+from tallybook.streaming.live_events import read_live_events, start_live_events
+from tallybook.streaming.rollup import start_rollup
 from tests.builders import (
     STANDARD_PLANS,
     closed,
@@ -40,7 +43,7 @@ def deliver(spark, tmp_path):
     def run(start, warehouse, table, rows, **options):
         if rows:
             write_rows(tmp_path / f"{next(numbers)}.parquet", table, rows)
-        query = start(stream_input(spark, table, str(tmp_path)), warehouse, **options)
+        query = start(warehouse, stream_input(spark, table, str(tmp_path)), **options)
         query.awaitTermination()
         return query
 
@@ -74,12 +77,19 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, warehouse_o
     assert tuples(warehouse.snapshot().read(USAGE_HOURLY), "quantity", "events") == [(12, 2)]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_is_refused(deliver, warehouse_of):
+    warehouse = warehouse_of()
+    warehouse.commit(warehouse.snapshot(), marks={STREAM_MARK: {"stream_id": None, "batch_id": 7}})
+    with pytest.raises(StreamingQueryException, match="not the one that wrote this warehouse"):
+        deliver(start_rollup, warehouse, USAGE_EVENTS, [event(5)])
+
+
 def test_following_the_store_counts_each_commit_once_and_no_compaction(spark, warehouse_of):
     warehouse = warehouse_of(usage_events=[event(5)])
-    follow_store(warehouse).awaitTermination()
+    start_rollup(warehouse).awaitTermination()
     warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: frame(spark, USAGE_EVENTS, [event(7)])})
     warehouse.compact(USAGE_EVENTS)
-    follow_store(warehouse).awaitTermination()
+    start_rollup(warehouse).awaitTermination()
 
     assert tuples(warehouse.snapshot().read(USAGE_HOURLY), "quantity") == [(12,)]
     with pytest.raises(WriteConflict):
@@ -90,7 +100,7 @@ def test_the_stream_does_not_add_to_a_rollup_that_batch_jobs_keep(warehouse_of):
     warehouse = warehouse_of(usage_events=[event(5)])
     rebuild(warehouse)
     with pytest.raises(StreamingQueryException, match="kept by batch jobs"):
-        follow_store(warehouse).awaitTermination()
+        start_rollup(warehouse).awaitTermination()
 
 
 def test_estimates_keep_the_meters_that_a_batch_does_not_touch(deliver, warehouse_of):
@@ -111,18 +121,19 @@ def test_a_tier_is_announced_once_when_its_bound_is_exceeded(deliver, warehouse_
 
 
 def test_late_events_are_appended_once_across_restarts(deliver, warehouse_of):
-    warehouse = warehouse_of(billing_periods=[closed("2026-01", "2026-02-02"), closed("2026-02", "2026-03-02")])
-    assert appends.read_appended(warehouse, appends.LATE_EVENTS).isEmpty()
+    periods = [closed("2026-01", "2026-02-02"), closed("2026-02", "2026-03-02")]
+    warehouse = warehouse_of(billing_periods=periods)
     first = [event(1, received="2026-02-02"), event(2, received="2026-02-02 00:00:00.000001")]
     second = [event(3, received="2026-03-03"), event(4, "2026-03-01", received="2027-01-01")]
     for batch in (first, second, []):
-        deliver(appends.start_late_routing, warehouse, USAGE_EVENTS, batch)
-    late = appends.read_appended(warehouse, appends.LATE_EVENTS)
+        deliver(start_late_routing, warehouse, USAGE_EVENTS, batch)
+    late = warehouse.snapshot().read(LATE_EVENTS)
     assert tuples(late, "quantity", "closes_missed", "late_by_us") == [(2, 1, 1), (3, 2, 29 * 86_400_000_000)]
 
 
 def test_live_events_forget_an_id_after_the_horizon(deliver, warehouse_of):
     warehouse = warehouse_of()
+    assert read_live_events(warehouse).isEmpty()
     batches = [
         request(1, [sent_event("a"), sent_event("a")], "2026-05-01 00:00"),
         request(2, [sent_event("a"), sent_event("b")], "2026-05-01 00:59"),
@@ -130,15 +141,16 @@ def test_live_events_forget_an_id_after_the_horizon(deliver, warehouse_of):
         request(4, [sent_event("a"), sent_event("c")], "2026-05-01 06:01"),
     ]
     for batch in batches:
-        query = deliver(appends.start_live_events, warehouse, INGEST_REQUESTS, [batch], horizon=timedelta(hours=1))
+        query = deliver(start_live_events, warehouse, INGEST_REQUESTS, [batch], horizon=timedelta(hours=1))
 
-    passed = tuples(appends.read_appended(warehouse, appends.LIVE_EVENTS), "received_at", "event_id")
+    passed = tuples(read_live_events(warehouse), "received_at", "event_id")
     assert [id for _, id in passed] == ["a", "b", "c", "a"]
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
 def test_played_back_requests_lose_their_resends_and_nothing_else(spark, tmp_path):
-    rows = [request(no, [sent_event(f"e{no}"), sent_event("again")], f"2026-05-01 0{no}:00") for no in range(6)]
+    again = sent_event("again")
+    rows = [request(no, [sent_event(f"e{no}"), again], f"2026-05-01 0{no}:00") for no in range(6)]
     passed = stream_dedupe_bounded_state(spark, write_tables(tmp_path, ingest_requests=[*rows, *rows[:2]]))
     assert [id for (id,) in tuples(passed, "event_id")] == ["again", *(f"e{no}" for no in range(6))]
 

@@ -6,8 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallybook.errors import LocationError, WriteConflict
+from tallybook.jobs.housekeeping import merge_recent_writes
+from tallybook.sources.files import Files
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.scratch import scratch_folder
+from tallybook.sources.scratch import scratch_folder, scratch_scope
 from tallybook.sources.tables import CRM_ACCOUNTS, USAGE_EVENTS
 from tallybook.sources.warehouse import Warehouse, open_tables, working_copy
 from tests.builders import event, frame, tuples, write_tables
@@ -63,6 +65,23 @@ def test_writers_conflict_only_over_the_same_table_or_mark(warehouse_of):
     assert (names(warehouse.snapshot()), warehouse.snapshot().marks) == ({"a": "winner"}, {"progress": 1})
 
 
+def test_a_compaction_does_not_get_in_the_way_of_a_writer(warehouse_of):
+    warehouse = warehouse_of(crm_accounts=[account("a", "first")])
+    base = upsert(warehouse, account("b", "second"))
+    warehouse.compact(CRM_ACCOUNTS)
+    assert names(upsert(warehouse, account("a", "third"), base=base)) == {"a": "third", "b": "second"}
+
+
+def test_merging_recent_writes_keeps_the_rows_and_few_folders(warehouse_of):
+    warehouse, folders = warehouse_of(crm_accounts=[account("kept", "0")]), []
+    for no in range(1, 7):
+        upsert(warehouse, account("odd" if no % 2 else "even", str(no)))
+        merge_recent_writes(warehouse, [CRM_ACCOUNTS], step=2)
+        folders.append(len(warehouse.snapshot().folders_of(CRM_ACCOUNTS)))
+    assert folders == [2, 2, 3, 2, 3, 3]
+    assert names(warehouse.snapshot()) == {"kept": "0", "odd": "5", "even": "6"}
+
+
 def test_the_newest_version_is_found_at_any_length_of_history(warehouse_of):
     warehouse = warehouse_of()
     for version in range(2, 20):
@@ -91,6 +110,14 @@ def test_a_warehouse_is_not_created_twice_or_from_nowhere(spark, warehouse_of, t
         Warehouse(spark, str(tmp_path)).snapshot()
 
 
+def test_a_scratch_scope_removes_only_the_folders_made_in_it(spark):
+    before = scratch_folder(spark, "step")
+    with scratch_scope():
+        within = scratch_folder(spark, "step")
+    folders = (before, within, scratch_folder(spark, "step"))
+    assert [Files(spark, folder).exists(folder) for folder in folders] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LocationError, match="spark.checkpoint.dir"):
