@@ -13,18 +13,15 @@ from pyspark.sql import SparkSession
 from tallybook.cli import billing, crm, events, maintenance
 from tallybook.cli.commands import FAILED, OK, Call, build_parser
 from tallybook.errors import TallybookError
+from tallybook.session import get_session
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     groups = (maintenance.commands, events.commands, billing.commands, crm.commands)
     args = build_parser(__doc__, groups).parse_args(argv)
-    spark = spark or _session()
+    spark = spark or get_session()
     try:
         return args.run(Call(spark, args)) or OK
     except (TallybookError, SparkRuntimeException) as error:
         print(f"tallybook: {error}", file=sys.stderr)
         return FAILED
-
-
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("tallybook").config("spark.ui.enabled", False).getOrCreate()

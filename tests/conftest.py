@@ -1,6 +1,6 @@
 import pytest
-from pyspark.sql import SparkSession
 
+from tallybook.session import get_session
 from tallybook.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
@@ -9,16 +9,13 @@ from tests.builders import write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, on which no result may depend."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
