@@ -15,6 +15,7 @@ from tallybook.cli.commands import (
     Commands,
     argument,
 )
+from tallybook.jobs import bulk_upload, retries
 from tallybook.jobs import reconcile as reconcile_jobs
 from tallybook.jobs import sync as sync_jobs
 from tallybook.operators import crm_records
@@ -44,24 +45,24 @@ def sync(call: Call) -> int:
 @commands.add(argument("month", "YYYY-MM or 'previous'; default: all parked", type=Period.parse, nargs="?"))
 def sync_retry(call: Call) -> int:
     """Sync a month with retries and park it if they run out, or replay the parked months."""
-    periods = _closed_periods(call) if call.args.month else sync_jobs.parked_syncs(call.tables())
+    periods = _closed_periods(call) if call.args.month else retries.parked_syncs(call.tables())
     for period in periods:
-        for step in sync_jobs.sync_with_retries(call.warehouse, period):
+        for step in retries.sync_with_retries(call.warehouse, period):
             call.report({"billing_period": period, **asdict(step)})
-    return NEEDS_ATTENTION if set(periods) & set(sync_jobs.parked_syncs(call.tables())) else OK
+    return NEEDS_ATTENTION if set(periods) & set(retries.parked_syncs(call.tables())) else OK
 
 
 @commands.add(MONTH)
 def export(call: Call) -> None:
     """Write a month's records as CSV files for the CRM's bulk upload."""
-    call.report({"folder": sync_jobs.export_month(call.warehouse, call.args.month)})
+    call.report({"folder": bulk_upload.export_month(call.warehouse, call.args.month)})
 
 
 @commands.add(argument("uploads", "files of finished bulk uploads"), FORMAT)
 def log_uploads(call: Call) -> None:
     """Fold the results of bulk uploads into the sync log."""
     bulk_jobs = read_input(call.spark, CRM_BULK_JOBS, call.args.uploads, call.args.format)
-    call.report({"version": sync_jobs.log_bulk_results(call.warehouse, bulk_jobs).version})
+    call.report({"version": bulk_upload.log_bulk_results(call.warehouse, bulk_jobs).version})
 
 
 @commands.add(argument("customer", "a customer id"), argument("name", "the account's name"))

@@ -1,5 +1,6 @@
 """Closing months. A month closes once, in order, and its invoices never change afterwards."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -11,7 +12,7 @@ from tallybook.errors import CloseRefused
 from tallybook.functions.money import whole_sum
 from tallybook.functions.times import as_utc, utc_now
 from tallybook.operators import documents, invoicing
-from tallybook.operators.price_plans import price_list
+from tallybook.operators.price_plans import billable_versions, price_list, priceless_versions
 from tallybook.periods import CLOSE_GRACE, Close, Period
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
@@ -30,6 +31,8 @@ from tallybook.threads import side_by_side
 # are billed as late usage next month instead of being missed.
 CUTOFF_LAG = timedelta(seconds=60)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CloseResult:
@@ -43,10 +46,15 @@ class CloseResult:
     adjustment_lines: int
 
 
+def billing_prices(tables: Snapshot) -> DataFrame:
+    """The price list that invoices are made from."""
+    return price_list(billable_versions(tables.read(PRICE_PLANS)))
+
+
 def draft_lines(tables: Snapshot, close: Close) -> DataFrame:
     """The lines that ``close`` would store."""
     events = invoicing.events_for_close(tables.read(USAGE_EVENTS), close)
-    return invoicing.invoice_lines(events, price_list(tables.read(PRICE_PLANS)), [close])
+    return invoicing.invoice_lines(events, billing_prices(tables), [close])
 
 
 def close_period(warehouse: Warehouse, period: Period, cutoff: datetime | None = None) -> CloseResult:
@@ -118,7 +126,14 @@ def newest_arrival(tables: Snapshot) -> datetime | None:
 
 
 def _store(warehouse: Warehouse, base: Snapshot, close: Close) -> Snapshot:
-    now, lines = utc_now(), materialize(draft_lines(base, close))
+    lines, priceless = side_by_side(
+        warehouse.spark,
+        lambda: materialize(draft_lines(base, close)),
+        priceless_versions(base.read(PRICE_PLANS)).count,
+    )
+    if priceless:
+        _log.warning("closing %s without the %d plan versions that have no price", close.period, priceless)
+    now = utc_now()
     month = [(str(close.period), close.cutoff, now)]
     return warehouse.commit(
         base,

@@ -63,7 +63,8 @@ def forget_uploads(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Take records out of the sync log, so that the next sync sends them. Returns the rows removed."""
     base = warehouse.snapshot()
     log = base.read(CRM_SYNC_LOG)
-    warehouse.commit(base, replace={CRM_SYNC_LOG: log.join(records, RECORD, "left_anti")})
+    if not records.isEmpty():
+        warehouse.commit(base, replace={CRM_SYNC_LOG: log.join(records, RECORD, "left_anti")})
     return log.join(records, RECORD, "left_semi")
 
 

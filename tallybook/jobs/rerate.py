@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import NotFound
-from tallybook.jobs.close import draft_lines, ledger_of
+from tallybook.jobs.close import billing_prices, draft_lines, ledger_of
 from tallybook.operators.documents import assemble, stored_documents
 from tallybook.operators.invoicing import invoice_lines
-from tallybook.operators.price_plans import price_list
 from tallybook.operators.rerating import changed_lines, compare_invoices
 from tallybook.periods import Period
-from tallybook.sources.tables import INVOICE_LINES, INVOICES, PRICE_PLANS, USAGE_EVENTS
+from tallybook.sources.tables import INVOICE_LINES, INVOICES, USAGE_EVENTS
 from tallybook.sources.warehouse import Snapshot
 
 
 def recomputed_lines(tables: Snapshot) -> DataFrame:
     """The lines of all closed months, from one pass over the events."""
     closes = tables.calendar().closes
-    return invoice_lines(tables.read(USAGE_EVENTS), price_list(tables.read(PRICE_PLANS)), closes)
+    return invoice_lines(tables.read(USAGE_EVENTS), billing_prices(tables), closes)
 
 
 def rerate(tables: Snapshot, period: Period | None = None) -> DataFrame:
@@ -40,7 +39,7 @@ def rerate_invoice(tables: Snapshot, invoice_id: str) -> DataFrame:
         raise NotFound(f"there is no invoice {invoice_id}")
     close = tables.calendar().close_of(Period.parse(header.billing_period))
     events = tables.read(USAGE_EVENTS).where(F.col("customer_id") == header.customer_id)
-    recomputed = invoice_lines(events, price_list(tables.read(PRICE_PLANS)), [close])
+    recomputed = invoice_lines(events, billing_prices(tables), [close])
     stored = (table.where(is_wanted) for table in ledger_of(tables, [close.period]))
     return compare_invoices(stored_documents(*stored), assemble(recomputed))
 

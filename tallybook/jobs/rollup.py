@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.errors import CheckFailed, WriteConflict
 from tallybook.functions.cutoffs import received_after, received_by
 from tallybook.functions.money import total
-from tallybook.functions.times import instant, utc_now
+from tallybook.functions.times import as_utc, instant, utc_now
 from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.operators import rollup
 from tallybook.sources.scratch import materialize, scratch_scope
@@ -49,13 +49,10 @@ def run_pass(
     stored since the last pass: a request may have waited for hours before it was ingested. A pass
     sees the whole store unless ``received_through`` holds it back.
     """
-    base, at = _snapshot_for_batch(warehouse), at or utc_now()
-
-    def visible(events: DataFrame) -> DataFrame:
-        return events if received_through is None else events.where(received_by(received_through))
-
-    events, last_pass = visible(base.read(USAGE_EVENTS)), base.marks.get(PASS_MARK)
-    watermark = min(at, received_through or at)
+    base, at = _snapshot_for_batch(warehouse), as_utc(at or utc_now())
+    is_visible = F.lit(True) if received_through is None else received_by(as_utc(received_through))
+    events, last_pass = base.read(USAGE_EVENTS).where(is_visible), base.marks.get(PASS_MARK)
+    watermark = min(at, as_utc(received_through or at))
     progress = _progress(base, watermark)
     if last_pass is None:
         cells = rollup.hourly_cells(events).withColumn("updated_at", instant(at))
@@ -64,13 +61,13 @@ def run_pass(
         return PassReport(watermark, created, created)
 
     since = datetime.fromisoformat(last_pass["watermark"]) - overlap
-    unseen = visible(base.added_since(USAGE_EVENTS, last_pass["position"]))
+    unseen = base.added_since(USAGE_EVENTS, last_pass["position"]).where(is_visible)
     dirty = materialize(rollup.touched_cells(events.where(received_after(since)).union(unseen)))
-    updates = _recompute(base, events, dirty, at)
-    stored = warehouse.commit(base, add={USAGE_HOURLY: updates}, marks=progress)
+    dirty_cells = dirty.count()
+    updates = {USAGE_HOURLY: _recompute(base, events, dirty, at)} if dirty_cells else {}
+    stored = warehouse.commit(base, add=updates, marks=progress)
     written = stored.added_since(USAGE_HOURLY, base.position(USAGE_HOURLY))
-    changed = written.where(F.col("updated_at") == instant(at))
-    return PassReport(watermark, dirty.count(), changed.count())
+    return PassReport(watermark, dirty_cells, written.where(F.col("updated_at") == instant(at)).count())
 
 
 def run_passes(warehouse: Warehouse, pause: timedelta) -> Iterator[PassReport]:

@@ -1,33 +1,21 @@
 """Exporting the ledger to the CRM's tables, and keeping the log of what has been sent."""
 
 import logging
-import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.errors import NotFound
 from tallybook.functions.times import utc_now
 from tallybook.operators import crm_sync
-from tallybook.operators.crm_bulk import MAX_ATTEMPTS, upload_outcomes
 from tallybook.operators.crm_records import ACCOUNT, ENTITIES, Crm, Entity, ledger_records
 from tallybook.periods import Period
-from tallybook.sources.crm_files import UPLOAD_LIMIT_BYTES, write_upload_files
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import CRM_SYNC_LOG, INVOICE_LINES, INVOICES
 from tallybook.sources.warehouse import Snapshot, Warehouse
-from tallybook.threads import side_by_side
-
-RETRY_PAUSE = timedelta(seconds=0.5)
-
-_ATTEMPTS_MARK = "sync_attempts"
-_PARKED_MARK = "parked_syncs"
-_EXPORTS_MARK = "crm_exports"
 
 _log = logging.getLogger(__name__)
 
@@ -58,15 +46,6 @@ class SyncResult:
         return [f"{entity} {external_id}: {error}" for entity, external_id, error in sorted(rows)]
 
 
-@dataclass(frozen=True)
-class StepReport:
-    attempt_no: int
-    entity: str
-    sent: int
-    skipped: int
-    failed: int
-
-
 def read_crm(tables: Snapshot) -> Crm:
     return {entity: tables.read(entity.table) for entity in ENTITIES}
 
@@ -100,71 +79,22 @@ def send(
         due = crm_sync.with_send_reason(records, base.read(CRM_SYNC_LOG)).where("reason is not null")
     outcomes = crm_sync.upsert_outcomes(due, read_crm(base), uuid.uuid4().hex, entities)
     outcomes = materialize(outcomes.drop("payload"))
-    tally = outcomes.groupBy("entity").agg(F.count("*"), F.count("error_text")).collect()
+    counts = F.count("*").alias("sent"), F.count("error_text").alias("failed")
+    tally = outcomes.groupBy("entity").agg(*counts).collect()
     if tally:
-        succeeded = {name for name, sent, failed in tally if sent > failed}
+        succeeded = {row.entity for row in tally if row.sent > row.failed}
         changes = {
             entity.table: crm_sync.upserted_rows(outcomes, entity)
             for entity in entities
             if entity.name in succeeded
         }
         warehouse.commit(base, add=changes | {CRM_SYNC_LOG: crm_sync.log_rows(outcomes, utc_now())})
-    sent, failed = (sum(row[column] for row in tally) for column in (1, 2))
+    sent, failed = sum(row.sent for row in tally), sum(row.failed for row in tally)
     if failed:
         _log.warning("%d of %d records failed to sync; the sync log has their errors", failed, sent)
     return SyncResult(records, outcomes, force, sent, failed)
 
 
-def attempt_steps(warehouse: Warehouse, period: Period, records: DataFrame) -> Iterator[StepReport]:
-    """One attempt at a month's sync, entity by entity. Each step is stored before it is yielded.
-
-    The attempt is counted before it starts, so one that is cut short is used up all the same.
-    """
-    base = warehouse.snapshot()
-    used = base.marks.get(_ATTEMPTS_MARK, {})
-    attempt_no = used.get(str(period), 0) + 1
-    warehouse.commit(base, marks={_ATTEMPTS_MARK: used | {str(period): attempt_no}})
-    standing = crm_sync.with_send_reason(records, base.read(CRM_SYNC_LOG))
-    due = materialize(standing.where("reason is not null"))
-    in_month, to_send = side_by_side(
-        warehouse.spark, lambda: _count_by_entity(records), lambda: _count_by_entity(due)
-    )
-    for entity in ENTITIES:
-        sent = to_send.get(entity.name, 0)
-        failed = send(warehouse, due, force=True, entities=[entity]).failed if sent else 0
-        yield StepReport(attempt_no, entity.name, sent, in_month.get(entity.name, 0) - sent, failed)
-
-
-def sync_with_retries(
-    warehouse: Warehouse,
-    period: Period,
-    max_attempts: int = MAX_ATTEMPTS,
-    pause: timedelta = RETRY_PAUSE,
-) -> list[StepReport]:
-    """Sync a month until an attempt has no failures, going on from any interrupted attempts.
-
-    The ``pause`` doubles from one attempt to the next. A month that runs out of attempts is parked,
-    and stays so until a later call gets it through.
-    """
-    records = materialize(records_of(warehouse.snapshot(), [period]))
-    steps, succeeded = [], False
-    used = warehouse.snapshot().marks.get(_ATTEMPTS_MARK, {}).get(str(period), 0)
-    for retry in range(max_attempts - used):
-        if retry:
-            time.sleep(pause.total_seconds() * 2 ** (retry - 1))
-        attempt = list(attempt_steps(warehouse, period, records))
-        steps += attempt
-        if succeeded := not any(step.failed for step in attempt):
-            break
-    _finish_attempts(warehouse, str(period), succeeded)
-    return steps
-
-
-def parked_syncs(tables: Snapshot) -> list[Period]:
-    """The months whose sync ran out of attempts and waits to be replayed."""
-    return [Period.parse(month) for month in tables.marks.get(_PARKED_MARK, [])]
-
-
 def upsert_account(warehouse: Warehouse, customer_id: str, name: str) -> DataFrame:
     """Create or rename one account by hand. Returns its outcome."""
     base = warehouse.snapshot()
@@ -176,45 +106,3 @@ def upsert_account(warehouse: Warehouse, customer_id: str, name: str) -> DataFra
     outcome = crm_sync.upsert_outcomes(record, read_crm(base), uuid.uuid4().hex, [ACCOUNT])
     warehouse.commit(base, add={ACCOUNT.table: crm_sync.upserted_rows(outcome, ACCOUNT)})
     return outcome.select("external_id", "crm_id", "created", "error_text")
-
-
-def log_bulk_results(warehouse: Warehouse, bulk_jobs: DataFrame) -> Snapshot:
-    """Fold the results of finished bulk uploads into the sync log. The newest outcome wins."""
-    base = warehouse.snapshot()
-    newer = crm_sync.newer_than_log(upload_outcomes(bulk_jobs), base.read(CRM_SYNC_LOG))
-    return warehouse.commit(base, add={CRM_SYNC_LOG: newer})
-
-
-def export_month(warehouse: Warehouse, period: Period, max_bytes: int = UPLOAD_LIMIT_BYTES) -> str:
-    """Write a closed month's upload files and return their folder.
-
-    Once complete, they take the place of the month's earlier export. Its files stay where they are,
-    so an upload that is reading them is not disturbed.
-    """
-    base = warehouse.snapshot()
-    close = base.calendar().close_of(period)
-    folder = f"{warehouse.root}/exports/{close.period}/{uuid.uuid4().hex}"
-    write_upload_files(materialize(records_of(base, [period])), folder, max_bytes)
-    exports = base.marks.get(_EXPORTS_MARK, {}) | {str(period): folder}
-    warehouse.commit(base, marks={_EXPORTS_MARK: exports})
-    return folder
-
-
-def current_export(tables: Snapshot, period: Period) -> str:
-    """The folder of a month's newest complete export."""
-    try:
-        return tables.marks[_EXPORTS_MARK][str(period)]
-    except KeyError:
-        raise NotFound(f"{period} has not been exported") from None
-
-
-def _count_by_entity(records: DataFrame) -> dict[str, int]:
-    return dict(records.groupBy("entity").count().collect())
-
-
-def _finish_attempts(warehouse: Warehouse, month: str, succeeded: bool) -> None:
-    base = warehouse.snapshot()
-    open_attempts = {m: n for m, n in base.marks.get(_ATTEMPTS_MARK, {}).items() if m != month}
-    others = set(base.marks.get(_PARKED_MARK, [])) - {month}
-    parked = sorted(others if succeeded else others | {month})
-    warehouse.commit(base, marks={_ATTEMPTS_MARK: open_attempts, _PARKED_MARK: parked})

@@ -29,6 +29,7 @@ DEFAULT_PLANS = (
 )
 DEFAULT_PLANS_START = date(2020, 1, 1)
 
+_HAS_PRICE = "if(pricing_model = 'flat', unit_price is not null, tiers is not null)"
 # More dollars than a 64-bit number of cents can hold.
 _UNBILLABLE_DOLLARS = Decimal(10**17)
 
@@ -114,6 +115,19 @@ def new_versions(judged: DataFrame, plans: DataFrame, created_at: datetime) -> D
     )
 
 
+def billable_versions(plans: DataFrame) -> DataFrame:
+    """The versions that invoices may be priced from: those that have the price their model needs.
+
+    Loading refuses any other, so one can only come from outside. Billing treats it as refused too, which
+    leaves the version before it in force, or else stops the close for want of a plan.
+    """
+    return plans.where(_HAS_PRICE)
+
+
+def priceless_versions(plans: DataFrame) -> DataFrame:
+    return plans.where(f"not ({_HAS_PRICE})")
+
+
 def price_list(plans: DataFrame) -> DataFrame:
     """One row per version and tier; a flat plan is one unbounded tier.
 

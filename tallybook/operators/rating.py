@@ -78,9 +78,9 @@ def tier_share(quantity: Column) -> Column:
 
 
 def usage_cents(quantity: Column) -> Column:
-    """The cost of all usage lines of a quantity that ends in the tier."""
+    """The cost of all usage lines of a quantity that ends in the tier. One without a price adds 0."""
     last_line = line_cents(quantity - F.col("tier.lower_bound"), F.col("tier.unit_price"))
-    return F.col("tier.cents_below").cast("long") + last_line
+    return F.col("tier.cents_below").cast("long") + F.coalesce(last_line, F.lit(0))
 
 
 def charge_cents(quantity: Column) -> Column:

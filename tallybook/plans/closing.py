@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.jobs.close import close_overdue, close_period, draft_lines, ledger_of
+from tallybook.jobs.close import billing_prices, close_overdue, close_period, draft_lines, ledger_of
 from tallybook.operators import invoicing
 from tallybook.operators.documents import INVOICE, LINE, with_line_totals
-from tallybook.operators.price_plans import price_list
-from tallybook.sources.tables import PRICE_PLANS, USAGE_EVENTS
+from tallybook.sources.tables import USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables, working_copy
 
 
@@ -38,7 +37,7 @@ def late_usage_adjustments(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     close = tables.calendar().upcoming()
     events = invoicing.events_for_close(tables.read(USAGE_EVENTS), close)
-    return invoicing.explain_adjustments(events, price_list(tables.read(PRICE_PLANS)), close)
+    return invoicing.explain_adjustments(events, billing_prices(tables), close)
 
 
 def billing_windows(spark: SparkSession, location: str) -> DataFrame:

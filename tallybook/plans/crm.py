@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.jobs import sync
+from tallybook.jobs import bulk_upload, retries, sync
 from tallybook.jobs.close import ledger_of
 from tallybook.jobs.month_end import bill_from_requests, run_month_end
 from tallybook.jobs.reconcile import reconcile, repair
@@ -55,8 +55,8 @@ def sync_resume_after_outage(spark: SparkSession, location: str) -> DataFrame:
     tables = warehouse.snapshot()
     period = tables.calendar().latest.period
     records = materialize(sync.records_of(tables, [period]))
-    steps = [next(sync.attempt_steps(warehouse, period, records))]
-    steps += sync.sync_with_retries(warehouse, period, pause=timedelta(0))
+    steps = [next(retries.attempt_steps(warehouse, period, records))]
+    steps += retries.sync_with_retries(warehouse, period, pause=timedelta(0))
     columns = "attempt_no int, entity string, sent bigint, skipped bigint, failed bigint"
     return literal_frame(spark, map(astuple, steps), columns)
 
@@ -73,7 +73,7 @@ def crm_export_csv(spark: SparkSession, location: str) -> DataFrame:
     """Write the latest closed month's upload files, and list the lines that they hold."""
     warehouse = working_copy(spark, location)
     period = warehouse.snapshot().calendar().latest.period
-    return read_upload_lines(spark, sync.export_month(warehouse, period))
+    return read_upload_lines(spark, bulk_upload.export_month(warehouse, period))
 
 
 def crm_fetch_records(spark: SparkSession, location: str) -> DataFrame:
@@ -96,7 +96,7 @@ def crm_bulk_outcomes(spark: SparkSession, location: str) -> DataFrame:
 def sync_log_merge(spark: SparkSession, location: str) -> DataFrame:
     """The sync log after the results of the bulk uploads have been folded into it."""
     warehouse = working_copy(spark, location)
-    merged = sync.log_bulk_results(warehouse, warehouse.snapshot().read(CRM_BULK_JOBS))
+    merged = bulk_upload.log_bulk_results(warehouse, warehouse.snapshot().read(CRM_BULK_JOBS))
     return merged.read(CRM_SYNC_LOG)
 
 

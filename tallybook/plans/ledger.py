@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.jobs.close import billing_prices
 from tallybook.operators import audit, dashboard, digest, documents, revenue
-from tallybook.operators.price_plans import price_list
 from tallybook.periods import ALL_MONTHS
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.tables import (
@@ -12,7 +12,6 @@ from tallybook.sources.tables import (
     CRM_SYNC_LOG,
     INVOICE_LINES,
     INVOICES,
-    PRICE_PLANS,
     USAGE_EVENTS,
 )
 from tallybook.sources.warehouse import Snapshot, open_tables
@@ -71,7 +70,7 @@ def billed_quantity_proof(spark: SparkSession, location: str) -> DataFrame:
 def billing_true_up(spark: SparkSession, location: str) -> DataFrame:
     """What customers were over- or undercharged for a month, all adjustments included."""
     tables = open_tables(spark, location)
-    prices, latest = price_list(tables.read(PRICE_PLANS)), tables.calendar().latest
+    prices, latest = billing_prices(tables), tables.calendar().latest
     return audit.true_ups(tables.read(USAGE_EVENTS), prices, *_ledger(tables), latest)
 
 

@@ -105,7 +105,7 @@ FROM (
     FROM tiered WHERE part > 0
     UNION ALL BY NAME
     SELECT u.*, 'minimum' AS kind, 1 AS part,
-        (min_commit_cents - {usage_cost("quantity")})::BIGINT AS amount_cents,
+        (min_commit_cents - coalesce({usage_cost("quantity")}, 0))::BIGINT AS amount_cents,
         amount_cents * 0.01 AS price
     FROM usage u {plan_for()} WHERE amount_cents > 0)
 WHERE usage_period > (SELECT billing_period FROM latest)"""

@@ -67,7 +67,7 @@ def closing_lines(name: str, closes: str, events: str = "events", usable: str =
 {name}_priced AS (
     SELECT u.*, p FROM {name}_usage u
     JOIN plans p ON p.meter = u.meter AND effective_from <= (usage_period || '-01')::DATE
-        AND {usable}
+        AND p.tiers[1].price IS NOT NULL AND {usable}
     QUALIFY row_number() OVER (PARTITION BY billing_period, customer_id, u.meter, usage_period
         ORDER BY effective_from DESC) = 1),
 {name} AS (

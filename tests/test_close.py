@@ -135,6 +135,16 @@ def test_a_backlog_stops_at_a_missing_plan_and_resumes_there(spark, warehouse_of
     assert (close_overdue(warehouse), close_overdue(warehouse)) == ([FEBRUARY], [])
 
 
+def test_a_stored_version_without_a_price_is_never_billed_from(warehouse_of, caplog):
+    priceless = plan("calls", "1", start="2026-01-01") | {"unit_price": None}
+    warehouse = warehouse_of(usage_events=[event(3)], price_plans=[*STANDARD_PLANS, priceless])
+    assert close_period(warehouse, JANUARY, FIRST_CUTOFF).total_cents == 30
+    assert "have no price" in caplog.text
+
+    with pytest.raises(SparkRuntimeException, match="no price plan for meter calls"):
+        close_period(warehouse_of(usage_events=[event(3)], price_plans=[priceless]), JANUARY, FIRST_CUTOFF)
+
+
 def test_rerating_an_untouched_ledger_changes_nothing(ledger):
     assert tuples(rerate(ledger.snapshot()), "identical", "delta_cents") == [(True, 0)] * 8
     with pytest.raises(PeriodError):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.errors import CheckFailed
-from tallybook.jobs import sync
+from tallybook.jobs import bulk_upload, retries, sync
 from tallybook.jobs.close import close_period
 from tallybook.jobs.month_end import bill_from_requests, run_month_end
 from tallybook.jobs.reconcile import reconcile, repair
@@ -136,17 +136,17 @@ def test_a_report_counts_all_drift_and_shows_the_first_hundred(warehouse_of):
 
 def test_a_sync_that_keeps_failing_is_parked_and_can_be_replayed(spark, closed_january):
     warehouse = working_copy(spark, closed_january)
-    interrupted = next(sync.attempt_steps(warehouse, JANUARY, sync.records_of(warehouse.snapshot())))
+    interrupted = next(retries.attempt_steps(warehouse, JANUARY, sync.records_of(warehouse.snapshot())))
     edit(warehouse, CRM_ACCOUNTS, lambda rows: rows.where("external_id = 'acme'"))
 
-    resumed = sync.sync_with_retries(warehouse, JANUARY, max_attempts=2, pause=NO_PAUSE)
+    resumed = retries.sync_with_retries(warehouse, JANUARY, max_attempts=2, pause=NO_PAUSE)
     assert list(map(astuple, [interrupted, *resumed])) == [
         (1, "Account", 2, 0, 0),
         (2, "Account", 0, 2, 0),
         (2, "Usage_Summary__c", 2, 0, 1),
         (2, "Invoice__c", 2, 0, 1),
     ]
-    assert sync.parked_syncs(warehouse.snapshot()) == [JANUARY]
+    assert retries.parked_syncs(warehouse.snapshot()) == [JANUARY]
     assert sync.sync(warehouse).errors() == [
         "Invoice__c inv_2026-01_beta: no account for customer beta",
         "Usage_Summary__c beta:storage:2026-01: no account for customer beta",
@@ -154,17 +154,17 @@ def test_a_sync_that_keeps_failing_is_parked_and_can_be_replayed(spark, closed_j
 
     assert sync.upsert_account(warehouse, "", "Nobody").first().error_text == "missing external id"
     assert sync.upsert_account(warehouse, "beta", "beta").first().created
-    replayed = sync.sync_with_retries(warehouse, JANUARY, pause=NO_PAUSE)
+    replayed = retries.sync_with_retries(warehouse, JANUARY, pause=NO_PAUSE)
     assert [(step.sent, step.failed) for step in replayed] == [(0, 0), (1, 0), (1, 0)]
-    assert sync.parked_syncs(warehouse.snapshot()) == []
+    assert retries.parked_syncs(warehouse.snapshot()) == []
 
 
 def test_upload_files_stay_within_the_limit_and_a_new_export_takes_over(warehouse_of):
     invoices = [header(f"c{no:03d}", "on HOLD, disputed") for no in range(40)]
     warehouse = warehouse_of(invoices=invoices, billing_periods=[closed("2026-01", "2026-02-02")])
-    earlier = sync.export_month(warehouse, JANUARY)
-    folder = sync.export_month(warehouse, JANUARY, max_bytes=800)
-    assert sync.current_export(warehouse.snapshot(), JANUARY) == folder != earlier
+    earlier = bulk_upload.export_month(warehouse, JANUARY)
+    folder = bulk_upload.export_month(warehouse, JANUARY, max_bytes=800)
+    assert bulk_upload.current_export(warehouse.snapshot(), JANUARY) == folder != earlier
 
     files = list(Path(folder.removeprefix("file:"), INVOICE.name).glob("*.csv"))
     contents = [list(csv.reader(file.read_text().splitlines())) for file in files]
@@ -187,7 +187,7 @@ def test_logging_the_same_uploads_again_changes_nothing(spark, warehouse_of):
         "failed_csv": '"sf__Id","sf__Error","Billing_Customer_Id__c"\n"","no, ""b""\r\nfailed\\","b"\n',
     }
     warehouse, jobs = warehouse_of(), frame(spark, CRM_BULK_JOBS, [job, job])
-    first, second = (sync.log_bulk_results(warehouse, jobs).read(CRM_SYNC_LOG) for _ in range(2))
+    first, second = (bulk_upload.log_bulk_results(warehouse, jobs).read(CRM_SYNC_LOG) for _ in range(2))
     assert tuples(first) == tuples(second)
     assert tuples(first, "external_id", "status", "crm_id", "error_text") == [
         ("a", "ok", "1", None),
