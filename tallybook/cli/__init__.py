@@ -7,7 +7,7 @@ ran and found something that needs a person, such as drift or failed records.
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallybook.cli import billing, crm, events, maintenance
@@ -22,6 +22,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or get_session()
     try:
         return args.run(Call(spark, args)) or OK
-    except (TallybookError, SparkRuntimeException) as error:
+    except (TallybookError, PySparkException, ValueError) as error:
         print(f"tallybook: {error}", file=sys.stderr)
         return FAILED

@@ -146,14 +146,13 @@ def freshness(call: Call) -> None:
 )
 def usage(call: Call) -> None:
     """Show one customer's usage in a month, by day or by hour."""
-    args, events = call.args, call.tables().read(USAGE_EVENTS)
-    series = dashboard.usage_series(events, args.customer, args.month, [args.granularity])
-    call.show(series, "bucket_start", "meter")
+    cells = rollup_jobs.customer_cells(call.tables(), call.args.customer, call.args.month)
+    call.show(dashboard.usage_series(cells, [call.args.granularity]), "bucket_start", "meter")
 
 
 @commands.add(_CUSTOMER, MONTH, *ROWS)
 def estimate(call: Call) -> None:
     """Show what one customer's usage in a month comes to so far."""
     tables = call.tables()
-    events, prices = tables.read(USAGE_EVENTS), price_list(tables.read(PRICE_PLANS))
-    call.show(dashboard.month_so_far(events, prices, call.args.customer, call.args.month), "meter")
+    cells = rollup_jobs.customer_cells(tables, call.args.customer)
+    call.show(dashboard.month_so_far(cells, price_list(tables.read(PRICE_PLANS)), call.args.month), "meter")

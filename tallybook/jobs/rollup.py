@@ -14,6 +14,7 @@ from tallybook.functions.money import total
 from tallybook.functions.times import as_utc, instant, utc_now
 from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.operators import rollup
+from tallybook.periods import Period
 from tallybook.sources.scratch import materialize, scratch_scope
 from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import Snapshot, Warehouse
@@ -93,6 +94,16 @@ def rebuild_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataF
     return changed.selectExpr(*rollup.CELL, "old_quantity", "quantity as new_quantity")
 
 
+def customer_cells(tables: Snapshot, customer_id: str, period: Period | None = None) -> DataFrame:
+    """One customer's hourly usage: from the rollup where one is kept, otherwise from the events."""
+    own = F.col("customer_id") == customer_id
+    if period is not None:
+        own &= F.col("usage_month") == period.first_day
+    if tables.marks.keys() & {PASS_MARK, STREAM_MARK}:
+        return tables.read(USAGE_HOURLY).where(own).select(*USAGE_HOURLY.columns)
+    return rollup.hourly_cells(tables.read(USAGE_EVENTS).where(own))
+
+
 def verify_total(tables: Snapshot) -> None:
     """Fail unless the rollup holds exactly the quantity of the raw events."""
     raw, rolled_up = (

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import total
-from tallybook.functions.times import day_of
+from tallybook.functions.times import day_of, month_of
 from tallybook.operators.accruals import meter_estimates
 from tallybook.operators.crm_records import INVOICE
 from tallybook.operators.groups import last_per_key, top_per_group
-from tallybook.operators.rollup import hourly_cells, monthly_usage
 from tallybook.periods import Period
 
 PAGE_SIZE = 500
@@ -26,32 +25,25 @@ def customers(events: DataFrame, invoices: DataFrame) -> DataFrame:
     return usage.join(billed, "customer_id", "left").fillna(0, ["invoices"])
 
 
-def usage_series(
-    events: DataFrame,
-    customer_id: str | None,
-    period: Period,
-    granularities: Sequence[str] = GRANULARITIES,
-) -> DataFrame:
-    """One customer's month per meter, by hour, by day or both."""
+def usage_series(cells: DataFrame, granularities: Sequence[str] = GRANULARITIES) -> DataFrame:
+    """Hourly cells as a series per customer and meter: by hour, by day or both."""
     starts = {"hourly": F.col("hour_start"), "daily": day_of("hour_start").cast("timestamp_ntz")}
     buckets = [
         F.struct(F.lit(name).alias("granularity"), starts[name].alias("bucket_start"))
         for name in granularities
     ]
-    own = (F.col("customer_id") == F.lit(customer_id)) & (F.col("usage_month") == period.first_day)
     return (
-        hourly_cells(events.where(own))
-        .select("*", F.inline(F.array(*buckets)))
+        cells.select("*", F.inline(F.array(*buckets)))
         .groupBy("customer_id", "granularity", "bucket_start", "meter")
         .agg(total("quantity").alias("quantity"))
     )
 
 
-def month_so_far(
-    events: DataFrame, prices: DataFrame, customer_id: str, period: Period
-) -> DataFrame:
-    """One customer's month per meter, with the charge so far and the age of its newest data."""
-    usage = monthly_usage(events.where(F.col("customer_id") == customer_id))
+def month_so_far(cells: DataFrame, prices: DataFrame, period: Period) -> DataFrame:
+    """One month of hourly cells per customer and meter, with the charge so far and the newest data."""
+    usage = cells.groupBy("customer_id", "meter", month_of("hour_start").alias("usage_month")).agg(
+        total("quantity").alias("quantity"), F.max("updated_at").alias("updated_at")
+    )
     return meter_estimates(usage, prices).where(F.col("usage_period") == str(period))
 
 

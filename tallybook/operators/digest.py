@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import joined
-from tallybook.operators.groups import ROWS_PER_TASK
 from tallybook.sources.scratch import scratch_folder
 
+# About a hundred megabytes of lines.
+LINES_PER_TASK = 1_000_000
+
 
 class SetDigest(NamedTuple):
     invoices: int = 0
@@ -24,7 +26,7 @@ class SetDigest(NamedTuple):
 
 
 def set_digests(
-    invoices: DataFrame, set_name: Column, rows_per_task: int = ROWS_PER_TASK
+    invoices: DataFrame, set_name: Column, rows_per_task: int = LINES_PER_TASK
 ) -> defaultdict[str, SetDigest]:
     """The size and digest of each of a few named sets, such as months or replay runs.
 

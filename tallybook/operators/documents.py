@@ -27,14 +27,14 @@ def with_headers(invoices: DataFrame, lines: DataFrame, how: str = "inner") -> D
     return invoices.select(INVOICE).join(lines.select("invoice_id", *LINE), "invoice_id", how)
 
 
-def assemble(lines: DataFrame) -> DataFrame:
+def assemble(lines: DataFrame, *header_columns: str) -> DataFrame:
     """One row per invoice: its ``lines`` in order, its sums, ``document_json`` and ``content_hash``.
 
     An invoice has at most a line per tier, a minimum and a line per earlier month for each meter.
     The price list and the calendar bound its size; the number of events does not matter.
     """
     line = F.when(F.col("line_no").isNotNull(), F.struct(*LINE))
-    grouped = lines.groupBy(INVOICE).agg(
+    grouped = lines.groupBy(*INVOICE, *header_columns).agg(
         F.sort_array(F.collect_list(line)).alias("lines"), *line_totals()
     )
     document = F.struct(
@@ -67,16 +67,9 @@ def stored_documents(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
 def verify_hashes(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Each stored invoice's document, and whether it still has the hash it was issued with."""
-    issued = invoices.selectExpr("invoice_id", "content_hash as issued_hash")
-    return (
-        stored_documents(invoices, lines)
-        .join(issued, "invoice_id")
-        .selectExpr(
-            "invoice_id",
-            "document_json",
-            "line_count",
-            "content_hash = issued_hash as hash_matches",
-        )
+    issued = invoices.selectExpr(*INVOICE, "content_hash as issued_hash")
+    return assemble(issued.join(lines, "invoice_id", "left"), "issued_hash").selectExpr(
+        "invoice_id", "document_json", "line_count", "content_hash = issued_hash as hash_matches"
     )
 
 

@@ -1,15 +1,18 @@
 """Per-group operations that stay parallel when one group holds much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.sources.scratch import materialize
 
-# The most rows of one group that a single task is given to sort.
-ROWS_PER_TASK = 1_000_000
+# A group with more rows than this is split over several tasks.
+ROWS_PER_TASK = 200_000
+# At most this many groups are split, into at most this many slices. That bounds the list of their keys,
+# which is broadcast, and leaves no other group with more than a 100,000th of all rows.
+MAX_SLICES = 100_000
 
 
 def up_to_row(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -59,16 +62,17 @@ def running_sum(
     starts from the total of the slices before it.
     """
     keys = list(keys)
-    hot = materialize(rows.groupBy(keys).count().where(F.col("count") > rows_per_task))
-    hot_rows = hot.agg(F.sum("count")).first()[0]
+    sizes = materialize(rows.groupBy(keys).count().where(F.col("count") > rows_per_task))
+    largest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_SLICES)
+    hot_rows = largest.agg(F.sum("count")).first()[0]
     within_group = F.sum(value).over(up_to_row(keys, order))
     if not hot_rows:
         return rows.withColumn(name, within_group)
 
-    slice_keys = [*keys, "slice_no"]
+    hot, slice_keys = F.broadcast(largest.select(keys)), [*keys, "slice_no"]
     sliced = materialize(
         rows.join(hot, keys, "left_semi")
-        .repartitionByRange(math.ceil(hot_rows / rows_per_task), *keys, *order)
+        .repartitionByRange(min(math.ceil(hot_rows / rows_per_task), MAX_SLICES), *keys, *order)
         .withColumn("slice_no", F.spark_partition_id())
     )
     earlier_slices = F.sum("slice_total").over(before_row(keys, ["slice_no"]))
@@ -83,7 +87,9 @@ def running_sum(
     return small.unionByName(large.drop("slice_no", "carried"))
 
 
-def _extreme_per_key(rows, keys, order, extreme) -> DataFrame:
+def _extreme_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
     """The other columns break ties, so a retried task picks the same row again."""
     others = [column for column in rows.columns if column not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("picked"))

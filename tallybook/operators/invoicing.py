@@ -20,7 +20,7 @@ from tallybook.operators.groups import before_row
 from tallybook.operators.rollup import METER_MONTH, with_usage_period
 from tallybook.periods import Close
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.tables import partitions_in
+from tallybook.sources.tables import in_partitions_of
 
 
 def invoice_id(period: Column, customer_id: Column) -> Column:
@@ -31,7 +31,7 @@ def events_for_close(events: DataFrame, close: Close) -> DataFrame:
     """Skip the old months that ``close`` has no late event for, so that history is not reread."""
     month, own = F.col("usage_month"), close.period.first_day
     late = events.where((month < own) & received_after(close.previous_cutoff) & covered_by(close))
-    return events.where(month.isin(own, *partitions_in(late, "usage_month")))
+    return events.where((month == own) | in_partitions_of(late, "usage_month"))
 
 
 def billable_usage(events: DataFrame, closes: Sequence[Close]) -> DataFrame:

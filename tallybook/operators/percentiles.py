@@ -39,11 +39,8 @@ def exact_percentiles(
     values = rows.select(*keys, bucket.alias("bucket"), value.alias("value"), copies.alias("copies"))
 
     wanted = materialize(_buckets_with_ranks(values, keys))
-    candidates = materialize(
-        values.join(wanted, bucket_keys, "left_semi")
-        .groupBy(*bucket_keys, "value")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    distinct = values.groupBy(*bucket_keys, "value").agg(F.sum("copies").alias("copies"))
+    candidates = materialize(distinct.join(wanted, bucket_keys, "left_semi"))
     ranked = running_sum(candidates, bucket_keys, ["value"], "copies", "through", rows_per_task)
     picks = [
         F.expr(f"min(if({rank} < below + through, value, null))").alias(name)

@@ -14,19 +14,19 @@ from tallybook.operators.rollup import METER_MONTH, monthly_usage, with_usage_pe
 
 GRACE_HOURS = (0, 1, 6, 24, 72, 168)
 _METER_IN_MONTH = ["meter", "usage_month"]
+_HAS_STARTED = "meter = plan_meter and effective_from <= usage_month"
 
 
 def plans_by_month(events: DataFrame, plans: DataFrame, periods: DataFrame) -> DataFrame:
     """The version that prices each meter and month with usage, now and when the month closed."""
     cutoffs = periods.select(period_month("billing_period").alias("usage_month"), "closed_at")
     versions = plans.selectExpr("meter as plan_meter", "plan_id", "effective_from", "created_at")
-    started = F.expr("meter = plan_meter and effective_from <= usage_month")
     known_start = F.when(F.col("created_at") <= F.col("closed_at"), F.col("effective_from"))
     return with_usage_period(
         events.groupBy(_METER_IN_MONTH)
         .agg(F.count("*").alias("events"))
         .join(cutoffs, "usage_month", "left")
-        .join(versions, started, "left")
+        .join(versions, F.expr(_HAS_STARTED), "left")
         .groupBy(*_METER_IN_MONTH, "events")
         .agg(
             F.max_by("plan_id", "effective_from").alias("plan_id"),
@@ -37,21 +37,19 @@ def plans_by_month(events: DataFrame, plans: DataFrame, periods: DataFrame) -> D
 
 
 def usage_without_plan(events: DataFrame, plans: DataFrame) -> DataFrame:
-    """The meters and months that would stop a close, with the day on which a plan starts, if any.
-
-    Versions never expire, so a month lacks a plan exactly if it precedes the meter's first.
-    """
+    """The meters and months that would stop a close, with the day on which a plan starts, if any."""
+    versions = plans.selectExpr("meter as plan_meter", "effective_from")
     starts = plans.groupBy("meter").agg(F.min("effective_from").alias("next_effective_from"))
     return with_usage_period(
-        events.join(starts, "meter", "left")
-        .where("next_effective_from is null or usage_month < next_effective_from")
+        monthly_usage(events)
+        .join(versions, F.expr(_HAS_STARTED), "left_anti")
         .groupBy(_METER_IN_MONTH)
         .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.sum("events").alias("events"),
+            F.count("*").alias("customers"),
             total("quantity").alias("quantity"),
-            F.min("next_effective_from").alias("next_effective_from"),
         )
+        .join(starts, "meter", "left")
     )
 
 

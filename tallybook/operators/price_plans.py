@@ -98,21 +98,17 @@ def judge_submissions(submissions: DataFrame, plans: DataFrame) -> DataFrame:
     return judged.drop("inserted")
 
 
+def proposed_plans(judged: DataFrame, plans: DataFrame) -> DataFrame:
+    """The plans as they would be after loading. The new versions have no id yet."""
+    return plans.unionByName(_as_stored(judged), allowMissingColumns=True).select(plans.columns)
+
+
 def new_versions(judged: DataFrame, plans: DataFrame, created_at: datetime) -> DataFrame:
     """The inserted submissions as plan rows, numbered on from the highest id in ``plans``."""
     highest_id = plans.agg(F.max("plan_id")).first()[0] or 0
-    inserted = judged.where("outcome = 'inserted'").withColumn("step", F.lit(1))
+    inserted = _as_stored(judged).withColumns({"created_at": instant(created_at), "step": F.lit(1)})
     numbered = running_sum(inserted, ["outcome"], ["submission_id"], "step", "place")
-    return PRICE_PLANS.conform(
-        numbered.withColumns(
-            {
-                "plan_id": F.col("place") + highest_id,
-                "unit_price": F.col("stored_price"),
-                "tiers": F.col("stored_tiers"),
-                "created_at": instant(created_at),
-            }
-        )
-    )
+    return PRICE_PLANS.conform(numbered.withColumn("plan_id", F.col("place") + highest_id))
 
 
 def billable_versions(plans: DataFrame) -> DataFrame:
@@ -148,6 +144,11 @@ def price_list_at_close(plans: DataFrame, closes: Sequence[Close]) -> DataFrame:
     return _tiers(plans.withColumn("billing_month", F.explode(known_in)), ["meter", "billing_month"])
 
 
+def _as_stored(judged: DataFrame) -> DataFrame:
+    stored = {"unit_price": F.col("stored_price"), "tiers": F.col("stored_tiers")}
+    return judged.where("outcome = 'inserted'").withColumns(stored)
+
+
 def _tiers(plans: DataFrame, scope: list[str]) -> DataFrame:
     is_flat = F.col("pricing_model") == "flat"
     flat_tier = F.expr("array(struct(string(null) as up_to, string(unit_price) as unit_price))")
@@ -170,7 +171,7 @@ def _tiers(plans: DataFrame, scope: list[str]) -> DataFrame:
         "min_commit_cents",
         F.when(is_flat, "flat").otherwise(span).alias("label"),
     )
-    below = F.sum(_full_tier_cents()).over(before_row([*scope, "plan_id"], ["tier_no"]))
+    below = F.sum(_full_tier_cents()).over(before_row([*scope, "effective_from"], ["tier_no"]))
     return typed.withColumn("cents_below", F.coalesce(below, F.lit(0)))
 
 

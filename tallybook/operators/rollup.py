@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import total
 from tallybook.functions.times import day_of, hour_of, instant, month_of, period_text
 from tallybook.periods import Period
-from tallybook.sources.tables import partitions_in
+from tallybook.sources.tables import in_partitions_of
 
 CELL = ["customer_id", "meter", "hour_start"]
 METER_DAY = ["customer_id", "meter", "usage_day"]
@@ -46,12 +46,14 @@ def store_inventory(events: DataFrame) -> DataFrame:
 
 
 def daily_totals(events: DataFrame) -> DataFrame:
-    """The same measures per customer, meter and day, straight from the events."""
-    return events.withColumn("usage_day", day_of("occurred_at")).groupBy(METER_DAY).agg(*_measures())
+    """The same measures per day, and its ``active_hours``, noted as bits to need no sum by hour first."""
+    active_hours = F.expr("cast(bit_count(bit_or(shiftleft(1, hour(occurred_at)))) as bigint)")
+    days = events.withColumn("usage_day", day_of("occurred_at")).groupBy(METER_DAY)
+    return days.agg(*_measures(), active_hours.alias("active_hours"))
 
 
 def daily_from_hourly(cells: DataFrame) -> DataFrame:
-    """Days as sums of their hours, so that the two can never disagree."""
+    """Days from a stored rollup, as the sums of their hours."""
     return cells.groupBy("customer_id", "meter", day_of("hour_start").alias("usage_day")).agg(
         total("quantity").alias("quantity"),
         F.count("*").alias("active_hours"),
@@ -64,7 +66,8 @@ def days_with_new_events(cells: DataFrame, new_events: DataFrame) -> DataFrame:
     added = daily_totals(new_events).selectExpr(
         *METER_DAY, "events as new_events", "quantity as new_quantity"
     )
-    return added.join(daily_from_hourly(cells).select(*METER_DAY, "quantity"), METER_DAY)
+    nearby = cells.where(in_partitions_of(new_events, "usage_month"))
+    return added.join(daily_from_hourly(nearby).select(*METER_DAY, "quantity"), METER_DAY)
 
 
 def occurred_between(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -85,7 +88,7 @@ def recompute_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
     Spark moves the join below the sum if ``cells`` is small enough to broadcast. Otherwise events
     are summed first, and a busy cell reaches the join as a single row.
     """
-    nearby = events.where(F.col("usage_month").isin(partitions_in(cells, "usage_month")))
+    nearby = events.where(in_partitions_of(cells, "usage_month"))
     return hourly_cells(nearby).join(cells, CELL, "left_semi")
 
 

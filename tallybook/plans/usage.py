@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.jobs.rollup import rebuild, run_pass
+from tallybook.jobs.rollup import customer_cells, rebuild, run_pass
 from tallybook.operators import dashboard, monitoring, rollup
 from tallybook.sources.tables import INVOICES, USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import open_tables, working_copy
@@ -32,9 +32,9 @@ def incremental_hourly_rollup(
 
 
 def daily_usage(spark: SparkSession, location: str) -> DataFrame:
-    """Usage per customer, meter and UTC day, summed from its hours."""
-    events = open_tables(spark, location).read(USAGE_EVENTS)
-    return rollup.daily_from_hourly(rollup.hourly_cells(events))
+    """Usage per customer, meter and UTC day, with the number of hours that had any."""
+    days = rollup.daily_totals(open_tables(spark, location).read(USAGE_EVENTS))
+    return days.select(*rollup.METER_DAY, "quantity", "active_hours", "updated_at")
 
 
 def rollup_pass_report(spark: SparkSession, location: str) -> DataFrame:
@@ -47,7 +47,7 @@ def customer_usage_series(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     events, period = tables.read(USAGE_EVENTS), tables.calendar().upcoming().period
     busiest = events.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").first()
-    return dashboard.usage_series(events, busiest.customer_id if busiest else None, period)
+    return dashboard.usage_series(customer_cells(tables, busiest.customer_id if busiest else "", period))
 
 
 def customer_overview(spark: SparkSession, location: str) -> DataFrame:

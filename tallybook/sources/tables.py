@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallybook.functions.money import AMOUNT, TOTAL
 
@@ -46,12 +47,14 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def partitions_in(rows: DataFrame, level: str) -> list:
-    """The partitions that ``rows`` fall in, for a filter that keeps all others from being read.
+def in_partitions_of(rows: DataFrame, level: str) -> Column:
+    """A filter for the partitions that ``rows`` fall in, which keeps all others from being read.
 
-    Partitions are months: the calendar bounds the list, not the amount of data.
+    Partitions are months: the calendar bounds their number, not the amount of data. They travel as text,
+    because a producer's clock may name a year that Python cannot hand back to Spark as a date.
     """
-    return [row[0] for row in rows.select(level).distinct().collect()]
+    names = [row[0] for row in rows.select(level).distinct().select(F.col(level).cast("string")).collect()]
+    return F.col(level).isin([F.lit(name).cast(rows.schema[level].dataType) for name in names])
 
 
 def _text(*names: str) -> dict[str, str]:

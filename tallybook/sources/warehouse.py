@@ -31,7 +31,7 @@ from tallybook.periods import Calendar
 from tallybook.sources.files import Files
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl, partitions_in
+from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl, in_partitions_of
 from tallybook.threads import side_by_side
 
 Changes = Mapping[Table, DataFrame]
@@ -57,7 +57,7 @@ class Snapshot:
         wanted = F.lit(True)
         if self.folders_of(table):
             for level in set(table.partitions) & set(keys.columns):
-                wanted &= F.col(level).isin(partitions_in(keys, level))
+                wanted &= in_partitions_of(keys, level)
         return self._current(table, lambda rows: rows.where(wanted).join(keys, keys.columns, "left_semi"))
 
     def position(self, table: Table) -> int:

@@ -1,8 +1,8 @@
 """A small, made-up set of all tables that crowds the edges of the billing rules.
 
-Times sit on month ends, cutoffs and the hour that daylight saving skips. Quantities are zero, on a
-tier bound or as large as can be. One customer has a third of the events, one closed month has no
-invoices, and the ledger, the CRM and the upload files are corrupted on purpose.
+Times sit on month ends, cutoffs and the hour that daylight saving skips, or are centuries off.
+Quantities are zero, on a tier bound or as large as can be. One customer has a third of the events, one
+closed month has no invoices, and the ledger, the CRM and the upload files are corrupted on purpose.
 """
 
 import csv
@@ -27,7 +27,7 @@ PLANS = [
     plan("calls", [("10", "0.105"), ("25.50", "0.0845"), (None, "0.000005")]),
     plan("calls", [("10", "0"), (None, "0.015")], 40, start="2026-02-01", created="2026-03-08 02:30"),
     plan("calls", "0.333333", start="2026-03-02"),
-    plan("Calls", [(None, "0.005")], 3),
+    plan("Calls", [(None, "0.005")], 3, start="0001-01-01"),
     plan("disk", "0.023", 500),
     plan("disk", "0.023001", 500, start="2026-01-01", created="2026-05-01"),
     plan("future", "1", start="2026-06-02"),
@@ -71,6 +71,9 @@ def _events(rng):
         meter = rng.choice(["calls", "calls", "Calls", "disk"])
         rows.append(event(rng.choice(_QUANTITIES), occurred, received, customer, meter))
     rows += [event("99999999999999.999999", day, customer="huge") for day in ["2026-03-05", "2026-04-05"] * 2]
+    wrong_clocks = ("0001-01-01", "1969-12-31 23:59:59.999999", "9999-11-30 23:59:59")
+    for arrival in ("2026-01-05", "2026-04-20"):
+        rows += [event(1, time, arrival, meter="Calls") for time in wrong_clocks]
     return rows + [event(0, "2026-06-10", meter="future"), event(2, "2026-06-11", meter="planless")]
 
 

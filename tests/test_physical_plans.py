@@ -53,8 +53,8 @@ def test_a_close_reads_only_the_months_that_it_bills(spark, plan_of):
     close = Close(Period(2026, 1), at("2026-02-02"), at("2026-01-02"))
 
     (scan,) = event_scans(plan_of(draft_lines(tables, close)))
-    months = re.search(r"PartitionFilters: .*usage_month#\d+ IN \((.*?)\)", scan)[1]
-    assert sorted(months.split(",")) == ["2025-12-01", "2026-01-01"]
+    pruning = re.search(r"PartitionFilters: \[(.*?)\]", scan)[1]
+    assert sorted(re.findall(r"usage_month#\d+ = ([\d-]+)", pruning)) == ["2025-12-01", "2026-01-01"]
     assert "LessThanOrEqual(received_day,2026-02-02)" in scan
 
 
