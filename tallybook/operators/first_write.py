@@ -114,11 +114,13 @@ def conflicts(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def surplus_copies(events: DataFrame) -> DataFrame:
-    """One row per stored event that repeats an earlier event's content under a new id."""
+    """One row per stored event that repeats an earlier event's content under a new id.
+
+    Both sides of the join are written out first, which leaves Spark free to split a huge group.
+    """
     suspects = materialize(_sharing_content(events))
-    originals = first_per_key(suspects, CONTENT, ["received_at", "event_id"]).selectExpr(
-        *CONTENT, "event_id as first_event_id"
-    )
+    firsts = first_per_key(suspects, CONTENT, ["received_at", "event_id"])
+    originals = materialize(firsts.selectExpr(*CONTENT, "event_id as first_event_id"))
     return (
         suspects.join(originals, list(CONTENT))
         .where("event_id != first_event_id")

@@ -218,11 +218,11 @@ requests AS (
             WHEN len(offered) > 5000 THEN 'too_large' ELSE 'ok' END AS outcome
     FROM bodies),
 deliveries AS (
-    SELECT event_id, customer_id, meter, quantity, occurred_at, received_at, request_id,
+    SELECT event_id, customer_id, meter, quantity, occurred_at, received_at, request_id, event_no,
         row_number() OVER (PARTITION BY event_id ORDER BY received_at, request_id, event_no) = 1
             AND event_id NOT IN (SELECT event_id FROM usage_events) AS is_new
     FROM offered_events WHERE request_id IN (SELECT request_id FROM requests WHERE outcome = 'ok')),
-new_events AS (SELECT * EXCLUDE (request_id, is_new) FROM deliveries WHERE is_new),
+new_events AS (SELECT * EXCLUDE (request_id, event_no, is_new) FROM deliveries WHERE is_new),
 grown_store AS (
     SELECT *, strftime(occurred_at, '%Y-%m') AS usage_period
     FROM (SELECT *, false AS is_new FROM usage_events UNION ALL BY NAME

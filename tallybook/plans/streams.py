@@ -13,6 +13,7 @@ from tallybook.sources.inputs import read_input
 from tallybook.sources.tables import (
     INGEST_REQUESTS,
     LATE_EVENTS,
+    LIVE_EVENTS,
     ROLLUP_FRESHNESS,
     RUNNING_ESTIMATES,
     TIER_NOTICES,
@@ -24,7 +25,7 @@ from tallybook.sources.warehouse import Warehouse, open_tables, working_copy
 from tallybook.streaming import charges
 from tallybook.streaming.ingest import start_ingestion
 from tallybook.streaming.late_events import start_late_routing
-from tallybook.streaming.live_events import read_live_events, start_live_events
+from tallybook.streaming.live_events import start_live_events
 from tallybook.streaming.playback import Playback
 from tallybook.streaming.rollup import start_rollup
 from tallybook.streaming.runner import running
@@ -42,10 +43,10 @@ def stream_ingest_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_dedupe_bounded_state(spark: SparkSession, location: str) -> DataFrame:
-    """The request stream's events without re-sends, remembering each id for only a day."""
+    """The request stream's events without re-sends, remembering an id only until the next day ends."""
     warehouse = working_copy(spark, location)
     _play(warehouse, INGEST_REQUESTS, start_live_events)
-    return read_live_events(warehouse)
+    return warehouse.snapshot().read(LIVE_EVENTS).select(*LIVE_EVENTS.columns)
 
 
 def stream_hourly_rollup(spark: SparkSession, location: str) -> DataFrame:

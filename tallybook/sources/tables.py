@@ -86,6 +86,13 @@ USAGE_EVENTS = Table(
     },
     partitions=("usage_month", "received_month"),
 )
+LIVE_EVENTS = Table(
+    "live_events",
+    USAGE_EVENTS.columns,
+    key=("event_id", "received_at"),
+    derived={"received_month": _month_of("received_at")},
+    partitions=("received_month",),
+)
 REFUSED_REQUESTS = Table(
     "refused_requests", INGEST_REQUESTS.columns | _text("reason"), key=("request_id",)
 )
@@ -286,6 +293,7 @@ INPUT_TABLES = (
 )
 # The tables that jobs build from those.
 DERIVED_TABLES = (
+    LIVE_EVENTS,
     REFUSED_REQUESTS,
     REFUSED_LINES,
     REFUSED_PLANS,

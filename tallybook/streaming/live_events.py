@@ -1,4 +1,4 @@
-"""A quick view of incoming events, without re-sends, that does not wait for the event store."""
+"""A quick view of incoming events, without re-sends, that never has to read the event store."""
 
 from datetime import timedelta
 
@@ -7,32 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.times import EPOCH, instant, micros_between
+from tallybook.operators.first_write import ARRIVAL_ORDER, CONTENT
 from tallybook.operators.requests import check_requests, deliveries
-from tallybook.sources.files import Files
-from tallybook.sources.literal import literal_frame
-from tallybook.sources.tables import USAGE_EVENTS, ddl
+from tallybook.sources.tables import LIVE_EVENTS
 from tallybook.sources.warehouse import Warehouse
-from tallybook.streaming.runner import writer_for
+from tallybook.streaming import runner
 
 RESEND_HORIZON = timedelta(hours=24)
-_NAME = "live_events"
+# How far a request may lag behind newer ones in the stream and still be sure to count.
+MAX_DISORDER = timedelta(hours=1)
 
 
-def drop_recent_resends(requests: DataFrame, horizon: timedelta = RESEND_HORIZON) -> DataFrame:
-    """A request stream's valid events, without those whose id arrived within the last ``horizon``.
+def first_recent_deliveries(requests: DataFrame, horizon: timedelta = RESEND_HORIZON) -> DataFrame:
+    """A request stream's valid events, without those whose id has arrived not long before.
 
-    This never reads the event store, and its state is one entry per id of the last ``horizon``. In
-    return, a repeat that comes later than that may pass, and of copies within one micro-batch any one
-    is kept. It suits live views; billing needs the ingestion stream. The watermark follows arrival,
-    not occurrence, so an event is never dropped for being old.
+    Time is cut into spans of one ``horizon``, by default UTC days. An event passes if it is its id's first
+    in its own span and the one before. So a re-send within one horizon is always dropped, one after two
+    always passes, and the state holds only the ids of the last two. That suits live views; billing needs
+    the ingestion stream.
+
+    The two spans are a sliding window on arrival, so no event is dropped for having occurred long ago.
+    Unlike ``dropDuplicatesWithinWatermark``, an aggregate keeps the first copy instead of any, and thins
+    out a flood of one id before the shuffle. In update mode a re-send makes it repeat that first row.
     """
     arrival = F.timestamp_micros(micros_between(instant(EPOCH), F.col("received_at")))
+    two_spans = F.window("arrival", _duration(2 * horizon), _duration(horizon))
+    is_in_later_span = F.expr("2 * unix_micros(since) >= unix_micros(window.start) + unix_micros(window.end)")
     return (
         deliveries(check_requests(requests))
         .withColumn("arrival", arrival)
-        .withWatermark("arrival", f"{horizon // timedelta(seconds=1)} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(*USAGE_EVENTS.columns)
+        .withWatermark("arrival", _duration(MAX_DISORDER))
+        .groupBy(two_spans, "event_id")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, *CONTENT)).alias("first"), F.min("arrival").alias("since"))
+        .where(is_in_later_span)
+        .select("event_id", "first.*")
     )
 
 
@@ -42,14 +50,12 @@ def start_live_events(
     interval: timedelta | None = None,
     horizon: timedelta = RESEND_HORIZON,
 ) -> StreamingQuery:
-    """Append those events to a folder of their own. Spark's file sink does so exactly once."""
-    writer = writer_for(drop_recent_resends(requests, horizon), warehouse, _NAME, interval)
-    return writer.format("parquet").start(f"{warehouse.root}/{_NAME}")
+    """Upsert those events into ``LIVE_EVENTS``, where a repeated row changes nothing."""
+    events = first_recent_deliveries(requests, horizon)
+    return runner.start(
+        warehouse, "live_event_stream", events, lambda batch, _: {LIVE_EVENTS: batch}, interval, stateful=True
+    )
 
 
-def read_live_events(warehouse: Warehouse) -> DataFrame:
-    """The events of all finished micro-batches."""
-    spark, folder = warehouse.spark, f"{warehouse.root}/{_NAME}"
-    if not Files(spark, folder).exists(folder):
-        return literal_frame(spark, [], ddl(USAGE_EVENTS.columns))
-    return spark.read.schema(ddl(USAGE_EVENTS.columns)).parquet(folder)
+def _duration(span: timedelta) -> str:
+    return f"{span // timedelta(seconds=1)} seconds"

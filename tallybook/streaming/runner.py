@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.errors import WriteConflict
 from tallybook.jobs.housekeeping import merge_recent_writes
@@ -21,12 +21,16 @@ def start(
     stream: DataFrame | None,
     changes: Callable[[DataFrame, Snapshot], Changes],
     interval: timedelta | None = None,
+    *,
     after_commit: Callable[[DataFrame], None] | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start a stream that commits ``changes(batch, tables)`` once for every micro-batch.
 
     Without a ``stream`` it reads the warehouse's own events: first all that are stored, then whatever is
-    added. With an ``interval`` it keeps running, and keeps the tables that it writes compacted.
+    added. With an ``interval`` it keeps running and compacts the tables that it writes; without one it
+    stops when its input is drained. Its checkpoint lies in the warehouse, so it resumes from anywhere.
+    A ``stateful`` stream computes even a batch that is already committed, to rebuild its state.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -36,24 +40,18 @@ def start(
         written = commit_once(warehouse, name, batch_id, lambda tables: changes(rows, tables))
         if written and after_commit:
             after_commit(rows)
+        if stateful and not written:
+            rows.write.format("noop").mode("append").save()
         if interval is not None:
             merge_recent_writes(warehouse, written)
 
     source = event_commits(warehouse) if stream is None else stream
-    return writer_for(source, warehouse, name, interval).foreachBatch(apply).start()
-
-
-def writer_for(
-    stream: DataFrame, warehouse: Warehouse, name: str, interval: timedelta | None
-) -> DataStreamWriter:
-    """A writer that looks for input every ``interval``, or without one stops when it is drained.
-
-    The checkpoint lies in the warehouse, so a stream resumes wherever that warehouse is opened.
-    """
-    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    writer = source.writeStream.outputMode("update" if stateful else "append").foreachBatch(apply)
     if interval is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 
 def commit_once(

@@ -87,7 +87,7 @@ def _requests(rng, stored):
     bodies = [rng.choice([any_event(), [any_event() for _ in range(3)]]) for _ in range(60)]
     bodies += [None, "", "[]", "null", [], [7, None], sent_event(17), sent_event("x ", note=None)]
     bodies += [[sent_event("twice", quantity="5"), sent_event("twice", quantity=5.0)]]
-    times = [at("2026-06-20 10:00") + nudge for nudge in _NUDGES]
+    times = [at(f"2026-06-{day}") + nudge for day in (20, 21, 22) for nudge in _NUDGES]
     ids = rng.sample(range(1000), len(bodies))
     rows = [request(id, body, rng.choice(times)) for id, body in zip(ids, bodies)]
     return rows + rows[:5] + [rows[0]] * 30

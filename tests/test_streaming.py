@@ -1,4 +1,5 @@
 import itertools
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from tallybook.sources.inputs import stream_input
 from tallybook.sources.tables import (
     INGEST_REQUESTS,
     LATE_EVENTS,
+    LIVE_EVENTS,
     REFUSED_REQUESTS,
     RUNNING_ESTIMATES,
     TIER_NOTICES,
@@ -20,7 +22,7 @@ from tallybook.sources.tables import (
 from tallybook.streaming import charges, runner
 from tallybook.streaming.ingest import start_ingestion
 from tallybook.streaming.late_events import start_late_routing
-from tallybook.streaming.live_events import read_live_events, start_live_events
+from tallybook.streaming.live_events import start_live_events
 from tallybook.streaming.rollup import start_rollup
 from tests.builders import (
     STANDARD_PLANS,
@@ -61,22 +63,40 @@ def test_ingestion_recognizes_a_repeat_after_any_time(deliver, warehouse_of):
     assert tuples(tables.read(REFUSED_REQUESTS), "request_id", "reason") == [(2, "invalid")]
 
 
-def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, warehouse_of, monkeypatch):
-    warehouse, commit_once = warehouse_of(), runner.commit_once
+@contextmanager
+def crash_after_commit():
+    """Stop a stream once it has committed a batch, but before Spark has noted the batch as done."""
+    commit_once = runner.commit_once
 
     def commit_then_crash(*arguments):
         commit_once(*arguments)
         raise OSError("made-up failure")
 
-    deliver(start_rollup, warehouse, USAGE_EVENTS, [event(5)])
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(runner, "commit_once", commit_then_crash)
+        yield
+
+
+def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, warehouse_of):
+    warehouse = warehouse_of()
+    deliver(start_rollup, warehouse, USAGE_EVENTS, [event(5)])
+    with crash_after_commit():
         deliver(start_rollup, warehouse, USAGE_EVENTS, [event(7, received="2031-01-01")])
     deliver(start_rollup, warehouse, USAGE_EVENTS, [])
 
     assert tuples(warehouse.snapshot().read(USAGE_HOURLY), "quantity", "events") == [(12, 2)]
 
 
+def test_ids_are_still_remembered_after_a_crash(deliver, warehouse_of):
+    warehouse = warehouse_of()
+    with crash_after_commit():
+        deliver(start_live_events, warehouse, INGEST_REQUESTS, [request(1, sent_event("a"))])
+    resend = request(2, [sent_event("a", quantity="9"), sent_event("b")], "2026-01-11")
+    deliver(start_live_events, warehouse, INGEST_REQUESTS, [resend])
+
+    assert tuples(warehouse.snapshot().read(LIVE_EVENTS), "event_id", "quantity") == [("a", 1), ("b", 1)]
+
+
 def test_a_stream_that_has_lost_its_checkpoint_is_refused(deliver, warehouse_of):
     warehouse = warehouse_of()
     warehouse.commit(warehouse.snapshot(), marks={STREAM_MARK: {"stream_id": None, "batch_id": 7}})
@@ -133,7 +153,6 @@ def test_late_events_are_appended_once_across_restarts(deliver, warehouse_of):
 
 def test_live_events_forget_an_id_after_the_horizon(deliver, warehouse_of):
     warehouse = warehouse_of()
-    assert read_live_events(warehouse).isEmpty()
     batches = [
         request(1, [sent_event("a"), sent_event("a")], "2026-05-01 00:00"),
         request(2, [sent_event("a"), sent_event("b")], "2026-05-01 00:59"),
@@ -143,9 +162,10 @@ def test_live_events_forget_an_id_after_the_horizon(deliver, warehouse_of):
     for batch in batches:
         query = deliver(start_live_events, warehouse, INGEST_REQUESTS, [batch], horizon=timedelta(hours=1))
 
-    passed = tuples(read_live_events(warehouse), "received_at", "event_id")
+    passed = tuples(warehouse.snapshot().read(LIVE_EVENTS), "received_at", "event_id")
     assert [id for _, id in passed] == ["a", "b", "c", "a"]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    recent_ids, windows_per_id = 2, 2
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == recent_ids * windows_per_id
 
 
 def test_played_back_requests_lose_their_resends_and_nothing_else(spark, tmp_path):
