@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.cutoffs import covered_by
 from tallybook.functions.money import TOTAL, total, whole_sum
-from tallybook.functions.times import month_of
+from tallybook.functions.times import hour_of, month_of
 from tallybook.operators.groups import ROWS_PER_TASK, running_sum, up_to_row
 from tallybook.operators.rating import join_tiers, with_charges
 from tallybook.operators.rollup import METER_MONTH, daily_totals, monthly_usage, with_usage_period
 from tallybook.periods import Close
+from tallybook.sources.scratch import materialize
 
 _ARRIVAL = ["received_at", "event_id"]
 _CUSTOMER_MONTH = ["customer_id", "usage_month"]
@@ -87,7 +88,7 @@ def event_costs(
     events: DataFrame, prices: DataFrame, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """What each event added to its month's charge when it arrived. The cents add up exactly."""
-    running = _with_running_quantity(events, rows_per_task)
+    running = _with_running_quantity(events, METER_MONTH, rows_per_task)
     return _with_marginal_charge(running, prices, "running_quantity", "quantity").select(
         "event_id", "running_quantity", "marginal_cents"
     )
@@ -98,16 +99,32 @@ def tier_crossings(
 ) -> DataFrame:
     """The event with which a month's usage entered each tier after the first.
 
-    ``earlier`` is the ``monthly_usage`` from before ``events``. Its rows have no arrival time, so they
-    sort first and open each running sum without a join.
+    ``earlier`` is the ``monthly_usage`` from before ``events``. Sums by hour of arrival show in which few
+    hours a bound is passed, and only those hours' events are put in order. A quantity to start from is
+    passed in as a row without a time, which sorts first and so opens its running sum without a join.
     """
-    opening = earlier.select(*METER_MONTH, "quantity")
-    both = events.unionByName(opening, allowMissingColumns=True)
-    running = _with_running_quantity(both, rows_per_task).where("event_id is not null")
+    meter_hour = [*METER_MONTH, "arrival_hour"]
     enters = F.expr(
         "tier.tier_no > 1 and tier.lower_bound < running_quantity"
         " and running_quantity - quantity <= tier.lower_bound"
     )
+    arrival_hour = hour_of("received_at").alias("arrival_hour")
+    arrivals = events.select(*METER_MONTH, arrival_hour, *_ARRIVAL, "quantity")
+    hours = (
+        arrivals.unionByName(earlier.select(*METER_MONTH, "quantity"), allowMissingColumns=True)
+        .groupBy(meter_hour)
+        .agg(total("quantity").alias("quantity"))
+        .withColumn("running_quantity", F.sum("quantity").over(up_to_row(METER_MONTH, ["arrival_hour"])))
+        .where("arrival_hour is not null")
+    )
+    decisive = materialize(
+        join_tiers(hours, prices, enters, "left_semi").selectExpr(
+            *meter_hour, "running_quantity - quantity as quantity"
+        )
+    )
+    candidates = arrivals.join(decisive, meter_hour, "left_semi")
+    opened = materialize(candidates.unionByName(decisive, allowMissingColumns=True))
+    running = _with_running_quantity(opened, meter_hour, rows_per_task).where("event_id is not null")
     return with_usage_period(
         join_tiers(running, prices, enters).select(
             *METER_MONTH, "tier.tier_no", "event_id", "received_at", "running_quantity"
@@ -115,9 +132,9 @@ def tier_crossings(
     )
 
 
-def _with_running_quantity(events: DataFrame, rows_per_task: int) -> DataFrame:
-    needed = events.select(*METER_MONTH, *_ARRIVAL, "quantity")
-    summed = running_sum(needed, METER_MONTH, _ARRIVAL, "quantity", "running", rows_per_task)
+def _with_running_quantity(events: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
+    needed = events.select(*keys, *_ARRIVAL, "quantity")
+    summed = running_sum(needed, keys, _ARRIVAL, "quantity", "running", rows_per_task)
     return summed.withColumn("running_quantity", F.col("running").cast(TOTAL)).drop("running")
 
 

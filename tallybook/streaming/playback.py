@@ -1,6 +1,9 @@
-"""Playing a stored table back as a stream, to fill a new stream's tables from history."""
+"""Playing a stored table back as a stream, to try a streaming job on history."""
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +14,11 @@ from tallybook.sources.files import Files
 from tallybook.sources.inputs import stream_input
 from tallybook.sources.scratch import scratch_folder
 from tallybook.sources.tables import Table
+from tallybook.threads import side_by_side
 
 SLICES = 3
+# A slice is written as a file per core, so that all can read it, unless the files would get smaller.
+_MIN_ROWS_PER_FILE = 5000
 
 
 class Playback:
@@ -22,28 +28,34 @@ class Playback:
     """
 
     def __init__(self, table: Table, rows: DataFrame, slices: int = SLICES):
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "playback")
-        self._files, self._slices = Files(spark, folder), slices
-        self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
-        self._files.make_folder(self._released)
-        self.stream = stream_input(spark, table, self._released)
-
-        shares = [step / slices for step in range(1, slices + 1)]
-        ends = rows.agg(F.percentile_approx("received_at", shares, 100)).first()[0] or []
-        passed = [(F.col("received_at") > instant(end)).cast("int") for end in ends[:-1]]
-        sliced = rows.select(*table.columns, sum(passed, F.lit(0)).alias("slice"))
-        sliced.write.partitionBy("slice").parquet(self._waiting)
+        self._rows, self._slices = rows.select(*table.columns), slices
+        self._folder = scratch_folder(rows.sparkSession, "playback")
+        self._files = Files(rows.sparkSession, self._folder)
+        self._files.make_folder(f"{self._folder}/released")
+        self.stream = stream_input(rows.sparkSession, table, f"{self._folder}/released")
 
     def release(self) -> Iterator[str]:
-        """Hand the stream one more slice at each step, and yield that slice's folder."""
-        for number in range(self._slices):
-            waiting, released = f"{self._waiting}/slice={number}", f"{self._released}/{number}"
-            if self._files.exists(waiting):
-                self._files.move(waiting, released)
-                yield released
+        """Write the slices. Then hand the stream one more at each step, and yield that slice's folder."""
+        spark = self._rows.sparkSession
+        shares = [step / self._slices for step in range(1, self._slices + 1)]
+        count, ends = self._rows.agg(F.count("*"), F.percentile_approx("received_at", shares, 100)).first()
+        spans = list(pairwise([None, *sorted(set(ends or []))[:-1], None]))
+        file_rows = max(count // (len(spans) * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+        side_by_side(spark, *(partial(self._write, no, *span, file_rows) for no, span in enumerate(spans)))
+        for number in range(len(spans)):
+            released = f"{self._folder}/released/{number}"
+            self._files.move(f"{self._folder}/waiting/{number}", released)
+            yield released
 
     def drain_into(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
         """Run a stream that stops when it is drained, resuming it for each slice."""
         for _ in self.release():
             start(self.stream).awaitTermination()
+
+    def _write(self, number: int, after: datetime | None, through: datetime | None, file_rows: int) -> None:
+        rows = self._rows
+        if after is not None:
+            rows = rows.where(F.col("received_at") > instant(after))
+        if through is not None:
+            rows = rows.where(F.col("received_at") <= instant(through))
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(f"{self._folder}/waiting/{number}")
