@@ -27,9 +27,9 @@ ZONED_TIME = (
     r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
 )
 
-# The usual shape of a body: five known keys per event, all strings but perhaps the quantity.
+# The usual shape of a body: five known keys per event, all simple strings but perhaps the quantity.
 _GAP = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_STRING = r'"[\w.:+-]*+(?:\\u[0-9a-fA-F]{4}[\w.:+-]*+)*+"'
 _MEMBER = (
     rf'{_GAP}"(?:(?:{"|".join(EVENT_FIELDS)})"{_GAP}:{_GAP}{_STRING}'
     rf'|quantity"{_GAP}:{_GAP}{JSON_NUMBER}){_GAP}'
@@ -125,7 +125,7 @@ def _significant_digits(number: Column) -> Column:
 
 def _quote_quantities(body: Column, key: str) -> Column:
     """Put bare quantities in quotes, so that every digit survives parsing."""
-    return F.regexp_replace(body, rf'("{key}"{_GAP}:{_GAP})({JSON_NUMBER})(?=[\s,}}])', '$1"$2"')
+    return F.regexp_replace(body, rf'"{key}"{_GAP}:{_GAP}({JSON_NUMBER})(?=[\s,}}])', '"quantity":"$1"')
 
 
 def _usual_texts(body: Column, is_batch: Column) -> Column:

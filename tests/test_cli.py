@@ -1,10 +1,13 @@
 """The command line, from an empty folder through a first month's end."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tallybook.cli import main
+from tallybook.cli.maintenance import QUERIES
 from tests.builders import request, sent_event
 
 
@@ -40,6 +43,7 @@ def test_events_become_usage(tallybook, tmp_path):
     tallybook("stream", "ingest", json_lines(tmp_path / "inbox", raw_request(3)), "--format", "json")
     assert column(tallybook("event", "r3"), "quantity") == ["1.000000"]
     tallybook("event", "r2", status=1)
+    tallybook("ingest", str(tmp_path / "nowhere"), status=1)
 
     tallybook("rollup-check", status=3)
     rebuilt = tallybook("rollup-range", "2026-01-10T13:00+01:00", "2026-01-11")
@@ -92,3 +96,8 @@ def test_a_malformed_month_is_a_wrong_call(tallybook):
     with pytest.raises(SystemExit) as stop:
         tallybook("close", "2026-13")
     assert stop.value.code == 2
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)
