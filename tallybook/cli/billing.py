@@ -114,6 +114,12 @@ def rerate(call: Call) -> None:
     call.show(rerating.changed_invoices(compared), "invoice_id")
 
 
+@commands.add(MONTH_OR_ALL, *ROWS)
+def rerate_summary(call: Call) -> None:
+    """Count, per month, the invoices that would stay the same and the cents that would move."""
+    call.show(rerate_jobs.rerate_totals(call.tables(), call.args.month), "billing_period")
+
+
 @commands.add(MONTH_OR_ALL, *ROWS)
 def rerate_lines(call: Call) -> None:
     """List the invoice lines that today's events and plans would change."""

@@ -4,13 +4,13 @@ from pyspark.sql import functions as F
 
 from tallybook.cli.commands import (
     FORMAT,
-    MONTH,
     NEEDS_ATTENTION,
     OK,
     ROWS,
     Call,
     Commands,
     argument,
+    month,
     seconds,
     time,
 )
@@ -44,6 +44,7 @@ EVENT_STREAMS = {
 }
 _EVERY = argument("--every", "keep running, at this many seconds; default: stop when done", type=seconds)
 _CUSTOMER = argument("customer", "a customer id")
+_MONTH = argument("month", "YYYY-MM; default: the current month", type=month, nargs="?", default="current")
 
 commands = Commands()
 
@@ -140,7 +141,7 @@ def freshness(call: Call) -> None:
 
 @commands.add(
     _CUSTOMER,
-    MONTH,
+    _MONTH,
     argument("--granularity", "size of the buckets", choices=dashboard.GRANULARITIES, default="daily"),
     *ROWS,
 )
@@ -150,7 +151,7 @@ def usage(call: Call) -> None:
     call.show(dashboard.usage_series(cells, [call.args.granularity]), "bucket_start", "meter")
 
 
-@commands.add(_CUSTOMER, MONTH, *ROWS)
+@commands.add(_CUSTOMER, _MONTH, *ROWS)
 def estimate(call: Call) -> None:
     """Show what one customer's usage in a month comes to so far."""
     tables = call.tables()

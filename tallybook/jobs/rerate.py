@@ -7,9 +7,9 @@ from tallybook.errors import NotFound
 from tallybook.jobs.close import billing_prices, draft_lines, ledger_of
 from tallybook.operators.documents import assemble, stored_documents
 from tallybook.operators.invoicing import invoice_lines
-from tallybook.operators.rerating import changed_lines, compare_invoices
+from tallybook.operators.rerating import changed_lines, compare_invoices, summarize
 from tallybook.periods import Period
-from tallybook.sources.tables import INVOICE_LINES, INVOICES, USAGE_EVENTS
+from tallybook.sources.tables import BILLING_PERIODS, INVOICE_LINES, INVOICES, USAGE_EVENTS
 from tallybook.sources.warehouse import Snapshot
 
 
@@ -25,6 +25,14 @@ def rerate(tables: Snapshot, period: Period | None = None) -> DataFrame:
     return compare_invoices(stored_documents(invoices, lines), assemble(recomputed))
 
 
+def rerate_totals(tables: Snapshot, period: Period | None = None) -> DataFrame:
+    """For one closed month, or for each: invoices identical and changed, and the difference in cents."""
+    months = tables.read(BILLING_PERIODS)
+    if period is not None:
+        months = months.where(F.col("billing_period") == str(period))
+    return summarize(rerate(tables, period), months)
+
+
 def rerate_lines(tables: Snapshot, period: Period | None = None) -> DataFrame:
     """The lines of one closed month, or of all, that a recomputation changes."""
     _, lines, recomputed = _both_sides(tables, period)

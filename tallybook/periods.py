@@ -26,9 +26,11 @@ class Period:
 
     @classmethod
     def parse(cls, text: str, now: datetime | None = None) -> Period:
-        """Read ``YYYY-MM``, or ``previous`` for the month before the one of ``now``."""
+        """Read ``YYYY-MM``, ``current`` for the month of ``now``, or ``previous`` for the one before."""
+        if text == "current":
+            return cls.of(now or utc_now())
         if text == "previous":
-            return cls.of(now or utc_now()).plus(-1)
+            return cls.parse("current", now).plus(-1)
         if not re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", text):
             raise PeriodError(f"{text!r} is not a month of the form YYYY-MM")
         return cls(int(text[:4]), int(text[5:]))

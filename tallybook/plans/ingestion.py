@@ -48,5 +48,5 @@ def suspected_double_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def double_counted_events(spark: SparkSession, location: str) -> DataFrame:
-    """Each surplus copy of such usage on a row of its own, with the event that it repeats."""
+    """Each event that repeats an earlier one under a new id, with the event that it repeats."""
     return first_write.surplus_copies(open_tables(spark, location).read(USAGE_EVENTS))

@@ -55,7 +55,7 @@ def audit_ledger(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_table_constraints(spark: SparkSession, location: str) -> DataFrame:
-    """The same for the keys and checks of the plan, month, sync log and CRM tables."""
+    """Count the rows that break a key or a check of the plan, month, ledger, sync log or CRM tables."""
     tables = open_tables(spark, location)
     return audit.constraint_violations({table: tables.read(table) for table in audit.CONSTRAINTS})
 

@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from tallybook.errors import NotFound
 from tallybook.jobs.replay import replay
-from tallybook.jobs.rerate import rerate, rerate_invoice, rerate_lines
+from tallybook.jobs.rerate import rerate, rerate_invoice, rerate_lines, rerate_totals
 from tallybook.operators import invoicing, rerating
 from tallybook.operators.price_plans import billable_versions, price_list, price_list_at_close
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize, scratch_folder
-from tallybook.sources.tables import (
-    BILLING_PERIODS,
-    INVOICE_LINES,
-    INVOICES,
-    PRICE_PLANS,
-    USAGE_EVENTS,
-)
+from tallybook.sources.tables import INVOICE_LINES, INVOICES, PRICE_PLANS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables
 
 
@@ -34,8 +28,7 @@ def rerate_changed_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def rerate_summary(spark: SparkSession, location: str) -> DataFrame:
     """Per closed month, how many invoices would stay the same and what the rest would move."""
-    tables = open_tables(spark, location)
-    return rerating.summarize(rerate(tables), tables.read(BILLING_PERIODS))
+    return rerate_totals(open_tables(spark, location))
 
 
 def rerate_one_invoice(spark: SparkSession, location: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tallybook.operators import dashboard, monitoring, rollup
 from tallybook.sources.tables import INVOICES, USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import open_tables, working_copy
 
+# When the passes of a trial run are taken to happen, unless the caller says otherwise.
 PASS_TIMES = (datetime(2026, 4, 1), datetime(2026, 5, 15, 12, 30), datetime(2026, 7, 1))
 
 
@@ -62,7 +63,7 @@ def arrival_lag_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    """Approximate percentiles of that lag per day, from a single scan."""
+    """Approximate percentiles of arrival lag per day, from a single scan."""
     return monitoring.daily_lag_sketch(open_tables(spark, location).read(USAGE_EVENTS))
 
 

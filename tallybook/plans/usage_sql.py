@@ -1,6 +1,6 @@
-"""DuckDB specifications of the exact usage queries."""
+"""DuckDB specifications of the usage queries, and the exact values behind the approximate ones."""
 
-from tallybook.plans.shared_sql import CLOSES, EVENTS
+from tallybook.plans.shared_sql import CLOSES, EVENTS, MONTHLY_USAGE
 
 HOURLY_USAGE = f"""WITH {EVENTS}
 SELECT customer_id, meter, hour_start, sum(quantity) AS quantity, count(*) AS events
@@ -61,3 +61,17 @@ SELECT meter, received_period, events,
 FROM (SELECT meter, strftime(received_at, '%Y-%m') AS received_period, count(*) AS events,
     list_sort(list(epoch_us(received_at) - epoch_us(occurred_at))) AS lags
     FROM usage_events GROUP BY ALL)"""
+
+SORTED_DAILY_LAGS = """
+SELECT received_at::DATE, list_sort(list(epoch_us(received_at) - epoch_us(occurred_at)))
+FROM usage_events GROUP BY ALL"""
+
+SORTED_MONTHLY_USAGE = f"""WITH {EVENTS}, {MONTHLY_USAGE}
+SELECT meter, list_sort(list(quantity)) FROM usage GROUP BY ALL"""
+
+EXACT_ACTIVE_CUSTOMERS = f"""WITH {EVENTS}
+SELECT meter, d.usage_day, d.events,
+    [count(DISTINCT customer_id) FILTER (e.usage_day = d.usage_day), count(DISTINCT customer_id)]
+FROM (SELECT meter, usage_day, count(*) AS events FROM events GROUP BY ALL) d
+JOIN (SELECT DISTINCT meter, usage_day, customer_id FROM events) e USING (meter)
+WHERE e.usage_day BETWEEN d.usage_day - 29 AND d.usage_day GROUP BY ALL"""

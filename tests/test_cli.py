@@ -52,6 +52,7 @@ def test_events_become_usage(tallybook, tmp_path):
     assert tallybook("rollup-rebuild") == [{"cells": 1}]
     tallybook("compact", "usage_events")
     assert column(tallybook("rollup-check"), "totals_match") == [True]
+    assert tallybook("usage", "nobody") == []
     hours = tallybook("usage", "acme", "2026-01", "--granularity", "hourly")
     assert column(hours, "bucket_start") == ["2026-01-10 12:00:00"]
 
@@ -86,12 +87,28 @@ def test_usage_becomes_invoices_and_crm_records(spark, tallybook, tmp_path):
     assert column(tallybook("crm-record", "Invoice__c", invoice), "parent_name") == ["Acme Ltd"]
     assert column(tallybook("repair"), "drift_before") == [1, 0, 0]
     assert tallybook("rerate", "2026-01") == tallybook("rerate-lines") == []
+    assert column(tallybook("rerate-summary", "2026-01"), "identical") == [1]
     assert column(tallybook("rerate-invoice", invoice), "identical") == [True]
     assert column(tallybook("replay", str(tmp_path / "scratch"), "--runs", "1"), "ledger_matches") == [True]
     tallybook("query", "invoice_documents", "--output", str(tmp_path / "documents"))
     assert spark.read.parquet(str(tmp_path / "documents")).first().hash_matches
 
 
+def test_requests_become_upload_files_whose_results_are_logged(tallybook, tmp_path):
+    tallybook("seed-plans")
+    late = raw_request(1, meter="gb_stored") | {"received_at": "2026-02-01T00:00"}
+    month = tallybook("end-to-end", json_lines(tmp_path / "requests", late), "2026-01", "--format", "json")
+    assert column(month, "crm_total_cents") == [5000]
+    assert tallybook("freshness") == []
+
+    folder = Path(tallybook("export", "2026-01")[0]["folder"].removeprefix("file:"))
+    assert any("acme,acme" in file.read_text() for file in folder.glob("Account/*.csv"))
+    aborted = {"job_id": 1, "entity": "Account", "finished_at": "2100-01-01T00:00"}
+    uploads = json_lines(tmp_path / "uploads", aborted | {"sent": [{"external_id": "acme"}]})
+    tallybook("log-uploads", uploads, "--format", "json")
+    assert column(tallybook("sync-retry", "2026-01"), "sent") == [1, 0, 0]
+
+
 def test_a_malformed_month_is_a_wrong_call(tallybook):
     with pytest.raises(SystemExit) as stop:
         tallybook("close", "2026-13")

@@ -12,7 +12,8 @@ from tallybook.functions.cutoffs import received_by
 from tallybook.operators import anomalies, forecast, late_risk, monitoring
 from tallybook.periods import Close, Period
 from tallybook.plans import predictions, usage
-from tallybook.plans.shared_sql import BILLING
+from tallybook.plans.predictions_sql import ON_TIME_AND_LATE_USAGE, SEEN_AND_ACTUAL_QUANTITIES
+from tallybook.plans.usage_sql import EXACT_ACTIVE_CUSTOMERS, SORTED_DAILY_LAGS, SORTED_MONTHLY_USAGE
 from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables
 from tests.builders import at, event, frame, tuples
@@ -25,7 +26,8 @@ def location(request, awkward):
 
 
 def exact(sql, location):
-    rows = [list(row.values()) for row in run_sql(f"WITH {BILLING} {sql}", location).to_pylist()]
+    """The last column of each row, by the others."""
+    rows = [list(row.values()) for row in run_sql(sql, location).to_pylist()]
     return {tuple(row[:-1]): row[-1] for row in rows}
 
 
@@ -37,8 +39,7 @@ def assert_within_rank_error(values, estimates, slack=0.0):
 
 
 def test_lag_quantiles_are_within_their_rank_error(spark, location):
-    lag = "epoch_us(received_at) - epoch_us(occurred_at)"
-    days = exact(f"SELECT received_at::DATE, list_sort(list({lag})) FROM events GROUP BY ALL", location)
+    days = exact(SORTED_DAILY_LAGS, location)
     for row in usage.approx_arrival_lag_quantiles(spark, location).collect():
         lags = days.pop((row.received_day,))
         assert (row.events, row.max_us) == (len(lags), lags[-1])
@@ -47,7 +48,7 @@ def test_lag_quantiles_are_within_their_rank_error(spark, location):
 
 
 def test_usage_quantiles_are_within_their_rank_error(spark, location):
-    meters = exact("SELECT meter, list_sort(list(quantity)) FROM usage GROUP BY ALL", location)
+    meters = exact(SORTED_MONTHLY_USAGE, location)
     for row in usage.approx_monthly_usage_quantiles(spark, location).collect():
         sums = meters.pop((row.meter,))
         assert (row.customer_months, row.max_quantity) == (len(sums), sums[-1])
@@ -56,17 +57,11 @@ def test_usage_quantiles_are_within_their_rank_error(spark, location):
     assert not meters
 
 
-@pytest.mark.parametrize("column, days_back", [("day_customers", 0), ("trailing_customers", 29)])
-def test_active_customers_are_within_five_percent(spark, location, column, days_back):
-    counts = exact(
-        f"""SELECT meter, d.usage_day, count(DISTINCT customer_id)
-        FROM (SELECT DISTINCT meter, usage_day FROM events) d
-        JOIN (SELECT DISTINCT meter, usage_day, customer_id FROM events) e USING (meter)
-        WHERE e.usage_day BETWEEN d.usage_day - {days_back} AND d.usage_day GROUP BY ALL""",
-        location,
-    )
-    rows = usage.approx_active_customers(spark, location).collect()
-    assert {(r.meter, r.usage_day): r[column] for r in rows} == pytest.approx(counts, rel=0.05, abs=2)
+def test_active_customers_are_within_five_percent(spark, location):
+    days = exact(EXACT_ACTIVE_CUSTOMERS, location)
+    for *day, daily, trailing in usage.approx_active_customers(spark, location).collect():
+        assert [daily, trailing] == pytest.approx(days.pop(tuple(day)), rel=0.05, abs=2)
+    assert not days
 
 
 def test_freshness_weighs_each_commit_by_its_events(spark):
@@ -79,19 +74,9 @@ def test_freshness_weighs_each_commit_by_its_events(spark):
     assert tuples(report) == [(stored.date(), 100, 1000, 2000, 3000)]
 
 
-SEEN_AND_ACTUAL = f"""WITH {BILLING}
-SELECT customer_id, meter, sum(quantity) FILTER (received_at < (billing_period || '-11')::TIMESTAMP)
-    AS seen_quantity, sum(quantity) AS actual_quantity
-FROM events JOIN upcoming ON usage_period = billing_period GROUP BY ALL HAVING seen_quantity IS NOT NULL"""
-ON_TIME_AND_LATE = f"""WITH {BILLING}
-SELECT customer_id, count(*) FILTER (received_at <= cutoff) AS on_time_events,
-    bool_or(received_at > cutoff) AS had_late_usage
-FROM events JOIN latest ON usage_period = billing_period GROUP BY ALL HAVING on_time_events > 0"""
-
-
 def test_the_forecast_beats_tripling_the_first_ten_days(spark):
     forecasts = predictions.month_end_usage_forecast(spark, sample_tables("sf0.1"))
-    assert_matches(forecasts.drop("forecast_quantity"), SEEN_AND_ACTUAL, sample_tables("sf0.1"))
+    assert_matches(forecasts.drop("forecast_quantity"), SEEN_AND_ACTUAL_QUANTITIES, sample_tables("sf0.1"))
     rows = forecasts.collect()
 
     def error(predict):
@@ -102,7 +87,7 @@ def test_the_forecast_beats_tripling_the_first_ten_days(spark):
 
 def test_late_risk_ranks_the_customers_who_turn_out_late(spark):
     risks = predictions.late_usage_risk(spark, sample_tables("sf0.1"))
-    assert_matches(risks.drop("late_probability"), ON_TIME_AND_LATE, sample_tables("sf0.1"))
+    assert_matches(risks.drop("late_probability"), ON_TIME_AND_LATE_USAGE, sample_tables("sf0.1"))
     rows = risks.collect()
     late, punctual = ([r.late_probability for r in rows if r.had_late_usage is was] for was in (True, False))
     assert statistics.fmean((a > b) + (a == b) / 2 for a in late for b in punctual) >= 0.78

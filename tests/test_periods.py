@@ -16,7 +16,8 @@ def test_a_month_ends_where_the_next_begins():
     assert [str(december.plus(n)) for n in (-12, -1, 1)] == ["2024-12", "2025-11", "2026-01"]
 
 
-def test_previous_is_the_month_before_now():
+def test_months_can_be_named_from_now():
+    assert Period.parse("current", now=at("2026-01-01")) == Period(2026, 1)
     assert Period.parse("previous", now=at("2026-01-01")) == Period(2025, 12)
 
 
