@@ -17,6 +17,7 @@ from tallybook.session import get_session
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
     groups = (maintenance.commands, events.commands, billing.commands, crm.commands)
     args = build_parser(__doc__, groups).parse_args(argv)
     spark = spark or get_session()

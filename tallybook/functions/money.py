@@ -30,10 +30,12 @@ def micro_dollars(quantity: Column, unit_price: Column) -> Column:
 
 
 def half_up_cents(micros: Column) -> Column:
+    """Millionths of a dollar as cents, half a cent rounding up."""
     return (F.round(micros, -4) * Decimal("0.0001")).cast("long")
 
 
 def half_even_cents(micros: Column) -> Column:
+    """The same, with half a cent rounding to the even cent. For comparison only."""
     return (F.bround(micros, -4) * Decimal("0.0001")).cast("long")
 
 

@@ -1 +1 @@
-"""Batch jobs that change a warehouse. Each can be stopped at any point and run again."""
+"""Batch jobs on a warehouse. Each can be stopped at any point and run again."""

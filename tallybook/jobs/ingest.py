@@ -1,11 +1,13 @@
 """Adding events to the store. Stored events are never changed, and a repeat stores nothing."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.cutoffs import covered_by
 from tallybook.functions.event_json import EVENT_FIELDS
 from tallybook.functions.times import instant, utc_now
 from tallybook.operators import first_write
@@ -22,6 +24,9 @@ from tallybook.sources.inputs import LINE_ORDER, read_event_lines
 from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import REFUSED_LINES, REFUSED_REQUESTS, USAGE_EVENTS
 from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
+from tallybook.threads import side_by_side
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,11 @@ def ingest_requests(
     base = warehouse.snapshot()
     planned = plan_ingestion(base, requests, max_events)
     ingestion = Ingestion(planned.checked, materialize(planned.accepted))
-    warehouse.commit(base, add=ingestion.changes())
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.commit(base, add=ingestion.changes()),
+        lambda: _warn_if_behind_cutoff(base, ingestion.accepted),
+    )
     return ingestion
 
 
@@ -89,5 +98,14 @@ def load_event_files(warehouse: Warehouse, path: str, received_at: datetime | No
         },
     )
     received, refused = lines.agg(F.count("*"), F.count("faults")).first()
-    accepted = stored.added_since(USAGE_EVENTS, base.position(USAGE_EVENTS)).count()
+    added = stored.added_since(USAGE_EVENTS, base.position(USAGE_EVENTS))
+    _warn_if_behind_cutoff(base, added)
+    accepted = added.count()
     return FileLoad(received, refused, accepted, received - refused - accepted)
+
+
+def _warn_if_behind_cutoff(tables: Snapshot, events: DataFrame) -> None:
+    """A close takes every event received by its cutoff to be billed, so no later one picks these up."""
+    closes = tables.calendar().closes
+    if closes and (missed := USAGE_EVENTS.conform(events).where(covered_by(closes[-1])).count()):
+        _log.warning("%d new events were received before their month was closed and are unbilled", missed)

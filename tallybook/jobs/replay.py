@@ -23,6 +23,8 @@ REPORTED_IDS = 20
 
 @dataclass(frozen=True)
 class ReplayRun:
+    """One rebuild, with the invoices whose hash differs from the ledger's: their number and first ids."""
+
     run_no: int
     events_replayed: int
     invoices_rebuilt: int

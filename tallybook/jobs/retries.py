@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from tallybook.jobs.sync import records_of, send
 from tallybook.operators import crm_sync
 from tallybook.operators.crm_bulk import MAX_ATTEMPTS
-from tallybook.operators.crm_records import ENTITIES
 from tallybook.periods import Period
+from tallybook.sources.entities import ENTITIES
 from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import CRM_SYNC_LOG
 from tallybook.sources.warehouse import Snapshot, Warehouse
@@ -25,6 +25,8 @@ _PARKED_MARK = "parked_syncs"
 
 @dataclass(frozen=True)
 class StepReport:
+    """One entity's records in one attempt. ``sent`` includes those that ``failed``."""
+
     attempt_no: int
     entity: str
     sent: int

@@ -25,6 +25,8 @@ STREAM_MARK = "rollup_stream"
 
 @dataclass(frozen=True)
 class PassReport:
+    """How many cells a pass recomputed, and how many of them were new or had another quantity."""
+
     watermark: datetime
     dirty_cells: int
     rows_changed: int

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.times import utc_now
 from tallybook.operators import crm_sync
-from tallybook.operators.crm_records import ACCOUNT, ENTITIES, Crm, Entity, ledger_records
+from tallybook.operators.crm_records import Crm, ledger_records
 from tallybook.periods import Period
+from tallybook.sources.entities import ACCOUNT, ENTITIES, Entity
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import CRM_SYNC_LOG, INVOICE_LINES, INVOICES

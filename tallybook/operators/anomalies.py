@@ -33,28 +33,9 @@ def unusual_days(
         .where("quantity > 0")
         .selectExpr(*METER_DAY, "quantity", "events", "ln(quantity) as level", "ln(events) as pace")
     )
-    quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75])
-    peers = days.groupBy("meter").agg(
-        F.struct(
-            F.lit("meter").alias("baseline"),
-            quartiles[1].alias("level"),
-            F.percentile_approx("pace", 0.5).alias("pace"),
-            ((quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA).alias("spread"),
-        ).alias("peers")
-    )
-    series = Window.partitionBy("customer_id", "meter")
-    deviation = F.abs(F.col("level") - F.col("own_level"))
-    own = F.struct(
-        F.lit("customer").alias("baseline"),
-        F.col("own_level").alias("level"),
-        F.median("pace").over(series).alias("pace"),
-        (F.median(deviation).over(series) * _MAD_TO_SIGMA).alias("spread"),
-    )
-    has_history = F.count("*").over(series) >= MIN_OWN_DAYS
     scored = (
-        days.withColumn("own_level", F.median("level").over(series))
-        .withColumn("own", F.when(has_history, own))
-        .join(peers, "meter")
+        _with_own_normal(days)
+        .join(_normal_of_peers(days), "meter")
         .withColumn("normal", F.coalesce("own", "peers"))
         .withColumn("excess", F.col("level") - F.col("normal.level"))
         .selectExpr(
@@ -69,3 +50,28 @@ def unusual_days(
         )
     )
     return scored.where((F.col("score") >= min_score) & (F.col("times_normal") >= min_times_normal))
+
+
+def _with_own_normal(days: DataFrame) -> DataFrame:
+    series = Window.partitionBy("customer_id", "meter")
+    deviation = F.abs(F.col("level") - F.col("own_level"))
+    own = F.struct(
+        F.lit("customer").alias("baseline"),
+        F.col("own_level").alias("level"),
+        F.median("pace").over(series).alias("pace"),
+        (F.median(deviation).over(series) * _MAD_TO_SIGMA).alias("spread"),
+    )
+    has_history = F.count("*").over(series) >= MIN_OWN_DAYS
+    centred = days.withColumn("own_level", F.median("level").over(series))
+    return centred.withColumn("own", F.when(has_history, own))
+
+
+def _normal_of_peers(days: DataFrame) -> DataFrame:
+    quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75])
+    peers = F.struct(
+        F.lit("meter").alias("baseline"),
+        quartiles[1].alias("level"),
+        F.percentile_approx("pace", 0.5).alias("pace"),
+        ((quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA).alias("spread"),
+    )
+    return days.groupBy("meter").agg(peers.alias("peers"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallybook.functions.cutoffs import covered_by
 from tallybook.functions.money import TOTAL, micro_dollars, total, whole_sum
 from tallybook.operators import rating
-from tallybook.operators.crm_records import ENTITIES
 from tallybook.operators.documents import with_headers
 from tallybook.operators.rollup import monthly_usage, with_usage_period
 from tallybook.periods import Close
+from tallybook.sources.entities import ENTITIES
 from tallybook.sources.tables import (
     BILLING_PERIODS,
     CRM_SYNC_LOG,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.csv_text import csv_fields, csv_header, csv_records, unquoted
 from tallybook.functions.times import hour_of
-from tallybook.operators.crm_records import ENTITIES, RECORD
+from tallybook.operators.crm_records import RECORD
+from tallybook.sources.entities import ENTITIES
 
 MAX_ATTEMPTS = 5
 NOT_PROCESSED = "not processed"

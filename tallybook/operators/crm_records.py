@@ -5,7 +5,6 @@ external id made from ledger keys, so sending it twice updates it instead of cre
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,57 +14,10 @@ from tallybook.functions.money import TOTAL, dollars, six_places
 from tallybook.functions.text import capitalized, joined
 from tallybook.operators.documents import with_headers
 from tallybook.periods import Period
-from tallybook.sources.tables import CRM_ACCOUNTS, CRM_INVOICES, CRM_USAGE_SUMMARIES, Table
+from tallybook.sources.entities import ACCOUNT, ENTITIES, INVOICE, USAGE_SUMMARY, Entity
 
 RECORD = ["entity", "external_id"]
 NUMBER_TYPES = {"quantity": TOTAL, "total": "decimal(38,2)"}
-
-
-@dataclass(frozen=True, eq=False)
-class Entity:
-    """A kind of CRM record. ``fields`` maps the CRM's field names, in upload order, to columns."""
-
-    name: str
-    table: Table
-    fields: dict[str, str]
-
-    @property
-    def external_id_field(self) -> str:
-        return next(name for name, column in self.fields.items() if column == "external_id")
-
-    @property
-    def has_parent(self) -> bool:
-        return "parent_customer" in self.fields.values()
-
-
-# The CRM's objects and field names. A dotted name looks the parent up by its external id.
-ACCOUNT = Entity(
-    "Account", CRM_ACCOUNTS, {"Billing_Customer_Id__c": "external_id", "Name": "account_name"}
-)
-USAGE_SUMMARY = Entity(
-    "Usage_Summary__c",
-    CRM_USAGE_SUMMARIES,
-    {
-        "External_Key__c": "external_id",
-        "Account__r.Billing_Customer_Id__c": "parent_customer",
-        "Meter__c": "meter",
-        "Period__c": "usage_period",
-        "Quantity__c": "quantity",
-    },
-)
-INVOICE = Entity(
-    "Invoice__c",
-    CRM_INVOICES,
-    {
-        "Invoice_Ext_Id__c": "external_id",
-        "Account__r.Billing_Customer_Id__c": "parent_customer",
-        "Period__c": "billing_period",
-        "Total__c": "total",
-        "Status__c": "status",
-    },
-)
-# Parents come before their children.
-ENTITIES = (ACCOUNT, USAGE_SUMMARY, INVOICE)
 VALUE_COLUMNS = list(
     dict.fromkeys(c for entity in ENTITIES for c in entity.fields.values() if c != "external_id")
 )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import TOTAL
 from tallybook.functions.text import joined
 from tallybook.functions.times import instant
-from tallybook.operators.crm_records import ACCOUNT, ENTITIES, RECORD, Crm, Entity, stacked
+from tallybook.operators.crm_records import RECORD, Crm, stacked
 from tallybook.operators.groups import last_per_key, top_per_group
+from tallybook.sources.entities import ACCOUNT, ENTITIES, Entity
 
 REPORTED_ERRORS = 20
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import total
 from tallybook.functions.times import day_of, month_of
 from tallybook.operators.accruals import meter_estimates
-from tallybook.operators.crm_records import INVOICE
 from tallybook.operators.groups import last_per_key, top_per_group
 from tallybook.periods import Period
+from tallybook.sources.entities import INVOICE
 
 PAGE_SIZE = 500
 GRANULARITIES = ("hourly", "daily")

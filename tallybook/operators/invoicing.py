@@ -20,7 +20,7 @@ from tallybook.operators.groups import before_row
 from tallybook.operators.rollup import METER_MONTH, with_usage_period
 from tallybook.periods import Close
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.tables import in_partitions_of
+from tallybook.sources.tables import in_months_of
 
 
 def invoice_id(period: Column, customer_id: Column) -> Column:
@@ -28,10 +28,13 @@ def invoice_id(period: Column, customer_id: Column) -> Column:
 
 
 def events_for_close(events: DataFrame, close: Close) -> DataFrame:
-    """Skip the old months that ``close`` has no late event for, so that history is not reread."""
+    """Skip the old months that ``close`` has no late event for, so that history is not reread.
+
+    The other old months are summed whole, which costs less than a join to pick out their late customers.
+    """
     month, own = F.col("usage_month"), close.period.first_day
     late = events.where((month < own) & received_after(close.previous_cutoff) & covered_by(close))
-    return events.where((month == own) | in_partitions_of(late, "usage_month"))
+    return events.where((month == own) | in_months_of(late))
 
 
 def billable_usage(events: DataFrame, closes: Sequence[Close]) -> DataFrame:

@@ -67,6 +67,7 @@ def reaches_tier(quantity: Column) -> Column:
 
 
 def ends_in_tier(quantity: Column) -> Column:
+    """The tier is the last that the quantity reaches. A quantity on a bound ends in the lower tier."""
     upper = F.col("tier.upper_bound")
     return reaches_tier(quantity) & (upper.isNull() | (quantity <= upper))
 
@@ -108,6 +109,7 @@ def minimum_line(quantity: Column) -> Column:
 def line(
     kind: str, item_no: Column, label: Column, quantity: Column, unit_price: Column, cents: Column
 ) -> Column:
+    """A priced line as a struct, with the same types for every kind."""
     return F.struct(
         item_no.alias("item_no"),
         F.lit(kind).alias("kind"),

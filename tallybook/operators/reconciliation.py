@@ -4,17 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import whole_sum
-from tallybook.operators.crm_records import (
-    ACCOUNT,
-    ENTITIES,
-    NUMBER_TYPES,
-    RECORD,
-    VALUE_COLUMNS,
-    Crm,
-    crm_records,
-)
+from tallybook.operators.crm_records import NUMBER_TYPES, RECORD, VALUE_COLUMNS, Crm, crm_records
 from tallybook.operators.groups import top_per_group
 from tallybook.periods import ALL_MONTHS
+from tallybook.sources.entities import ACCOUNT, ENTITIES
 from tallybook.sources.literal import literal_frame
 
 # How many missing and how many mismatched records a report shows. Its counts cover all.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import total
 from tallybook.functions.times import day_of, hour_of, instant, month_of, period_text
 from tallybook.periods import Period
-from tallybook.sources.tables import in_partitions_of
+from tallybook.sources.tables import in_months_of
 
 CELL = ["customer_id", "meter", "hour_start"]
 METER_DAY = ["customer_id", "meter", "usage_day"]
@@ -66,7 +66,7 @@ def days_with_new_events(cells: DataFrame, new_events: DataFrame) -> DataFrame:
     added = daily_totals(new_events).selectExpr(
         *METER_DAY, "events as new_events", "quantity as new_quantity"
     )
-    nearby = cells.where(in_partitions_of(new_events, "usage_month"))
+    nearby = cells.where(in_months_of(new_events))
     return added.join(daily_from_hourly(nearby).select(*METER_DAY, "quantity"), METER_DAY)
 
 
@@ -88,7 +88,7 @@ def recompute_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
     Spark moves the join below the sum if ``cells`` is small enough to broadcast. Otherwise events
     are summed first, and a busy cell reaches the join as a single row.
     """
-    nearby = events.where(in_partitions_of(cells, "usage_month"))
+    nearby = events.where(in_months_of(cells))
     return hourly_cells(nearby).join(cells, CELL, "left_semi")
 
 

@@ -97,6 +97,7 @@ class Calendar:
         return self.closes[-1]
 
     def close_of(self, period: Period) -> Close:
+        """The close of a month, or ``PeriodError`` if the month is open."""
         if period not in self.periods:
             raise PeriodError(f"{period} is not closed")
         return self.closes[self.periods.index(period)]

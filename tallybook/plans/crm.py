@@ -10,8 +10,9 @@ from tallybook.jobs.close import ledger_of
 from tallybook.jobs.month_end import bill_from_requests, run_month_end
 from tallybook.jobs.reconcile import reconcile, repair
 from tallybook.operators import crm_bulk, crm_records, crm_sync, documents, reconciliation
-from tallybook.operators.crm_records import INVOICE, RECORD, USAGE_SUMMARY
+from tallybook.operators.crm_records import RECORD
 from tallybook.sources.crm_files import read_upload_lines
+from tallybook.sources.entities import INVOICE, USAGE_SUMMARY
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.csv_text import csv_fields, csv_line, unquoted
-from tallybook.operators.crm_records import ENTITIES, Entity
+from tallybook.sources.entities import ENTITIES, Entity
 
 UPLOAD_LIMIT_BYTES = 150_000_000
 

@@ -47,14 +47,14 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def in_partitions_of(rows: DataFrame, level: str) -> Column:
-    """A filter for the partitions that ``rows`` fall in, which keeps all others from being read.
+def in_months_of(rows: DataFrame) -> Column:
+    """A filter for the ``usage_month`` values of ``rows``, which keeps other partitions from being read.
 
-    Partitions are months: the calendar bounds their number, not the amount of data. They travel as text,
-    because a producer's clock may name a year that Python cannot hand back to Spark as a date.
+    The calendar bounds their number, not the amount of data. They travel as text, because a producer's
+    clock may name a year that Python cannot hand back to Spark as a date.
     """
-    names = [row[0] for row in rows.select(level).distinct().select(F.col(level).cast("string")).collect()]
-    return F.col(level).isin([F.lit(name).cast(rows.schema[level].dataType) for name in names])
+    months = rows.select("usage_month").distinct().selectExpr("string(usage_month)").collect()
+    return F.col("usage_month").isin([F.lit(month).cast("date") for (month,) in months])
 
 
 def _text(*names: str) -> dict[str, str]:

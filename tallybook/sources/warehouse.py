@@ -31,7 +31,7 @@ from tallybook.periods import Calendar
 from tallybook.sources.files import Files
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl, in_partitions_of
+from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl, in_months_of
 from tallybook.threads import side_by_side
 
 Changes = Mapping[Table, DataFrame]
@@ -50,14 +50,13 @@ class Snapshot:
     marks: dict[str, Any]
 
     def read(self, table: Table) -> DataFrame:
+        """The table's current rows, with its derived columns. Empty if it has never been written."""
         return self._current(table, lambda rows: rows)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``, read only from the partitions that ``keys`` names."""
-        wanted = F.lit(True)
-        if self.folders_of(table):
-            for level in set(table.partitions) & set(keys.columns):
-                wanted &= in_partitions_of(keys, level)
+        """The rows that match a row of ``keys``. If those have a ``usage_month``, no other month is read."""
+        can_prune = "usage_month" in keys.columns and self.folders_of(table)
+        wanted = in_months_of(keys) if can_prune else F.lit(True)
         return self._current(table, lambda rows: rows.where(wanted).join(keys, keys.columns, "left_semi"))
 
     def position(self, table: Table) -> int:

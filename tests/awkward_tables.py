@@ -12,8 +12,8 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from tallybook.operators.crm_records import ENTITIES
 from tallybook.plans.shared_sql import BILLING, closing_lines, documents, ledger_records
+from tallybook.sources.entities import ENTITIES
 from tests.builders import at, closed, event, plan, request, sent_event, submission, tiers, write_tables
 from tests.specification import run_sql
 

@@ -13,8 +13,8 @@ from tallybook.jobs import bulk_upload, retries, sync
 from tallybook.jobs.close import close_period
 from tallybook.jobs.month_end import bill_from_requests, run_month_end
 from tallybook.jobs.reconcile import reconcile, repair
-from tallybook.operators.crm_records import ACCOUNT, INVOICE
 from tallybook.periods import Period
+from tallybook.sources.entities import ACCOUNT, INVOICE
 from tallybook.sources.tables import (
     CRM_ACCOUNTS,
     CRM_BULK_JOBS,

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from tallybook.jobs.ingest import FileLoad, ingest_requests, load_event_files
 from tallybook.sources.tables import INGEST_REQUESTS, REFUSED_LINES, REFUSED_REQUESTS, USAGE_EVENTS
-from tests.builders import at, event, frame, request, sent_event, tuples
+from tests.builders import at, closed, event, frame, request, sent_event, tuples
 
 COUNTS = ("request_id", "outcome", "received", "accepted", "duplicates")
 
@@ -53,6 +53,13 @@ def test_a_shuffled_stream_with_resends_stores_each_id_once(spark, warehouse_of)
     assert tuples(warehouse.snapshot().read(USAGE_EVENTS), "quantity") == [(no,) for no in range(9000)]
 
 
+def test_a_request_that_waited_past_its_close_is_warned_of(spark, warehouse_of, caplog):
+    warehouse = warehouse_of(billing_periods=[closed("2026-01", "2026-02-02")])
+    rows = [request(1, sent_event("missed"), "2026-02-02"), request(2, sent_event("late"), "2026-02-03")]
+    ingest_requests(warehouse, frame(spark, INGEST_REQUESTS, rows))
+    assert "1 new events were received before their month was closed" in caplog.text
+
+
 def test_event_files_load_once_and_bad_lines_are_quarantined(warehouse_of, tmp_path):
     # The broken lines are made up for the test.
     broken = ["{not json", json.dumps(sent_event("c", quantity="-1"))]
