@@ -53,7 +53,8 @@ def unite_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by the one it has moved to, if any."""
     targets = moves.select(F.col("node").alias(column), F.col("root").alias("target"))
-    return rows.join(targets, column, "left").withColumn(column, F.coalesce("target", column)).drop("target")
+    moved = rows.join(targets, column, "left").withColumn(column, F.coalesce("target", column))
+    return moved.select(rows.columns)
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch], seed: int, limit: int) -> Iterator[pa.RecordBatch]:

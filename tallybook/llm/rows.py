@@ -25,9 +25,11 @@ class Carried:
         return self._rows.select(*(column.alias(name) for name, column in (carried | working).items()))
 
     def restore(self, work: DataFrame, *results: str) -> DataFrame:
-        """The carried columns under their own names, then ``results``, which replace their namesakes."""
-        own = [F.col(alias).alias(name) for alias, name in self._names.items() if name.lower() not in results]
-        return work.select(*own, *results)
+        """The carried columns under their own names, and ``results``, in the place of any namesakes."""
+        own = {name: F.col(alias).alias(name) for alias, name in self._names.items()}
+        own |= {name: F.col(name) for name in results}
+        order = [name.lower() if name.lower() in results else name for name in self._rows.columns]
+        return work.select(*(own[name] for name in dict.fromkeys([*order, *results]) if name in own))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -72,4 +74,4 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = rows.withColumn("others", F.struct(*carried.aliases).cast("string"))
     single = top_per_group(rows, ["key"], ["others"], 1, "place")
     kept = single.join(verdicts.where("kept").select("key"), "key", "left_semi")
-    return carried.restore(kept, "text").to(docs.schema)
+    return carried.restore(kept, "text")
