@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.groups import up_to_row
 from tallybook.operators.rollup import METER_DAY, daily_totals
 from tallybook.sources.scratch import materialize
 
 MIN_SCORE = 3.5
 MIN_TIMES_NORMAL = 5
-MIN_OWN_DAYS = 7
+# What is normal for all of a meter's customers counts as much as this many of a customer's own days.
+PEER_DAYS = 1
 
+_SERIES = ["customer_id", "meter"]
 # What turns a median absolute deviation and an interquartile range into a standard deviation.
 _MAD_TO_SIGMA = 1.4826
 _IQR_TO_SIGMA = 0.7413
@@ -20,58 +23,84 @@ _MIN_SPREAD = 0.25
 def unusual_days(
     events: DataFrame, min_score: float = MIN_SCORE, min_times_normal: float = MIN_TIMES_NORMAL
 ) -> DataFrame:
-    """The days on which a customer used far more of a meter than is normal, and the likely cause.
+    """The days on which a customer's meter shows far more than is normal, or is stuck at zero, and why.
 
-    Normal is the median of the customer's days with usage, on a log scale, and ``score`` counts
-    robust standard deviations above it, so the outliers themselves do not move the yardstick. A
-    customer with few days is measured against all of the meter's customers instead. A day is a
-    ``faulty_counter`` if the size of its events explains more of the excess than their number does,
-    and ``runaway_use`` otherwise. The windows run over daily sums, one row per calendar day.
+    Normal is the median of the days with usage, on a log scale, so the outliers themselves do not move the
+    yardstick. It blends the customer's own days, by ``own_weight``, with those of all the meter's customers.
+    ``score`` counts robust standard deviations above it. Such a day is a ``faulty_counter`` if the size of
+    its events explains more of the excess than their number does, and ``runaway_use`` otherwise.
+
+    A day whose events are all zero is ``stuck_at_zero`` if the meter has usage on other days and the run of
+    zeros that the day belongs to is too long for chance. Its score is the same improbability in standard
+    deviations. The windows run over daily sums, one row per calendar day.
     """
     days = materialize(
-        daily_totals(events)
-        .where("quantity > 0")
-        .selectExpr(*METER_DAY, "quantity", "events", "ln(quantity) as level", "ln(events) as pace")
+        daily_totals(events, F.count_if(F.col("quantity") == 0).alias("zeros")).selectExpr(
+            *METER_DAY,
+            "quantity",
+            "events",
+            "ln(quantity) as level",
+            "if(quantity > 0, ln(events), null) as pace",
+            "if(quantity > 0, events, 0) as events_in_use",
+            "if(quantity > 0, zeros, 0) as zeros_in_use",
+            "zeros",
+        )
     )
+    blends = {
+        f"normal_{name}": F.expr(f"own_weight * own_{name} + (1 - own_weight) * peer_{name}")
+        for name in ("level", "pace", "spread", "zero_share")
+    }
     scored = (
         _with_own_normal(days)
         .join(_normal_of_peers(days), "meter")
-        .withColumn("normal", F.coalesce("own", "peers"))
-        .withColumn("excess", F.col("level") - F.col("normal.level"))
+        .withColumns(blends)
+        .withColumn("excess", F.col("level") - F.col("normal_level"))
         .selectExpr(
             *METER_DAY,
             "quantity",
             "events",
-            "normal.baseline",
-            "exp(normal.level) as normal_quantity",
-            "exp(excess) as times_normal",
-            f"excess / greatest(normal.spread, {_MIN_SPREAD}) as score",
-            "if(pace - normal.pace < excess / 2, 'faulty_counter', 'runaway_use') as likely_cause",
+            "own_weight",
+            "exp(normal_level) as normal_quantity",
+            "if(quantity = 0, 0, exp(excess)) as times_normal",
+            "if(quantity = 0, sqrt(-2 * zeros_in_a_row * ln(greatest(normal_zero_share, peer_zero_share))),"
+            f" excess / greatest(normal_spread, {_MIN_SPREAD})) as score",
+            "case when quantity = 0 then 'stuck_at_zero'"
+            " when pace - normal_pace < excess / 2 then 'faulty_counter'"
+            " else 'runaway_use' end as likely_cause",
         )
     )
-    return scored.where((F.col("score") >= min_score) & (F.col("times_normal") >= min_times_normal))
+    is_far = (F.col("times_normal") >= min_times_normal) | (F.col("quantity") == 0)
+    return scored.where((F.col("score") >= min_score) & is_far & F.col("normal_quantity").isNotNull())
 
 
 def _with_own_normal(days: DataFrame) -> DataFrame:
-    series = Window.partitionBy("customer_id", "meter")
-    deviation = F.abs(F.col("level") - F.col("own_level"))
-    own = F.struct(
-        F.lit("customer").alias("baseline"),
-        F.col("own_level").alias("level"),
-        F.median("pace").over(series).alias("pace"),
-        (F.median(deviation).over(series) * _MAD_TO_SIGMA).alias("spread"),
+    """A day does not vouch for itself, so a customer's only day has no own weight."""
+    series = Window.partitionBy(_SERIES)
+    other_days = F.greatest(F.count("level").over(series) - 1, F.lit(0))
+    centred = days.withColumns(
+        {
+            "own_level": F.median("level").over(series),
+            "days_in_use": F.count("level").over(up_to_row(_SERIES, ["usage_day"])),
+        }
+    )
+    since_last_use = Window.partitionBy(*_SERIES, "days_in_use")
+    in_use = ("zeros_in_use", "events_in_use")
+    return centred.withColumns(
+        {
+            "own_weight": other_days / (other_days + PEER_DAYS),
+            "own_pace": F.median("pace").over(series),
+            "own_spread": F.median(F.abs(F.col("level") - F.col("own_level"))).over(series) * _MAD_TO_SIGMA,
+            "own_zero_share": F.try_divide(*(F.sum(name).over(series) for name in in_use)),
+            "zeros_in_a_row": F.sum(F.col("events") - F.col("events_in_use")).over(since_last_use),
+        }
     )
-    has_history = F.count("*").over(series) >= MIN_OWN_DAYS
-    centred = days.withColumn("own_level", F.median("level").over(series))
-    return centred.withColumn("own", F.when(has_history, own))
 
 
 def _normal_of_peers(days: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75])
-    peers = F.struct(
-        F.lit("meter").alias("baseline"),
-        quartiles[1].alias("level"),
-        F.percentile_approx("pace", 0.5).alias("pace"),
-        ((quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA).alias("spread"),
+    return days.groupBy("meter").agg(
+        quartiles[1].alias("peer_level"),
+        F.percentile_approx("pace", 0.5).alias("peer_pace"),
+        ((quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA).alias("peer_spread"),
+        ((F.sum("zeros") + 1) / (F.sum("events") + 2)).alias("peer_zero_share"),
     )
-    return days.groupBy("meter").agg(peers.alias("peers"))

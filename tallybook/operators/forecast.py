@@ -2,20 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.cutoffs import received_by
+from tallybook.functions.cutoffs import received_by, used_in
 from tallybook.functions.money import total
+from tallybook.operators import regression
+from tallybook.operators.groups import before_row
 from tallybook.operators.rollup import METER_MONTH, monthly_usage
 from tallybook.periods import Period
 from tallybook.sources.scratch import materialize
 
 DAYS_SEEN = 10
-HISTORY_MONTHS = 3
-MIN_EXAMPLES = 50
+# A month counts this much less for the customer's usual pace with each month that has passed since.
+MONTHLY_DECAY = 0.7
+PRIOR_STRENGTH = 20.0
 
 # The model predicts growth, ln(1 + final) - ln(1 + seen), and its features are on that scale too.
 _FEATURES = {
@@ -33,21 +34,17 @@ def forecast_month(events: DataFrame, period: Period, days_seen: int = DAYS_SEEN
 
     Only events that had arrived by then are used. Each earlier month is an example of how a month
     that began in a certain way ended, and a ridge regression learns from all of them how far to
-    trust this month's pace against the customer's usual one. With too few examples, the two paces
-    are simply blended.
+    trust this month's pace against the customer's usual one. It starts from a plain blend of the
+    two paces and moves away from that as far as the examples bear out.
     """
     last_instant = period.start + timedelta(days=days_seen, microseconds=-1)
     known = events.where(received_by(last_instant) & (F.col("usage_month") <= period.first_day))
-    months = materialize(_month_features(known, days_seen))
+    months = materialize(_month_features(known, period, days_seen))
     is_current = F.col("usage_month") == period.first_day
     examples, current = months.where(~is_current), months.where(is_current)
 
-    if examples.count() < MIN_EXAMPLES:
-        predicted = current.withColumn("prediction", F.col("blended_growth"))
-    else:
-        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        regression = LinearRegression(labelCol="growth", solver="normal", regParam=0.01)
-        predicted = regression.fit(vectors.transform(examples)).transform(vectors.transform(current))
+    prior = dict.fromkeys(["1", *_FEATURES], 0.0) | {"blended_growth": 1.0}
+    predicted = current.withColumn("prediction", regression.fit(examples, "growth", prior, PRIOR_STRENGTH))
     return predicted.selectExpr(
         "customer_id",
         "meter",
@@ -58,12 +55,12 @@ def forecast_month(events: DataFrame, period: Period, days_seen: int = DAYS_SEEN
 
 def with_actuals(forecasts: DataFrame, events: DataFrame, period: Period) -> DataFrame:
     """Add each pair's ``actual_quantity``, to score the forecasts once the month is over."""
-    actual = monthly_usage(events.where(F.col("usage_month") == period.first_day))
+    actual = monthly_usage(events.where(used_in(period)))
     pair = ["customer_id", "meter"]
     return forecasts.join(actual.selectExpr(*pair, "quantity as actual_quantity"), pair)
 
 
-def _month_features(events: DataFrame, days_seen: int) -> DataFrame:
+def _month_features(events: DataFrame, period: Period, days_seen: int) -> DataFrame:
     """Every month as it looked ``days_seen`` days in, with the ``growth`` that followed."""
 
     def arrived_early_in(months_on: int):
@@ -78,17 +75,21 @@ def _month_features(events: DataFrame, days_seen: int) -> DataFrame:
         total(F.when(is_settled, F.col("quantity"))).cast("double").alias("settled"),
         F.count_if(is_settled).alias("settled_events"),
     ).withColumn("month_no", F.expr("year(usage_month) * 12 + month(usage_month)"))
-    past = Window.partitionBy("customer_id", "meter").orderBy("month_no")
-    past = past.rangeBetween(-HISTORY_MONTHS, -1)
+    weight = F.pow(F.lit(MONTHLY_DECAY), period.year * 12 + period.month - F.col("month_no"))
     age = F.col("month_no") - F.min("month_no").over(Window.partitionBy("customer_id"))
+
+    def past(name: str) -> Column:
+        earlier = F.sum(F.col(name) * weight).over(before_row(["customer_id", "meter"], ["month_no"]))
+        return F.coalesce(F.try_divide(earlier, weight * MONTHLY_DECAY), F.lit(0))
+
     with_history = usage.repartition("customer_id").withColumns(
         {
             "seen": F.col("seen_quantity").cast("double"),
             "days_seen": F.lit(days_seen),
             "days": F.greatest(F.day(F.last_day("usage_month")), F.lit(days_seen)),
-            "past": F.coalesce(F.sum("settled").over(past), F.lit(0)),
-            "past_events": F.coalesce(F.sum("settled_events").over(past), F.lit(0)),
-            "past_months": F.least(age, F.lit(HISTORY_MONTHS)),
+            "past": past("settled"),
+            "past_events": past("settled_events"),
+            "past_months": (1 - F.pow(F.lit(MONTHLY_DECAY), age)) / (1 - MONTHLY_DECAY),
         }
     )
     return (

@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.cutoffs import billing_month, covered_by
+from tallybook.functions.cutoffs import billing_month, covered_by, used_in
+from tallybook.operators import regression
 from tallybook.operators.groups import before_row, up_to_row
 from tallybook.periods import Close
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
 
-MIN_EXAMPLES_PER_OUTCOME = 5
+PRIOR_STRENGTH = 2.0
 
 # Most features say how many of this month's events would be slow at the customer's usual share.
 _FEATURES = {
@@ -25,6 +24,8 @@ _FEATURES = {
     "slower_than_grace": "log1p(slower_than_grace)",
     "log_grace": "log1p(grace_seconds / 3600)",
 }
+# Before any example: late usage is rare, and likelier for busy customers and those whose events are slow.
+_PRIOR = dict.fromkeys(_FEATURES, 0.5) | {"1": -4.0, "log_grace": 0.0}
 
 
 def late_probabilities(events: DataFrame, closes: Sequence[Close]) -> DataFrame:
@@ -32,26 +33,20 @@ def late_probabilities(events: DataFrame, closes: Sequence[Close]) -> DataFrame:
 
     Only events that had arrived by that cutoff are used. The earlier closes show which customers
     went on to send late usage, and a logistic regression relates that to how slowly their events had
-    been arriving. With too few examples, everybody gets the smoothed overall rate.
+    been arriving. It starts from a prior, which ranks the customers even at the first close.
     """
     latest = closes[-1]
     months = materialize(_close_features(events.where(covered_by(latest)), closes))
     is_current = F.col("usage_month") == latest.period.first_day
     examples, current = months.where(~is_current), months.where(is_current)
 
-    count, late = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if min(late, count - late) < MIN_EXAMPLES_PER_OUTCOME:
-        predicted = current.withColumn("prediction", F.lit((late + 1) / (count + 2)))
-    else:
-        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
-        predicted = regression.fit(vectors.transform(examples)).transform(vectors.transform(current))
-    return predicted.selectExpr("customer_id", "on_time_events", "prediction as late_probability")
+    probability = regression.fit(examples, "label", _PRIOR, PRIOR_STRENGTH, logistic=True)
+    return current.select("customer_id", "on_time_events", probability.alias("late_probability"))
 
 
 def with_outcomes(probabilities: DataFrame, events: DataFrame, close: Close) -> DataFrame:
     """Add ``had_late_usage``, to score the predictions once the late events are in."""
-    late = events.where((F.col("usage_month") == close.period.first_day) & ~covered_by(close))
+    late = events.where(used_in(close.period) & ~covered_by(close))
     senders = late.select("customer_id", F.lit(True).alias("had_late_usage")).distinct()
     return probabilities.join(senders, "customer_id", "left").fillna(False, ["had_late_usage"])
 

@@ -14,7 +14,8 @@ from tallybook.periods import Close, Period
 from tallybook.plans import predictions, usage
 from tallybook.plans.predictions_sql import ON_TIME_AND_LATE_USAGE, SEEN_AND_ACTUAL_QUANTITIES
 from tallybook.plans.usage_sql import EXACT_ACTIVE_CUSTOMERS, SORTED_DAILY_LAGS, SORTED_MONTHLY_USAGE
-from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_EVENTS
+from tallybook.sources.literal import literal_frame
+from tallybook.sources.tables import USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables
 from tests.builders import at, event, frame, tuples
 from tests.specification import assert_matches, run_sql, sample_tables
@@ -66,11 +67,9 @@ def test_active_customers_are_within_five_percent(spark, location):
 
 def test_freshness_weighs_each_commit_by_its_events(spark):
     stored, second = at("2026-01-10 12:00"), timedelta(seconds=1)
-    log = [
-        {"event_write_no": no, "stored_at": stored, "visible_at": stored + no * second, "events": size}
-        for no, size in {1: 90, 2: 9, 3: 1, 60: 0}.items()
-    ]
-    report = monitoring.rollup_freshness(frame(spark, ROLLUP_FRESHNESS, log))
+    waits = [(size, stored, stored + no * second) for no, size in {1: 90, 2: 9, 3: 1, 60: 0}.items()]
+    layout = "events bigint, stored_at timestamp_ntz, visible_at timestamp_ntz"
+    report = monitoring.rollup_freshness(literal_frame(spark, waits, layout))
     assert tuples(report) == [(stored.date(), 100, 1000, 2000, 3000)]
 
 
@@ -112,11 +111,21 @@ def test_later_events_do_not_reach_a_late_probability(spark, awkward):
 
 
 def test_predictions_need_no_history(spark):
-    events = frame(spark, USAGE_EVENTS, [event(10, "2026-04-03"), event(0, "2026-04-03", customer="idle")])
+    rows = [event(10, "2026-04-03", received="2026-04-06"), event(0, "2026-04-03", customer="idle")]
+    events = frame(spark, USAGE_EVENTS, rows)
     april = Period(2026, 4)
     assert tuples(forecast.forecast_month(events, april), "forecast_quantity") == [(0,), (pytest.approx(30),)]
     risks = late_risk.late_probabilities(events, [Close(april, april.end)])
-    assert tuples(risks) == [("acme", 1, 0.5), ("idle", 1, 0.5)]
+    slow, punctual = (probability for *_, probability in tuples(risks))
+    assert 0 < punctual < slow < 0.5
+
+
+def test_even_old_months_inform_a_forecast(spark):
+    def forecast_after(quantity):
+        events = frame(spark, USAGE_EVENTS, [event(10, "2026-04-03"), event(quantity, "2025-09-20")])
+        return forecast.forecast_month(events, Period(2026, 4)).first().forecast_quantity
+
+    assert forecast_after(1) < forecast_after(1000)
 
 
 def test_planted_anomalies_are_found_and_ordinary_days_are_not(spark):
@@ -130,10 +139,12 @@ def test_planted_anomalies_are_found_and_ordinary_days_are_not(spark):
     ]
     events += [event(10**6, days[9]), event(10**12, days[3], customer="newcomer")]
     events += [event(1000, days[19], customer="beta") for _ in range(200)]
+    events += [event(50 * (day < days[25]), day, customer="stuck") for day in days for _ in range(4)]
 
     flagged = anomalies.unusual_days(frame(spark, USAGE_EVENTS, events))
-    assert tuples(flagged, "customer_id", "usage_day", "baseline", "likely_cause") == [
-        ("acme", at(days[9]).date(), "customer", "faulty_counter"),
-        ("beta", at(days[19]).date(), "customer", "runaway_use"),
-        ("newcomer", at(days[3]).date(), "meter", "faulty_counter"),
+    assert tuples(flagged, "customer_id", "usage_day", "own_weight", "likely_cause") == [
+        ("acme", at(days[9]).date(), 27 / 28, "faulty_counter"),
+        ("beta", at(days[19]).date(), 27 / 28, "runaway_use"),
+        ("newcomer", at(days[3]).date(), 0, "faulty_counter"),
+        *(("stuck", at(day).date(), 24 / 25, "stuck_at_zero") for day in days[25:]),
     ]
