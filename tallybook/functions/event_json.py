@@ -3,11 +3,15 @@
 ``from_json`` alone is too forgiving for billing: it ignores text after the document, takes numbers
 for strings and reads long numbers through a double. It is used only for bodies whose shape rules
 all of that out, which is nearly all of them. The rest take a slower way through the variant type,
-which keeps JSON's own types. Both ways end in the same field rules.
+which keeps JSON's own types. Both ways end in the same field rules, and give the same verdicts:
+an object that repeats a key is ambiguous, so its body is not well formed. Neither is one that nests
+about a thousand levels deep, a limit that the JSON standard leaves to the reader.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -131,7 +135,13 @@ def _quote_quantities(body: Column, key: str) -> Column:
 def _usual_texts(body: Column, is_batch: Column) -> Column:
     batch = F.when(is_batch, body).otherwise(F.concat(F.lit('{"events":['), body, F.lit("]}")))
     schema = f"events array<struct<{_EVENT_TEXTS}>>"
-    return F.from_json(_quote_quantities(batch, "quantity"), schema)["events"]
+    events = F.from_json(_quote_quantities(batch, "quantity"), schema)["events"]
+
+    def repeats_key(event: Column) -> Column:
+        """Each has five known keys with values, so one is absent only if another is there twice."""
+        return reduce(or_, (event[name].isNull() for name in EVENT_FIELDS))
+
+    return _given(events, lambda parsed: F.when(~F.exists(parsed, repeats_key), parsed))
 
 
 def _any_texts(body: Column, is_batch: Column) -> Column:
@@ -151,11 +161,13 @@ def _one_json_value(body: Column) -> Column:
     """``body`` as a variant, or null unless it is exactly one JSON value without repeated keys.
 
     The parser stops after the first value, so the body is parsed inside an array that ends with the
-    body's own hash. That hash is the second element only if nothing else followed the value.
+    body's own hash. That hash is the second element only if nothing else followed the value. It refuses
+    very long numbers, so those are shortened: once quantities are in quotes, no number's value matters.
     """
     seal = F.xxhash64(body).cast("string")
     quoted = _quote_quantities(body, _ANY_SPELLING_OF_QUANTITY)
-    sealed = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(","), seal, F.lit("]")))
+    shortened = F.regexp_replace(quoted, r'("(?:[^"\\]++|\\.)*+")|([0-9]{20})[0-9]++', "$1$2")
+    sealed = F.try_parse_json(F.concat(F.lit("["), shortened, F.lit(","), seal, F.lit("]")))
 
     def unsealed(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "string") == seal

@@ -61,6 +61,12 @@ SINGLES = {
     with_raw("meter", json.dumps("m" * 65)): [(1, "meter")],
     with_raw("note", "null"): [(1, "unknown_field")],
     with_raw("note", json.dumps('"quantity": 5,')): [(1, "unknown_field")],
+    with_raw("note", "1" * 1100 + "." + "2" * 1100): [(1, "unknown_field")],
+    with_raw("note", "[" * 900 + "]" * 900): [(1, "unknown_field")],
+    with_raw("note", "[" * 1100 + "]" * 1100): [(0, "body")],
+    with_raw("meter", "1" * 1100): [(1, "meter")],
+    GOOD.replace("customer_id", "meter"): [(0, "body")],
+    GOOD.replace("{", '{"meter": "calls", '): [(0, "body")],
     GOOD.replace("meter", "Meter"): [(1, "meter"), (1, "unknown_field")],
     f"\n {GOOD}\r\n": [],
     "{}": [(1, name) for name in sorted(sent_event())],
