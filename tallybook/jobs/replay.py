@@ -83,15 +83,16 @@ def _shuffled_copy(live: Snapshot, folder: str, salt: str) -> Snapshot:
 
 def _rebuild(run_no: int, live: Snapshot, copy: Snapshot) -> ReplayRun:
     stored = live.read(INVOICES)
-    rebuilt = materialize(assemble(recomputed_lines(copy)).select("invoice_id", "content_hash"))
-    whole, (mismatched, first_ids), events, stored_invoices = side_by_side(
+    hashed = assemble(recomputed_lines(copy))
+    rebuilt = materialize(hashed.select("invoice_id", "billing_period", "content_hash"))
+    (whole,), (mismatched, first_ids), events, stored_invoices = side_by_side(
         live.spark,
-        lambda: set_digests(rebuilt, F.lit("rebuilt"))["rebuilt"],
+        set_digests(rebuilt, by_month=False).collect,
         lambda: _count_and_first(hash_mismatches(stored, rebuilt)),
         copy.read(USAGE_EVENTS).count,
         stored.count,
     )
-    return ReplayRun(run_no, events, whole.invoices, stored_invoices, mismatched, first_ids, whole.digest)
+    return ReplayRun(run_no, events, whole.invoices, stored_invoices, mismatched, first_ids, whole.set_digest)
 
 
 def _count_and_first(ids: DataFrame) -> tuple[int, list[str]]:

@@ -4,60 +4,62 @@ A set's digest is the SHA-256 of one ``<invoice_id>=<content_hash>`` line per in
 """
 
 import hashlib
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import joined
-from tallybook.sources.scratch import scratch_folder
+from tallybook.periods import ALL_MONTHS
+from tallybook.sources.literal import literal_frame
 
-# About a hundred megabytes of lines.
-LINES_PER_TASK = 1_000_000
+# About a hundred kilobytes, so that a batch of blocks stays small.
+LINES_PER_BLOCK = 1000
 
 
-class SetDigest(NamedTuple):
-    invoices: int = 0
-    digest: str = hashlib.sha256().hexdigest()
+def set_digests(invoices: DataFrame, by_month: bool = True, block_lines: int = LINES_PER_BLOCK) -> DataFrame:
+    """``invoices`` and ``set_digest`` for the ``billing_period`` "all" and, ``by_month``, for each month.
 
+    Lines are sorted once, in parallel, and packed into blocks of text. SHA-256 itself is serial, so one task
+    per set then streams that set's blocks through it, all sets side by side. An invoice's id starts with its
+    month, so no month's lines lie between those of another. The task code is nested, so that it travels with
+    the tasks and executors do not need this package.
+    """
 
-def set_digests(
-    invoices: DataFrame, set_name: Column, rows_per_task: int = LINES_PER_TASK
-) -> defaultdict[str, SetDigest]:
-    """The size and digest of each of a few named sets, such as months or replay runs.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = []
+            for month in batch["billing_period"].unique():
+                own = batch.filter(pc.equal(batch["billing_period"], month))
+                for part in (own.slice(start, block_lines) for start in range(0, len(own), block_lines)):
+                    text = "".join(part["line"].to_pylist()).encode()
+                    blocks.append((month.as_py(), part["invoice_id"][0].as_py(), len(part), text))
+            yield pa.record_batch(list(zip(*blocks)), ["billing_period", "first_id", "lines", "text"])
+
+    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        for name, own in groupby(blocks, lambda block: block["billing_period"]):
+            count, sha = 0, hashlib.sha256()
+            for block in own:
+                count += block["lines"]
+                sha.update(block["text"])
+            row = {"billing_period": name, "invoices": count, "set_digest": sha.hexdigest()}
+            yield pa.RecordBatch.from_pylist([row])
 
-    SHA-256 cannot be computed in parallel, but it can be handed on. The lines are sorted into
-    consecutive slices in parallel. One task after another then hashes its own slice and passes
-    about a hundred bytes of state to the next, so no process ever reads more than a slice.
-    """
-    spark = invoices.sparkSession
-    lines = invoices.select(set_name.alias("set_name"), "invoice_id", _line().alias("line"))
-    sizes = dict(lines.groupBy("set_name").count().collect())
-    digests: defaultdict[str, SetDigest] = defaultdict(SetDigest)
-    if not sizes:
-        return digests
-
-    order = ["set_name", "invoice_id"]
-    slices = math.ceil(sum(sizes.values()) / rows_per_task)
-    sliced = lines.repartitionByRange(slices, *order).withColumn("slice_no", F.spark_partition_id())
-    folder = f"{scratch_folder(spark, 'digest')}/lines"
-    sliced.sortWithinPartitions("slice_no", *order).write.partitionBy("slice_no").parquet(folder)
-    written = spark.read.schema(sliced.schema).parquet(folder)
-
-    states: dict[str, bytes] = {}
-    for slice_no in range(slices):
-        part = written.where(F.col("slice_no") == slice_no).coalesce(1).sortWithinPartitions(order)
-        hashed = part.select("set_name", "line").mapInArrow(
-            _continue_hashing(states), "set_name string, state binary, digest string"
-        )
-        for name, state, digest in hashed.collect():
-            states[name] = bytes(state)
-            digests[name] = SetDigest(sizes[name], digest)
-    return digests
+    layout = "billing_period string, first_id string, lines bigint, text binary"
+    lines = invoices.select("billing_period", "invoice_id", _line().alias("line")).orderBy("invoice_id")
+    sets = F.array(F.lit(ALL_MONTHS), *(["billing_period"] if by_month else []))
+    return (
+        lines.mapInArrow(pack, layout)
+        .withColumn("billing_period", F.explode(sets))
+        .union(literal_frame(invoices.sparkSession, [(ALL_MONTHS, "", 0, b"")], layout))
+        .repartition("billing_period")
+        .sortWithinPartitions("billing_period", "first_id")
+        .mapInArrow(hash_sets, "billing_period string, invoices bigint, set_digest string")
+    )
 
 
 def bucket_checksums(invoices: DataFrame, buckets: int = 256) -> DataFrame:
@@ -78,38 +80,3 @@ def bucket_checksums(invoices: DataFrame, buckets: int = 256) -> DataFrame:
 
 def _line() -> Column:
     return joined(F.col("invoice_id"), "=", F.col("content_hash"), "\n")
-
-
-def _continue_hashing(
-    states: dict[str, bytes],
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that feeds its lines into each set's hash, starting from ``states``.
-
-    ``hashlib`` cannot export a half-finished hash, so the task calls the OpenSSL library that
-    ``hashlib`` itself is built on. It imports what it needs, so executors do not need this package.
-    """
-
-    def hash_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import _hashlib
-        import ctypes
-
-        import pyarrow.compute as pc
-
-        openssl = ctypes.CDLL(getattr(_hashlib, "__file__", None))
-        state_bytes, digest_bytes, contexts = 128, 32, {}
-        for batch in batches:
-            for name in batch["set_name"].unique().to_pylist():
-                if name not in contexts:
-                    contexts[name] = ctypes.create_string_buffer(states.get(name, b""), state_bytes)
-                    if name not in states:
-                        openssl.SHA256_Init(contexts[name])
-                lines = batch["line"].filter(pc.equal(batch["set_name"], name))
-                text = "".join(lines.to_pylist()).encode()
-                openssl.SHA256_Update(contexts[name], text, ctypes.c_size_t(len(text)))
-        for name, context in contexts.items():
-            state, digest = context.raw, ctypes.create_string_buffer(digest_bytes)
-            openssl.SHA256_Final(digest, context)
-            row = {"set_name": name, "state": state, "digest": digest.raw.hex()}
-            yield pa.RecordBatch.from_pylist([row])
-
-    return hash_slice

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators.digest import SetDigest, bucket_checksums, set_digests
+from tallybook.operators.digest import bucket_checksums, set_digests
 from tallybook.operators.groups import first_per_key, last_per_key, running_sum
 from tallybook.operators.percentiles import exact_percentiles
 from tallybook.sources.literal import literal_frame
@@ -63,15 +63,15 @@ def invoices_of(spark, rows):
     return literal_frame(spark, rows, "billing_period string, invoice_id string, content_hash string")
 
 
-def test_a_digest_handed_from_task_to_task_equals_one_made_at_once(spark, skewed):
-    rows = [(key, f"{'aZé_'[no % 4]}{no}", str(amount)) for key, no, amount in skewed]
-    expected = {}
-    for name, own in itertools.groupby(sorted(rows), lambda row: row[0]):
+def test_a_digest_of_sorted_blocks_equals_one_made_at_once(spark, skewed):
+    rows = sorted((key, f"{key} {'aZé_'[no % 4]}{no}", str(amount)) for key, no, amount in skewed)
+    expected = []
+    for name, own in itertools.chain([("all", rows)], itertools.groupby(rows, lambda row: row[0])):
         lines = [f"{id}={content_hash}\n" for _, id, content_hash in own]
-        expected[name] = SetDigest(len(lines), hashlib.sha256("".join(lines).encode()).hexdigest())
+        expected.append((name, len(lines), hashlib.sha256("".join(lines).encode()).hexdigest()))
 
-    assert set_digests(invoices_of(spark, rows), F.col("billing_period"), rows_per_task=100) == expected
-    assert set_digests(invoices_of(spark, []), F.lit("all"))["all"] == (0, hashlib.sha256(b"").hexdigest())
+    assert tuples(set_digests(invoices_of(spark, rows[::-1]), block_lines=100)) == sorted(expected)
+    assert tuples(set_digests(invoices_of(spark, []))) == [("all", 0, hashlib.sha256(b"").hexdigest())]
 
 
 def test_one_changed_invoice_changes_one_bucket_checksum(spark):
