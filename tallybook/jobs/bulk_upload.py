@@ -1,5 +1,6 @@
 """Both ends of a bulk upload to the CRM: writing its files, and logging its results."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,11 @@ from tallybook.operators import crm_sync
 from tallybook.operators.crm_bulk import upload_outcomes
 from tallybook.periods import Period
 from tallybook.sources.crm_files import UPLOAD_LIMIT_BYTES, write_upload_files
+from tallybook.sources.files import Files
 from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import CRM_SYNC_LOG
 from tallybook.sources.warehouse import Snapshot, Warehouse
 
-_EXPORTS_MARK = "crm_exports"
-
 
 def log_bulk_results(warehouse: Warehouse, bulk_jobs: DataFrame) -> Snapshot:
     """Fold the results of finished bulk uploads into the sync log. The newest outcome wins."""
@@ -27,21 +27,25 @@ def log_bulk_results(warehouse: Warehouse, bulk_jobs: DataFrame) -> Snapshot:
 def export_month(warehouse: Warehouse, period: Period, max_bytes: int = UPLOAD_LIMIT_BYTES) -> str:
     """Write a closed month's upload files and return their folder.
 
-    Once complete, they take the place of the month's earlier export. Its files stay where they are,
-    so an upload that is reading them is not disturbed.
+    Uploaders find the files through the month's manifest, ``exports/<month>.json``, which names only the
+    newest complete export. The files of an earlier one stay, so an upload that is reading them can finish.
     """
-    base = warehouse.snapshot()
-    close = base.calendar().close_of(period)
-    folder = f"{warehouse.root}/exports/{close.period}/{uuid.uuid4().hex}"
-    write_upload_files(materialize(records_of(base, [period])), folder, max_bytes)
-    exports = base.marks.get(_EXPORTS_MARK, {}) | {str(period): folder}
-    warehouse.commit(base, marks={_EXPORTS_MARK: exports})
+    tables = warehouse.snapshot()
+    close = tables.calendar().close_of(period)
+    folder = f"{warehouse.root}/export_files/{uuid.uuid4().hex}"
+    write_upload_files(materialize(records_of(tables, [period])), folder, max_bytes)
+    manifest = {"billing_period": str(close.period), "version": tables.version, "folder": folder}
+    Files(tables.spark, tables.root).write_text(_manifest(tables, period), json.dumps(manifest))
     return folder
 
 
 def current_export(tables: Snapshot, period: Period) -> str:
-    """The folder of a month's newest complete export."""
-    try:
-        return tables.marks[_EXPORTS_MARK][str(period)]
-    except KeyError:
-        raise NotFound(f"{period} has not been exported") from None
+    """The folder that a month's manifest names."""
+    files, manifest = Files(tables.spark, tables.root), _manifest(tables, period)
+    if not files.exists(manifest):
+        raise NotFound(f"{period} has not been exported")
+    return json.loads(files.read_text(manifest))["folder"]
+
+
+def _manifest(tables: Snapshot, period: Period) -> str:
+    return f"{tables.root}/exports/{period}.json"

@@ -165,6 +165,8 @@ def test_upload_files_stay_within_the_limit_and_a_new_export_takes_over(warehous
     earlier = bulk_upload.export_month(warehouse, JANUARY)
     folder = bulk_upload.export_month(warehouse, JANUARY, max_bytes=800)
     assert bulk_upload.current_export(warehouse.snapshot(), JANUARY) == folder != earlier
+    exports = Path(warehouse.root.removeprefix("file:"), "exports")
+    assert [path.name for path in exports.glob("2*")] == ["2026-01.json"]
 
     files = list(Path(folder.removeprefix("file:"), INVOICE.name).glob("*.csv"))
     contents = [list(csv.reader(file.read_text().splitlines())) for file in files]
