@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import os
 import threading
 import uuid
 from collections.abc import Callable
@@ -8,7 +9,10 @@ from pyspark.sql import SparkSession
 
 from tallybook.errors import LocationError
 
-# A local rename replaces its target, so publishers within one application take turns.
+# The file systems whose rename is atomic and refuses to replace its target.
+_EXCLUSIVE_RENAME = {"hdfs", "webhdfs", "swebhdfs", "ofs", "o3fs"}
+# On other remote ones, such as object stores, only one application may write. This setting promises that.
+SINGLE_WRITER_SETTING = "spark.tallybook.singleWriter"
 _PUBLISHING = threading.Lock()
 
 
@@ -19,6 +23,7 @@ class Files:
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._conf = spark.conf
 
     def qualified(self, path: str) -> str:
         """``path`` in the one spelling that can be compared: absolute and with its scheme."""
@@ -46,10 +51,6 @@ class Files:
 
         return folder, remove
 
-    def move(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise LocationError(f"cannot move {source} to {target}")
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -57,18 +58,35 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> bool:
-        """Make a whole file appear at once. False, and no change, if ``path`` is taken."""
-        draft = self._path(f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _PUBLISHING:
-            if not self.exists(path) and self._fs.rename(draft, self._path(path)):
-                return True
-        self._fs.delete(draft, False)
-        if not self.exists(path):
+
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a whole file appear at once. False, and no change, if any application has taken ``path``."""
+        draft = f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        try:
+            published = self._claim(draft, path)
+        finally:
+            self._fs.delete(self._path(draft), False)
+        if not (published or self.exists(path)):
             raise LocationError(f"cannot write {path}")
-        return False
+        return published
+
+    def _claim(self, draft: str, path: str) -> bool:
+        scheme = self._fs.getUri().getScheme()
+        if scheme == "file":
+            # A local rename would replace its target, but a link cannot.
+            try:
+                os.link(*(self._path(name).toUri().getPath() for name in (draft, path)))
+            except FileExistsError:
+                return False
+            return True
+        if scheme not in _EXCLUSIVE_RENAME and self._conf.get(SINGLE_WRITER_SETTING, "false") != "true":
+            raise LocationError(f"{scheme} cannot keep two writers apart; see {SINGLE_WRITER_SETTING}")
+        with _PUBLISHING:
+            return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))

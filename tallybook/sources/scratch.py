@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,5 +51,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise LocationError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallybook-")).as_uri()

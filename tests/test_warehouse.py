@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +15,7 @@ from tallybook.sources.scratch import scratch_folder, scratch_scope
 from tallybook.sources.tables import CRM_ACCOUNTS, USAGE_EVENTS
 from tallybook.sources.warehouse import Warehouse, open_tables, working_copy
 from tests.builders import event, frame, tuples, write_tables
+from tests.second_writer import COMMITS, count_up
 
 
 def account(external_id, name):
@@ -65,6 +68,19 @@ def test_writers_conflict_only_over_the_same_table_or_mark(warehouse_of):
     assert (names(warehouse.snapshot()), warehouse.snapshot().marks) == ({"a": "winner"}, {"progress": 1})
 
 
+def test_two_applications_lose_no_commit(warehouse_of):
+    warehouse = warehouse_of()
+    command = [sys.executable, "-m", "tests.second_writer", warehouse.root]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1]) as other:
+        own = 0
+        while other.poll() is None:
+            if "count" in warehouse.snapshot().marks and own < COMMITS:
+                own += 1
+                count_up(warehouse)
+    assert other.returncode == 0 and own > 0
+    assert warehouse.snapshot().marks == {"count": own + COMMITS}
+
+
 def test_a_compaction_does_not_get_in_the_way_of_a_writer(warehouse_of):
     warehouse = warehouse_of(crm_accounts=[account("a", "first")])
     base = upsert(warehouse, account("b", "second"))
