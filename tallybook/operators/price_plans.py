@@ -29,7 +29,6 @@ DEFAULT_PLANS = (
 )
 DEFAULT_PLANS_START = date(2020, 1, 1)
 
-_HAS_PRICE = "if(pricing_model = 'flat', unit_price is not null, tiers is not null)"
 # More dollars than a 64-bit number of cents can hold.
 _UNBILLABLE_DOLLARS = Decimal(10**17)
 
@@ -111,27 +110,33 @@ def new_versions(judged: DataFrame, plans: DataFrame, created_at: datetime) -> D
     return PRICE_PLANS.conform(numbered.withColumn("plan_id", F.col("place") + highest_id))
 
 
-def billable_versions(plans: DataFrame) -> DataFrame:
-    """The versions that invoices may be priced from: those that have the price their model needs.
+def valid_versions(plans: DataFrame) -> DataFrame:
+    """The stored versions that anything may be priced from.
 
-    Loading refuses any other, so one can only come from outside. Billing treats it as refused too, which
-    leaves the version before it in force, or else stops the close for want of a plan.
+    Loading refuses any other, so one can only come from outside. It counts as never inserted, which leaves
+    the version before it in force, or else stops a close for want of a plan.
     """
-    return plans.where(_HAS_PRICE)
+    return _with_stored_faults(plans).where("size(broken_rules) = 0").select("stored.*")
 
 
-def priceless_versions(plans: DataFrame) -> DataFrame:
-    return plans.where(f"not ({_HAS_PRICE})")
+def invalid_versions(plans: DataFrame) -> DataFrame:
+    """The other stored versions, with their ``broken_rules``."""
+    return _with_stored_faults(plans).where("size(broken_rules) > 0").select("stored.*", "broken_rules")
+
+
+def stored_tiers(plans: DataFrame) -> DataFrame:
+    """The rows of a ``price_list`` for all versions as they are stored, valid or not."""
+    return _tiers(plans, ["meter"])
 
 
 def price_list(plans: DataFrame) -> DataFrame:
-    """One row per version and tier; a flat plan is one unbounded tier.
+    """One row per valid version and tier; a flat plan is one unbounded tier.
 
     A tier covers quantities above ``lower_bound`` through ``upper_bound``. ``cents_below`` is what
     the tiers before it cost when full, so a charge needs only the tier that the quantity ends in.
     A version holds from ``effective_from`` until ``superseded_on``.
     """
-    return _tiers(plans, ["meter"])
+    return stored_tiers(valid_versions(plans))
 
 
 def price_list_at_close(plans: DataFrame, closes: Sequence[Close]) -> DataFrame:
@@ -141,7 +146,14 @@ def price_list_at_close(plans: DataFrame, closes: Sequence[Close]) -> DataFrame:
         for close in closes
     ]
     known_in = F.array_compact(F.array(*months).cast("array<date>"))
-    return _tiers(plans.withColumn("billing_month", F.explode(known_in)), ["meter", "billing_month"])
+    known = valid_versions(plans).withColumn("billing_month", F.explode(known_in))
+    return _tiers(known, ["meter", "billing_month"])
+
+
+def _with_stored_faults(plans: DataFrame) -> DataFrame:
+    """Each ``stored`` row with the rules that it would break as a submission."""
+    as_submitted = {"unit_price": F.col("unit_price").cast("string"), "tiers": F.from_json("tiers", TIERS)}
+    return with_broken_rules(plans.selectExpr("*", "struct(*) as stored").withColumns(as_submitted))
 
 
 def _as_stored(judged: DataFrame) -> DataFrame:

@@ -72,26 +72,26 @@ FROM plan_submissions LEFT JOIN inserted i USING (submission_id)"""
 
 PLAN_RULE_VIOLATIONS = f"WITH {_SUBMISSIONS} SELECT * FROM violations"
 
-PLAN_TIER_TABLE = f"""WITH {PLANS}
+PLAN_TIER_TABLE = f"""WITH {typed_plans("plans", "price_plans", only="true")}
 SELECT plan_id, t.tier_no, meter, effective_from,
     (SELECT min(effective_from) FROM price_plans n
         WHERE n.meter = p.meter AND n.effective_from > p.effective_from) AS superseded_on,
     t.lo AS lower_bound, t.hi AS upper_bound, t.price AS unit_price, min_commit_cents
 FROM (SELECT *, unnest(tiers) AS t FROM plans) p"""
 
-PLANS_IN_EFFECT = f"""WITH {EVENTS}
+PLANS_IN_EFFECT = f"""WITH {EVENTS}, {PLANS}
 SELECT u.*, p.plan_id, p.effective_from,
-    (SELECT arg_max(k.plan_id, k.effective_from) FROM price_plans k
+    (SELECT arg_max(k.plan_id, k.effective_from) FROM plans k
         JOIN billing_periods b ON k.created_at <= b.closed_at
         WHERE b.billing_period = u.usage_period AND k.meter = u.meter
         AND k.effective_from <= (u.usage_period || '-01')::DATE) AS plan_id_at_close
 FROM (SELECT meter, usage_period, count(*) AS events FROM events GROUP BY ALL) u
-{plan_for(plans="price_plans")}"""
+{plan_for()}"""
 
 UNPRICED_USAGE = f"""WITH {BILLING}
 SELECT u.meter, usage_period, sum(events)::BIGINT AS events, count(*) AS customers,
     sum(quantity) AS quantity,
-    (SELECT min(effective_from) FROM price_plans n WHERE n.meter = u.meter) AS next_effective_from
+    (SELECT min(effective_from) FROM plans n WHERE n.meter = u.meter) AS next_effective_from
 FROM usage u {plan_for()} WHERE p.meter IS NULL GROUP BY u.meter, usage_period"""
 
 RATE_OPEN_USAGE = f"""WITH {_TIERED_USAGE}

@@ -35,8 +35,8 @@ def plan_for(usage: str = "u", plans: str = "plans", alias: str = "p") -> str:
         AND ({usage}.usage_period || '-01')::DATE >= {alias}.effective_from"""
 
 
-def typed_plans(name: str, source: str) -> str:
-    """Plans with ``tiers`` as a list of numbered tiers, from rows whose ``spelled`` tiers are text."""
+def typed_plans(name: str, source: str, only: str = "spelled[1].unit_price IS NOT NULL") -> str:
+    """Plans, by default those that have a price, with ``tiers`` as a list of numbered tiers."""
     return f"""{name} AS (
     SELECT * EXCLUDE (spelled, tiers), [{{
         'tier_no': i::INT,
@@ -50,7 +50,8 @@ def typed_plans(name: str, source: str) -> str:
     FROM (SELECT *, CASE WHEN pricing_model = 'flat'
         THEN [{{'up_to': NULL::VARCHAR, 'unit_price': unit_price::VARCHAR}}]
         ELSE from_json(tiers, '[{{"up_to": "VARCHAR", "unit_price": "VARCHAR"}}]') END AS spelled
-        FROM {source}))"""
+        FROM {source})
+    WHERE {only})"""
 
 
 def closing_lines(name: str, closes: str, events: str = "events", usable: str = "true") -> str:
@@ -67,7 +68,7 @@ def closing_lines(name: str, closes: str, events: str = "events", usable: str =
 {name}_priced AS (
     SELECT u.*, p FROM {name}_usage u
     JOIN plans p ON p.meter = u.meter AND effective_from <= (usage_period || '-01')::DATE
-        AND p.tiers[1].price IS NOT NULL AND {usable}
+        AND {usable}
     QUALIFY row_number() OVER (PARTITION BY billing_period, customer_id, u.meter, usage_period
         ORDER BY effective_from DESC) = 1),
 {name} AS (
