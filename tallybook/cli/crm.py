@@ -58,6 +58,15 @@ def export(call: Call) -> None:
     call.report({"folder": bulk_upload.export_month(call.warehouse, call.args.month)})
 
 
+@commands.add(MONTH_OR_ALL, *ROWS)
+def preflight(call: Call) -> int:
+    """List the fields of ledger records that do not fit the CRM's field definitions."""
+    periods = [call.args.month] if call.args.month else None
+    found = materialize(crm_records.misfits(sync_jobs.records_of(call.tables(), periods)))
+    call.show(found, *crm_records.RECORD, "field_name")
+    return OK if found.isEmpty() else NEEDS_ATTENTION
+
+
 @commands.add(argument("uploads", "files of finished bulk uploads"), FORMAT)
 def log_uploads(call: Call) -> None:
     """Fold the results of bulk uploads into the sync log."""

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import TOTAL, dollars, six_places
-from tallybook.functions.text import capitalized, joined
-from tallybook.operators.documents import with_headers
+from tallybook.functions.text import capitalized, joined, matches
 from tallybook.periods import Period
-from tallybook.sources.entities import ACCOUNT, ENTITIES, INVOICE, USAGE_SUMMARY, Entity
+from tallybook.sources.entities import ACCOUNT, ENTITIES, FIELD_RULES, INVOICE, USAGE_SUMMARY, Entity
 
 RECORD = ["entity", "external_id"]
+_SUMMARY = ["parent_customer", "meter", "usage_period"]
 NUMBER_TYPES = {"quantity": TOTAL, "total": "decimal(38,2)"}
 VALUE_COLUMNS = list(
     dict.fromkeys(c for entity in ENTITIES for c in entity.fields.values() if c != "external_id")
@@ -45,10 +45,9 @@ def ledger_records(
         .withColumn("account_name", F.col("external_id"))
     )
     summaries = (
-        with_headers(invoices, lines.where("kind in ('usage', 'adjustment')"))
-        .groupBy(F.col("customer_id").alias("parent_customer"), "meter", "usage_period")
+        _summarised_lines(lines, periods)
+        .groupBy(_SUMMARY)
         .agg(months, six_places(F.sum("quantity")).alias("quantity"))
-        .where("size(billing_periods) > 0")
         .withColumn("external_id", F.concat_ws(":", "parent_customer", "meter", "usage_period"))
     )
     headers = issued.select(
@@ -65,23 +64,37 @@ def ledger_records(
 
 
 def crm_records(crm: Crm) -> DataFrame:
-    """All of the CRM's records with the columns of ``ledger_records``, numbers spelled one way."""
-    children = stacked({entity: crm[entity] for entity in ENTITIES if entity.has_parent})
+    """All of the CRM's records, with their numbers spelled as ``ledger_records`` spells them."""
     respelled = {
         name: F.coalesce(F.col(name).try_cast(kind).cast("string"), F.col(name))
         for name, kind in NUMBER_TYPES.items()
     }
-    return stacked({ACCOUNT: crm[ACCOUNT]}).unionByName(
-        with_parents(children, crm[ACCOUNT]).withColumns(respelled), allowMissingColumns=True
-    )
+    return stacked(crm).withColumns(respelled)
 
 
 def with_parents(children: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``parent_customer`` and ``parent_name``, null where the account is unknown."""
+    """Add ``parent_customer`` and ``parent_name``, null where the account is unknown.
+
+    Records without an account are spread by their own id, so that they do not all meet in one task.
+    """
     parents = accounts.selectExpr(
-        "crm_id as account_id", "external_id as parent_customer", "account_name as parent_name"
+        "crm_id as parent_id", "external_id as parent_customer", "account_name as parent_name"
     )
-    return children.join(parents, "account_id", "left")
+    is_parent = F.expr("coalesce(account_id, external_id) = parent_id and account_id is not null")
+    return children.join(parents, is_parent, "left").drop("parent_id")
+
+
+def misfits(records: DataFrame) -> DataFrame:
+    """One row per field of a ledger record that the CRM's field definitions would refuse on every try."""
+
+    def misfit(entity: Entity, name: str) -> Column:
+        value, (fault, pattern) = F.col(entity.fields[name]), FIELD_RULES[name]
+        named = F.lit(name).alias("field_name"), F.lit(fault).alias("fault")
+        found = F.struct(*named, value.alias("field_value"))
+        return F.when((F.col("entity") == entity.name) & ~matches(value, pattern), found)
+
+    checks = [misfit(entity, name) for entity in ENTITIES for name in entity.fields if name in FIELD_RULES]
+    return records.select(*RECORD, F.inline(F.array_compact(F.array(*checks))))
 
 
 def fetch(crm: Crm, entity: Entity, external_ids: DataFrame) -> DataFrame:
@@ -98,6 +111,26 @@ def stacked(rows_by_entity: Crm) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
+def _summarised_lines(lines: DataFrame, periods: Sequence[Period] | None) -> DataFrame:
+    """The lines that count towards the summaries of some months, or of all.
+
+    An invoice's id holds its month and customer, so no header is read. Usage is never billed before its own
+    month, so neither are the invoices from before the oldest usage that these months bill.
+    """
+    billed = lines.where("kind in ('usage', 'adjustment')").selectExpr(
+        "invoice_period as billing_period",
+        "substring(invoice_id, length('inv_YYYY-MM_') + 1) as parent_customer",
+        "meter",
+        "usage_period",
+        "quantity",
+    )
+    if periods is None:
+        return billed
+    own = billed.where(F.col("billing_period").isin([str(period) for period in periods])).select(_SUMMARY)
+    recent = billed.where(F.col("billing_period") >= own.agg(F.min("usage_period")).scalar())
+    return recent.join(own, _SUMMARY, "left_semi")
+
+
 def _payload(entity: Entity) -> Column:
     """JSON with sorted keys and a space after each separator, as the sync log's hashes cover it.
 

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import whole_sum
-from tallybook.operators.crm_records import NUMBER_TYPES, RECORD, VALUE_COLUMNS, Crm, crm_records
+from tallybook.operators.crm_records import (
+    NUMBER_TYPES,
+    RECORD,
+    VALUE_COLUMNS,
+    Crm,
+    crm_records,
+    with_parents,
+)
 from tallybook.operators.groups import top_per_group
 from tallybook.periods import ALL_MONTHS
 from tallybook.sources.entities import ACCOUNT, ENTITIES
@@ -17,9 +24,12 @@ REPORTED_RECORDS = 100
 def compare(records: DataFrame, crm: Crm) -> DataFrame:
     """Each ledger record's ``finding`` (missing, mismatched or null) and its field ``differences``.
 
-    Numbers compare by value and text exactly. Records that only the CRM has are not its business.
+    Numbers compare by value and text exactly. Records that only the CRM has are not its business, so
+    parents are looked up for the ledger's records alone.
     """
-    held = crm_records(crm).select(*RECORD, F.struct(*VALUE_COLUMNS).alias("crm"))
+    expected = records.select(*RECORD, "billing_periods", F.struct(*VALUE_COLUMNS).alias("ledger"))
+    paired = with_parents(expected.join(crm_records(crm), RECORD, "left"), crm[ACCOUNT])
+    held = F.when(F.col("crm_id").isNotNull(), F.struct(*VALUE_COLUMNS))
 
     def difference(name: str) -> Column:
         ours, theirs = F.col(name).alias("ledger_value"), F.col(f"crm.{name}").alias("crm_value")
@@ -29,7 +39,7 @@ def compare(records: DataFrame, crm: Crm) -> DataFrame:
     is_missing = F.col("crm").isNull()
     is_mismatched = ~is_missing & (F.struct(*VALUE_COLUMNS) != F.col("crm"))
     differences = F.array_compact(F.array(*map(difference, VALUE_COLUMNS)))
-    return records.join(held, RECORD, "left").select(
+    return paired.select(*RECORD, "billing_periods", "ledger.*", held.alias("crm")).select(
         *RECORD,
         "billing_periods",
         F.when(is_missing, "missing").when(is_mismatched, "mismatched").alias("finding"),
@@ -112,7 +122,8 @@ def money_gaps(periods: DataFrame, invoices: DataFrame, crm_invoices: DataFrame)
 def strays(records: DataFrame, crm: Crm, sync_log: DataFrame) -> DataFrame:
     """Per entity: the CRM's records, those unknown to the ledger or orphaned, and those it lost."""
     is_orphan = (F.col("entity") != ACCOUNT.name) & F.col("parent_customer").isNull()
-    held = crm_records(crm).select(*RECORD, F.lit(True).alias("held"), is_orphan.alias("orphan"))
+    with_parent = with_parents(crm_records(crm), crm[ACCOUNT])
+    held = with_parent.select(*RECORD, F.lit(True).alias("held"), is_orphan.alias("orphan"))
     expected = records.select(*RECORD, F.lit(True).alias("expected"))
     uploaded = sync_log.where("status = 'ok'").select(RECORD)
     counts = (

@@ -74,7 +74,13 @@ def crm_export_csv(spark: SparkSession, location: str) -> DataFrame:
     """Write the latest closed month's upload files, and list the lines that they hold."""
     warehouse = working_copy(spark, location)
     period = warehouse.snapshot().calendar().latest.period
-    return read_upload_lines(spark, bulk_upload.export_month(warehouse, period))
+    bulk_upload.export_month(warehouse, period)
+    return read_upload_lines(spark, bulk_upload.current_export(warehouse.snapshot(), period))
+
+
+def crm_upload_preflight(spark: SparkSession, location: str) -> DataFrame:
+    """The fields of ledger records that do not fit the CRM, so that no retry could upload them."""
+    return crm_records.misfits(sync.records_of(open_tables(spark, location)))
 
 
 def crm_fetch_records(spark: SparkSession, location: str) -> DataFrame:

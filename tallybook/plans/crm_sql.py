@@ -185,3 +185,19 @@ now AS (SELECT * REPLACE ((SELECT max(received_at) FROM grown_store) AS cutoff)
 SELECT invoice_id, customer_id, total_cents, adjustment_cents, content_hash,
     total_cents AS crm_total_cents
 FROM issued"""
+
+CRM_UPLOAD_PREFLIGHT = f"""WITH {ledger_records()},
+fields AS (
+    SELECT entity, external_id, field_name, payload ->> field_name AS field_value
+    FROM (SELECT *, unnest(json_keys(payload)) AS field_name FROM records))
+SELECT entity, external_id, field_name, CASE
+        WHEN field_name IN ('Billing_Customer_Id__c', 'Meter__c') AND length(field_value) > 64
+            OR field_name = 'External_Key__c' AND length(field_value) > 255
+            OR field_name = 'Invoice_Ext_Id__c' AND length(field_value) > 100
+            OR field_name = 'Period__c' AND length(field_value) > 7 THEN 'too_long'
+        WHEN field_name = 'Quantity__c' AND abs(try_cast(field_value AS DECIMAL(38, 6))) >= 1000000000000
+            OR field_name = 'Total__c' AND abs(try_cast(field_value AS DECIMAL(38, 2))) >= 100000000000000
+            THEN 'out_of_range'
+        WHEN field_name = 'Status__c' AND field_value NOT IN ('Draft', 'Finalized', 'Void') THEN 'not_allowed'
+    END AS fault, field_value
+FROM fields WHERE fault IS NOT NULL"""

@@ -50,3 +50,15 @@ INVOICE = Entity(
 )
 # Parents come before their children.
 ENTITIES = (ACCOUNT, USAGE_SUMMARY, INVOICE)
+
+# What the CRM's fields can hold, as patterns, and the fault of a value that does not fit.
+FIELD_RULES = {
+    "Billing_Customer_Id__c": ("too_long", ".{0,64}"),
+    "External_Key__c": ("too_long", ".{0,255}"),
+    "Invoice_Ext_Id__c": ("too_long", ".{0,100}"),
+    "Meter__c": ("too_long", ".{0,64}"),
+    "Period__c": ("too_long", ".{0,7}"),
+    "Quantity__c": ("out_of_range", r"-?[0-9]{1,12}\.[0-9]+"),
+    "Total__c": ("out_of_range", r"-?[0-9]{1,14}\.[0-9]+"),
+    "Status__c": ("not_allowed", "Draft|Finalized|Void"),
+}
