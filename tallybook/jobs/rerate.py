@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import NotFound
-from tallybook.jobs.close import billing_prices, draft_lines, ledger_of
+from tallybook.jobs.close import billing_prices, draft_lines, ledger_of, stored_invoice
 from tallybook.operators.documents import assemble, stored_documents
 from tallybook.operators.invoicing import invoice_lines
-from tallybook.operators.rerating import changed_lines, compare_invoices, summarize
+from tallybook.operators.rerating import changed_invoices, changed_lines, compare_invoices, summarize
 from tallybook.periods import Period
+from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import BILLING_PERIODS, INVOICE_LINES, INVOICES, USAGE_EVENTS
 from tallybook.sources.warehouse import Snapshot
 
@@ -25,6 +26,14 @@ def rerate(tables: Snapshot, period: Period | None = None) -> DataFrame:
     return compare_invoices(stored_documents(invoices, lines), assemble(recomputed))
 
 
+def rerate_changes(tables: Snapshot, period: Period | None = None) -> DataFrame:
+    """The invoices of one closed month, or of all, that a recomputation changes."""
+    invoices, lines, recomputed = _both_sides(tables, period)
+    recomputed = materialize(recomputed)
+    compared = compare_invoices(stored_documents(invoices, lines), assemble(recomputed))
+    return changed_invoices(compared, lines, recomputed)
+
+
 def rerate_totals(tables: Snapshot, period: Period | None = None) -> DataFrame:
     """For one closed month, or for each: invoices identical and changed, and the difference in cents."""
     months = tables.read(BILLING_PERIODS)
@@ -41,15 +50,14 @@ def rerate_lines(tables: Snapshot, period: Period | None = None) -> DataFrame:
 
 def rerate_invoice(tables: Snapshot, invoice_id: str) -> DataFrame:
     """One stored invoice beside its recomputation, from its own customer's events alone."""
-    is_wanted = F.col("invoice_id") == invoice_id
-    header = tables.read(INVOICES).where(is_wanted).first()
+    headers, lines = stored_invoice(tables, invoice_id)
+    header = headers.first()
     if header is None:
         raise NotFound(f"there is no invoice {invoice_id}")
     close = tables.calendar().close_of(Period.parse(header.billing_period))
     events = tables.read(USAGE_EVENTS).where(F.col("customer_id") == header.customer_id)
     recomputed = invoice_lines(events, billing_prices(tables), [close])
-    stored = (table.where(is_wanted) for table in ledger_of(tables, [close.period]))
-    return compare_invoices(stored_documents(*stored), assemble(recomputed))
+    return compare_invoices(stored_documents(headers, lines), assemble(recomputed), "lines")
 
 
 def _both_sides(tables: Snapshot, period: Period | None) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.money import whole_sum
 from tallybook.operators.documents import INVOICE
+from tallybook.sources.scratch import materialize
 
 # What makes two lines of one invoice "the same line".
 LINE_KEY = ["kind", "meter", "usage_period", "description"]
@@ -18,16 +19,15 @@ _VERDICT = [
 ]
 
 
-def compare_invoices(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Pair two sets of assembled invoices. An absent side has no hash and a total of 0."""
+def compare_invoices(stored: DataFrame, recomputed: DataFrame, *shown: str) -> DataFrame:
+    """Pair two sets of assembled invoices by hash, total and any ``shown`` columns.
+
+    An absent side has no hash and a total of 0.
+    """
 
     def side(documents: DataFrame, name: str) -> DataFrame:
-        return documents.selectExpr(
-            *INVOICE,
-            f"content_hash as {name}_hash",
-            f"total_cents as {name}_total_cents",
-            f"lines as {name}_lines",
-        )
+        own = (f"{column} as {name}_{column}" for column in ("total_cents", *shown))
+        return documents.selectExpr(*INVOICE, f"content_hash as {name}_hash", *own)
 
     return (
         side(stored, "stored")
@@ -41,25 +41,16 @@ def compare_invoices(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     )
 
 
-def changed_invoices(compared: DataFrame) -> DataFrame:
+def changed_invoices(compared: DataFrame, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """The invoices that are not identical, with the number of their ``changed_lines``.
 
-    That number can be 0: a new unit price changes the document even if it changes no amount.
+    Only their own ``stored`` and ``recomputed`` lines are compared. The number can be 0: a new unit price
+    changes the document even if it changes no amount.
     """
-
-    def sided(name: str) -> Column:
-        lines = F.transform(f"{name}_lines", lambda line: line.withField("side", F.lit(name)))
-        return F.coalesce(lines, F.array())
-
-    invoice = [*INVOICE, *_VERDICT]
-    lines = compared.where("not identical").select(
-        *invoice, F.inline_outer(F.concat(sided("stored"), sided("recomputed")))
-    )
-    return (
-        _pair_lines(lines.repartition("invoice_id"), invoice)
-        .groupBy(invoice)
-        .agg(F.count_if("differs").alias("changed_lines"))
-    )
+    changed = materialize(compared.where("not identical").select(*INVOICE, *_VERDICT))
+    own_lines = (lines.join(changed, "invoice_id", "left_semi") for lines in (stored, recomputed))
+    counts = changed_lines(*own_lines).groupBy("invoice_id").agg(F.count("*").alias("changed_lines"))
+    return changed.join(counts, "invoice_id", "left").fillna(0, ["changed_lines"])
 
 
 def changed_lines(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -69,7 +60,7 @@ def changed_lines(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
         return lines.select("invoice_id", *LINE_KEY, *_LINE_VALUES, F.lit(name).alias("side"))
 
     lines = sided(stored, "stored").union(sided(recomputed, "recomputed"))
-    return _pair_lines(lines, ["invoice_id"]).where("differs").drop("differs")
+    return _pair_lines(lines).where("differs").drop("differs")
 
 
 def summarize(compared: DataFrame, periods: DataFrame) -> DataFrame:
@@ -120,17 +111,17 @@ def hash_mismatches(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return paired.where("not (issued_hash <=> content_hash)").select("invoice_id")
 
 
-def _pair_lines(lines: DataFrame, invoice: list[str]) -> DataFrame:
+def _pair_lines(lines: DataFrame) -> DataFrame:
     """Both sides of each line. Of lines on one side that share a key, the last one counts."""
 
     def last_of(name: str) -> Column:
         return F.max(F.when(F.col("side") == name, F.struct(*_LINE_VALUES))).alias(name)
 
     return (
-        lines.groupBy(*invoice, *LINE_KEY)
+        lines.groupBy("invoice_id", *LINE_KEY)
         .agg(last_of("stored"), last_of("recomputed"))
         .selectExpr(
-            *invoice,
+            "invoice_id",
             *LINE_KEY,
             "stored.quantity as stored_quantity",
             "recomputed.quantity as recomputed_quantity",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallybook.errors import NotFound
 from tallybook.jobs.replay import replay
-from tallybook.jobs.rerate import rerate, rerate_invoice, rerate_lines, rerate_totals
+from tallybook.jobs.rerate import rerate_changes, rerate_invoice, rerate_lines, rerate_totals
 from tallybook.operators import invoicing, rerating
-from tallybook.operators.price_plans import billable_versions, price_list, price_list_at_close
+from tallybook.operators.price_plans import price_list, price_list_at_close
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize, scratch_folder
 from tallybook.sources.tables import INVOICE_LINES, INVOICES, PRICE_PLANS, USAGE_EVENTS
@@ -18,7 +18,7 @@ from tallybook.sources.warehouse import open_tables
 
 def rerate_closed_months(spark: SparkSession, location: str) -> DataFrame:
     """The invoices that would change if all closed months were billed again with today's plans."""
-    return rerating.changed_invoices(rerate(open_tables(spark, location)))
+    return rerate_changes(open_tables(spark, location))
 
 
 def rerate_changed_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -53,7 +53,7 @@ def rerate_one_invoice(spark: SparkSession, location: str) -> DataFrame:
 def rerate_delta_causes(spark: SparkSession, location: str) -> DataFrame:
     """Split each invoice's difference into the effect of backdated prices and that of its data."""
     tables = open_tables(spark, location)
-    plans, closes = billable_versions(tables.read(PRICE_PLANS)), tables.calendar().closes
+    plans, closes = tables.read(PRICE_PLANS), tables.calendar().closes
     usage = materialize(invoicing.billable_usage(tables.read(USAGE_EVENTS), closes))
     return rerating.delta_causes(
         stored=tables.read(INVOICE_LINES),
