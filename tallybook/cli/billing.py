@@ -16,17 +16,18 @@ from tallybook.cli.commands import (
     time,
 )
 from tallybook.jobs import close as close_jobs
+from tallybook.jobs import disputes, price_plans
 from tallybook.jobs import month_end as month_end_jobs
-from tallybook.jobs import price_plans
 from tallybook.jobs import replay as replay_jobs
 from tallybook.jobs import rerate as rerate_jobs
 from tallybook.operators import dashboard, documents, rerating
 from tallybook.sources.inputs import read_input
+from tallybook.sources.literal import literal_frame
+from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import (
     BILLING_PERIODS,
     CRM_SYNC_LOG,
     INGEST_REQUESTS,
-    INVOICE_LINES,
     INVOICES,
     PLAN_SUBMISSIONS,
     RECONCILIATION_RUNS,
@@ -102,16 +103,23 @@ def invoices(call: Call) -> None:
 @commands.add(_INVOICE_ID)
 def invoice(call: Call) -> None:
     """Show one invoice with its lines, its document and its hash."""
-    tables, is_wanted = call.tables(), F.col("invoice_id") == call.args.invoice_id
-    stored = (tables.read(table).where(is_wanted) for table in (INVOICES, INVOICE_LINES))
+    stored = close_jobs.stored_invoice(call.tables(), call.args.invoice_id)
     call.show_one(documents.stored_documents(*stored), f"invoice {call.args.invoice_id}")
 
 
+@commands.add(argument("event_ids", "the disputed events", nargs="+"), *ROWS)
+def trace(call: Call) -> int:
+    """Show events with their customer's usage and the invoice that should bill them."""
+    ids = literal_frame(call.spark, [(event_id,) for event_id in call.args.event_ids], "event_id string")
+    traced = materialize(disputes.trace_events(call.tables(), ids))
+    call.show(traced, "event_id")
+    return OK if traced.where("not is_stored").isEmpty() else NEEDS_ATTENTION
+
+
 @commands.add(MONTH_OR_ALL, *ROWS)
 def rerate(call: Call) -> None:
     """List the invoices that today's events and plans would change. Nothing is stored."""
-    compared = rerate_jobs.rerate(call.tables(), call.args.month)
-    call.show(rerating.changed_invoices(compared), "invoice_id")
+    call.show(rerate_jobs.rerate_changes(call.tables(), call.args.month), "invoice_id")
 
 
 @commands.add(MONTH_OR_ALL, *ROWS)

@@ -2,7 +2,6 @@
 
 import argparse
 import json
-import sys
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, is_dataclass
 from datetime import datetime, timedelta
@@ -16,6 +15,7 @@ from tallybook.periods import Period
 from tallybook.sources.warehouse import Snapshot, Warehouse, open_tables
 
 OK, FAILED, NEEDS_ATTENTION = 0, 1, 3
+MAX_PRINTED = 1000
 
 Argument = tuple[str, dict[str, Any]]
 
@@ -39,16 +39,16 @@ class Call:
         print(json.dumps(asdict(result) if is_dataclass(result) else result, default=str), flush=True)
 
     def show(self, rows: DataFrame, *order: Column | str) -> None:
-        """Write all rows to ``--output``, or print the first ``--limit`` of them as JSON Lines."""
+        """Write all rows to ``--output``, or print them as JSON Lines. Only ``--limit`` leaves any out."""
         if self.args.output:
             rows.write.parquet(self.args.output)
             return
         limit = self.args.limit
-        first = (rows.orderBy(*order) if order else rows).take(limit + 1)
-        for row in first[:limit]:
+        first = rows.orderBy(*order or rows.columns).take(MAX_PRINTED + 1 if limit is None else limit)
+        if limit is None and len(first) > MAX_PRINTED:
+            raise ValueError(f"the job ran, but has over {MAX_PRINTED} rows; pass --output or --limit")
+        for row in first:
             self.report(row.asDict(recursive=True))
-        if len(first) > limit:
-            print(f"tallybook: more than {limit} rows; --output writes them all", file=sys.stderr)
 
     def show_one(self, rows: DataFrame, what: str) -> None:
         row = rows.first()
@@ -108,5 +108,5 @@ MONTH_OR_ALL = argument("month", "YYYY-MM or 'previous'; default: all closed", t
 FORMAT = argument("--format", "format of the input files", choices=("parquet", "json"), default="parquet")
 ROWS = (
     argument("--output", "write all rows as Parquet to this new folder"),
-    argument("--limit", "rows to print without --output", type=int, default=1000),
+    argument("--limit", "print only the first so many rows", type=int),
 )

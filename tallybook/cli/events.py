@@ -1,7 +1,5 @@
 """Commands that take events in, roll them up and show usage."""
 
-from pyspark.sql import functions as F
-
 from tallybook.cli.commands import (
     FORMAT,
     NEEDS_ATTENTION,
@@ -16,24 +14,19 @@ from tallybook.cli.commands import (
 )
 from tallybook.jobs import ingest as ingest_jobs
 from tallybook.jobs import rollup as rollup_jobs
-from tallybook.operators import dashboard, monitoring
+from tallybook.operators import dashboard, first_write, monitoring
 from tallybook.operators.price_plans import price_list
 from tallybook.operators.requests import MAX_BATCH_EVENTS
 from tallybook.operators.rollup import CELL, compare_with_events
 from tallybook.sources.inputs import read_input, stream_input
+from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
-from tallybook.sources.tables import (
-    INGEST_REQUESTS,
-    PRICE_PLANS,
-    ROLLUP_FRESHNESS,
-    USAGE_EVENTS,
-    USAGE_HOURLY,
-)
+from tallybook.sources.tables import EVENT_IDS, INGEST_REQUESTS, PRICE_PLANS, USAGE_EVENTS, USAGE_HOURLY
 from tallybook.streaming import charges
 from tallybook.streaming.ingest import start_ingestion
 from tallybook.streaming.late_events import start_late_routing
 from tallybook.streaming.live_events import start_live_events
-from tallybook.streaming.rollup import start_rollup
+from tallybook.streaming.rollup import commit_waits, start_rollup
 
 REQUEST_STREAMS = {"ingest": start_ingestion, "live-events": start_live_events}
 EVENT_STREAMS = {
@@ -55,27 +48,31 @@ commands = Commands()
     FORMAT,
     *ROWS,
 )
-def ingest(call: Call) -> None:
+def ingest(call: Call) -> int:
     """Ingest raw requests and report each one's outcome."""
     requests = read_input(call.spark, INGEST_REQUESTS, call.args.requests, call.args.format)
     ingestion = ingest_jobs.ingest_requests(call.warehouse, requests, call.args.max_events)
     call.show(ingestion.report(), "request_id")
+    return NEEDS_ATTENTION if ingestion.intake.stranded else OK
 
 
 @commands.add(
     argument("files", "JSON Lines files with one event per line"),
     argument("--received-at", "the arrival time to stamp them with; default: now", type=time),
 )
-def backfill(call: Call) -> None:
+def backfill(call: Call) -> int:
     """Load event files into the store."""
-    call.report(ingest_jobs.load_event_files(call.warehouse, call.args.files, call.args.received_at))
+    load = ingest_jobs.load_event_files(call.warehouse, call.args.files, call.args.received_at)
+    call.report(load)
+    return NEEDS_ATTENTION if load.stranded else OK
 
 
 @commands.add(argument("event_id", "the id that the producer gave the event"))
 def event(call: Call) -> None:
     """Show one stored event."""
-    events = call.tables().read(USAGE_EVENTS).select(*USAGE_EVENTS.columns)
-    call.show_one(events.where(F.col("event_id") == call.args.event_id), f"event {call.args.event_id}")
+    tables, ids = call.tables(), literal_frame(call.spark, [(call.args.event_id,)], "event_id string")
+    found = first_write.fetch(ids, tables.read(EVENT_IDS), tables.read(USAGE_EVENTS))
+    call.show_one(found.select(*USAGE_EVENTS.columns), f"event {call.args.event_id}")
 
 
 @commands.add(_EVERY)
@@ -104,6 +101,12 @@ def rollup_range(call: Call) -> None:
     call.show(rollup_jobs.rebuild_range(call.warehouse, call.args.start, call.args.end), *CELL)
 
 
+@commands.add(*ROWS)
+def rollup_repair(call: Call) -> None:
+    """Mend every cell of hourly usage that differs from the raw events, and show what changed."""
+    call.show(rollup_jobs.repair(call.warehouse), *CELL)
+
+
 @commands.add(*ROWS)
 def rollup_check(call: Call) -> int:
     """Compare stored hourly usage with the raw events."""
@@ -136,7 +139,7 @@ def follow(call: Call) -> None:
 @commands.add(*ROWS)
 def freshness(call: Call) -> None:
     """Show, per day, how long stored events waited for the rollup stream."""
-    call.show(monitoring.rollup_freshness(call.tables().read(ROLLUP_FRESHNESS)), "stored_day")
+    call.show(monitoring.rollup_freshness(commit_waits(call.warehouse)), "stored_day")
 
 
 @commands.add(

@@ -3,13 +3,13 @@
 import inspect
 
 from tallybook.cli.commands import ROWS, Call, Commands, argument
-from tallybook.plans import closing, crm, ingestion, ledger, predictions, pricing, rerating, streams, usage
+from tallybook.plans import closing, crm, ingestion, ledger, predictions, pricing, rerating, usage
 from tallybook.sources.tables import TABLES
 from tallybook.sources.warehouse import Warehouse
 
 QUERIES = {
     name: function
-    for module in (ingestion, usage, pricing, closing, ledger, rerating, crm, streams, predictions)
+    for module in (ingestion, usage, pricing, closing, ledger, rerating, crm, predictions)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

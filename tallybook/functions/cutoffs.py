@@ -11,7 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallybook.functions.times import instant
-from tallybook.periods import Close
+from tallybook.periods import Close, Period
+
+
+def used_in(first: Period, last: Period | None = None) -> Column:
+    """The event occurred in the month ``first``, or in one from that to ``last``."""
+    months, filed = (first.first_day, (last or first).first_day), F.col("filed_month")
+    return F.col("usage_month").between(*months) & (filed.isNull() | filed.between(*months))
 
 
 def received_by(moment: datetime) -> Column:

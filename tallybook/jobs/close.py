@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import CloseRefused
+from tallybook.functions.cutoffs import covered_by, received_after
 from tallybook.functions.money import whole_sum
 from tallybook.functions.times import as_utc, utc_now
 from tallybook.operators import documents, invoicing
-from tallybook.operators.price_plans import billable_versions, price_list, priceless_versions
+from tallybook.operators.price_plans import invalid_versions, price_list
 from tallybook.periods import CLOSE_GRACE, Close, Period
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import materialize
@@ -48,7 +49,7 @@ class CloseResult:
 
 def billing_prices(tables: Snapshot) -> DataFrame:
     """The price list that invoices are made from."""
-    return price_list(billable_versions(tables.read(PRICE_PLANS)))
+    return price_list(tables.read(PRICE_PLANS))
 
 
 def draft_lines(tables: Snapshot, close: Close) -> DataFrame:
@@ -60,17 +61,20 @@ def draft_lines(tables: Snapshot, close: Close) -> DataFrame:
 def close_period(warehouse: Warehouse, period: Period, cutoff: datetime | None = None) -> CloseResult:
     """Store a month's invoices, lines and cutoff in one commit. A closed month is only reported.
 
-    Raises ``CloseRefused`` if the month or the cutoff is out of order. Usage without a price plan
-    fails the job before anything is published.
+    Raises ``CloseRefused`` if the month or the cutoff is out of order, or if the cutoff is still to come,
+    which only a trial run may try. Usage without a price plan fails the job before anything is published.
+    The close starts again if an event that it should bill is stored while it runs.
     """
-    tables = warehouse.snapshot()
-    calendar = tables.calendar()
-    already_closed = period in calendar.periods
-    if already_closed:
-        close = calendar.close_of(period)
-    else:
-        close = calendar.admit(period, as_utc(cutoff or utc_now() - CUTOFF_LAG))
-        tables = _store(warehouse, tables, close)
+
+    def attempt(base: Snapshot) -> tuple[Snapshot, Close, bool]:
+        calendar = base.calendar()
+        if period in calendar.periods:
+            return base, calendar.close_of(period), True
+        close = calendar.admit(period, cutoff)
+        return _store(warehouse, base, close), close, False
+
+    cutoff = as_utc(cutoff or utc_now() - CUTOFF_LAG)
+    tables, close, already_closed = warehouse.retrying(attempt)
     invoices, lines = ledger_of(tables, [period])
     (count, cents), adjustments = side_by_side(
         warehouse.spark,
@@ -82,15 +86,16 @@ def close_period(warehouse: Warehouse, period: Period, cutoff: datetime | None =
 
 def close_overdue(warehouse: Warehouse, grace: timedelta = CLOSE_GRACE) -> list[Period]:
     """Close, one by one, every month whose ``grace`` the event store has already got past."""
-    tables, closed = warehouse.snapshot(), []
-    newest = newest_arrival(tables)
-    while True:
-        calendar = tables.calendar()
+
+    def close_next(base: Snapshot) -> Period | None:
+        calendar = base.calendar()
         due = calendar.upcoming(grace)
-        if newest is None or due.cutoff > newest:
-            return closed
-        tables = _store(warehouse, tables, calendar.admit(due.period, due.cutoff))
-        closed.append(due.period)
+        if newest_arrival(base, since=due.cutoff) is None:
+            return None
+        _store(warehouse, base, calendar.admit(due.period, due.cutoff))
+        return due.period
+
+    return list(iter(lambda: warehouse.retrying(close_next), None))
 
 
 def answer_calls(warehouse: Warehouse, calls: Iterable[tuple[Period, datetime]]) -> DataFrame:
@@ -112,7 +117,7 @@ def answer_calls(warehouse: Warehouse, calls: Iterable[tuple[Period, datetime]])
     )
 
 
-def ledger_of(tables: Snapshot, periods: Iterable[Period]) -> tuple[DataFrame, DataFrame]:
+def ledger_of(tables: Snapshot, periods: Iterable[Period | str]) -> tuple[DataFrame, DataFrame]:
     """The stored invoices and lines of some months. Other months' files are not read."""
     months = [str(period) for period in periods]
     return (
@@ -121,19 +126,36 @@ def ledger_of(tables: Snapshot, periods: Iterable[Period]) -> tuple[DataFrame, D
     )
 
 
-def newest_arrival(tables: Snapshot) -> datetime | None:
-    return tables.read(USAGE_EVENTS).agg(F.max("received_at")).first()[0]
+def stored_invoice(tables: Snapshot, invoice_id: str) -> tuple[DataFrame, DataFrame]:
+    """One invoice's header and lines. Its id names the month, whose files are sorted by id."""
+    headers, lines = ledger_of(tables, [invoice_id.removeprefix("inv_").partition("_")[0]])
+    is_wanted = F.col("invoice_id") == invoice_id
+    return headers.where(is_wanted), lines.where(is_wanted)
+
+
+def newest_arrival(tables: Snapshot, since: datetime) -> datetime | None:
+    """When the newest event arrived, if that was at ``since`` or later. Earlier arrivals are not read."""
+    recent = tables.read(USAGE_EVENTS, received_after(since - timedelta(microseconds=1)))
+    return recent.agg(F.max("received_at")).first()[0]
 
 
 def _store(warehouse: Warehouse, base: Snapshot, close: Close) -> Snapshot:
-    lines, priceless = side_by_side(
+    """Raises ``WriteConflict`` if an event that is due in the close is stored while it runs."""
+    now = utc_now()
+    if close.cutoff > now and not warehouse.is_trial:
+        raise CloseRefused("not_over", f"the cutoff {close.cutoff} is still to come")
+    lines, ignored = side_by_side(
         warehouse.spark,
         lambda: materialize(draft_lines(base, close)),
-        priceless_versions(base.read(PRICE_PLANS)).count,
+        invalid_versions(base.read(PRICE_PLANS)).collect,
     )
-    if priceless:
-        _log.warning("closing %s without the %d plan versions that have no price", close.period, priceless)
-    now = utc_now()
+    for plan in ignored:
+        _log.warning("ignoring plan %s of %s: %s", plan.plan_id, plan.meter, ", ".join(plan.broken_rules))
+
+    def has_missed_events(read: Snapshot, newest: Snapshot) -> bool:
+        added = newest.added_since(USAGE_EVENTS, read.position(USAGE_EVENTS))
+        return not added.where(covered_by(close)).isEmpty()
+
     month = [(str(close.period), close.cutoff, now)]
     return warehouse.commit(
         base,
@@ -142,4 +164,5 @@ def _store(warehouse: Warehouse, base: Snapshot, close: Close) -> Snapshot:
             INVOICE_LINES: lines,
             BILLING_PERIODS: literal_frame(warehouse.spark, month, ddl(BILLING_PERIODS.columns)),
         },
+        stale=has_missed_events,
     )

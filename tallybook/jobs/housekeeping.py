@@ -1,7 +1,9 @@
 """Keeping tables quick to read under a job that writes to them every few seconds."""
 
 from collections.abc import Iterable
+from contextlib import suppress
 
+from tallybook.errors import WriteConflict
 from tallybook.sources.tables import Table
 from tallybook.sources.warehouse import Warehouse
 
@@ -20,4 +22,6 @@ def merge_recent_writes(warehouse: Warehouse, tables: Iterable[Table], step: int
         while position > 0 and position % (span * step) == 0:
             span *= step
         if span > 1:
-            warehouse.compact(table, after=position - span)
+            # Of two jobs that merge the same writes, one is enough.
+            with suppress(WriteConflict):
+                warehouse.compact(table, after=position - span)

@@ -1,8 +1,13 @@
-"""Adding events to the store. Stored events are never changed, and a repeat stores nothing."""
+"""Adding events to the store. Stored events are never changed, and a repeat stores nothing.
+
+Any number of ingestions may run at once, in one application or in several, and beside a close.
+"""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,90 +27,123 @@ from tallybook.operators.requests import (
 )
 from tallybook.sources.inputs import LINE_ORDER, read_event_lines
 from tallybook.sources.scratch import materialize
-from tallybook.sources.tables import REFUSED_LINES, REFUSED_REQUESTS, USAGE_EVENTS
+from tallybook.sources.tables import (
+    BILLING_PERIODS,
+    EVENT_IDS,
+    REFUSED_LINES,
+    REFUSED_REQUESTS,
+    STRANDED_EVENTS,
+    USAGE_EVENTS,
+)
 from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
-from tallybook.threads import side_by_side
 
 _log = logging.getLogger(__name__)
 
 
+class Intake:
+    """Delivered events on their way into the store, with the ``refused`` input to quarantine beside them.
+
+    ``accepted`` starts as each id's first delivery and shrinks as it is checked against the store. A check
+    after a lost race reads only the ids that were stored since the one before.
+    """
+
+    def __init__(self, delivered: DataFrame, order: Sequence[str], refused: Changes):
+        self.accepted = materialize(first_per_key(delivered, ["event_id"], order))
+        self.stranded = 0
+        self._refused, self._checked_through = refused, -1
+
+    def check_against(self, tables: Snapshot) -> None:
+        if tables.position(EVENT_IDS) > self._checked_through:
+            stored_ids = tables.added_since(EVENT_IDS, self._checked_through)
+            self.accepted = materialize(first_write.not_stored(self.accepted, stored_ids))
+            self._checked_through = tables.position(EVENT_IDS)
+
+    def changes(self, tables: Snapshot) -> Changes:
+        """What to add to ``tables``.
+
+        A close takes every event received by its cutoff to be billed, so no later close picks up one that is
+        stored behind that cutoff. Such events are stored all the same, and listed in ``STRANDED_EVENTS``.
+        """
+        self.check_against(tables)
+        added, closes = {USAGE_EVENTS: self.accepted, **self._refused}, tables.calendar().closes
+        behind = USAGE_EVENTS.conform(self.accepted).where(covered_by(closes[-1]) if closes else F.lit(False))
+        self.stranded = behind.count()
+        if self.stranded:
+            _log.warning("%d new events were received before their month was closed", self.stranded)
+            added[STRANDED_EVENTS] = behind
+        return added
+
+    def store(self, warehouse: Warehouse) -> Snapshot:
+        def attempt(base: Snapshot) -> Snapshot:
+            return warehouse.commit(base, add=self.changes(base), stale=has_closed)
+
+        return warehouse.retrying(attempt)
+
+
 @dataclass(frozen=True)
 class Ingestion:
-    """What a set of requests does to the store: the ``checked`` requests and ``accepted`` events."""
+    """The ``checked`` requests of a batch and the ``intake`` of their events."""
 
     checked: DataFrame
-    accepted: DataFrame
-
-    def changes(self) -> Changes:
-        return {USAGE_EVENTS: self.accepted, REFUSED_REQUESTS: refusals(self.checked)}
+    intake: Intake
 
     def report(self) -> DataFrame:
-        return first_write.request_report(self.checked, self.accepted)
+        return first_write.request_report(self.checked, self.intake.accepted)
 
 
 @dataclass(frozen=True)
 class FileLoad:
-    """How many lines were read, and what became of them."""
+    """How many lines were read, and what became of them. The ``stranded`` are among the ``accepted``."""
 
     received: int
     refused: int
     accepted: int
     duplicates: int
+    stranded: int
 
 
-def plan_ingestion(
-    tables: Snapshot, requests: DataFrame, max_events: int = MAX_BATCH_EVENTS
-) -> Ingestion:
-    """Work out what ingesting ``requests`` would do. Each body is parsed once."""
+def has_closed(base: Snapshot, head: Snapshot) -> bool:
+    """A month was closed between two snapshots, which changes what counts as stranded."""
+    return head.position(BILLING_PERIODS) != base.position(BILLING_PERIODS)
+
+
+def parse_requests(requests: DataFrame, max_events: int = MAX_BATCH_EVENTS) -> Ingestion:
+    """Validate ``requests`` and pick each id's first delivery. Each body is parsed once."""
     checked = check_requests(distinct_requests(requests), max_events)
     checked = materialize(checked.withColumn("body", F.expr("if(outcome = 'ok', null, body)")))
-    return Ingestion(checked, first_write.new_events(deliveries(checked), tables.read(USAGE_EVENTS)))
+    refused = {REFUSED_REQUESTS: refusals(checked)}
+    return Ingestion(checked, Intake(deliveries(checked), first_write.ARRIVAL_ORDER, refused))
 
 
 def ingest_requests(
     warehouse: Warehouse, requests: DataFrame, max_events: int = MAX_BATCH_EVENTS
 ) -> Ingestion:
     """Store the new events of the valid requests and quarantine the other requests, all at once."""
-    base = warehouse.snapshot()
-    planned = plan_ingestion(base, requests, max_events)
-    ingestion = Ingestion(planned.checked, materialize(planned.accepted))
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.commit(base, add=ingestion.changes()),
-        lambda: _warn_if_behind_cutoff(base, ingestion.accepted),
-    )
+    ingestion = parse_requests(requests, max_events)
+    ingestion.intake.store(warehouse)
     return ingestion
 
 
+def acknowledgements(ingestions: Sequence[Ingestion]) -> DataFrame:
+    """Per event id: its ``deliveries`` to some ingestions, and how often they ``accepted`` it as new."""
+    notes = [deliveries(own.checked).select("event_id", F.lit(False).alias("is_new")) for own in ingestions]
+    notes += [own.intake.accepted.select("event_id", F.lit(True)) for own in ingestions]
+    counts = F.count_if(~F.col("is_new")).alias("deliveries"), F.count_if("is_new").alias("accepted")
+    return reduce(DataFrame.union, notes).groupBy("event_id").agg(*counts)
+
+
 def load_event_files(warehouse: Warehouse, path: str, received_at: datetime | None = None) -> FileLoad:
     """Load JSON Lines files of events, stamped as received now, and quarantine invalid lines.
 
     Of lines that share an id the first wins, by file name and then by place in the file.
     """
-    base = warehouse.snapshot()
     lines = check_event_lines(read_event_lines(warehouse.spark, path))
     lines = materialize(lines.withColumn("line", F.expr("if(faults is null, null, line)")))
     valid = lines.where("faults is null").select(*(f"event.{f}" for f in EVENT_FIELDS), *LINE_ORDER)
-    if base.folders_of(USAGE_EVENTS):
-        new = first_write.new_events(valid, base.read(USAGE_EVENTS), LINE_ORDER)
-    else:
-        new = first_per_key(valid, ["event_id"], LINE_ORDER)
-    stored = warehouse.commit(
-        base,
-        add={
-            USAGE_EVENTS: new.withColumn("received_at", instant(received_at or utc_now())),
-            REFUSED_LINES: lines.where("faults is not null").select(*REFUSED_LINES.columns).distinct(),
-        },
-    )
+    invalid = lines.where("faults is not null").select(*REFUSED_LINES.columns).distinct()
+    stamped = valid.withColumn("received_at", instant(received_at or utc_now()))
+    intake = Intake(stamped, LINE_ORDER, {REFUSED_LINES: invalid})
+    intake.store(warehouse)
     received, refused = lines.agg(F.count("*"), F.count("faults")).first()
-    added = stored.added_since(USAGE_EVENTS, base.position(USAGE_EVENTS))
-    _warn_if_behind_cutoff(base, added)
-    accepted = added.count()
-    return FileLoad(received, refused, accepted, received - refused - accepted)
-
-
-def _warn_if_behind_cutoff(tables: Snapshot, events: DataFrame) -> None:
-    """A close takes every event received by its cutoff to be billed, so no later one picks these up."""
-    closes = tables.calendar().closes
-    if closes and (missed := USAGE_EVENTS.conform(events).where(covered_by(closes[-1])).count()):
-        _log.warning("%d new events were received before their month was closed and are unbilled", missed)
+    accepted = intake.accepted.count()
+    return FileLoad(received, refused, accepted, received - refused - accepted, intake.stranded)

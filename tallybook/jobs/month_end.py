@@ -74,9 +74,9 @@ def bill_from_requests(warehouse: Warehouse, requests: DataFrame, period: Period
     ingest_requests(warehouse, requests)
     tables = rollup.rebuild(warehouse)
     rollup.verify_total(tables)
-    cutoff = newest_arrival(tables)
+    cutoff = newest_arrival(tables, since=period.end)
     if cutoff is None:
-        raise CloseRefused("not_over", "no event has been received, so there is no cutoff")
+        raise CloseRefused("not_over", f"no event has been received since the end of {period}")
     month = run_month_end(warehouse, period, cutoff, force=True)
     if month.drift or month.crm_total_cents != month.total_cents:
         raise CheckFailed(f"the CRM differs from the ledger in {month.drift} records of {period}")

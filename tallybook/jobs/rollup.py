@@ -1,26 +1,32 @@
-"""Keeping the hourly usage table in step with the event store, by recomputing whole cells."""
+"""Keeping the hourly usage table in step with the event store, by recomputing whole cells.
+
+Every job here leaves the table covering all events up to one version of the warehouse, and notes that
+version. The rollup stream adds only the events after it, so both can keep the same table at the same time.
+"""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.errors import CheckFailed, WriteConflict
-from tallybook.functions.cutoffs import received_after, received_by
+from tallybook.errors import CheckFailed
+from tallybook.functions.cutoffs import received_after, received_by, used_in
 from tallybook.functions.money import total
 from tallybook.functions.times import as_utc, instant, utc_now
 from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.operators import rollup
 from tallybook.periods import Period
 from tallybook.sources.scratch import materialize, scratch_scope
+from tallybook.sources.skipping import may_match
 from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import Snapshot, Warehouse
 
 PASS_MARK = "rollup_pass"
-STREAM_MARK = "rollup_stream"
+# The version up to which the table covers all events. It is None while the table covers only some of them.
+COVERAGE_MARK = "rollup"
 
 
 @dataclass(frozen=True)
@@ -32,12 +38,14 @@ class PassReport:
     rows_changed: int
 
 
-def rebuild(warehouse: Warehouse, cells: DataFrame | None = None) -> Snapshot:
-    """Replace the whole table, with ``hourly_cells`` that the caller already has or from the store."""
-    base = _snapshot_for_batch(warehouse)
-    if cells is None:
+def rebuild(warehouse: Warehouse) -> Snapshot:
+    """Replace the whole table with one computed from the store."""
+
+    def attempt(base: Snapshot) -> Snapshot:
         cells = rollup.hourly_cells(base.read(USAGE_EVENTS))
-    return warehouse.commit(base, replace={USAGE_HOURLY: cells}, marks=_progress(base, utc_now()))
+        return warehouse.commit(base, replace={USAGE_HOURLY: cells}, marks=_progress(base, utc_now()))
+
+    return warehouse.retrying(attempt)
 
 
 def run_pass(
@@ -52,25 +60,29 @@ def run_pass(
     stored since the last pass: a request may have waited for hours before it was ingested. A pass
     sees the whole store unless ``received_through`` holds it back.
     """
-    base, at = _snapshot_for_batch(warehouse), as_utc(at or utc_now())
+    at = as_utc(at or utc_now())
     is_visible = F.lit(True) if received_through is None else received_by(as_utc(received_through))
-    events, last_pass = base.read(USAGE_EVENTS).where(is_visible), base.marks.get(PASS_MARK)
     watermark = min(at, as_utc(received_through or at))
-    progress = _progress(base, watermark)
-    if last_pass is None:
-        cells = rollup.hourly_cells(events).withColumn("updated_at", instant(at))
-        stored = warehouse.commit(base, replace={USAGE_HOURLY: cells}, marks=progress)
-        created = stored.read(USAGE_HOURLY).count()
-        return PassReport(watermark, created, created)
-
-    since = datetime.fromisoformat(last_pass["watermark"]) - overlap
-    unseen = base.added_since(USAGE_EVENTS, last_pass["position"]).where(is_visible)
-    dirty = materialize(rollup.touched_cells(events.where(received_after(since)).union(unseen)))
-    dirty_cells = dirty.count()
-    updates = {USAGE_HOURLY: _recompute(base, events, dirty, at)} if dirty_cells else {}
-    stored = warehouse.commit(base, add=updates, marks=progress)
-    written = stored.added_since(USAGE_HOURLY, base.position(USAGE_HOURLY))
-    return PassReport(watermark, dirty_cells, written.where(F.col("updated_at") == instant(at)).count())
+
+    def attempt(base: Snapshot) -> PassReport:
+        events, last_pass = base.read(USAGE_EVENTS).where(is_visible), base.marks.get(PASS_MARK)
+        progress = _progress(base, watermark) | ({COVERAGE_MARK: None} if received_through else {})
+        if last_pass is None:
+            cells = rollup.hourly_cells(events).withColumn("updated_at", instant(at))
+            stored = warehouse.commit(base, replace={USAGE_HOURLY: cells}, marks=progress)
+            created = stored.read(USAGE_HOURLY).count()
+            return PassReport(watermark, created, created)
+
+        since = datetime.fromisoformat(last_pass["watermark"]) - overlap
+        unseen = base.added_since(USAGE_EVENTS, last_pass["position"]).where(is_visible)
+        dirty = materialize(rollup.touched_cells(events.where(received_after(since)).union(unseen)))
+        dirty_cells = dirty.count()
+        updates = {USAGE_HOURLY: _recompute(base, events, dirty, at)} if dirty_cells else {}
+        stored = warehouse.commit(base, add=updates, marks=progress)
+        written = stored.added_since(USAGE_HOURLY, base.position(USAGE_HOURLY))
+        return PassReport(watermark, dirty_cells, written.where(F.col("updated_at") == instant(at)).count())
+
+    return warehouse.retrying(attempt)
 
 
 def run_passes(warehouse: Warehouse, pause: timedelta) -> Iterator[PassReport]:
@@ -84,26 +96,27 @@ def run_passes(warehouse: Warehouse, pause: timedelta) -> Iterator[PassReport]:
 
 
 def rebuild_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """Recompute every cell with an event from ``start`` up to ``end``. Returns what changed."""
-    base = _snapshot_for_batch(warehouse)
-    events = base.read(USAGE_EVENTS)
-    cells = materialize(rollup.touched_cells(rollup.occurred_between(events, start, end)))
-    hour = timedelta(hours=1)
-    whole_hours = rollup.occurred_between(events, start - hour, end + hour)
-    updates = materialize(_recompute(base, whole_hours, cells, utc_now()))
-    warehouse.commit(base, add={USAGE_HOURLY: updates})
-    changed = updates.where("not (quantity <=> old_quantity)")
-    return changed.selectExpr(*rollup.CELL, "old_quantity", "quantity as new_quantity")
+    """Recompute every cell with an event from ``start`` up to ``end``. Returns those that changed."""
+
+    def in_range(_: Snapshot, events: DataFrame) -> DataFrame:
+        return rollup.touched_cells(rollup.occurred_between(events, start, end))
+
+    return _mend(warehouse, in_range)
+
+
+def repair(warehouse: Warehouse) -> DataFrame:
+    """Recompute every cell that is missing or differs from its events. Returns those that changed."""
+    return _mend(warehouse, lambda base, events: rollup.faulty_cells(base.read(USAGE_HOURLY), events))
 
 
 def customer_cells(tables: Snapshot, customer_id: str, period: Period | None = None) -> DataFrame:
     """One customer's hourly usage: from the rollup where one is kept, otherwise from the events."""
+    table = USAGE_HOURLY if tables.folders_of(USAGE_HOURLY) else USAGE_EVENTS
     own = F.col("customer_id") == customer_id
     if period is not None:
-        own &= F.col("usage_month") == period.first_day
-    if tables.marks.keys() & {PASS_MARK, STREAM_MARK}:
-        return tables.read(USAGE_HOURLY).where(own).select(*USAGE_HOURLY.columns)
-    return rollup.hourly_cells(tables.read(USAGE_EVENTS).where(own))
+        own &= used_in(period) if table is USAGE_EVENTS else F.col("usage_month") == period.first_day
+    rows = tables.read(table, own)
+    return rollup.hourly_cells(rows) if table is USAGE_EVENTS else rows.select(*USAGE_HOURLY.columns)
 
 
 def verify_total(tables: Snapshot) -> None:
@@ -115,18 +128,33 @@ def verify_total(tables: Snapshot) -> None:
         raise CheckFailed(f"the rollup holds {rolled_up}, but the events add up to {raw}")
 
 
-def _recompute(base: Snapshot, events: DataFrame, cells: DataFrame, at: datetime) -> DataFrame:
-    fresh = rollup.recompute_cells(events, cells)
-    return rollup.replace_cells(fresh, base.lookup(USAGE_HOURLY, cells), at)
+def _mend(warehouse: Warehouse, choose: Callable[[Snapshot, DataFrame], DataFrame]) -> DataFrame:
+    """Recompute the chosen cells, and with them those of all events that the table does not cover yet."""
 
+    def attempt(base: Snapshot) -> DataFrame:
+        events, marks = base.read(USAGE_EVENTS), {}
+        chosen = cells = materialize(choose(base, events))
+        if covered := base.marks.get(COVERAGE_MARK):
+            position = warehouse.snapshot(covered["version"]).position(USAGE_EVENTS)
+            cells = materialize(chosen.union(rollup.touched_cells(base.added_since(USAGE_EVENTS, position))))
+            marks = {COVERAGE_MARK: {"version": base.version}}
+        updates = materialize(_recompute(base, events, cells, utc_now()))
+        warehouse.commit(base, add={} if updates.isEmpty() else {USAGE_HOURLY: updates}, marks=marks)
+        return updates.join(chosen, rollup.CELL, "left_semi")
 
-def _progress(base: Snapshot, watermark: datetime) -> dict:
-    return {PASS_MARK: {"watermark": watermark.isoformat(), "position": base.position(USAGE_EVENTS)}}
+    changed = warehouse.retrying(attempt).where("not (quantity <=> old_quantity)")
+    return changed.selectExpr(*rollup.CELL, "old_quantity", "quantity as new_quantity")
 
 
-def _snapshot_for_batch(warehouse: Warehouse) -> Snapshot:
-    """The stream adds to cells, so it would count again what a recomputation has already seen."""
-    base = warehouse.snapshot()
-    if STREAM_MARK in base.marks:
-        raise WriteConflict("this warehouse's hourly usage is kept by the rollup stream")
-    return base
+def _recompute(base: Snapshot, events: DataFrame, cells: DataFrame, at: datetime) -> DataFrame:
+    """Only the days, and if they are few the customers, of ``cells`` are read."""
+    places = rollup.places_of(cells)
+    fresh = rollup.recompute_cells(events.where(may_match(places, events.columns)), cells)
+    return rollup.replace_cells(fresh, base.lookup(USAGE_HOURLY, cells, places), at)
+
+
+def _progress(base: Snapshot, watermark: datetime) -> dict:
+    return {
+        PASS_MARK: {"watermark": watermark.isoformat(), "position": base.position(USAGE_EVENTS)},
+        COVERAGE_MARK: {"version": base.version},
+    }

@@ -1,14 +1,15 @@
 """Storing each event id once. The first write wins, even if a repeat has other content."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import TOTAL
 from tallybook.functions.times import hour_of
 from tallybook.operators.groups import first_per_key
+from tallybook.operators.rollup import places_of
 from tallybook.sources.scratch import materialize
+from tallybook.sources.skipping import may_match
+from tallybook.sources.tables import EVENT_IDS
 
 ARRIVAL_ORDER = ("received_at", "request_id", "event_no")
 CONTENT = ("customer_id", "meter", "occurred_at", "quantity")
@@ -23,18 +24,27 @@ def stored_among(stored: DataFrame, ids: DataFrame) -> DataFrame:
     return stored.join(ids.select("event_id"), "event_id", "left_semi")
 
 
-def new_events(
-    deliveries: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """The first delivery of every id that the store does not hold yet."""
-    firsts = materialize(first_per_key(deliveries, ["event_id"], order))
-    return firsts.join(stored_among(stored, firsts), "event_id", "left_anti")
+def locate(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The rows of the index ``stored_ids`` for ``ids``. A few ids read only their own pages of it."""
+    hashes = ids.selectExpr(f"{EVENT_IDS.derived['id_hash'].expression} as id_hash")
+    return stored_among(stored_ids.where(may_match(hashes, stored_ids.columns)), ids)
+
+
+def not_stored(events: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The ``events``, one per id, whose id the store does not hold yet."""
+    return events.join(locate(events, stored_ids), "event_id", "left_anti")
+
 
+def fetch(ids: DataFrame, stored_ids: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored events with the materialized ``ids``. Only their days and customers are read."""
+    found = materialize(locate(ids, stored_ids))
+    return stored_among(stored.where(may_match(places_of(found, "occurred_at"), stored.columns)), found)
 
-def look_up(ids: DataFrame, stored: DataFrame) -> DataFrame:
+
+def look_up(ids: DataFrame, stored_ids: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per distinct id, with the stored event if there is one."""
     asked = materialize(ids.select("event_id").distinct())
-    return asked.join(stored_among(stored, asked), "event_id", "left").selectExpr(
+    return asked.join(fetch(asked, stored_ids, stored), "event_id", "left").selectExpr(
         "event_id",
         "received_at is not null as is_stored",
         "customer_id",
@@ -131,14 +141,21 @@ def surplus_copies(events: DataFrame) -> DataFrame:
 def double_count_groups(events: DataFrame) -> DataFrame:
     """One row per content that is stored more than once, listing its ids in order of arrival.
 
-    The list makes a row as large as its group. Use ``surplus_copies`` where a producer may have
-    repeated one event many millions of times.
+    Groups are sorted in slices by many tasks, and only the finished lists of ids are joined up. They still
+    make a row as large as its group: use ``surplus_copies`` where one event may repeat millions of times.
     """
+    in_order = (
+        materialize(_sharing_content(events))
+        .repartitionByRange(*CONTENT, "received_at", "event_id")
+        .withColumn("slice_no", F.spark_partition_id())
+    )
     arrivals = F.sort_array(F.collect_list(F.struct("received_at", "event_id")))
+    ids = F.flatten(F.sort_array(F.collect_list(F.struct("slice_no", "ids")))["ids"])
     groups = (
-        _sharing_content(events)
-        .groupBy(*CONTENT)
+        in_order.groupBy(*CONTENT, "slice_no")
         .agg(F.count("*").alias("copies"), arrivals["event_id"].alias("ids"))
+        .groupBy(*CONTENT)
+        .agg(F.sum("copies").alias("copies"), ids.alias("ids"))
     )
     return groups.where("copies > 1").selectExpr(
         *CONTENT,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.cutoffs import billing_month, covered_by, missed_cutoffs, received_after
+from tallybook.functions.cutoffs import billing_month, covered_by, missed_cutoffs, received_after, used_in
 from tallybook.functions.money import TOTAL, total, whole_sum
 from tallybook.functions.text import joined
 from tallybook.functions.times import micros_between, period_text
@@ -20,7 +20,7 @@ from tallybook.operators.groups import before_row
 from tallybook.operators.rollup import METER_MONTH, with_usage_period
 from tallybook.periods import Close
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.tables import in_months_of
+from tallybook.sources.skipping import may_match
 
 
 def invoice_id(period: Column, customer_id: Column) -> Column:
@@ -28,13 +28,15 @@ def invoice_id(period: Column, customer_id: Column) -> Column:
 
 
 def events_for_close(events: DataFrame, close: Close) -> DataFrame:
-    """Skip the old months that ``close`` has no late event for, so that history is not reread.
+    """The events that ``close`` needs: its own month's, and of history those beside a late event.
 
-    The other old months are summed whole, which costs less than a join to pick out their late customers.
+    Old months without a late event are skipped whole. In the others, files are sorted by customer, so the
+    pages of other customers are skipped too as long as the late ones are few enough to list.
     """
-    month, own = F.col("usage_month"), close.period.first_day
-    late = events.where((month < own) & received_after(close.previous_cutoff) & covered_by(close))
-    return events.where((month == own) | in_months_of(late))
+    is_old = F.col("usage_month") < close.period.first_day
+    late = events.where(is_old & received_after(close.previous_cutoff) & covered_by(close))
+    is_beside_late = may_match(late.select("usage_month", "customer_id"), events.columns)
+    return events.where(used_in(close.period) | is_beside_late)
 
 
 def billable_usage(events: DataFrame, closes: Sequence[Close]) -> DataFrame:
@@ -140,6 +142,16 @@ def event_lineage(events: DataFrame, closes: Sequence[Close]) -> DataFrame:
     )
 
 
+def event_fates(events: DataFrame, stranded: DataFrame, invoices: DataFrame, close: Close) -> DataFrame:
+    """Each event's ``fate`` at ``close``, with its customer's total among that close's ``invoices``."""
+    fate = F.when(F.col("is_stranded"), "stranded").when(covered_by(close), "billed").otherwise("pending")
+    return with_usage_period(
+        events.join(stranded.selectExpr("event_id", "true as is_stranded"), "event_id", "left")
+        .join(invoices.selectExpr("customer_id", "total_cents as invoice_cents"), "customer_id", "left")
+        .select("event_id", *METER_MONTH, "quantity", fate.alias("fate"), "invoice_cents")
+    )
+
+
 def late_events(events: DataFrame, closes: Sequence[Close]) -> DataFrame:
     """The events that arrived after a close that would have billed them. Works on streams too."""
     return (

@@ -9,10 +9,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.functions.cutoffs import used_in
 from tallybook.functions.money import total
 from tallybook.functions.times import day_of, hour_of, instant, month_of, period_text
 from tallybook.periods import Period
-from tallybook.sources.tables import in_months_of
+from tallybook.sources.skipping import may_match
 
 CELL = ["customer_id", "meter", "hour_start"]
 METER_DAY = ["customer_id", "meter", "usage_day"]
@@ -45,11 +46,11 @@ def store_inventory(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(events: DataFrame) -> DataFrame:
+def daily_totals(events: DataFrame, *more: Column) -> DataFrame:
     """The same measures per day, and its ``active_hours``, noted as bits to need no sum by hour first."""
     active_hours = F.expr("cast(bit_count(bit_or(shiftleft(1, hour(occurred_at)))) as bigint)")
     days = events.withColumn("usage_day", day_of("occurred_at")).groupBy(METER_DAY)
-    return days.agg(*_measures(), active_hours.alias("active_hours"))
+    return days.agg(*_measures(), active_hours.alias("active_hours"), *more)
 
 
 def daily_from_hourly(cells: DataFrame) -> DataFrame:
@@ -66,20 +67,30 @@ def days_with_new_events(cells: DataFrame, new_events: DataFrame) -> DataFrame:
     added = daily_totals(new_events).selectExpr(
         *METER_DAY, "events as new_events", "quantity as new_quantity"
     )
-    nearby = cells.where(in_months_of(new_events))
+    nearby = cells.where(may_match(places_of(new_events, "occurred_at"), cells.columns))
     return added.join(daily_from_hourly(nearby).select(*METER_DAY, "quantity"), METER_DAY)
 
 
 def occurred_between(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The events from ``start`` up to, but not including, ``end``."""
-    months = F.col("usage_month").between(Period.of(start).first_day, end.date())
+    days = used_in(Period.of(start), Period.of(end)) & F.col("usage_day").between(start.date(), end.date())
     occurred = F.col("occurred_at")
-    return events.where(months & (occurred >= instant(start)) & (occurred < instant(end)))
+    return events.where(days & (occurred >= instant(start)) & (occurred < instant(end)))
 
 
 def touched_cells(events: DataFrame) -> DataFrame:
-    """The distinct cells that ``events`` fall in, with their month."""
-    return _with_hour(events).select(*CELL, "usage_month").distinct()
+    """The distinct cells that ``events`` fall in."""
+    return _with_hour(events).select(CELL).distinct()
+
+
+def places_of(rows: DataFrame, time: str = "hour_start") -> DataFrame:
+    """Where the event store and the rollup keep each row's usage: its month, day and customer."""
+    return rows.select(month_of(time).alias("usage_month"), day_of(time).alias("usage_day"), "customer_id")
+
+
+def faulty_cells(cells: DataFrame, events: DataFrame) -> DataFrame:
+    """The cells of ``events`` that the rollup lacks, or holds with another quantity or count."""
+    return hourly_cells(events).join(cells, [*CELL, "quantity", "events"], "left_anti").select(CELL)
 
 
 def recompute_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
@@ -88,8 +99,7 @@ def recompute_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
     Spark moves the join below the sum if ``cells`` is small enough to broadcast. Otherwise events
     are summed first, and a busy cell reaches the join as a single row.
     """
-    nearby = events.where(in_months_of(cells))
-    return hourly_cells(nearby).join(cells, CELL, "left_semi")
+    return hourly_cells(events).join(cells, CELL, "left_semi")
 
 
 def replace_cells(fresh: DataFrame, stored: DataFrame, at: datetime) -> DataFrame:

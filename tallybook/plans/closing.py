@@ -1,11 +1,21 @@
 """Queries that preview, make and explain closes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybook.jobs.close import billing_prices, close_overdue, close_period, draft_lines, ledger_of
+from tallybook.functions.times import instant, utc_now
+from tallybook.jobs.close import (
+    CUTOFF_LAG,
+    billing_prices,
+    close_overdue,
+    close_period,
+    draft_lines,
+    ledger_of,
+)
+from tallybook.jobs.ingest import ingest_requests
 from tallybook.operators import invoicing
 from tallybook.operators.documents import INVOICE, LINE, with_line_totals
-from tallybook.sources.tables import USAGE_EVENTS
+from tallybook.sources.tables import INGEST_REQUESTS, STRANDED_EVENTS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables, working_copy
 
 
@@ -26,6 +36,25 @@ def close_backlog_months(spark: SparkSession, location: str) -> DataFrame:
     return stored.select(*INVOICE, "total_cents", "adjustment_cents", "content_hash")
 
 
+def close_during_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Close the next month while batch requests are still queued, and show what becomes of each new event.
+
+    It is ``billed``, ``pending`` for a later close, or ``stranded`` behind the cutoff.
+    """
+    warehouse = working_copy(spark, location)
+    start = warehouse.snapshot()
+    requests, period = start.read(INGEST_REQUESTS), start.calendar().upcoming().period
+    cutoff = (requests.agg(F.max("received_at")).first()[0] or utc_now()) - CUTOFF_LAG
+    is_through = (F.col("endpoint") == "single") & (F.col("received_at") <= instant(cutoff))
+    ingest_requests(warehouse, requests.where(is_through))
+    close_period(warehouse, period, cutoff)
+    ingest_requests(warehouse, requests.where(~is_through))
+    tables = warehouse.snapshot()
+    added = tables.added_since(USAGE_EVENTS, start.position(USAGE_EVENTS))
+    invoices, _ = ledger_of(tables, [period])
+    return invoicing.event_fates(added, tables.read(STRANDED_EVENTS), invoices, tables.calendar().latest)
+
+
 def draft_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every numbered line that the next scheduled close would store."""
     tables = open_tables(spark, location)

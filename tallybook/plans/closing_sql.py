@@ -1,6 +1,6 @@
 """DuckDB specifications of the closing queries."""
 
-from tallybook.plans.shared_sql import BILLING, charge, closing_lines, documents, plan_for
+from tallybook.plans.shared_sql import BILLING, REQUESTS, charge, closing_lines, documents, plan_for
 
 _NEXT_CLOSE = f"{BILLING},\n{closing_lines('lines', 'upcoming')}"
 
@@ -20,6 +20,25 @@ overdue AS (
 SELECT invoice_id, customer_id, billing_period, total_cents, adjustment_cents, content_hash
 FROM issued"""
 
+CLOSE_DURING_INGEST = f"""WITH {BILLING}, {REQUESTS},
+hasty AS (
+    SELECT * REPLACE ((SELECT max(received_at) FROM ingest_requests) - INTERVAL 60 SECOND AS cutoff)
+    FROM upcoming),
+arrived AS (
+    SELECT *, strftime(occurred_at, '%Y-%m') AS usage_period FROM (
+        SELECT *, request_id IN (SELECT request_id FROM ingest_requests
+            WHERE endpoint = 'single' AND received_at <= (SELECT cutoff FROM hasty)) AS before_close
+        FROM deliveries ANTI JOIN usage_events USING (event_id))
+    QUALIFY row_number() OVER (PARTITION BY event_id
+        ORDER BY NOT before_close, received_at, request_id, event_no) = 1),
+at_close AS (FROM events UNION ALL BY NAME FROM arrived WHERE before_close),
+{closing_lines("lines", "hasty", "at_close")}
+SELECT event_id, customer_id, meter, usage_period, quantity,
+    CASE WHEN usage_period > billing_period OR received_at > cutoff THEN 'pending'
+        WHEN before_close THEN 'billed' ELSE 'stranded' END AS fate,
+    (SELECT sum(amount_cents)::BIGINT FROM lines l WHERE l.customer_id = a.customer_id) AS invoice_cents
+FROM arrived a, hasty"""
+
 DRAFT_INVOICE_LINES = f"WITH {_NEXT_CLOSE} SELECT * EXCLUDE (customer_id, billing_period) FROM lines"
 
 LATE_USAGE_ADJUSTMENTS = f"""WITH {_NEXT_CLOSE}

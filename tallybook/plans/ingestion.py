@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.jobs.ingest import ingest_requests, plan_ingestion
+from tallybook.jobs.ingest import ingest_requests, parse_requests
 from tallybook.operators import first_write, requests
-from tallybook.sources.tables import INGEST_REQUESTS, USAGE_EVENTS
+from tallybook.sources.tables import EVENT_IDS, INGEST_REQUESTS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables, working_copy
 
 
@@ -25,13 +25,14 @@ def event_lookup(spark: SparkSession, location: str) -> DataFrame:
     """What the store holds under each id that a single-event request names."""
     tables = open_tables(spark, location)
     ids = requests.single_request_ids(tables.read(INGEST_REQUESTS))
-    return first_write.look_up(ids, tables.read(USAGE_EVENTS))
+    return first_write.look_up(ids, tables.read(EVENT_IDS), tables.read(USAGE_EVENTS))
 
 
 def ingest_throughput(spark: SparkSession, location: str) -> DataFrame:
     """Requests, refusals, events, duplicates and the peak rate for each hour of arrival."""
     tables = open_tables(spark, location)
-    ingestion = plan_ingestion(tables, tables.read(INGEST_REQUESTS))
+    ingestion = parse_requests(tables.read(INGEST_REQUESTS))
+    ingestion.intake.check_against(tables)
     return first_write.hourly_throughput(ingestion.report())
 
 

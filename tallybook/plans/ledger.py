@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.jobs import disputes, rollup
 from tallybook.jobs.close import billing_prices
 from tallybook.operators import audit, dashboard, digest, documents, revenue
-from tallybook.periods import ALL_MONTHS
-from tallybook.sources.literal import literal_frame
+from tallybook.operators.groups import top_per_group
 from tallybook.sources.tables import (
     BILLING_PERIODS,
     CRM_SYNC_LOG,
@@ -14,7 +14,7 @@ from tallybook.sources.tables import (
     INVOICES,
     USAGE_EVENTS,
 )
-from tallybook.sources.warehouse import Snapshot, open_tables
+from tallybook.sources.warehouse import Snapshot, open_tables, working_copy
 
 
 def invoice_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -35,10 +35,7 @@ def list_invoices(spark: SparkSession, location: str) -> DataFrame:
 
 def invoice_set_digest(spark: SparkSession, location: str) -> DataFrame:
     """One SHA-256 per month and one for the whole ledger, to compare two copies by."""
-    invoices = open_tables(spark, location).read(INVOICES)
-    digests = digest.set_digests(invoices, F.explode(F.array("billing_period", F.lit(ALL_MONTHS))))
-    rows = [(name, *digests[name]) for name in sorted({*digests, ALL_MONTHS})]
-    return literal_frame(spark, rows, "billing_period string, invoices bigint, set_digest string")
+    return digest.set_digests(open_tables(spark, location).read(INVOICES))
 
 
 def invoice_bucket_checksums(spark: SparkSession, location: str) -> DataFrame:
@@ -46,6 +43,17 @@ def invoice_bucket_checksums(spark: SparkSession, location: str) -> DataFrame:
     return digest.bucket_checksums(open_tables(spark, location).read(INVOICES))
 
 
+def trace_disputed_events(spark: SparkSession, location: str) -> DataFrame:
+    """Lay the tables out for reading by key, and trace the largest event of each meter and month."""
+    source, warehouse = open_tables(spark, location), working_copy(spark, location, [BILLING_PERIODS])
+    copies = {table: source.read(table) for table in (USAGE_EVENTS, INVOICES, INVOICE_LINES)}
+    warehouse.commit(warehouse.snapshot(), add=copies)
+    tables = rollup.rebuild(warehouse)
+    by_size = [F.desc("quantity"), "event_id"]
+    largest = top_per_group(tables.read(USAGE_EVENTS), ["meter", "usage_month"], by_size, 1, "place")
+    return disputes.trace_events(tables, largest).drop("is_stored")
+
+
 def audit_ledger(spark: SparkSession, location: str) -> DataFrame:
     """Count the rows that break a key, a constraint or the arithmetic of an invoice."""
     tables = open_tables(spark, location)

@@ -149,3 +149,23 @@ SELECT i.billing_period, row_number() OVER (PARTITION BY i.billing_period
 FROM invoices i LEFT JOIN invoices before ON before.customer_id = i.customer_id
     AND before.billing_period = strftime((i.billing_period || '-01')::DATE - 1, '%Y-%m')
 QUALIFY place <= 20"""
+
+TRACE_DISPUTED_EVENTS = f"""WITH {BILLING},
+disputed AS (
+    SELECT *, sum(quantity) OVER (PARTITION BY customer_id, meter, hour_start) AS hour_quantity,
+        sum(quantity) OVER (PARTITION BY customer_id, meter, usage_period) AS month_quantity
+    FROM events
+    QUALIFY row_number() OVER (PARTITION BY meter, usage_period ORDER BY quantity DESC, event_id) = 1),
+due AS (
+    SELECT *, (SELECT min(billing_period) FROM closes
+        WHERE billing_period >= usage_period AND cutoff >= received_at) AS billing_period
+    FROM disputed),
+sums AS (
+    SELECT invoice_id, meter, usage_period, sum(amount_cents)::BIGINT AS cents,
+        sum(quantity) FILTER (kind IN ('usage', 'adjustment')) AS units
+    FROM invoice_lines GROUP BY ALL)
+SELECT event_id, customer_id, meter, usage_period, quantity, hour_quantity, month_quantity, invoice_id,
+    if(invoice_id IS NULL, NULL, coalesce(units, 0)) AS billed_quantity,
+    if(invoice_id IS NULL, NULL, coalesce(cents, 0)) AS billed_cents
+FROM due LEFT JOIN invoices USING (customer_id, billing_period)
+LEFT JOIN sums USING (invoice_id, meter, usage_period)"""

@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallybook.functions.money import AMOUNT, TOTAL
 
@@ -23,7 +22,9 @@ class Table:
     """A table's name and layout.
 
     In a table with a ``key``, a row takes the place of any older one with the same key. A table
-    without a key only grows.
+    without a key only grows. Each file is in the order ``sorted_by``, so that readers can skip pages by
+    those columns. A rewrite, and every write of a ``clustered`` table, also gives each file its own range
+    of that order. An ``index`` is a narrower table of the same rows, which is written along with this one.
     """
 
     name: str
@@ -31,6 +32,9 @@ class Table:
     key: tuple[str, ...] = ()
     derived: dict[str, Derived] = field(default_factory=dict)
     partitions: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+    clustered: bool = False
+    index: "Table | None" = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -47,16 +51,6 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def in_months_of(rows: DataFrame) -> Column:
-    """A filter for the ``usage_month`` values of ``rows``, which keeps other partitions from being read.
-
-    The calendar bounds their number, not the amount of data. They travel as text, because a producer's
-    clock may name a year that Python cannot hand back to Spark as a date.
-    """
-    months = rows.select("usage_month").distinct().selectExpr("string(usage_month)").collect()
-    return F.col("usage_month").isin([F.lit(month).cast("date") for (month,) in months])
-
-
 def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
@@ -65,12 +59,26 @@ def _month_of(column: str) -> Derived:
     return Derived("date", f"trunc(cast({column} as date), 'month')")
 
 
+def _day_of(column: str) -> Derived:
+    return Derived("date", f"cast({column} as date)")
+
+
 # Ingestion. Events are filed by when they happened and by when they arrived, because a close
-# asks for both: its own month, and whatever else has come in since the last cutoff.
+# asks for both: its own month, and whatever else has come in since the last cutoff. A producer's
+# clock may name any month, so events dated far from their arrival share the folder of a null month.
+
+_IS_RECENT = "datediff(cast(received_at as date), cast(occurred_at as date)) between -31 and 366"
 
 INGEST_REQUESTS = Table(
     "ingest_requests", {"request_id": "bigint", "received_at": TIME, **_text("endpoint", "body")}
 )
+EVENT_IDS = Table(
+    "event_ids",
+    {**_text("event_id", "customer_id"), "occurred_at": TIME},
+    derived={"id_hash": Derived("bigint", "xxhash64(event_id)")},
+    sorted_by=("id_hash",),
+    clustered=True,
+)
 USAGE_EVENTS = Table(
     "usage_events",
     {
@@ -81,17 +89,22 @@ USAGE_EVENTS = Table(
     },
     derived={
         "usage_month": _month_of("occurred_at"),
+        "usage_day": _day_of("occurred_at"),
+        "filed_month": Derived("date", f"if({_IS_RECENT}, {_month_of('occurred_at').expression}, null)"),
         "received_month": _month_of("received_at"),
-        "received_day": Derived("date", "cast(received_at as date)"),
+        "received_day": _day_of("received_at"),
     },
-    partitions=("usage_month", "received_month"),
+    partitions=("filed_month", "received_month"),
+    sorted_by=("usage_day", "customer_id", "event_id"),
+    clustered=True,
+    index=EVENT_IDS,
 )
+STRANDED_EVENTS = Table("stranded_events", USAGE_EVENTS.columns)
 LIVE_EVENTS = Table(
     "live_events",
     USAGE_EVENTS.columns,
-    key=("event_id", "received_at"),
-    derived={"received_month": _month_of("received_at")},
-    partitions=("received_month",),
+    derived={"received_day": _day_of("received_at")},
+    partitions=("received_day",),
 )
 REFUSED_REQUESTS = Table(
     "refused_requests", INGEST_REQUESTS.columns | _text("reason"), key=("request_id",)
@@ -114,13 +127,8 @@ USAGE_HOURLY = Table(
         "updated_at": TIME,
     },
     key=("customer_id", "meter", "hour_start"),
-    derived={"usage_month": _month_of("hour_start")},
-    partitions=("usage_month",),
-)
-ROLLUP_FRESHNESS = Table(
-    "rollup_freshness",
-    {"event_write_no": "bigint", "stored_at": TIME, "visible_at": TIME, "events": "bigint"},
-    key=("event_write_no",),
+    derived={"usage_month": _month_of("hour_start"), "usage_day": _day_of("hour_start")},
+    sorted_by=("usage_day", "customer_id"),
 )
 
 
@@ -129,7 +137,7 @@ def _running_totals(name: str) -> Table:
         name,
         {**_text("customer_id", "meter"), "usage_month": "date", "quantity": TOTAL, "events": "bigint"},
         key=("customer_id", "meter", "usage_month"),
-        partitions=("usage_month",),
+        sorted_by=("usage_month", "customer_id"),
     )
 
 
@@ -164,6 +172,7 @@ LATE_EVENTS = Table(
         "closes_missed": "bigint",
         "late_by_us": "bigint",
     },
+    key=("event_id",),
 )
 
 # Prices.
@@ -211,6 +220,7 @@ INVOICES = Table(
         "created_at": TIME,
     },
     partitions=("billing_period",),
+    sorted_by=("invoice_id",),
 )
 INVOICE_LINES = Table(
     "invoice_lines",
@@ -224,6 +234,7 @@ INVOICE_LINES = Table(
     },
     derived={"invoice_period": Derived("string", "substring(invoice_id, 5, 7)")},
     partitions=("invoice_period",),
+    sorted_by=("invoice_id",),
 )
 
 # The CRM's records and what is known about uploads to it.
@@ -293,12 +304,13 @@ INPUT_TABLES = (
 )
 # The tables that jobs build from those.
 DERIVED_TABLES = (
+    EVENT_IDS,
+    STRANDED_EVENTS,
     LIVE_EVENTS,
     REFUSED_REQUESTS,
     REFUSED_LINES,
     REFUSED_PLANS,
     USAGE_HOURLY,
-    ROLLUP_FRESHNESS,
     ESTIMATE_TOTALS,
     RUNNING_ESTIMATES,
     TIER_TOTALS,

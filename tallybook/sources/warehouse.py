@@ -19,10 +19,11 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.errors import LocationError, WriteConflict
@@ -31,7 +32,8 @@ from tallybook.periods import Calendar
 from tallybook.sources.files import Files
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl, in_months_of
+from tallybook.sources.skipping import may_match
+from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl
 from tallybook.threads import side_by_side
 
 Changes = Mapping[Table, DataFrame]
@@ -49,14 +51,16 @@ class Snapshot:
     folders: dict[str, list[str]]
     marks: dict[str, Any]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows, with its derived columns. Empty if it has never been written."""
-        return self._current(table, lambda rows: rows)
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The table's current rows, with its derived columns. Empty if it has never been written.
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``. If those have a ``usage_month``, no other month is read."""
-        can_prune = "usage_month" in keys.columns and self.folders_of(table)
-        wanted = in_months_of(keys) if can_prune else F.lit(True)
+        ``where`` is applied to the files, so in a table with a key it may depend only on that key.
+        """
+        return self._current(table, lambda rows: rows if where is None else rows.where(where))
+
+    def lookup(self, table: Table, keys: DataFrame, places: DataFrame | None = None) -> DataFrame:
+        """The rows that match a row of ``keys``. Files are skipped by ``places``, by default by the keys."""
+        wanted = may_match(keys if places is None else places, table.stored_columns)
         return self._current(table, lambda rows: rows.where(wanted).join(keys, keys.columns, "left_semi"))
 
     def position(self, table: Table) -> int:
@@ -100,10 +104,13 @@ class Warehouse:
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
         self.versions_folder = f"{self.root}/versions"
+        self.is_trial = False
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, source: str | None = None) -> Warehouse:
-        """Start a warehouse, empty or as a copy of the tables at ``source``.
+    def create(
+        cls, spark: SparkSession, root: str, source: str | None = None, only: Sequence[Table] = INPUT_TABLES
+    ) -> Warehouse:
+        """Start a warehouse, empty or as a copy of some or all input tables at ``source``.
 
         The copy shares the source's files instead of repeating them, so it costs the same at any
         size. The source is never written to, and has to stay where it is. Derived tables and the
@@ -115,7 +122,7 @@ class Warehouse:
             if not _exists(spark, source):
                 raise LocationError(f"{source} does not exist")
             tables = open_tables(spark, source)
-            offered = {table.name: tables.folders_of(table) for table in INPUT_TABLES}
+            offered = {table.name: tables.folders_of(table) for table in _with_indexes(dict.fromkeys(only))}
             folders = {name: own for name, own in offered.items() if own and _exists(spark, own[0])}
         if not warehouse._publish(Snapshot(spark, warehouse.root, 1, folders, {}), added=folders):
             raise LocationError(f"{root} already holds a warehouse")
@@ -124,13 +131,22 @@ class Warehouse:
     def exists(self) -> bool:
         return self._files.exists(self._version_file(1))
 
-    def snapshot(self) -> Snapshot:
-        """The newest version. Later commits do not change what it reads."""
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest version, or an earlier one. Later commits do not change what it reads."""
         if not self.exists():
             raise LocationError(f"{self.root} holds no warehouse")
-        version = self._newest_version()
-        state = json.loads(self._files.read_text(self._version_file(version)))
-        return Snapshot(self.spark, self.root, version, state["folders"], state["marks"])
+        state = self._state(version or self._newest_version())
+        return Snapshot(self.spark, self.root, state["version"], state["folders"], state["marks"])
+
+    def additions(self, version: int) -> dict[str, list[str]]:
+        """The folders that a commit added, by table."""
+        return self._state(version)["added"]
+
+    def retrying[T](self, attempt: Callable[[Snapshot], T]) -> T:
+        """Call ``attempt`` on the newest snapshot until it is not overtaken. Each race has a winner."""
+        while True:
+            with suppress(WriteConflict):
+                return attempt(self.snapshot())
 
     def commit(
         self,
@@ -139,23 +155,25 @@ class Warehouse:
         add: Changes | None = None,
         replace: Changes | None = None,
         marks: Mapping[str, Any] | None = None,
+        stale: Callable[[Snapshot, Snapshot], bool] | None = None,
     ) -> Snapshot:
         """Publish changes computed from ``base``, all at once.
 
         ``add`` appends rows, or upserts them where the table has a key; ``replace`` swaps whole
         tables. Jobs that change different tables may run side by side. If one of these tables or
-        marks has changed since ``base``, nothing is published and ``WriteConflict`` is raised.
+        marks has changed since ``base``, or ``stale(base, newest)`` says that something they were computed
+        from has, nothing is published and ``WriteConflict`` is raised.
         """
-        add, replace, marks = add or {}, replace or {}, dict(marks or {})
+        add, replace, marks = _with_indexes(add or {}), _with_indexes(replace or {}), dict(marks or {})
         changes = {**add, **replace}
-        writes = [partial(self._write, t, rows, base.position(t) + 1) for t, rows in changes.items()]
+        writes = [partial(self._write, t, changes[t], base.position(t) + 1, t in replace) for t in changes]
         written = dict(zip(changes, side_by_side(self.spark, *writes), strict=True))
 
         def folders_after(head: Snapshot) -> dict[Table, list[str]]:
             overtaken = [table.name for table in changes if head.position(table) != base.position(table)]
             overtaken += [name for name in marks if head.marks.get(name) != base.marks.get(name)]
-            if overtaken:
-                raise WriteConflict(f"another job changed {', '.join(overtaken)}; run again")
+            if overtaken or (stale and head is not base and stale(base, head)):
+                raise WriteConflict(f"another job changed {', '.join(overtaken) or 'the input'}; run again")
             kept = {table: head.folders_of(table) for table in add}
             return {table: [*kept.get(table, []), folder] for table, folder in written.items()}
 
@@ -171,7 +189,7 @@ class Warehouse:
         if not merged:
             return base
         rows = dataclasses.replace(base, folders={table.name: merged}).read(table)
-        folder = self._write(table, rows.hint("rebalance", *table.partitions), base.position(table))
+        folder = self._write(table, rows, base.position(table), rewrite=True)
 
         def folders_after(head: Snapshot) -> dict[Table, list[str]]:
             current = set(head.folders_of(table))
@@ -181,9 +199,16 @@ class Warehouse:
 
         return self._advance(base, folders_after, marks={}, added={})
 
-    def _write(self, table: Table, rows: DataFrame, number: int) -> str:
+    def _write(self, table: Table, rows: DataFrame, number: int, rewrite: bool) -> str:
         folder = f"{self.root}/{table.name}/write_no={number}/attempt={uuid.uuid4()}"
-        table.conform(rows).write.partitionBy([*table.partitions]).parquet(folder)
+        rows = table.conform(rows)
+        if table.sorted_by and (table.clustered or rewrite):
+            rows = rows.repartitionByRange(*table.partitions, *table.sorted_by)
+        elif rewrite:
+            rows = rows.hint("rebalance", *table.partitions)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.partitions, *table.sorted_by)
+        rows.write.partitionBy([*table.partitions]).parquet(folder)
         return folder
 
     def _advance(
@@ -211,6 +236,9 @@ class Warehouse:
         }
         return self._files.publish_text(self._version_file(state.version), json.dumps(content))
 
+    def _state(self, version: int) -> dict[str, Any]:
+        return json.loads(self._files.read_text(self._version_file(version)))
+
     def _version_file(self, version: int) -> str:
         return f"{self.versions_folder}/{version:010d}.json"
 
@@ -249,17 +277,28 @@ def write_no(folder: str) -> int:
 
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
-    """The tables at ``location``: a warehouse, or a plain folder of ``<table>.parquet``."""
+    """The tables at ``location``: a warehouse, or a plain folder of ``<table>.parquet``.
+
+    A plain file stands in for its own index until a warehouse compacts that.
+    """
     warehouse = Warehouse(spark, location)
     if warehouse.exists():
         return warehouse.snapshot()
-    folders = {table.name: [f"{warehouse.root}/{table.name}.parquet"] for table in INPUT_TABLES}
-    return Snapshot(spark, warehouse.root, 0, folders, {})
+    files = _with_indexes({table: f"{warehouse.root}/{table.name}.parquet" for table in INPUT_TABLES})
+    return Snapshot(spark, warehouse.root, 0, {table.name: [path] for table, path in files.items()}, {})
 
 
-def working_copy(spark: SparkSession, location: str | None = None) -> Warehouse:
+def working_copy(
+    spark: SparkSession, location: str | None = None, only: Sequence[Table] = INPUT_TABLES
+) -> Warehouse:
     """A scratch warehouse that starts as the tables at ``location``, or empty, for trial runs."""
-    return Warehouse.create(spark, scratch_folder(spark, "warehouse"), location)
+    warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"), location, only)
+    warehouse.is_trial = True
+    return warehouse
+
+
+def _with_indexes[T](by_table: Mapping[Table, T]) -> dict[Table, T]:
+    return {**by_table, **{table.index: same for table, same in by_table.items() if table.index}}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

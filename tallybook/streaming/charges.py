@@ -1,8 +1,8 @@
 """Streams that follow each customer's month as it builds up: estimates and tier notices.
 
-Both read a stream of events, by default the warehouse's own, and keep their running quantities in a
-table, in the same commit as their output. The quantities survive any restart and never expire, and
-no customer's events have to pass through a single task.
+Both follow the event store and keep their running quantities in a table, in the same commit as their
+output. The quantities survive any restart and never expire, and no customer's events have to pass
+through a single task.
 """
 
 from datetime import timedelta
@@ -28,9 +28,7 @@ from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
 from tallybook.streaming import runner
 
 
-def start_estimates(
-    warehouse: Warehouse, events: DataFrame | None = None, interval: timedelta | None = None
-) -> StreamingQuery:
+def start_estimates(warehouse: Warehouse, interval: timedelta | None = None) -> StreamingQuery:
     """Keep ``RUNNING_ESTIMATES`` current. A month is priced whole each time, so no cent drifts."""
 
     def changes(batch: DataFrame, tables: Snapshot) -> Changes:
@@ -38,12 +36,10 @@ def start_estimates(
         estimates = accruals.customer_estimates(totals, price_list(tables.read(PRICE_PLANS)))
         return {ESTIMATE_TOTALS: totals.where("has_grown"), RUNNING_ESTIMATES: estimates}
 
-    return runner.start(warehouse, "estimate_stream", events, changes, interval)
+    return runner.follow(warehouse, "estimate_stream", changes, interval)
 
 
-def start_tier_notices(
-    warehouse: Warehouse, events: DataFrame | None = None, interval: timedelta | None = None
-) -> StreamingQuery:
+def start_tier_notices(warehouse: Warehouse, interval: timedelta | None = None) -> StreamingQuery:
     """Append a notice to ``TIER_NOTICES`` whenever a month's usage enters a higher tier."""
 
     def changes(batch: DataFrame, tables: Snapshot) -> Changes:
@@ -52,7 +48,7 @@ def start_tier_notices(
         notices = accruals.tier_crossings(batch, earlier, price_list(tables.read(PRICE_PLANS)))
         return {TIER_TOTALS: totals, TIER_NOTICES: notices}
 
-    return runner.start(warehouse, "tier_stream", events, changes, interval)
+    return runner.follow(warehouse, "tier_stream", changes, interval)
 
 
 def _advance(batch: DataFrame, tables: Snapshot, table: Table, scope: list[str]) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.jobs.ingest import plan_ingestion
-from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
+from tallybook.jobs.ingest import ingest_requests
+from tallybook.sources.tables import EVENT_IDS, REFUSED_REQUESTS, USAGE_EVENTS, Table
+from tallybook.sources.warehouse import Warehouse
 from tallybook.streaming import runner
 
 
@@ -16,10 +17,11 @@ def start_ingestion(
     """Store every event of a request stream exactly once, and quarantine refused requests.
 
     The event store itself is the memory of which ids have been seen, so a repeat is recognized after
-    any length of time and the stream keeps no state of its own.
+    any length of time. For the same reason a repeated micro-batch or a lost checkpoint does no harm.
     """
 
-    def changes(batch: DataFrame, tables: Snapshot) -> Changes:
-        return plan_ingestion(tables, batch).changes()
+    def store(batch: DataFrame) -> list[Table]:
+        ingest_requests(warehouse, batch)
+        return [USAGE_EVENTS, EVENT_IDS, REFUSED_REQUESTS]
 
-    return runner.start(warehouse, "ingest_stream", requests, changes, interval)
+    return runner.start(warehouse, "ingest_stream", requests, store, interval)

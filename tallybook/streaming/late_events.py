@@ -5,18 +5,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.functions.cutoffs import received_after
 from tallybook.operators.invoicing import late_events
-from tallybook.sources.tables import LATE_EVENTS
+from tallybook.sources.tables import LATE_EVENTS, USAGE_EVENTS
 from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
 from tallybook.streaming import runner
 
+_NAME = "late_event_stream"
 
-def start_late_routing(
-    warehouse: Warehouse, events: DataFrame | None = None, interval: timedelta | None = None
-) -> StreamingQuery:
-    """Append the events that missed a close to ``LATE_EVENTS``. New closes count from the next batch."""
+
+def start_late_routing(warehouse: Warehouse, interval: timedelta | None = None) -> StreamingQuery:
+    """Keep the stored events that missed a close in ``LATE_EVENTS``.
+
+    A close's cutoff lies before its commit, so events that the stream has already read may turn out late.
+    After each close, those received since its cutoff are judged again.
+    """
 
     def changes(batch: DataFrame, tables: Snapshot) -> Changes:
-        return {LATE_EVENTS: late_events(batch, tables.calendar().closes)}
+        closes = tables.calendar().closes
+        late = late_events(batch, closes)
+        if _NAME in tables.marks:
+            seen = warehouse.snapshot(tables.marks[_NAME]["version"])
+            if new_closes := closes[len(seen.calendar().closes) :]:
+                read_too_early = seen.read(USAGE_EVENTS, received_after(new_closes[0].cutoff))
+                late = late.union(late_events(read_too_early, closes))
+        return {LATE_EVENTS: late}
 
-    return runner.start(warehouse, "late_event_stream", events, changes, interval)
+    return runner.follow(warehouse, _NAME, changes, interval)

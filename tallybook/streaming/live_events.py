@@ -6,42 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.functions.times import EPOCH, instant, micros_between
-from tallybook.operators.first_write import ARRIVAL_ORDER, CONTENT
+from tallybook.functions.times import day_of
+from tallybook.operators.first_write import ARRIVAL_ORDER
+from tallybook.operators.groups import first_per_key
 from tallybook.operators.requests import check_requests, deliveries
-from tallybook.sources.tables import LIVE_EVENTS
-from tallybook.sources.warehouse import Warehouse
+from tallybook.sources.scratch import materialize
+from tallybook.sources.tables import LIVE_EVENTS, Table
+from tallybook.sources.warehouse import Snapshot, Warehouse
 from tallybook.streaming import runner
 
 RESEND_HORIZON = timedelta(hours=24)
-# How far a request may lag behind newer ones in the stream and still be sure to count.
-MAX_DISORDER = timedelta(hours=1)
-
-
-def first_recent_deliveries(requests: DataFrame, horizon: timedelta = RESEND_HORIZON) -> DataFrame:
-    """A request stream's valid events, without those whose id has arrived not long before.
-
-    Time is cut into spans of one ``horizon``, by default UTC days. An event passes if it is its id's first
-    in its own span and the one before. So a re-send within one horizon is always dropped, one after two
-    always passes, and the state holds only the ids of the last two. That suits live views; billing needs
-    the ingestion stream.
-
-    The two spans are a sliding window on arrival, so no event is dropped for having occurred long ago.
-    Unlike ``dropDuplicatesWithinWatermark``, an aggregate keeps the first copy instead of any, and thins
-    out a flood of one id before the shuffle. In update mode a re-send makes it repeat that first row.
-    """
-    arrival = F.timestamp_micros(micros_between(instant(EPOCH), F.col("received_at")))
-    two_spans = F.window("arrival", _duration(2 * horizon), _duration(horizon))
-    is_in_later_span = F.expr("2 * unix_micros(since) >= unix_micros(window.start) + unix_micros(window.end)")
-    return (
-        deliveries(check_requests(requests))
-        .withColumn("arrival", arrival)
-        .withWatermark("arrival", _duration(MAX_DISORDER))
-        .groupBy(two_spans, "event_id")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, *CONTENT)).alias("first"), F.min("arrival").alias("since"))
-        .where(is_in_later_span)
-        .select("event_id", "first.*")
-    )
 
 
 def start_live_events(
@@ -50,12 +24,27 @@ def start_live_events(
     interval: timedelta | None = None,
     horizon: timedelta = RESEND_HORIZON,
 ) -> StreamingQuery:
-    """Upsert those events into ``LIVE_EVENTS``, where a repeated row changes nothing."""
-    events = first_recent_deliveries(requests, horizon)
-    return runner.start(
-        warehouse, "live_event_stream", events, lambda batch, _: {LIVE_EVENTS: batch}, interval, stateful=True
-    )
+    """Append a request stream's valid events to ``LIVE_EVENTS``, remembering ids for one ``horizon``.
 
+    Of an id's deliveries in a micro-batch the first passes, unless one that was received within the horizon
+    of it has passed before. Only a copy that has passed can hold another back, and there is no watermark, so
+    every id appears at least once in whatever order requests come. The memory is the table itself, of which
+    a micro-batch reads only the days around its own. A later re-send passes again, which suits live views;
+    billing needs the ingestion stream.
+    """
 
-def _duration(span: timedelta) -> str:
-    return f"{span // timedelta(seconds=1)} seconds"
+    def store(batch: DataFrame) -> list[Table]:
+        firsts = materialize(first_per_key(deliveries(check_requests(batch)), ["event_id"], ARRIVAL_ORDER))
+        warehouse.retrying(lambda base: warehouse.commit(base, add={LIVE_EVENTS: unseen(firsts, base)}))
+        return [LIVE_EVENTS]
+
+    def unseen(firsts: DataFrame, tables: Snapshot) -> DataFrame:
+        earliest, latest = F.col("received_at") - horizon, F.col("received_at") + horizon
+        day_numbers = F.sequence(F.unix_date(day_of(earliest)), F.unix_date(day_of(latest)))
+        days = firsts.select(F.explode(F.transform(day_numbers, F.date_from_unix_date)).alias("received_day"))
+        passed = tables.lookup(LIVE_EVENTS, firsts.select("event_id"), days)
+        copies = passed.selectExpr("event_id as copy_id", "received_at as copy_received_at")
+        is_resend = F.expr("event_id = copy_id") & F.col("copy_received_at").between(earliest, latest)
+        return firsts.join(copies, is_resend, "left_anti")
+
+    return runner.start(warehouse, "live_event_stream", requests, store, interval)

@@ -1,53 +1,63 @@
-"""Keeping hourly usage current from a stream of events.
+"""Keeping hourly usage current from the stream of stored events.
 
 A windowed aggregate would either drop events behind its watermark or keep every cell in its state
 for ever. Here the stored table is the state: each micro-batch is summed by cell and added to the
-cells it touches, so an event counts at any age and only changed cells are written.
+cells it touches, so an event counts at any age, and only the days of those cells are read.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.errors import WriteConflict
-from tallybook.functions.times import instant, month_of, utc_now
-from tallybook.jobs.housekeeping import merge_recent_writes
-from tallybook.jobs.rollup import STREAM_MARK
-from tallybook.operators.rollup import CELL, add_to_cells, hourly_cells
-from tallybook.sources.scratch import materialize
-from tallybook.sources.tables import ROLLUP_FRESHNESS, USAGE_HOURLY
-from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
+from tallybook.errors import CheckFailed
+from tallybook.functions.times import instant, utc_now
+from tallybook.jobs.rollup import COVERAGE_MARK
+from tallybook.operators.rollup import add_to_cells, hourly_cells, places_of
+from tallybook.sources.skipping import may_match
+from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
+from tallybook.sources.warehouse import Changes, Snapshot, Warehouse, read_folders
 from tallybook.streaming import runner
 
 
 def start_rollup(
-    warehouse: Warehouse, events: DataFrame | None = None, interval: timedelta | None = None
+    warehouse: Warehouse, interval: timedelta | None = None, checkpoint: str | None = None
 ) -> StreamingQuery:
-    """Roll up a stream of events, by default the warehouse's own.
+    """Roll up the events that the table does not cover yet, whichever job has kept it so far."""
+    return runner.follow(warehouse, COVERAGE_MARK, _cell_changes, interval, checkpoint)
 
-    For its own events it also logs, in ``ROLLUP_FRESHNESS``, how long each commit of them waited.
+
+def commit_waits(warehouse: Warehouse) -> DataFrame:
+    """Per commit of events that the stream has rolled up: ``events``, ``stored_at`` and ``visible_at``.
+
+    Both times are those of the commits themselves, so measuring costs the stream nothing and no crash can
+    lose a sample. The list of event folders is collected, as for any read of the store.
     """
-    log = partial(_log_freshness, warehouse) if events is None else None
-    return runner.start(warehouse, STREAM_MARK, events, _cell_changes, interval, after_commit=log)
+    log = warehouse.spark.read.json(
+        warehouse.versions_folder,
+        f"version long, committed_at string, added struct<{USAGE_EVENTS.name}: array<string>>,"
+        f" marks struct<{COVERAGE_MARK}: struct<after: long, version: long>>",
+    ).withColumn("committed_at", F.col("committed_at").cast("timestamp_ntz"))
+    shown = (
+        log.groupBy(f"marks.{COVERAGE_MARK}.after", f"marks.{COVERAGE_MARK}.version")
+        .agg(F.min("committed_at").alias("visible_at"))
+        .selectExpr("explode(sequence(after + 1, version)) as version", "visible_at")
+    )
+    folder = F.explode(f"added.{USAGE_EVENTS.name}").alias("folder")
+    stored = log.select("version", F.col("committed_at").alias("stored_at"), folder)
+    events = read_folders(warehouse.spark, USAGE_EVENTS, [row.folder for row in stored.collect()])
+    write_no = F.concat(F.lit("0"), F.regexp_extract("folder", "/write_no=([0-9]+)/[^/]+$", 1)).cast("long")
+    sizes = events.groupBy("write_no").agg(F.count("*").alias("events"))
+    waits = stored.withColumn("write_no", write_no).join(sizes, "write_no").join(shown, "version")
+    return waits.select("events", "stored_at", "visible_at")
 
 
 def _cell_changes(events: DataFrame, tables: Snapshot) -> Changes:
     gains, now = hourly_cells(events), utc_now()
     if not tables.folders_of(USAGE_HOURLY):
         return {USAGE_HOURLY: gains.withColumn("updated_at", instant(now))}
-    if STREAM_MARK not in tables.marks:
-        raise WriteConflict("this warehouse's hourly usage is kept by batch jobs")
-    gains = materialize(gains)
-    touched = gains.select(*CELL, month_of("hour_start").alias("usage_month"))
-    return {USAGE_HOURLY: add_to_cells(gains, tables.lookup(USAGE_HOURLY, touched), now)}
-
-
-def _log_freshness(warehouse: Warehouse, events: DataFrame) -> None:
-    waits = events.groupBy(F.col("write_no").alias("event_write_no"), "stored_at").agg(
-        F.count("*").alias("events"), instant(utc_now()).alias("visible_at")
-    )
-    warehouse.commit(warehouse.snapshot(), add={ROLLUP_FRESHNESS: waits})
-    merge_recent_writes(warehouse, [ROLLUP_FRESHNESS])
+    if not tables.marks.get(COVERAGE_MARK):
+        raise CheckFailed("hourly usage covers only some events; run a whole pass or a rebuild first")
+    nearby = tables.read(USAGE_HOURLY, may_match(places_of(events, "occurred_at"), USAGE_HOURLY.columns))
+    return {USAGE_HOURLY: add_to_cells(gains, nearby, now)}

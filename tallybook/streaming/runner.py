@@ -1,79 +1,82 @@
-"""Starting streams that apply each micro-batch to the warehouse exactly once."""
+"""Starting streams that apply each micro-batch to the warehouse exactly once.
 
-from collections.abc import Callable, Iterator
+Spark repeats a batch if it stopped before noting it as done. A stream's progress is stored in the same
+commit as its changes, so a repeat is recognized. A commit that loses a race is worked out again.
+
+With an ``interval`` a stream keeps running and compacts the tables that it writes; without one it stops
+when its input is drained. Its checkpoint lies in the warehouse, so it resumes from anywhere.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.errors import WriteConflict
 from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.sources.scratch import scratch_scope
-from tallybook.sources.tables import Table
-from tallybook.sources.warehouse import Changes, Snapshot, Warehouse
-from tallybook.streaming.store_feed import committed_events, event_commits
+from tallybook.sources.tables import BILLING_PERIODS, USAGE_EVENTS, Table
+from tallybook.sources.warehouse import Changes, Snapshot, Warehouse, read_folders
+
+COMMITS_PER_BATCH = 1000
 
 
 def start(
     warehouse: Warehouse,
-    name: str,
-    stream: DataFrame | None,
-    changes: Callable[[DataFrame, Snapshot], Changes],
+    checkpoint: str,
+    stream: DataFrame,
+    store: Callable[[DataFrame], Iterable[Table]],
     interval: timedelta | None = None,
-    *,
-    after_commit: Callable[[DataFrame], None] | None = None,
-    stateful: bool = False,
 ) -> StreamingQuery:
-    """Start a stream that commits ``changes(batch, tables)`` once for every micro-batch.
-
-    Without a ``stream`` it reads the warehouse's own events: first all that are stored, then whatever is
-    added. With an ``interval`` it keeps running and compacts the tables that it writes; without one it
-    stops when its input is drained. Its checkpoint lies in the warehouse, so it resumes from anywhere.
-    A ``stateful`` stream computes even a batch that is already committed, to rebuild its state.
-    """
+    """Call ``store`` for every micro-batch. It must do no harm when repeated, and name the tables written."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = committed_events(warehouse, batch) if stream is None else batch
-        if rows is None:
-            return
-        written = commit_once(warehouse, name, batch_id, lambda tables: changes(rows, tables))
-        if written and after_commit:
-            after_commit(rows)
-        if stateful and not written:
-            rows.write.format("noop").mode("append").save()
+    def apply(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            written = store(batch)
         if interval is not None:
             merge_recent_writes(warehouse, written)
 
-    source = event_commits(warehouse) if stream is None else stream
-    writer = source.writeStream.outputMode("update" if stateful else "append").foreachBatch(apply)
+    writer = stream.writeStream.foreachBatch(apply)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
-    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{checkpoint}").start()
 
 
-def commit_once(
-    warehouse: Warehouse, name: str, batch_id: int, changes: Callable[[Snapshot], Changes]
-) -> list[Table]:
-    """Commit a micro-batch's changes, unless that has happened before. Returns the tables written.
+def follow(
+    warehouse: Warehouse,
+    name: str,
+    changes: Callable[[DataFrame, Snapshot], Changes],
+    interval: timedelta | None = None,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Commit ``changes(events, tables)`` for the warehouse's own events: all stored, then whatever is added.
 
-    Spark repeats a batch if it stopped before noting it as done. The batch's number is stored in the
-    same commit as its changes, so a repeat is recognized. A stream that has lost its checkpoint numbers
-    its batches anew, and is refused because it would skip or repeat input.
+    The stream reads the list of commits instead of the data folders, so it never sees the files of an
+    ingestion that did not finish, nor those that a compaction has rewritten. The mark ``name`` holds the last
+    version that it has applied. So a stream that has lost its checkpoint, or is given a new one, goes on from
+    there and counts nothing twice.
     """
-    base = warehouse.snapshot()
-    stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    done = base.marks.get(name, {"stream_id": stream_id, "batch_id": -1})
-    if done["stream_id"] != stream_id:
-        raise WriteConflict(f"the checkpoint of {name} is not the one that wrote this warehouse")
-    if batch_id <= done["batch_id"]:
-        return []
-    with scratch_scope():
-        added = changes(base)
-        warehouse.commit(base, add=added, marks={name: done | {"batch_id": batch_id}})
-    return list(added)
+    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", COMMITS_PER_BATCH)
+    commits = reader.schema("version long").json(warehouse.versions_folder)
+
+    def advance(base: Snapshot, through: int) -> Changes:
+        done = (base.marks.get(name) or {"version": 0})["version"]
+        added = [warehouse.additions(version) for version in range(done + 1, through + 1)]
+        if not any(own.keys() & {USAGE_EVENTS.name, BILLING_PERIODS.name} for own in added):
+            return {}
+        folders = [folder for own in added for folder in own.get(USAGE_EVENTS.name, [])]
+        rows = changes(read_folders(warehouse.spark, USAGE_EVENTS, folders), base)
+        warehouse.commit(base, add=rows, marks={name: {"after": done, "version": through}})
+        return rows
+
+    def store(batch: DataFrame) -> Changes:
+        through = max((row.version for row in batch.collect()), default=0)
+        return warehouse.retrying(lambda base: advance(base, through))
+
+    return start(warehouse, checkpoint or name, commits, store, interval)
 
 
 @contextmanager

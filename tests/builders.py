@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.tables import INPUT_TABLES, Table, ddl
+from tallybook.sources.tables import INPUT_TABLES, USAGE_EVENTS, Table, ddl
+from tallybook.sources.warehouse import Snapshot, Warehouse
 
 _serial = itertools.count(1)
 
@@ -104,6 +105,11 @@ def frame(spark, table: Table, rows) -> DataFrame:
     return table.conform(literal_frame(spark, values, ddl(table.columns)))
 
 
+def store(warehouse: Warehouse, *events) -> Snapshot:
+    rows = frame(warehouse.spark, USAGE_EVENTS, events)
+    return warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: rows})
+
+
 def write_rows(path: Path, table: Table, rows) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(ddl(table.columns)))

@@ -50,6 +50,7 @@ def test_events_become_usage(tallybook, tmp_path):
     assert column(rebuilt, "new_quantity") == ["2.000000"]
     assert column(tallybook("rollup"), "dirty_cells") == [1]
     assert tallybook("rollup-rebuild") == [{"cells": 1}]
+    assert tallybook("rollup-repair") == []
     tallybook("compact", "usage_events")
     assert column(tallybook("rollup-check"), "totals_match") == [True]
     assert tallybook("usage", "nobody") == []
@@ -68,11 +69,16 @@ def test_events_become_usage(tallybook, tmp_path):
 def test_usage_becomes_invoices_and_crm_records(spark, tallybook, tmp_path):
     invoice = "inv_2026-01_acme"
     assert tallybook("seed-plans") == [{"inserted": 2}]
-    tallybook("backfill", json_lines(tmp_path / "files", sent_event(meter="api_calls", quantity=1001)))
+    files = json_lines(tmp_path / "files", sent_event(meter="api_calls", quantity=1001))
+    tallybook("backfill", files, "--received-at", "2026-01-11")
+    tallybook("close", "2026-01", "--cutoff", "2100-01-01", status=1)
+    tallybook("month-end", "2026-01", "--cutoff", "2100-01-01", status=1)
     tallybook("close", "2026-01", "--cutoff", "2026-01-31", status=1)
     tallybook("sync", "2026-01", status=1)
-    assert column(tallybook("close", "2026-01", "--cutoff", "2100-01-01"), "total_cents") == [10008]
-    tallybook("close-overdue", status=1)
+    assert column(tallybook("close", "2026-01", "--cutoff", "2026-02-02"), "total_cents") == [10008]
+    assert tallybook("close-overdue") == [{"closed": []}]
+    assert column(tallybook("trace", "e1", "unknown", status=3), "billed_cents") == [10008, None]
+    assert tallybook("preflight") == []
 
     assert column(tallybook("reconcile", status=3), "missing") == [3]
     assert column(tallybook("sync"), "sent") == [1, 1, 1]
@@ -97,9 +103,11 @@ def test_usage_becomes_invoices_and_crm_records(spark, tallybook, tmp_path):
 def test_requests_become_upload_files_whose_results_are_logged(tallybook, tmp_path):
     tallybook("seed-plans")
     late = raw_request(1, meter="gb_stored") | {"received_at": "2026-02-01T00:00"}
+    tallybook("backfill", json_lines(tmp_path / "files", sent_event(occurred_at="2026-03-01T00:00:00Z")))
+    tallybook("follow", "rollup")
     month = tallybook("end-to-end", json_lines(tmp_path / "requests", late), "2026-01", "--format", "json")
     assert column(month, "crm_total_cents") == [5000]
-    assert tallybook("freshness") == []
+    assert column(tallybook("freshness"), "events") == [1]
 
     folder = Path(tallybook("export", "2026-01")[0]["folder"].removeprefix("file:"))
     assert any("acme,acme" in file.read_text() for file in folder.glob("Account/*.csv"))
@@ -109,6 +117,12 @@ def test_requests_become_upload_files_whose_results_are_logged(tallybook, tmp_pa
     assert column(tallybook("sync-retry", "2026-01"), "sent") == [1, 0, 0]
 
 
+def test_rows_are_left_out_only_when_asked(tallybook, tmp_path):
+    tallybook("backfill", json_lines(tmp_path / "files", *(sent_event(f"e{no:04d}") for no in range(1001))))
+    assert tallybook("read", "usage_events", status=1) == []
+    assert column(tallybook("read", "usage_events", "--limit", "2"), "event_id") == ["e0000", "e0001"]
+
+
 def test_a_malformed_month_is_a_wrong_call(tallybook):
     with pytest.raises(SystemExit) as stop:
         tallybook("close", "2026-13")

@@ -1,5 +1,6 @@
 import hashlib
 import json
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -7,15 +8,16 @@ from pyspark.errors import SparkRuntimeException
 
 from tallybook.errors import CloseRefused, LocationError, NotFound, PeriodError
 from tallybook.functions.times import utc_now
-from tallybook.jobs.close import CUTOFF_LAG, CloseResult, close_overdue, close_period, ledger_of
+from tallybook.jobs import close
+from tallybook.jobs.close import CUTOFF_LAG, CloseResult, answer_calls, close_overdue, close_period, ledger_of
 from tallybook.jobs.replay import replay
-from tallybook.jobs.rerate import rerate, rerate_invoice
-from tallybook.operators.rerating import changed_invoices
+from tallybook.jobs.rerate import rerate, rerate_changes, rerate_invoice
 from tallybook.periods import Period
+from tallybook.plans.pricing import customer_usage_estimates
 from tallybook.sources.files import Files
 from tallybook.sources.tables import INVOICE_LINES, INVOICES, PRICE_PLANS
 from tallybook.sources.warehouse import Warehouse, working_copy
-from tests.builders import STANDARD_PLANS, at, closed, event, frame, plan, tuples, write_tables
+from tests.builders import STANDARD_PLANS, at, closed, event, frame, plan, store, tuples, write_tables
 
 JANUARY, FEBRUARY, MARCH = (Period(2026, month) for month in (1, 2, 3))
 FIRST_CUTOFF, SECOND_CUTOFF = at("2026-02-02"), at("2026-03-02")
@@ -106,6 +108,46 @@ def test_a_month_without_usage_closes_a_minute_ago_by_default(warehouse_of):
     assert (result.already_closed, result.invoices, result.total_cents) == (False, 0, 0)
 
 
+def test_a_cutoff_that_is_still_to_come_is_refused(warehouse_of):
+    warehouse, this_month = warehouse_of(), Period.parse("current")
+    for period, cutoff in ((this_month, this_month.end), (Period(2020, 1), utc_now() + timedelta(hours=1))):
+        with pytest.raises(CloseRefused, match="still to come"):
+            close_period(warehouse, period, cutoff)
+    assert warehouse.snapshot().version == 1
+
+
+@pytest.mark.parametrize(("received", "cents", "drafts"), [(FIRST_CUTOFF, 70, 2), (JUST_LATE, 30, 1)])
+def test_an_event_stored_during_a_close_is_billed_if_it_is_due(
+    warehouse_of, monkeypatch, received, cents, drafts
+):
+    warehouse = warehouse_of(usage_events=[event(3)], price_plans=STANDARD_PLANS)
+    draft_lines, drafted = close.draft_lines, []
+
+    def draft_while_ingesting(*arguments):
+        if not drafted:
+            store(warehouse, event(4, received=received))
+        drafted.append(arguments)
+        return draft_lines(*arguments)
+
+    monkeypatch.setattr(close, "draft_lines", draft_while_ingesting)
+    assert (close_period(warehouse, JANUARY, FIRST_CUTOFF).total_cents, len(drafted)) == (cents, drafts)
+
+
+def test_queued_calls_are_answered_in_turn(warehouse_of):
+    events = [event(3), event(4, received="2026-03-02 12:00")]
+    warehouse, later = warehouse_of(usage_events=events, price_plans=STANDARD_PLANS), at("2026-03-03")
+    calls = [(JANUARY, at("2026-01-31")), (JANUARY, SECOND_CUTOFF), (JANUARY, later), (MARCH, later)]
+    calls += [(FEBRUARY, SECOND_CUTOFF), (FEBRUARY, later)]
+    assert [answer[2:] for answer in tuples(answer_calls(warehouse, calls))] == [
+        ("not_over", None, None, None, None),
+        ("closed", SECOND_CUTOFF, 1, 30, 0),
+        ("already_closed", SECOND_CUTOFF, 1, 30, 0),
+        ("out_of_order", None, None, None, None),
+        ("cutoff_not_later", None, None, None, None),
+        ("closed", later, 1, 40, 1),
+    ]
+
+
 def test_a_close_that_stops_before_it_publishes_leaves_no_trace(ledger, warehouse_of, monkeypatch):
     warehouse = warehouse_of(usage_events=EVENTS[::-1], price_plans=STANDARD_PLANS)
 
@@ -139,7 +181,8 @@ def test_a_stored_version_without_a_price_is_never_billed_from(warehouse_of, cap
     priceless = plan("calls", "1", start="2026-01-01") | {"unit_price": None}
     warehouse = warehouse_of(usage_events=[event(3)], price_plans=[*STANDARD_PLANS, priceless])
     assert close_period(warehouse, JANUARY, FIRST_CUTOFF).total_cents == 30
-    assert "have no price" in caplog.text
+    assert f"ignoring plan {priceless['plan_id']} of calls: bad_model" in caplog.text
+    assert tuples(customer_usage_estimates(warehouse.spark, warehouse.root), "estimate_cents") == [(30,)]
 
     with pytest.raises(SparkRuntimeException, match="no price plan for meter calls"):
         close_period(warehouse_of(usage_events=[event(3)], price_plans=[priceless]), JANUARY, FIRST_CUTOFF)
@@ -158,7 +201,7 @@ def test_rerating_shows_a_backdated_price(spark, ledger):
     cheaper = frame(spark, PRICE_PLANS, [plan("storage", "0.02", 5000, start="2026-01-01")])
     tables = warehouse.commit(warehouse.snapshot(), add={PRICE_PLANS: cheaper})
 
-    changed = changed_invoices(rerate(tables, JANUARY))
+    changed = rerate_changes(tables, JANUARY)
     assert tuples(changed, "customer_id", "delta_cents", "changed_lines") == [
         ("acme", 0, 2),
         ("delta", -3000, 1),

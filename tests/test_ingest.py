@@ -1,10 +1,24 @@
 import json
 import random
 from decimal import Decimal
-
-from tallybook.jobs.ingest import FileLoad, ingest_requests, load_event_files
-from tallybook.sources.tables import INGEST_REQUESTS, REFUSED_LINES, REFUSED_REQUESTS, USAGE_EVENTS
-from tests.builders import at, closed, event, frame, request, sent_event, tuples
+from functools import partial
+
+import pytest
+
+from tallybook.jobs.close import close_period
+from tallybook.jobs.ingest import FileLoad, Intake, acknowledgements, ingest_requests, load_event_files
+from tallybook.periods import Period
+from tallybook.sources.inputs import stream_input
+from tallybook.sources.tables import (
+    INGEST_REQUESTS,
+    REFUSED_LINES,
+    REFUSED_REQUESTS,
+    STRANDED_EVENTS,
+    USAGE_EVENTS,
+)
+from tallybook.streaming.ingest import start_ingestion
+from tallybook.threads import side_by_side
+from tests.builders import at, closed, event, frame, request, sent_event, tuples, write_rows
 
 COUNTS = ("request_id", "outcome", "received", "accepted", "duplicates")
 
@@ -53,13 +67,43 @@ def test_a_shuffled_stream_with_resends_stores_each_id_once(spark, warehouse_of)
     assert tuples(warehouse.snapshot().read(USAGE_EVENTS), "quantity") == [(no,) for no in range(9000)]
 
 
-def test_a_request_that_waited_past_its_close_is_warned_of(spark, warehouse_of, caplog):
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_an_event_behind_a_cutoff_is_recorded_once(spark, warehouse_of, tmp_path, caplog, as_stream):
     warehouse = warehouse_of(billing_periods=[closed("2026-01", "2026-02-02")])
     rows = [request(1, sent_event("missed"), "2026-02-02"), request(2, sent_event("late"), "2026-02-03")]
-    ingest_requests(warehouse, frame(spark, INGEST_REQUESTS, rows))
+    for sending in range(2):
+        if as_stream:
+            write_rows(tmp_path / f"{sending}.parquet", INGEST_REQUESTS, rows)
+            start_ingestion(warehouse, stream_input(spark, INGEST_REQUESTS, str(tmp_path))).awaitTermination()
+        else:
+            ingest_requests(warehouse, frame(spark, INGEST_REQUESTS, rows))
+    assert tuples(warehouse.snapshot().read(STRANDED_EVENTS), "event_id") == [("missed",)]
     assert "1 new events were received before their month was closed" in caplog.text
 
 
+def test_an_event_is_recorded_if_a_close_overtakes_its_ingestion(spark, warehouse_of, monkeypatch):
+    warehouse, changes = warehouse_of(), Intake.changes
+
+    def changes_then_close(*arguments):
+        planned = changes(*arguments)
+        close_period(warehouse, Period(2026, 1), at("2026-02-02"))
+        return planned
+
+    monkeypatch.setattr(Intake, "changes", changes_then_close)
+    ingest_requests(warehouse, frame(spark, INGEST_REQUESTS, [request(1, sent_event("missed"))]))
+    assert tuples(warehouse.snapshot().read(STRANDED_EVENTS), "event_id") == [("missed",)]
+
+
+def test_overlapping_batches_all_succeed_and_store_each_id_once(spark, warehouse_of):
+    warehouse = warehouse_of()
+    batches = [[request(no, [sent_event(f"e{no + step}") for step in range(3)])] for no in range(4)]
+    sendings = (partial(ingest_requests, warehouse, frame(spark, INGEST_REQUESTS, rows)) for rows in batches)
+    answers = acknowledgements(side_by_side(spark, *sendings))
+
+    assert tuples(answers) == [(f"e{no}", copies, 1) for no, copies in enumerate([1, 2, 3, 3, 2, 1])]
+    assert tuples(warehouse.snapshot().read(USAGE_EVENTS), "event_id") == [(f"e{no}",) for no in range(6)]
+
+
 def test_event_files_load_once_and_bad_lines_are_quarantined(warehouse_of, tmp_path):
     # The broken lines are made up for the test.
     broken = ["{not json", json.dumps(sent_event("c", quantity="-1"))]
@@ -69,8 +113,8 @@ def test_event_files_load_once_and_bad_lines_are_quarantined(warehouse_of, tmp_p
     (tmp_path / "2.jsonl").write_text("\r\n".join(map(json.dumps, second)))
     warehouse, arrival = warehouse_of(), at("2026-02-01")
 
-    assert load_event_files(warehouse, str(tmp_path), arrival) == FileLoad(7, 3, 2, 2)
-    assert load_event_files(warehouse, str(tmp_path)) == FileLoad(7, 3, 0, 4)
+    assert load_event_files(warehouse, str(tmp_path), arrival) == FileLoad(7, 3, 2, 2, 0)
+    assert load_event_files(warehouse, str(tmp_path)) == FileLoad(7, 3, 0, 4, 0)
 
     tables = warehouse.snapshot()
     assert tuples(tables.read(USAGE_EVENTS), "event_id", "quantity", "received_at") == [

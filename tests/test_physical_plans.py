@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tallybook.jobs.close import draft_lines
-from tallybook.jobs.rerate import recomputed_lines
-from tallybook.operators import first_write, requests
+from tallybook.jobs.rerate import recomputed_lines, rerate
+from tallybook.jobs.sync import read_crm, records_of
+from tallybook.operators import first_write, reconciliation, requests
 from tallybook.operators.documents import assemble
 from tallybook.periods import Close, Period
 from tallybook.plans import closing, ledger
-from tallybook.sources.tables import INGEST_REQUESTS, PRICE_PLANS, USAGE_EVENTS
+from tallybook.sources.tables import EVENT_IDS, INGEST_REQUESTS, PRICE_PLANS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables, working_copy
 from tests.builders import STANDARD_PLANS, at, event, frame
 from tests.specification import sample_tables
@@ -54,7 +55,8 @@ def test_a_close_reads_only_the_months_that_it_bills(spark, plan_of):
 
     (scan,) = event_scans(plan_of(draft_lines(tables, close)))
     pruning = re.search(r"PartitionFilters: \[(.*?)\]", scan)[1]
-    assert sorted(re.findall(r"usage_month#\d+ = ([\d-]+)", pruning)) == ["2025-12-01", "2026-01-01"]
+    assert set(re.findall(r"filed_month#\d+ [<>]?= ([\d-]+)", pruning)) == {"2025-12-01", "2026-01-01"}
+    assert "EqualTo(customer_id,acme)" in scan
     assert "LessThanOrEqual(received_day,2026-02-02)" in scan
 
 
@@ -65,12 +67,26 @@ def test_a_body_is_parsed_once_and_without_a_shuffle(plan_of, tables):
 
 def test_a_small_batch_does_not_shuffle_the_store(spark, plan_of, tables):
     batch = frame(spark, USAGE_EVENTS, [event(1)])
-    plan = plan_of(first_write.new_events(batch, tables.read(USAGE_EVENTS), ["received_at"]))
+    plan = plan_of(first_write.not_stored(batch, tables.read(EVENT_IDS)))
     (scan,) = event_scans(plan)
     assert "ReadSchema: struct<event_id:string>" in scan
     assert re.search("BroadcastHashJoin.*LeftSemi, BuildRight", plan)
 
 
+def test_a_months_summaries_are_narrowed_before_they_are_summed(plan_of, tables):
+    plan = plan_of(records_of(tables, tables.calendar().periods[-1:]))
+    assert re.search(r"partial_sum\(quantity.*LeftSemi.*>= Subquery", plan, re.DOTALL)
+
+
+def test_parents_are_looked_up_after_the_ledger_join_and_nulls_are_spread(plan_of, tables):
+    plan = plan_of(reconciliation.compare(records_of(tables), read_crm(tables)))
+    assert re.search(r"Join \[coalesce\(account_id.*Join \[entity", plan, re.DOTALL)
+
+
+def test_rerating_joins_no_line_arrays(tables):
+    assert not any("array" in kind for _, kind in rerate(tables).dtypes)
+
+
 @pytest.mark.parametrize("query", [ledger.list_invoices, ledger.top_customers_by_revenue])
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of, tables, query):
     assert re.search("WindowGroupLimit.*Partial", plan_of(query(spark, tables.root)))

@@ -4,12 +4,8 @@ import pytest
 
 from tallybook.errors import CheckFailed
 from tallybook.jobs.rollup import PassReport, rebuild, rebuild_range, run_pass, run_passes, verify_total
-from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
-from tests.builders import at, event, frame, tuples
-
-
-def store(warehouse, *events):
-    warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: frame(warehouse.spark, USAGE_EVENTS, events)})
+from tallybook.sources.tables import USAGE_HOURLY
+from tests.builders import at, event, store, tuples
 
 
 def cells(warehouse, *columns):

@@ -5,9 +5,9 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallybook.errors import WriteConflict
-from tallybook.jobs.rollup import STREAM_MARK, rebuild, run_pass
-from tallybook.plans.streams import stream_dedupe_bounded_state, stream_rollup_freshness
+from tallybook.jobs.close import close_period
+from tallybook.jobs.rollup import rebuild, rebuild_range, repair, run_pass
+from tallybook.periods import Period
 from tallybook.sources.inputs import stream_input
 from tallybook.sources.tables import (
     INGEST_REQUESTS,
@@ -19,22 +19,13 @@ from tallybook.sources.tables import (
     USAGE_EVENTS,
     USAGE_HOURLY,
 )
-from tallybook.streaming import charges, runner
+from tallybook.sources.warehouse import Warehouse
+from tallybook.streaming import charges
 from tallybook.streaming.ingest import start_ingestion
 from tallybook.streaming.late_events import start_late_routing
 from tallybook.streaming.live_events import start_live_events
-from tallybook.streaming.rollup import start_rollup
-from tests.builders import (
-    STANDARD_PLANS,
-    closed,
-    event,
-    frame,
-    request,
-    sent_event,
-    tuples,
-    write_rows,
-    write_tables,
-)
+from tallybook.streaming.rollup import commit_waits, start_rollup
+from tests.builders import STANDARD_PLANS, at, closed, event, request, sent_event, store, tuples, write_rows
 
 
 @pytest.fixture
@@ -45,13 +36,18 @@ def deliver(spark, tmp_path):
     def run(start, warehouse, table, rows, **options):
         if rows:
             write_rows(tmp_path / f"{next(numbers)}.parquet", table, rows)
-        query = start(warehouse, stream_input(spark, table, str(tmp_path)), **options)
-        query.awaitTermination()
-        return query
+        start(warehouse, stream_input(spark, table, str(tmp_path)), **options).awaitTermination()
 
     return run
 
 
+def follow(start, warehouse, *events, **options):
+    """Store events, then run a stream that follows the store until it is drained."""
+    if events:
+        store(warehouse, *events)
+    start(warehouse, **options).awaitTermination()
+
+
 def test_ingestion_recognizes_a_repeat_after_any_time(deliver, warehouse_of):
     warehouse = warehouse_of(usage_events=[event(5, id="old")])
     deliver(start_ingestion, warehouse, INGEST_REQUESTS, [request(1, sent_event("a")), request(2, None)])
@@ -66,25 +62,27 @@ def test_ingestion_recognizes_a_repeat_after_any_time(deliver, warehouse_of):
 @contextmanager
 def crash_after_commit():
     """Stop a stream once it has committed a batch, but before Spark has noted the batch as done."""
-    commit_once = runner.commit_once
+    commit = Warehouse.commit
 
-    def commit_then_crash(*arguments):
-        commit_once(*arguments)
+    def commit_then_crash(*arguments, **options):
+        commit(*arguments, **options)
         raise OSError("made-up failure")
 
     with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(runner, "commit_once", commit_then_crash)
+        patched.setattr(Warehouse, "commit", commit_then_crash)
         yield
 
 
-def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, warehouse_of):
+def test_a_batch_that_is_repeated_after_a_crash_counts_once(warehouse_of):
     warehouse = warehouse_of()
-    deliver(start_rollup, warehouse, USAGE_EVENTS, [event(5)])
+    follow(start_rollup, warehouse, event(5))
+    store(warehouse, event(7, received="2031-01-01"))
     with crash_after_commit():
-        deliver(start_rollup, warehouse, USAGE_EVENTS, [event(7, received="2031-01-01")])
-    deliver(start_rollup, warehouse, USAGE_EVENTS, [])
+        follow(start_rollup, warehouse)
+    follow(start_rollup, warehouse)
 
     assert tuples(warehouse.snapshot().read(USAGE_HOURLY), "quantity", "events") == [(12, 2)]
+    assert tuples(commit_waits(warehouse).selectExpr("events", "visible_at > stored_at")) == [(1, True)] * 2
 
 
 def test_ids_are_still_remembered_after_a_crash(deliver, warehouse_of):
@@ -97,60 +95,82 @@ def test_ids_are_still_remembered_after_a_crash(deliver, warehouse_of):
     assert tuples(warehouse.snapshot().read(LIVE_EVENTS), "event_id", "quantity") == [("a", 1), ("b", 1)]
 
 
-def test_a_stream_that_has_lost_its_checkpoint_is_refused(deliver, warehouse_of):
-    warehouse = warehouse_of()
-    warehouse.commit(warehouse.snapshot(), marks={STREAM_MARK: {"stream_id": None, "batch_id": 7}})
-    with pytest.raises(StreamingQueryException, match="not the one that wrote this warehouse"):
-        deliver(start_rollup, warehouse, USAGE_EVENTS, [event(5)])
+def test_a_stream_that_has_lost_its_checkpoint_goes_on_where_it_was(warehouse_of):
+    warehouse = warehouse_of(usage_events=[event(5)])
+    follow(start_rollup, warehouse)
+    follow(start_rollup, warehouse, event(7), checkpoint="another")
+    assert tuples(warehouse.snapshot().read(USAGE_HOURLY), "quantity") == [(12,)]
 
 
-def test_following_the_store_counts_each_commit_once_and_no_compaction(spark, warehouse_of):
+def test_following_the_store_counts_each_commit_once_and_no_compaction(warehouse_of):
     warehouse = warehouse_of(usage_events=[event(5)])
-    start_rollup(warehouse).awaitTermination()
-    warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: frame(spark, USAGE_EVENTS, [event(7)])})
+    follow(start_rollup, warehouse)
+    store(warehouse, event(7))
     warehouse.compact(USAGE_EVENTS)
-    start_rollup(warehouse).awaitTermination()
-
+    follow(start_rollup, warehouse)
     assert tuples(warehouse.snapshot().read(USAGE_HOURLY), "quantity") == [(12,)]
-    with pytest.raises(WriteConflict):
-        run_pass(warehouse)
 
 
-def test_the_stream_does_not_add_to_a_rollup_that_batch_jobs_keep(warehouse_of):
-    warehouse = warehouse_of(usage_events=[event(5)])
-    rebuild(warehouse)
-    with pytest.raises(StreamingQueryException, match="kept by batch jobs"):
-        start_rollup(warehouse).awaitTermination()
+def rebuild_one_day(warehouse):
+    rebuild_range(warehouse, at("2026-01-10"), at("2026-01-11"))
+
 
+@pytest.mark.parametrize("recompute", [rebuild, run_pass, repair, rebuild_one_day])
+def test_batch_jobs_and_the_stream_share_a_rollup_and_count_nothing_twice(warehouse_of, recompute):
+    warehouse = warehouse_of(usage_events=[event(1)])
+    follow(start_rollup, warehouse)
+    store(warehouse, event(2), event(8, "2026-01-20"))
+    recompute(warehouse)
+    follow(start_rollup, warehouse, event(4))
+    assert tuples(warehouse.snapshot().read(USAGE_HOURLY), "quantity") == [(7,), (8,)]
 
-def test_estimates_keep_the_meters_that_a_batch_does_not_touch(deliver, warehouse_of):
+
+def test_damaged_cells_of_a_stream_kept_rollup_are_mended_once(warehouse_of):
+    warehouse = warehouse_of(usage_events=[event(day, f"2026-01-0{day}") for day in (1, 2, 3)])
+    follow(start_rollup, warehouse)
+    base = warehouse.snapshot()
+    damaged = base.read(USAGE_HOURLY).where("quantity > 1").replace(2, 20, "quantity")
+    warehouse.commit(base, replace={USAGE_HOURLY: damaged})
+    assert tuples(repair(warehouse), "old_quantity", "new_quantity") == [(None, 1), (20, 2)]
+    assert repair(warehouse).isEmpty()
+
+
+def test_estimates_keep_the_meters_that_a_batch_does_not_touch(warehouse_of):
     warehouse = warehouse_of(price_plans=STANDARD_PLANS)
     first = [event(900), event(1, meter="storage"), event(1, meter="fax")]
-    deliver(charges.start_estimates, warehouse, USAGE_EVENTS, first)
-    deliver(charges.start_estimates, warehouse, USAGE_EVENTS, [event(200)])
+    follow(charges.start_estimates, warehouse, *first)
+    follow(charges.start_estimates, warehouse, event(200))
     assert tuples(warehouse.snapshot().read(RUNNING_ESTIMATES)) == [("acme", "2026-01", 4, 15800, 1)]
 
 
-def test_a_tier_is_announced_once_when_its_bound_is_exceeded(deliver, warehouse_of):
+def test_a_tier_is_announced_once_when_its_bound_is_exceeded(warehouse_of):
     warehouse = warehouse_of(price_plans=STANDARD_PLANS)
     batches = [[event(1000)], [event(0, id="a"), event(9001, id="b"), event(1, id="c")], [event(50000)]]
     for batch in batches:
-        deliver(charges.start_tier_notices, warehouse, USAGE_EVENTS, batch)
+        follow(charges.start_tier_notices, warehouse, *batch)
     notices = warehouse.snapshot().read(TIER_NOTICES)
     assert tuples(notices, "tier_no", "event_id", "running_quantity") == [(2, "b", 10001), (3, "b", 10001)]
 
 
-def test_late_events_are_appended_once_across_restarts(deliver, warehouse_of):
+def test_late_events_are_appended_once_across_restarts(warehouse_of):
     periods = [closed("2026-01", "2026-02-02"), closed("2026-02", "2026-03-02")]
     warehouse = warehouse_of(billing_periods=periods)
     first = [event(1, received="2026-02-02"), event(2, received="2026-02-02 00:00:00.000001")]
     second = [event(3, received="2026-03-03"), event(4, "2026-03-01", received="2027-01-01")]
     for batch in (first, second, []):
-        deliver(start_late_routing, warehouse, USAGE_EVENTS, batch)
+        follow(start_late_routing, warehouse, *batch)
     late = warehouse.snapshot().read(LATE_EVENTS)
     assert tuples(late, "quantity", "closes_missed", "late_by_us") == [(2, 1, 1), (3, 2, 29 * 86_400_000_000)]
 
 
+def test_an_event_read_before_a_close_can_still_turn_out_late(warehouse_of):
+    warehouse = warehouse_of()
+    follow(start_late_routing, warehouse, event(2, received="2026-02-02 00:00:01"))
+    close_period(warehouse, Period(2026, 1), at("2026-02-02"))
+    follow(start_late_routing, warehouse)
+    assert tuples(warehouse.snapshot().read(LATE_EVENTS), "quantity", "late_by_us") == [(2, 1_000_000)]
+
+
 def test_live_events_forget_an_id_after_the_horizon(deliver, warehouse_of):
     warehouse = warehouse_of()
     batches = [
@@ -160,23 +180,16 @@ def test_live_events_forget_an_id_after_the_horizon(deliver, warehouse_of):
         request(4, [sent_event("a"), sent_event("c")], "2026-05-01 06:01"),
     ]
     for batch in batches:
-        query = deliver(start_live_events, warehouse, INGEST_REQUESTS, [batch], horizon=timedelta(hours=1))
+        deliver(start_live_events, warehouse, INGEST_REQUESTS, [batch], horizon=timedelta(hours=1))
 
     passed = tuples(warehouse.snapshot().read(LIVE_EVENTS), "received_at", "event_id")
     assert [id for _, id in passed] == ["a", "b", "c", "a"]
-    recent_ids, windows_per_id = 2, 2
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == recent_ids * windows_per_id
-
 
-def test_played_back_requests_lose_their_resends_and_nothing_else(spark, tmp_path):
-    again = sent_event("again")
-    rows = [request(no, [sent_event(f"e{no}"), again], f"2026-05-01 0{no}:00") for no in range(6)]
-    passed = stream_dedupe_bounded_state(spark, write_tables(tmp_path, ingest_requests=[*rows, *rows[:2]]))
-    assert [id for (id,) in tuples(passed, "event_id")] == ["again", *(f"e{no}" for no in range(6))]
 
-
-def test_freshness_covers_every_event(spark, tmp_path):
-    events = [event(1, f"2026-01-{day}") for day in (10, 10, 10, 11)]
-    reports = stream_rollup_freshness(spark, write_tables(tmp_path, usage_events=events)).collect()
-    assert sum(report.events for report in reports) == 4
-    assert all(0 < report.p50_ms <= report.p95_ms <= report.max_ms for report in reports)
+def test_live_events_lose_nothing_that_comes_out_of_order(deliver, warehouse_of):
+    warehouse = warehouse_of()
+    arrivals = zip("abccd", ("05-02 01:05", "05-02 01:06", "05-01 23:59", "05-02 01:10", "01-11"))
+    for no, (id, received) in enumerate(arrivals):
+        batch = [request(no, sent_event(id), f"2026-{received}")]
+        deliver(start_live_events, warehouse, INGEST_REQUESTS, batch)
+    assert tuples(warehouse.snapshot().read(LIVE_EVENTS), "event_id") == [(id,) for id in "abcd"]
