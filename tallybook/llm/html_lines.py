@@ -34,12 +34,16 @@ FURNITURE_WORDS = frozenset(
     "header masthead banner footer contentinfo copyright sidebar complementary widget related recommended "
     "notice alert cookie cookies consent gdpr popup modal dialog newsletter subscribe signup login "
     "ad ads advert adverts advertisement advertising sponsor sponsored promo share sharing social "
-    "comment comments reply replies".split()
+    "comment comments reply replies responses discussion disqus".split()
 )
 # A class such as "has-sidebar" describes a layout, not the element that carries it.
 LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+ARTICLE_CLASS = re.compile(r"\b(?:article|entry|post|story)")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+MARKUP_START = re.compile("<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# As in browsers, the text of more deeply nested blocks is attached at this depth.
+MAX_DEPTH = 256
 
 
 @dataclass(eq=False)
@@ -47,8 +51,10 @@ class Block:
     """A block element. The last three fields are inherited downwards once the whole page is read."""
 
     tag: str
+    classes: str | None
     parent: "Block | None"
     first_line: int
+    depth: int = 0
     end_line: int = 0
     holds_headline: bool = False
     holds_main: bool = False
@@ -80,12 +86,12 @@ def read_lines(html: str) -> list[Line]:
 
 
 class _LineReader(HTMLParser):
-    """Tolerates unclosed and stray tags, and takes constant time per event however deep they nest."""
+    """Tolerates unclosed and stray tags, and takes constant time per event."""
 
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self._block = Block("html", None, 0)
+        self._block = Block("html", None, None, 0)
         self._blocks = [self._block]
         # For each open element: its tag, and whether text outside it was unread or a link.
         self._open: list[tuple[str, bool, bool]] = []
@@ -100,7 +106,7 @@ class _LineReader(HTMLParser):
             while tag in ENDED_BY.get(self._block.tag, ()):
                 self._close_up_to(self._block.tag)
         self._n_tags += 1
-        if tag in VOID:
+        if tag in VOID or (tag in BLOCKS and self._block.depth >= MAX_DEPTH):
             return
         attributes = dict(attrs)
         marked = tag not in ("html", "body") and _is_marked_as_furniture(attributes)
@@ -110,7 +116,9 @@ class _LineReader(HTMLParser):
         self._in_link |= tag == "a" and "href" in attributes
         if tag in BLOCKS:
             is_main = tag == "main" or attributes.get("role") == "main"
-            self._block = Block(tag, self._block, len(self.lines), furniture=marked or tag in FURNITURE)
+            parent = self._block
+            self._block = Block(tag, attributes.get("class"), parent, len(self.lines), parent.depth + 1)
+            self._block.furniture = marked or tag in FURNITURE
             self._block.holds_headline = tag == "h1"
             self._block.holds_main = self._block.in_main = is_main
             self._blocks.append(self._block)
@@ -130,6 +138,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # Like a browser, drop a tag or comment that never ends. The base class would rescan it for every "<".
+        if MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         while self._open:
@@ -163,8 +174,8 @@ def _inherit(block: Block) -> None:
     parent = block.parent
     wraps_content = block.holds_main or (block.tag == "form" and block.holds_headline)
     is_comment = block.tag == "article" and parent.article is not None
-    is_title = parent.article is not None and block.holds_headline
-    beside_title = parent.tag == "header" and parent.article is not None and not block.holds_headline
+    is_title = block.holds_headline and bool(parent.article or ARTICLE_CLASS.search(block.classes or ""))
+    beside_title = parent.tag == "header" and not block.holds_headline
     own = (block.furniture or is_comment or beside_title) and not (wraps_content or is_title)
     block.furniture = parent.furniture or own
     block.article = block if block.tag == "article" else parent.article

@@ -1,11 +1,12 @@
 """The main text of web pages, chosen by text-to-tag ratio. It is a map without a shuffle.
 
 Each line's ratio of text to tags is smoothed with a Gaussian, and the smoothed values are clustered into
-dense and sparse ones. The dense lines select the content regions, whose short lines, such as headings, are
-kept with them. Text that the markup itself declares to be a link or furniture does not count as text. See
-Weninger et al., "CETR: Content Extraction via Tag Ratios" (WWW 2010).
+dense and sparse ones. The dense lines select the content region, the element that holds most of their text,
+whose short lines, such as headings, are kept with them. Text that the markup itself declares to be a link or
+furniture does not count. See Weninger et al., "CETR: Content Extraction via Tag Ratios" (WWW 2010).
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import takewhile
 
@@ -20,6 +21,11 @@ from tallybook.llm.html_lines import HEADINGS, PROSE, Block, Line, read_lines
 
 # The standard deviation of the smoothing, in lines.
 SIGMA = 1.0
+# Dense text beside the headline counts this many times, so that a long comment does not outweigh a note.
+HEADLINE_WEIGHT = 4
+# The elements that structure a text from within, as opposed to those that lay out a page.
+TEXT_STRUCTURE = PROSE | {"ul", "ol", "dl", "figure"}
+TABLE_STRUCTURE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -51,7 +57,7 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     if articles := {lines[at].block.article for at in dense} - {None}:
         region = [at for at, line in enumerate(lines) if line.block.article in articles]
     else:
-        region = _grow(lines, eligible, dense[0], dense[-1])
+        region = _grow(lines, eligible, _article_lines(lines, eligible, dense))
     return "\n".join(lines[at].text for at in region if eligible[at] and not _is_menu(lines[at]))
 
 
@@ -79,29 +85,61 @@ def _threshold(density: np.ndarray) -> float:
     return threshold
 
 
-def _grow(lines: Sequence[Line], eligible: np.ndarray, first: int, last: int) -> range:
-    """From the first to the last dense line, and on over the prose beside them in their containers."""
+def _article_lines(lines: Sequence[Line], eligible: np.ndarray, dense: list[int]) -> list[int]:
+    """The dense lines of the element with the most dense text and of its twins, and its plain sections."""
+    homes = {at: _container(lines[at].block) for at in dense}
+    headlines = [_container(line.block) for line, ok in zip(lines, eligible) if ok and line.block.tag == "h1"]
+    weights = Counter()
+    for at, home in homes.items():
+        weights[home] += len(lines[at].text) * (HEADLINE_WEIGHT if home in headlines[-1:] else 1)
+    lead = max(weights, key=weights.get)
 
-    def is_prose(at: int) -> bool:
-        return not eligible[at] or (lines[at].block.tag in PROSE and not _is_menu(lines[at]))
+    def is_twin(home: Block) -> bool:
+        return bool(home.classes) and (home.parent, home.classes) == (lead.parent, lead.classes)
 
-    def continues(at: int, edge: int) -> bool:
-        return is_prose(at) or lines[at].block is lines[edge].block
+    def is_chapter(line: Line) -> bool:
+        home, whole = _container(line.block), lead.parent if lead.tag == "section" else lead
+        return (home.tag, home.classes, home.parent) == ("section", None, whole) and not line.is_links
 
-    before = range(first - 1, _container(lines[first].block).first_line - 1, -1)
-    after = range(last + 1, _container(lines[last].block).end_line)
-    start = min(takewhile(lambda at: continues(at, first), before), default=first)
-    if start and lines[start - 1].block.tag == "h1":
-        start -= 1
-    return range(start, max(takewhile(lambda at: continues(at, last), after), default=last) + 1)
+    chapters = [at for at in np.flatnonzero(eligible).tolist() if is_chapter(lines[at])]
+    return sorted([*chapters, *(at for at, home in homes.items() if home is lead or is_twin(home))])
+
+
+def _grow(lines: Sequence[Line], eligible: np.ndarray, dense: list[int]) -> range:
+    """From the first to the last dense line, and on over the text beside them in their containers."""
+
+    def reach(edge: int, step: int) -> int:
+        home = _container(lines[edge].block)
+        own_kind = _wrappers(lines[edge].block, home)
+
+        def belongs(at: int) -> bool:
+            is_text = _wrappers(lines[at].block, home) in ([], own_kind) and not _is_menu(lines[at])
+            return is_text or not eligible[at]
+
+        beyond = range(edge + step, home.end_line if step > 0 else home.first_line - 1, step)
+        return [edge, *takewhile(belongs, beyond)][-1]
+
+    start = reach(dense[0], -1)
+    has_headline_above = start > 0 and lines[start - 1].block.tag == "h1" != lines[start].block.tag
+    return range(start - has_headline_above, reach(dense[-1], 1) + 1)
 
 
 def _container(block: Block) -> Block:
     """The nearest element around a line that holds other lines too and is no paragraph or list."""
-    while block.parent and (block.end_line - block.first_line < 2 or block.tag in (*PROSE, "ul", "ol", "dl")):
+    while block.parent and (block.end_line - block.first_line < 2 or block.tag in TEXT_STRUCTURE):
         block = block.parent
     return block
 
 
+def _wrappers(block: Block, home: Block) -> list[tuple[str, str | None, bool]]:
+    """The layout elements between a line and the container ``home``, each with whether the line is prose."""
+    found, is_prose = [], block.tag in PROSE
+    while block is not home:
+        if block.tag not in TEXT_STRUCTURE and block.tag not in TABLE_STRUCTURE:
+            found.append((block.tag, block.classes, is_prose))
+        block = block.parent
+    return found
+
+
 def _is_menu(line: Line) -> bool:
     return line.is_links and line.block.tag != "p" and line.block.tag not in HEADINGS

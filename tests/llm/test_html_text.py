@@ -23,6 +23,13 @@ LAYOUTS = {
         f'<div class="reader-comments">{OTHER * 3}</div></div><div role="contentinfo">{OTHER}</div>'
     ),
     "unnamed": f"{LINKS}<div><b>Buy now</b></div><div>{BODY}</div><div><p>Made by us</p></div>{LINKS}",
+    "unnamed and wordy": (
+        f"<div>{prose(4, 60)}</div>{LINKS}<div><div>{BODY}</div><div><h3>About us</h3>{OTHER}</div></div>"
+        f"<div><h3>Your views</h3>{f'<div><b>Reader</b>{OTHER}</div>' * 4}</div><div>{OTHER}</div>"
+    ),
+    "flat": f"{LINKS}<div>Buy now</div>{BODY}<div><h3>Your views</h3><div><b>Reader</b>{OTHER}</div></div>",
+    "sections": LINKS + BODY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>"),
+    "title apart": '<div class="post-header">' + BODY.replace("</h1>", '</h1></div><div class="post-body">'),
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Made by us</table>",
     "in a form": f"<form><div>{LINKS}</div><div>{BODY}</div><button>Send</button></form>",
     "unclosed menu": f"<nav>{LINKS}<main>{BODY}</main>",
@@ -49,6 +56,7 @@ def test_only_the_article_is_kept_and_all_of_it(layout):
         ("No markup at all", "No markup at all"),
         ("</div></p><![bogus]><p>Stray tags", "Stray tags"),
         (f"<nav>{LINKS}</nav><footer>Made by us</footer>", ""),
+        ("<p>Cut off" + "<a " * 20_000, "Cut off"),
         ("<div>" * 20_000 + "Deep", "Deep"),
     ],
     ids=lambda value: value[:20],
