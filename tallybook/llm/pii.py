@@ -29,6 +29,8 @@ ALPHANUMERIC = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêë
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 # How well-known services begin their access tokens.
 TOKEN_PREFIX = "AKIA|gh[opsur]_|sk-|[ps]k_(?:live|test)_"
+# What stands before a credential in a setting such as DB_PASSWORD="...".
+ASSIGNMENT = r"""(?:[A-Za-z]{1,20}+_){0,3}(?i:password|passwd|pwd|secret|token|api[_-]?key) ?= ?["']?+"""
 
 
 @dataclass(frozen=True)
@@ -158,6 +160,11 @@ FORMATS = (
     ),
     Format("secret", "[0-9a-fA-F]{32,128}", _keeping("", HEX_DIGITS)),
     Format("secret", f"(?:{TOKEN_PREFIX})[A-Za-z0-9]{{16,128}}", _keeping(TOKEN_PREFIX, ALPHANUMERIC)),
+    Format(
+        "secret",
+        rf"{ASSIGNMENT}(?![0-9a-fA-F]{{32}}|{TOKEN_PREFIX})[\w+/-]{{8,128}}",
+        _keeping(ASSIGNMENT, ALPHANUMERIC),
+    ),
     Format(
         "iban",
         r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d[A-Z0-9]{0,2})?)",
