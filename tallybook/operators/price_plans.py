@@ -7,6 +7,7 @@ old month can be priced again exactly as it was.
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def default_submissions(spark: SparkSession) -> DataFrame:
 
 def with_broken_rules(submissions: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the name of every rule that a submission breaks, empty if it is valid."""
+    return submissions.withColumn("broken_rules", _broken_rules())
+
+
+@cache
+def _broken_rules() -> Column:
+    """Built once, because every price list uses it."""
     tiers = F.col("tiers")
     bounds = F.col("tiers.up_to")
     values = F.transform(bounds, _amount)
@@ -61,8 +68,7 @@ def with_broken_rules(submissions: DataFrame) -> DataFrame:
         "bad_order": F.array_contains(F.zip_with(values, later_values, lambda a, b: b <= a), True),
         "bad_minimum": F.expr("min_commit_cents is null or min_commit_cents < 0"),
     }
-    broken = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
-    return submissions.withColumn("broken_rules", F.array_compact(broken))
+    return F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
 
 
 def judge_submissions(submissions: DataFrame, plans: DataFrame) -> DataFrame:
