@@ -5,8 +5,7 @@ import pytest
 from tallybook.operators import accruals
 from tallybook.operators.price_plans import price_list
 from tallybook.operators.rollup import monthly_usage
-from tallybook.plans.pricing_sql import EVENT_COST_ATTRIBUTION
-from tallybook.plans.streams_sql import STREAM_TIER_CROSSINGS
+from tallybook.plans.pricing_sql import EVENT_COST_ATTRIBUTION, TIER_CROSSINGS
 from tallybook.sources.tables import PRICE_PLANS, USAGE_EVENTS
 from tallybook.sources.warehouse import open_tables
 from tests.specification import assert_matches
@@ -29,4 +28,4 @@ def test_tier_crossings_go_on_from_earlier_usage_across_slices(awkward, events_a
     is_recent = "received_at >= '2026-03-08 02:30:00'"
     earlier = monthly_usage(events.where(f"not {is_recent}"))
     crossings = accruals.tier_crossings(events.where(is_recent), earlier, prices, ROWS_PER_TASK)
-    assert_matches(crossings, f"FROM ({STREAM_TIER_CROSSINGS}) WHERE {is_recent}", awkward)
+    assert_matches(crossings, f"FROM ({TIER_CROSSINGS}) WHERE {is_recent}", awkward)
