@@ -105,13 +105,16 @@ def rebuild_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataF
 
 
 def repair(warehouse: Warehouse) -> DataFrame:
-    """Recompute every cell that is missing or differs from its events. Returns those that changed."""
+    """Recompute every cell that is missing or differs from its events. Returns those that changed.
+
+    A cell that has no events at all can only be removed by a ``rebuild``.
+    """
     return _mend(warehouse, lambda base, events: rollup.faulty_cells(base.read(USAGE_HOURLY), events))
 
 
 def customer_cells(tables: Snapshot, customer_id: str, period: Period | None = None) -> DataFrame:
     """One customer's hourly usage: from the rollup where one is kept, otherwise from the events."""
-    table = USAGE_HOURLY if tables.folders_of(USAGE_HOURLY) else USAGE_EVENTS
+    table = USAGE_HOURLY if COVERAGE_MARK in tables.marks else USAGE_EVENTS
     own = F.col("customer_id") == customer_id
     if period is not None:
         own &= used_in(period) if table is USAGE_EVENTS else F.col("usage_month") == period.first_day

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,4 +55,4 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _local_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="tallybook-")).as_uri()
+    return f"file:{tempfile.mkdtemp(prefix='tallybook-')}"
