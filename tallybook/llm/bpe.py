@@ -22,6 +22,7 @@ from tokenizers import pre_tokenizers
 from tallybook.llm.batches import offsets_of, parts, text_parts
 from tallybook.llm.expressions import BLANKS, text_or_empty
 from tallybook.llm.merge_tree import GAP, Merges, merge_pieces
+from tallybook.llm.rows import with_fields
 
 # The split rule of byte-level vocabularies. No merge crosses the border between two pieces.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -72,9 +73,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_parts(texts, ENCODE_PART_BYTES):
-                yield _encode_texts(texts[part], vocabulary)
+        yield from _encode_batches(batches, vocabulary)
 
     return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(text_or_empty())))
 
@@ -95,6 +94,24 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode(encode(docs))`` with one Python worker per task instead of two."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(batches, vocabulary):
+            fields = {"token_ids": ids, "decoded": _decode_lists(ids, vocabulary.spellings)}
+            yield pa.record_batch(fields).to_struct_array()
+
+    return with_fields(docs, both(F.make_valid_utf8(text_or_empty())))
+
+
+def _encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    for texts in batches:
+        for part in text_parts(texts, ENCODE_PART_BYTES):
+            yield _encode_texts(texts[part], vocabulary)
+
+
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     data, text_offsets = _bytes_of(texts), offsets_of(pc.binary_length(texts).to_numpy())
     cuts = _word_cuts(data, text_offsets, vocabulary)
