@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, with digests of them and of the text they decode to."""
-    vocabulary = production_vocabulary()
-    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    tokens = bpe.round_trip(docs, production_vocabulary())
     return tokens.select("doc_id", "source", "token_ids", *token_digests())
 
 
