@@ -41,8 +41,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def row_key() -> Column:
-    """Tells rows apart even where ids repeat or are null. Rows with the same id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    """Tells rows apart even where ids repeat or are null. Rows with the same id and text share a key.
+
+    Its fields are declared nullable, as a stored key's are. Else a join of the two would shuffle once more.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, digest: long>")
 
 
 def elect(rows: DataFrame, group: str, *preference: Column) -> DataFrame:

@@ -13,3 +13,11 @@ def folder_of(spark, tmp_path_factory):
         return str(folder)
 
     return make
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan joins as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

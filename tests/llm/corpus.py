@@ -82,6 +82,21 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def text_shuffles(frame: DataFrame) -> int:
+    """Run ``frame``, and count the shuffles that carried the column ``text``."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.nodeName() == "Exchange" and "text" in node.schema().fieldNames()
+        return own + sum(count(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
     groups = {node: {node} for node in nodes}
     for a, b in links:

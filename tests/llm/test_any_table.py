@@ -6,17 +6,17 @@ import pytest
 
 import corpus_pipeline
 from tallybook.llm import bpe, licenses, queries
-from tallybook.llm.exact_dedup import find_exact_duplicates
+from tallybook.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from tallybook.llm.pii import pseudonymise
 from tallybook.llm.quality_classifier import classify_quality, fit_quality_model
 from tallybook.llm.quality_rules import apply_cascade, plan_cascade, standard_rules
 from tallybook.llm.simhash import find_near_duplicates
 from tallybook.llm.substring_dedup import dedup_substrings
-from tests.llm.corpus import CLASHING_NAMES, odd_rows, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, odd_rows, prose, text_shuffles, with_clashing_columns
 
 # Each operator, and the clashing columns that its own results replace.
 OPERATORS = {
-    "bpe": (lambda docs: bpe.encode(docs, queries.production_vocabulary()), {"token_ids"}),
+    "bpe": (lambda docs: bpe.round_trip(docs, queries.production_vocabulary()), {"token_ids"}),
     "licenses": (lambda docs: licenses.scan_licenses(docs, licenses.build_index(docs)), {"n_words"}),
     "classifier": (lambda docs: classify_quality(docs, fit_quality_model(docs)), {"quality_score", "KEPT"}),
     "substrings": (dedup_substrings, set()),
@@ -47,6 +47,15 @@ def test_stages_return_unchanged_rows_of_their_input(spark, folder_of, name):
     assert kept and all(row in given for row in kept)
 
 
+@pytest.mark.parametrize(
+    ("operator", "shuffles"),
+    [(find_exact_duplicates, 0), (drop_exact_duplicates, 1), (dedup_substrings, 1)],
+)
+def test_texts_are_shuffled_at_most_once(spark, folder_of, without_broadcasts, operator, shuffles):
+    docs = queries.read_table(spark, folder_of([(at, prose(at % 5, 80), "web") for at in range(9)]))
+    assert text_shuffles(operator(docs.drop("source"))) == shuffles
+
+
 def test_the_last_stage_encodes_every_row(spark, folder_of):
     folder = folder_of(odd_rows())
     tokens = corpus_pipeline.tokenize(spark, with_clashing_columns(queries.read_table(spark, folder)), folder)
