@@ -78,7 +78,7 @@ class Words:
         joined = b"\n".join(texts)
         data = np.frombuffer(joined, np.uint8)
         starts, ends = runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
-        codes = np.fromiter(map(xxhash.xxh32_intdigest, joined.lower().split()), np.uint32, len(starts))
+        codes = _word_codes(joined.lower(), starts, ends)
         bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
         return cls(data, starts, ends, codes, bounds, np.repeat(np.arange(len(texts)), np.diff(bounds)))
 
@@ -103,3 +103,14 @@ class Words:
         numbers = pa.array(hashes).dictionary_encode().indices.to_numpy()
         repeats[places] = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
         return repeats
+
+
+def _word_codes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each word. Nearly all fit two 64-bit numbers, which are read without a loop."""
+    eight_bytes_at = np.ndarray(len(text) + 9, "<u8", text + bytes(16), strides=(1,))
+    masks, sizes = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64), ends - starts
+    head, rest = (eight_bytes_at[starts + skip] & masks[np.clip(sizes - skip, 0, 8)] for skip in (0, 8))
+    longer = np.flatnonzero(sizes > 16)
+    spans = zip(starts[longer].tolist(), ends[longer].tolist())
+    rest[longer] = [xxhash.xxh64_intdigest(text[start:end]) for start, end in spans]
+    return scramble(scramble(scramble(sizes) + head) + rest).astype(np.uint32)
