@@ -20,7 +20,7 @@ from tallybook.jobs.housekeeping import merge_recent_writes
 from tallybook.operators import rollup
 from tallybook.periods import Period
 from tallybook.sources.scratch import materialize, scratch_scope
-from tallybook.sources.skipping import may_match
+from tallybook.sources.skipping import Listing
 from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import Snapshot, Warehouse
 
@@ -151,8 +151,8 @@ def _mend(warehouse: Warehouse, choose: Callable[[Snapshot, DataFrame], DataFram
 
 def _recompute(base: Snapshot, events: DataFrame, cells: DataFrame, at: datetime) -> DataFrame:
     """Only the days, and if they are few the customers, of ``cells`` are read."""
-    places = rollup.places_of(cells)
-    fresh = rollup.recompute_cells(events.where(may_match(places, events.columns)), cells)
+    places = Listing(rollup.places_of(cells))
+    fresh = rollup.recompute_cells(places.narrow(events), cells)
     return rollup.replace_cells(fresh, base.lookup(USAGE_HOURLY, cells, places), at)
 
 

@@ -8,7 +8,7 @@ from tallybook.functions.times import hour_of
 from tallybook.operators.groups import first_per_key
 from tallybook.operators.rollup import places_of
 from tallybook.sources.scratch import materialize
-from tallybook.sources.skipping import may_match
+from tallybook.sources.skipping import Listing
 from tallybook.sources.tables import EVENT_IDS
 
 ARRIVAL_ORDER = ("received_at", "request_id", "event_no")
@@ -27,7 +27,7 @@ def stored_among(stored: DataFrame, ids: DataFrame) -> DataFrame:
 def locate(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """The rows of the index ``stored_ids`` for ``ids``. A few ids read only their own pages of it."""
     hashes = ids.selectExpr(f"{EVENT_IDS.derived['id_hash'].expression} as id_hash")
-    return stored_among(stored_ids.where(may_match(hashes, stored_ids.columns)), ids)
+    return stored_among(Listing(hashes).narrow(stored_ids), ids)
 
 
 def not_stored(events: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def not_stored(events: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def fetch(ids: DataFrame, stored_ids: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored events with the materialized ``ids``. Only their days and customers are read."""
     found = materialize(locate(ids, stored_ids))
-    return stored_among(stored.where(may_match(places_of(found, "occurred_at"), stored.columns)), found)
+    return stored_among(Listing(places_of(found, "occurred_at")).narrow(stored), found)
 
 
 def look_up(ids: DataFrame, stored_ids: DataFrame, stored: DataFrame) -> DataFrame:

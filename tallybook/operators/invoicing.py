@@ -20,7 +20,7 @@ from tallybook.operators.groups import before_row
 from tallybook.operators.rollup import METER_MONTH, with_usage_period
 from tallybook.periods import Close
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.skipping import may_match
+from tallybook.sources.skipping import Listing
 
 
 def invoice_id(period: Column, customer_id: Column) -> Column:
@@ -35,7 +35,7 @@ def events_for_close(events: DataFrame, close: Close) -> DataFrame:
     """
     is_old = F.col("usage_month") < close.period.first_day
     late = events.where(is_old & received_after(close.previous_cutoff) & covered_by(close))
-    is_beside_late = may_match(late.select("usage_month", "customer_id"), events.columns)
+    is_beside_late = Listing(late.select("usage_month", "customer_id")).may_match(events.columns)
     return events.where(used_in(close.period) | is_beside_late)
 
 

@@ -13,11 +13,12 @@ from tallybook.functions.cutoffs import used_in
 from tallybook.functions.money import total
 from tallybook.functions.times import day_of, hour_of, instant, month_of, period_text
 from tallybook.periods import Period
-from tallybook.sources.skipping import may_match
+from tallybook.sources.skipping import Listing
 
 CELL = ["customer_id", "meter", "hour_start"]
 METER_DAY = ["customer_id", "meter", "usage_day"]
 METER_MONTH = ["customer_id", "meter", "usage_month"]
+_STORED = ("quantity", "events", "updated_at")
 
 # A pass looks this far behind the previous one, for events that were stamped before that pass but
 # became readable only after it.
@@ -67,7 +68,7 @@ def days_with_new_events(cells: DataFrame, new_events: DataFrame) -> DataFrame:
     added = daily_totals(new_events).selectExpr(
         *METER_DAY, "events as new_events", "quantity as new_quantity"
     )
-    nearby = cells.where(may_match(places_of(new_events, "occurred_at"), cells.columns))
+    nearby = Listing(places_of(new_events, "occurred_at")).narrow(cells)
     return added.join(daily_from_hourly(nearby).select(*METER_DAY, "quantity"), METER_DAY)
 
 
@@ -104,13 +105,24 @@ def recompute_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
 
 def replace_cells(fresh: DataFrame, stored: DataFrame, at: datetime) -> DataFrame:
     """The rows to upsert so that the stored cells become the ``fresh`` ones."""
-    return _updates(_beside_stored(fresh, stored), at)
+    return _updates(fresh.join(_as_old(stored), CELL, "left"), at)
 
 
-def add_to_cells(gains: DataFrame, stored: DataFrame, at: datetime) -> DataFrame:
-    """The rows to upsert so that the stored cells grow by the ``hourly_cells`` of new events."""
+def add_to_cells(events: DataFrame, written: DataFrame, at: datetime) -> DataFrame:
+    """The rows to upsert so that the stored cells grow by new ``events``.
+
+    ``written`` holds those cells with their ``write_no``, superseded rows too. One aggregate both picks each
+    cell's newest row and sums its new events, so a micro-batch takes a single shuffle.
+    """
+    gains = _with_hour(events).select(*CELL, "quantity")
+    newest = [F.max_by(f"old_{name}", "write_no").alias(f"old_{name}") for name in _STORED]
+    cells = (
+        gains.unionByName(_as_old(written, "write_no"), allowMissingColumns=True)
+        .groupBy(CELL)
+        .agg(total("quantity").alias("quantity"), F.count("quantity").alias("events"), *newest)
+    )
     sums = {name: F.expr(f"{name} + coalesce(old_{name}, 0)") for name in ("quantity", "events")}
-    return _updates(_beside_stored(gains, stored).withColumns(sums), at)
+    return _updates(cells.where("events > 0").withColumns(sums), at)
 
 
 def compare_with_events(cells: DataFrame, events: DataFrame) -> DataFrame:
@@ -156,9 +168,8 @@ def with_usage_period(rows: DataFrame) -> DataFrame:
     return shown.withColumnRenamed("usage_month", "usage_period")
 
 
-def _beside_stored(cells: DataFrame, stored: DataFrame) -> DataFrame:
-    old = (f"{name} as old_{name}" for name in ("quantity", "events", "updated_at"))
-    return cells.join(stored.selectExpr(*CELL, *old), CELL, "left")
+def _as_old(stored: DataFrame, *more: str) -> DataFrame:
+    return stored.selectExpr(*CELL, *more, *(f"{name} as old_{name}" for name in _STORED))
 
 
 def _updates(paired: DataFrame, at: datetime) -> DataFrame:

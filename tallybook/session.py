@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A job is many short plans, and a stream repeats them. These cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.limit.initialNumPartitions": "16",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

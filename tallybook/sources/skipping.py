@@ -4,7 +4,6 @@ A join cannot skip anything by itself, so the values that it will look for are l
 """
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +12,32 @@ from pyspark.sql import functions as F
 MAX_LISTED = 5000
 
 
-def may_match(keys: DataFrame, columns: Iterable[str]) -> Column:
-    """For a table with ``columns``: true at least for the rows that equal a row of ``keys`` in all of its.
+class Listing:
+    """The values in each column of ``keys`` that has few enough. The keys hold no nulls.
 
-    ``keys`` hold no nulls. Their values travel as text, because a producer's clock may name a year that
-    Python cannot hand back to Spark as a date.
+    Values travel as text, because a producer's clock may name a year that Python cannot hand back to Spark
+    as a date.
     """
-    texts = keys.select(*(F.col(name).cast("string") for name in keys.columns))
-    rows = texts.take(MAX_LISTED + 1)
-    listed = {name: {row[name] for row in rows} for name in keys.columns}
-    if len(rows) > MAX_LISTED:
-        for name in (name for name, values in listed.items() if len(values) <= MAX_LISTED):
-            listed[name] = {value for (value,) in texts.select(name).distinct().take(MAX_LISTED + 1)}
-    few = {name: kind for name, kind in keys.dtypes if len(listed[name]) <= MAX_LISTED}
-    tests = {name: _among(listed[name], kind) for name, kind in few.items()}
-    filters = [F.expr(f"{name} {test}") for name, test in tests.items()]
-    if "usage_month" in tests and "filed_month" in columns:
-        filters.append(F.expr(f"filed_month is null or filed_month {tests['usage_month']}"))
-    return reduce(lambda both, next_one: both & next_one, filters, F.lit(True))
+
+    def __init__(self, keys: DataFrame):
+        texts = keys.select(*(F.col(name).cast("string") for name in keys.columns))
+        rows, self._tests = texts.take(MAX_LISTED + 1), {}
+        for name, kind in keys.dtypes:
+            values = {row[name] for row in rows}
+            if len(values) <= MAX_LISTED < len(rows):
+                values = {value for (value,) in texts.select(name).distinct().take(MAX_LISTED + 1)}
+            if len(values) <= MAX_LISTED:
+                self._tests[name] = _among(values, kind)
+
+    def may_match(self, columns: Iterable[str]) -> Column:
+        """For a table with ``columns``: true at least for every row that matches one of the keys."""
+        filters = [f"{name} {test}" for name, test in self._tests.items()]
+        if "usage_month" in self._tests and "filed_month" in columns:
+            filters.append(f"(filed_month is null or filed_month {self._tests['usage_month']})")
+        return F.expr(" and ".join(filters) or "true")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.may_match(rows.columns))
 
 
 def _among(values: set[str], kind: str) -> str:

@@ -32,7 +32,7 @@ from tallybook.periods import Calendar
 from tallybook.sources.files import Files
 from tallybook.sources.literal import literal_frame
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.skipping import may_match
+from tallybook.sources.skipping import Listing
 from tallybook.sources.tables import BILLING_PERIODS, INPUT_TABLES, Table, ddl
 from tallybook.threads import side_by_side
 
@@ -58,9 +58,9 @@ class Snapshot:
         """
         return self._current(table, lambda rows: rows if where is None else rows.where(where))
 
-    def lookup(self, table: Table, keys: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    def lookup(self, table: Table, keys: DataFrame, places: Listing | None = None) -> DataFrame:
         """The rows that match a row of ``keys``. Files are skipped by ``places``, by default by the keys."""
-        wanted = may_match(keys if places is None else places, table.stored_columns)
+        wanted = (places or Listing(keys)).may_match(table.stored_columns)
         return self._current(table, lambda rows: rows.where(wanted).join(keys, keys.columns, "left_semi"))
 
     def position(self, table: Table) -> int:

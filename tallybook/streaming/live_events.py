@@ -11,6 +11,7 @@ from tallybook.operators.first_write import ARRIVAL_ORDER
 from tallybook.operators.groups import first_per_key
 from tallybook.operators.requests import check_requests, deliveries
 from tallybook.sources.scratch import materialize
+from tallybook.sources.skipping import Listing
 from tallybook.sources.tables import LIVE_EVENTS, Table
 from tallybook.sources.warehouse import Snapshot, Warehouse
 from tallybook.streaming import runner
@@ -42,7 +43,7 @@ def start_live_events(
         earliest, latest = F.col("received_at") - horizon, F.col("received_at") + horizon
         day_numbers = F.sequence(F.unix_date(day_of(earliest)), F.unix_date(day_of(latest)))
         days = firsts.select(F.explode(F.transform(day_numbers, F.date_from_unix_date)).alias("received_day"))
-        passed = tables.lookup(LIVE_EVENTS, firsts.select("event_id"), days)
+        passed = tables.lookup(LIVE_EVENTS, firsts.select("event_id"), Listing(days))
         copies = passed.selectExpr("event_id as copy_id", "received_at as copy_received_at")
         is_resend = F.expr("event_id = copy_id") & F.col("copy_received_at").between(earliest, latest)
         return firsts.join(copies, is_resend, "left_anti")

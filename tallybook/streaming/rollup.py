@@ -15,7 +15,7 @@ from tallybook.errors import CheckFailed
 from tallybook.functions.times import instant, utc_now
 from tallybook.jobs.rollup import COVERAGE_MARK
 from tallybook.operators.rollup import add_to_cells, hourly_cells, places_of
-from tallybook.sources.skipping import may_match
+from tallybook.sources.skipping import Listing
 from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import Changes, Snapshot, Warehouse, read_folders
 from tallybook.streaming import runner
@@ -54,10 +54,11 @@ def commit_waits(warehouse: Warehouse) -> DataFrame:
 
 
 def _cell_changes(events: DataFrame, tables: Snapshot) -> Changes:
-    gains, now = hourly_cells(events), utc_now()
-    if not tables.folders_of(USAGE_HOURLY):
-        return {USAGE_HOURLY: gains.withColumn("updated_at", instant(now))}
+    folders = tables.folders_of(USAGE_HOURLY)
+    if not folders:
+        return {USAGE_HOURLY: hourly_cells(events).withColumn("updated_at", instant(utc_now()))}
     if not tables.marks.get(COVERAGE_MARK):
         raise CheckFailed("hourly usage covers only some events; run a whole pass or a rebuild first")
-    nearby = tables.read(USAGE_HOURLY, may_match(places_of(events, "occurred_at"), USAGE_HOURLY.columns))
-    return {USAGE_HOURLY: add_to_cells(gains, nearby, now)}
+    written = read_folders(tables.spark, USAGE_HOURLY, folders)
+    nearby = Listing(places_of(events, "occurred_at")).narrow(written)
+    return {USAGE_HOURLY: add_to_cells(events, nearby, utc_now())}

@@ -9,7 +9,7 @@ from tallybook.jobs.rollup import customer_cells, rebuild
 from tallybook.operators import first_write, rollup
 from tallybook.periods import Period
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.skipping import MAX_LISTED, may_match
+from tallybook.sources.skipping import MAX_LISTED, Listing
 from tallybook.sources.tables import EVENT_IDS, INGEST_REQUESTS, USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import working_copy
 from tests.builders import event, frame, request, sent_event, tuples
@@ -64,7 +64,7 @@ def test_a_point_read_skips_most_of_the_store(spark, large):
 @pytest.mark.parametrize("table", [USAGE_EVENTS, USAGE_HOURLY], ids=lambda table: table.name)
 def test_one_new_event_reads_one_day(spark, large, table):
     places = rollup.places_of(frame(spark, USAGE_EVENTS, [event(1, customer="c5")]), "occurred_at")
-    assert 0 < share_scanned(large.read(table, may_match(places, table.stored_columns))) <= 2 / 60
+    assert 0 < share_scanned(large.read(table, Listing(places).may_match(table.stored_columns))) <= 2 / 60
 
 
 def test_a_customers_month_skips_the_other_months(large):
@@ -85,6 +85,6 @@ def test_skipping_never_loses_a_match(spark, count):
     names = ["it's", "back\\slash", "${env:HOME}", "é\n", "", *map(str, range(MAX_LISTED + 10))]
     rows = literal_frame(spark, [(name, no % 2) for no, name in enumerate(names)], "name string, odd bigint")
     keys = rows.limit(count)
-    kept = rows.where(may_match(keys, rows.columns))
+    kept = Listing(keys).narrow(rows)
     assert keys.exceptAll(kept).isEmpty()
     assert count > MAX_LISTED or kept.count() == count
