@@ -79,7 +79,8 @@ def standard_rules(measures: Mapping[str, Column] | None = None) -> list[Rule]:
         *base_rules(measures),
         Rule("symbols", 10 * measures["n_symbols"] > n_words),
         Rule("word_length", ~F.try_divide(measures["word_chars"], n_words).between(2, 15)),
-        Rule("duplicate_lines", 100 * measures["n_dup_lines"] > 30 * n_lines),
+        # One repeated line, such as a title that is also the footer, says nothing even of a short text.
+        Rule("duplicate_lines", bind(measures["n_dup_lines"], lambda n: (n > 1) & (100 * n > 30 * n_lines))),
         Rule("shouting", 2 * capitalised > n_words),
         Rule("few_letters", 100 * letterless > 40 * n_words),
     ]

@@ -40,7 +40,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     own = words(prose(1, 60))
     # Deliberately corrupted texts, made up for the test.
     texts = {
-        None: " ".join(own),
+        None: f"Title\n{' '.join(own)}\nTitle",
         "too_short": "Only four words here.",
         "repeated_phrases": " ".join(own[:10] * 3),
         "symbols": " ".join(f"{word}#" for word in own),
