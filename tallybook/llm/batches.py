@@ -43,10 +43,13 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A seeded permutation of the 64-bit integers. The constants are those of the SplitMix64 generator."""
-    mixed = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed = values.astype(np.uint64)
+    mixed += (seed + 1) * 0x9E3779B97F4A7C15 % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def sequence_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -90,19 +93,23 @@ class Words:
         """The mean of one value per word, and 0 for a text without words."""
         return np.bincount(self.owners, values, len(self.counts)) / np.maximum(self.counts, 1)
 
-    def starts_sequence(self, length: int) -> np.ndarray:
-        """Per word: its text holds ``length`` words from here on."""
-        return np.arange(len(self.codes)) + length <= self.bounds[self.owners + 1]
+    def first_occurrences(self, hashes: np.ndarray, length: int) -> np.ndarray:
+        """Per word: where its text first has the ``length`` words from here on, given their ``hashes``."""
+        firsts = np.arange(len(self.codes))
+        places = ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
+        keys = hashes[places] + self.owners[places].view(np.uint64)
+        # Sorting bare values is quick. It leaves only the few that may repeat to be sorted with their places.
+        ordered, may_repeat = np.sort(keys), np.zeros(1 << 20, bool)
+        may_repeat[ordered[1:][ordered[1:] == ordered[:-1]] >> 44] = True
+        few = may_repeat[keys >> 44]
+        _, earliest, group = np.unique(keys[few], return_index=True, return_inverse=True)
+        firsts[places[few]] = places[few][earliest[group]]
+        return firsts
 
     def starts_repeat(self, length: int) -> np.ndarray:
         """Per word: the ``length`` words from here on also stand earlier in the same text."""
-        repeats = self.starts_sequence(length)
-        places = np.flatnonzero(repeats)
-        hashes = sequence_hashes(self.codes, length)[places] + self.owners[places].astype(np.uint64)
-        # Values are numbered as they first appear, so only a new one raises the greatest number so far.
-        numbers = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        repeats[places] = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
-        return repeats
+        firsts = self.first_occurrences(sequence_hashes(self.codes, length), length)
+        return firsts < np.arange(len(firsts))
 
 
 def _word_codes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

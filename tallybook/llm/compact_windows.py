@@ -38,8 +38,8 @@ class PassageSearch:
     shared_hashes: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.shingle_words <= self.min_words < 1 << REACH_BITS:
-            raise ValueError(f"a passage must hold a shingle and be under {1 << REACH_BITS} words")
+        if not 1 <= self.shingle_words < self.min_words < 1 << REACH_BITS:
+            raise ValueError(f"a passage must be longer than a shingle and under {1 << REACH_BITS} words")
         if not 1 <= self.shared_hashes <= self.n_hashes:
             raise ValueError("shared_hashes must be from 1 to n_hashes")
 

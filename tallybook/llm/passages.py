@@ -4,9 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallybook.llm.batches import Words, offsets_of, runs, sequence_hashes, text_parts
+from tallybook.llm.batches import Words, offsets_of, ranges, runs, sequence_hashes, text_parts
 from tallybook.llm.compact_windows import PassageSearch
 
 # Passages that differ are compared in arrays of this many at a time.
@@ -42,36 +43,63 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
     the ``last`` of them start. One without is a suspect passage that matched no source, with its hash.
     """
     for docs, words in _with_words(batches):
-        hashes = sequence_hashes(words.codes, search.min_words).view(np.int64)
-        is_new = ~words.starts_repeat(search.min_words)
-        findings = []
-        for row, key in enumerate(docs["key"].to_pylist()):
-            own = slice(words.bounds[row], words.bounds[row + 1])
-            found = _findings(words.codes[own], is_new[own], docs["candidates"][row], search)
-            findings += [
-                dict(key=key, first=first, last=last, source=source, passage=hashes[own.start + first])
-                for first, last, source in found
-            ]
-        yield pa.RecordBatch.from_pylist(findings, FINDING)
+        hashes = sequence_hashes(words.codes, search.min_words)
+        candidates = docs["candidates"].flatten()
+        first, last = (candidates.field(name).to_numpy() for name in ("first", "last"))
+        starts, sizes = words.bounds[pc.list_parent_indices(docs["candidates"])] + first, last - first + 1
+        has_source = candidates.field("source").is_valid().to_numpy(zero_copy_only=False)
+
+        # The words of all candidates lie end to end, and those of their sources in the same way.
+        lengths = (sizes + search.min_words - 1) * has_source
+        places, offsets = ranges(starts, lengths), offsets_of(lengths)
+        others = candidates.field("codes").flatten().to_numpy().view(np.uint32)
+        compared = ranges(offsets[:-1], sizes * has_source)
+        matches = matching_passages(words.codes[places], others, compared, search)
+        begins, ends = runs(matches)
+        sources = candidates.field("source").take(np.searchsorted(offsets, begins, "right") - 1)
+        yield _findings(docs["key"], words, hashes, places[begins], places[ends - 1], sources)
+
+        suspect = np.zeros(len(words.codes), bool)
+        suspect[ranges(starts, sizes * ~has_source)] = True
+        suspect[places[matches]] = False
+        is_new = words.first_occurrences(hashes, search.min_words) == np.arange(len(suspect))
+        unmatched = np.flatnonzero(suspect & is_new)
+        yield _findings(docs["key"], words, hashes, unmatched, unmatched, pa.nulls(len(unmatched), SOURCE))
 
 
 def cut(texts: pa.Array, marks: pa.Array, min_words: int) -> Iterator[pa.Array]:
-    """Remove the passages marked ``is_copy`` from each text that has marks."""
+    """Remove the passages marked ``is_copy`` from each text. A null text gives null."""
     for part in text_parts(texts):
-        rows = zip(texts[part].to_pylist(), marks[part].to_pylist())
-        yield pa.array([_cut_text(text, own, min_words) if own else None for text, own in rows], CUT)
-
-
-def matching_passages(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """For two equally long runs of word codes, whether the passages that start at each word match.
+        own_texts, own_marks = texts[part].to_pylist(), marks[part].flatten()
+        words = Words.of([text or b"" for text in own_texts])
+        firsts = words.first_occurrences(sequence_hashes(words.codes, min_words), min_words)
+        first, last, is_copy = (np.array(own_marks.field(name)) for name in ("first", "last", "is_copy"))
+        starts, sizes = words.bounds[pc.list_parent_indices(marks[part])] + first, last - first + 1
+        repeated, removed = (_covered(firsts, ranges(starts, n), min_words) for n in (sizes, sizes * is_copy))
+        n_repeated, n_removed = (np.diff(offsets_of(flags)[words.bounds]) for flags in (repeated, removed))
+        results, offset = [], 0
+        for row, text in enumerate(own_texts):
+            own, left, spans = slice(*words.bounds[row : row + 2]), text, []
+            if n_removed[row]:
+                edges = words.starts[own] - offset, words.ends[own] - offset
+                left, spans = _without(text, *edges, removed[own])
+            results.append(None if text is None else (left, n_repeated[row], n_removed[row], spans))
+            offset += len(text or b"") + 1
+        yield pa.array(results, CUT)
+
+
+def matching_passages(
+    own: np.ndarray, other: np.ndarray, starts: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Per place in two equally long runs of word codes: it is one of ``starts``, and its passages match.
 
     They must be similar enough and meet at both ends: the first shingle of one is in the other, and so is
     the last. Else a match would reach a few words beyond the repeated text on either side.
     """
     a, b = (sequence_hashes(codes, search.shingle_words) for codes in (own, other))
-    n_unequal = offsets_of(a != b)
-    matches = n_unequal[search.span :] == n_unequal[: -search.span]
-    unequal = np.flatnonzero(~matches)
+    matches, n_unequal = np.zeros(len(own), bool), offsets_of(a != b)
+    matches[starts] = n_unequal[starts + search.span] == n_unequal[starts]
+    unequal = starts[~matches[starts]]
     for start in range(0, len(unequal), COMPARE_STEP):
         some = unequal[start : start + COMPARE_STEP]
         of_a, of_b = (sliding_window_view(shingles, search.span)[some] for shingles in (a, b))
@@ -84,47 +112,32 @@ def matching_passages(own: np.ndarray, other: np.ndarray, search: PassageSearch)
 
 
 def _findings(
-    codes: np.ndarray, is_new: np.ndarray, candidates: pa.ListScalar, search: PassageSearch
-) -> Iterator[tuple[int, int, dict | None]]:
-    suspect, matched = np.zeros((2, len(codes)), bool)
-    for candidate in candidates:
-        first, last, source = (candidate[name].as_py() for name in ("first", "last", "source"))
-        if source is None:
-            suspect[first : last + 1] = True
-            continue
-        other = candidate["codes"].values.to_numpy().view(np.uint32)
-        matches = matching_passages(codes[first : last + search.min_words], other, search)
-        matched[first : last + 1] |= matches
-        yield from ((first + start, first + end - 1, source) for start, end in zip(*runs(matches)))
-    yield from ((start, start, None) for start in np.flatnonzero(suspect & is_new & ~matched).tolist())
-
-
-def _cut_text(text: bytes, marks: list[dict], min_words: int) -> dict:
-    words = Words.of([text])
-    hashes = sequence_hashes(words.codes, min_words)
-    removed = _covered(hashes, [mark for mark in marks if mark["is_copy"]], min_words)
-    first_words, end_words = runs(removed)
-    starts, ends = words.starts[first_words], words.ends[end_words - 1]
-    resumes = np.append(words.starts, len(text))[end_words]
-    code_points = offsets_of(words.data & 0xC0 != 0x80)
-    return {
-        "text": b"".join(text[start:end] for start, end in zip([0, *resumes], [*starts, len(text)])),
-        "n_repeated_words": _covered(hashes, marks, min_words).sum(),
-        "n_removed_words": removed.sum(),
-        "removed_spans": list(zip(code_points[starts].tolist(), code_points[ends].tolist())),
-    }
-
-
-def _covered(hashes: np.ndarray, marks: list[dict], min_words: int) -> np.ndarray:
-    """Per word: it is in a marked passage, or in one of the same text that equals a marked one."""
-    marked = np.zeros(len(hashes), bool)
-    for mark in marks:
-        marked[mark["first"] : mark["last"] + 1] = True
-    marked[~marked] = np.isin(hashes[~marked], hashes[marked])
-    n_before = offsets_of(np.pad(marked, min_words - 1))
+    keys: pa.Array, words: Words, hashes: np.ndarray, first: np.ndarray, last: np.ndarray, sources: pa.Array
+) -> pa.RecordBatch:
+    owners = words.owners[first]
+    base, passage = words.bounds[owners], hashes[first].view(np.int64)
+    columns = [keys.take(owners).cast(KEY), first - base, last - base, sources.cast(SOURCE), passage]
+    return pa.record_batch(columns, schema=FINDING)
+
+
+def _covered(first_occurrences: np.ndarray, starts: np.ndarray, min_words: int) -> np.ndarray:
+    """Per word: it is in a passage at one of ``starts``, or in an equal passage of the same text."""
+    marked = np.zeros(len(first_occurrences), bool)
+    marked[first_occurrences[starts]] = True
+    n_before = offsets_of(np.pad(marked[first_occurrences], (min_words - 1, 0)))
     return n_before[min_words:] > n_before[:-min_words]
 
 
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray) -> tuple[bytes, list]:
+    """The text without the ``removed`` words and the blanks after them, and their spans in code points."""
+    first_words, end_words = runs(removed)
+    cuts, resumes = starts[first_words], np.append(starts, len(text))[end_words]
+    left = b"".join(text[start:end] for start, end in zip([0, *resumes], [*cuts, len(text)]))
+    continuation_bytes = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
+    spans = np.column_stack([cuts, ends[end_words - 1]])
+    return left, list(map(tuple, (spans - np.searchsorted(continuation_bytes, spans)).tolist()))
+
+
 def _n_distinct(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

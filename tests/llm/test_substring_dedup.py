@@ -47,8 +47,8 @@ def test_passages_match_by_the_similarity_of_their_shingles():
     own = np.arange(50, dtype=np.uint32)
     one_edit, two_edits, at_the_edge = (np.where(np.isin(own, at), 99, own) for at in ([20], [15, 30], [0]))
     others = (own, one_edit, two_edits, at_the_edge)
-    matches = [matching_passages(own, other, PassageSearch()) for other in others]
-    assert [match.tolist() for match in matches] == [[True], [True], [False], [False]]
+    matches = [matching_passages(own, other, np.array([0]), PassageSearch())[0] for other in others]
+    assert matches == [True, True, False, False]
 
 
 @pytest.mark.parametrize("hot_sample_share", [0.0, 1.0])
