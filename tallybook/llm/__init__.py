@@ -3,6 +3,7 @@
 Documents are rows with an integer ``doc_id`` and a string ``text``. Unless its docstring says otherwise,
 an operator reads a null text as an empty one, returns one row per input row, repeated rows included, and
 passes the caller's other columns through. A result column replaces an input column of the same name.
+Texts are processed whole, however long they are.
 """
 
 import sys

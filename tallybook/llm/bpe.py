@@ -67,8 +67,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole ``text``, without truncation, padding or added markers.
 
-    A null or empty text has no tokens. The spelling of a special token within a text becomes that token.
-    Of pairs with the same rank the leftmost merges first.
+    A null or empty text has no tokens. The spelling of a special token within a text becomes that token. Of
+    pairs with the same rank the leftmost merges first. Repeated rows each get their result, an empty table
+    stays empty, and result columns replace their namesakes.
     """
 
     @F.arrow_udf("array<int>")

@@ -26,6 +26,7 @@ def find_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
 
     Of equal texts the row with the most code points stays, then the one with the smallest ``doc_id``, nulls
     last. Exactly one row of a group is kept, also where rows repeat. Null, empty and blank texts are equal.
+    An empty table stays empty, and result columns replace their namesakes.
     """
     carried = Carried(docs, leave_out=("text",))
     return carried.restore(_verdicts(carried, prefix_chars), "keep_id", "group_size", "kept")

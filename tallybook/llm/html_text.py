@@ -31,8 +31,9 @@ TABLE_STRUCTURE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     """Add ``text``, the article of the whole ``html``, with one block per line.
 
-    It is empty for a null or empty page and for one without content. Broken markup is read as far as it
-    goes, and text without any markup is one block.
+    It is empty for a null or empty page and for one without content. Broken markup is read as far as it goes,
+    and text without any markup is one block. Repeated rows each get their result, an empty table stays empty,
+    and result columns replace their namesakes.
     """
 
     @F.arrow_udf("string")

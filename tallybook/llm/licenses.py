@@ -71,8 +71,9 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex, min_score: float = MIN_S
     """Add ``n_words`` and ``licenses``, every match in the whole text, by template and place.
 
     A match has the ``template`` number, its ``label``, the ``start`` word, counted from 0, and a ``score``:
-    the IDF-weighted share of the template's words that stand there. Matches may overlap. Case (A-Z) and
-    ASCII punctuation are ignored. A null or empty text has no words and no matches.
+    the IDF-weighted share of the template's words that stand there. Matches may overlap. Case (A-Z) and ASCII
+    punctuation are ignored. A null or empty text has no words and no matches. Repeated rows each get their
+    result, an empty table stays empty, and result columns replace their namesakes.
     """
 
     def scan(words: Column) -> Column:

@@ -55,7 +55,7 @@ def plan_mixture(
 
     Documents without a source form a source of their own. Null and empty texts have the size 0, and a source
     with no weight or no words gets nothing. Rows with the same id and text are taken or left together. A
-    source misses its target by at most half of one such draw.
+    source misses its target by at most half of one such draw. An empty table gives an empty mix.
     """
     _require_non_negative(budget_share, max_epochs)
     sizes = materialize(_drawn(Carried(docs), seed).select("origin", "size", "draw"))
@@ -73,7 +73,10 @@ class Mixture:
         self.sources, self._seed = sources, seed
 
     def allot(self, docs: DataFrame) -> DataFrame:
-        """Add ``size``, ``source_size``, ``target``, ``repeats`` and ``taken`` (words, with repeats)."""
+        """Add ``size``, ``source_size``, ``target``, ``repeats`` and ``taken`` (words, with repeats).
+
+        They replace their namesakes. A row of a source that the plan does not know is not taken.
+        """
         carried = Carried(docs)
         rows = self._with_repeats(carried).withColumn("taken", F.col("repeats") * F.col("size"))
         return carried.restore(rows, "size", "source_size", "target", "repeats", "taken")

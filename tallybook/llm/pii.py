@@ -199,7 +199,8 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
 
     Everything else stays as it is: a value that fails validation, such as a number with a wrong check digit
     or a day that does not exist, and the letters beyond Latin-1 in an address. A null text stays null, with
-    nothing found.
+    nothing found. Repeated rows each get their result, an empty table stays empty, and result columns replace
+    their namesakes.
     """
     return _rewrite(docs, secret, formats, inverse=False)
 

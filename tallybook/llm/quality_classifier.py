@@ -69,7 +69,8 @@ def fit_quality_model(
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``quality_score``, the probability that the whole text is good, and ``kept`` from ``threshold`` on.
 
-    A text without words, or a null one, scores 0. This is a map without a shuffle.
+    A text without words, or a null one, scores 0. This is a map without a shuffle. Repeated rows each get
+    their result, an empty table stays empty, and result columns replace their namesakes.
     """
     weights, intercept = model.weights, model.intercept
 

@@ -122,6 +122,8 @@ def apply_cascade(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     """Add ``rejected_by``, the first rule of the cascade that a row breaks or null, and ``kept``.
 
     ``kept`` does not depend on the order. Under the standard rules, null and empty texts are too short.
+    Repeated rows each get their result, an empty table stays empty, and result columns replace their
+    namesakes.
     """
     rejections = [F.when(step.rule.broken, step.rule.name) for step in cascade]
     judged = docs.withColumn("rejected_by", F.coalesce(*rejections, F.lit(None).cast("string")))

@@ -44,7 +44,8 @@ def find_near_duplicates(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and no link is missed. A component's id is
     its smallest ``doc_id``, null only if it has no other. Exactly one row with that id is kept, also where
-    rows repeat. Texts without words, null ones too, have the fingerprint 0 and link like any other.
+    rows repeat. Texts without words, null ones too, have the fingerprint 0 and link like any other. An empty
+    table stays empty, and result columns replace their namesakes.
     """
     carried = Carried(docs, leave_out=("text",))
     verdicts = _verdicts(carried, shingle_words, max_distance).withColumnsRenamed(

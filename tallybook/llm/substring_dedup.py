@@ -46,7 +46,7 @@ def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
     Texts that are null, empty or shorter than a passage stay as they are, and so does repetition within one
     text alone. A whole copy is left empty. Rows with the same id and text count as one document, and each
-    gets its result.
+    gets its result. An empty table stays empty, and result columns replace their namesakes.
     """
     carried = Carried(docs, leave_out=("doc_id", "text"))
     rows = carried.beside(key=row_key(), text=F.col("text"))
