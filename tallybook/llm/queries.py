@@ -45,9 +45,8 @@ def token_digests() -> list[Column]:
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
-    vocabulary = production_vocabulary()
-    tokens = bpe.encode(read_table(spark, location), vocabulary)
-    return bpe.decode(tokens, vocabulary).select("doc_id", *token_digests())
+    tokens = bpe.round_trip(read_table(spark, location), production_vocabulary())
+    return tokens.select("doc_id", *token_digests())
 
 
 def license_scan(spark: SparkSession, location: str) -> DataFrame:
