@@ -4,8 +4,8 @@
 for strings and reads long numbers through a double. It is used only for bodies whose shape rules
 all of that out, which is nearly all of them. The rest take a slower way through the variant type,
 which keeps JSON's own types. Both ways end in the same field rules, and give the same verdicts:
-an object that repeats a key is ambiguous, so its body is not well formed. Neither is one that nests
-about a thousand levels deep, a limit that the JSON standard leaves to the reader.
+an object that repeats a key is ambiguous, so its body is not well formed. No verdict depends on
+how long a number is or how deeply a value nests.
 """
 
 from collections.abc import Callable
@@ -47,6 +47,11 @@ _EVENT_TEXTS = ", ".join(f"{name} string" for name in ("shape_fault", *EVENT_FIE
 _ANY_SPELLING_OF_QUANTITY = "".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in "quantity")
 _PLAIN_QUANTITY = r"(?:0|[1-9][0-9]{0,13})(?:\.[0-9]{1,6})?"
 
+# Any string. One that never ends runs to the end of the text, so that it is read only once.
+_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+# The parser refuses values that nest a thousand levels deep, so those are cut into layers of this many.
+_LAYER_DEPTH = 100
+
 
 def event_texts(body: Column, is_batch: Column) -> Column:
     """The events that a body offers, or null if the body is not well formed.
@@ -166,16 +171,56 @@ def _one_json_value(body: Column) -> Column:
     """
     seal = F.xxhash64(body).cast("string")
     quoted = _quote_quantities(body, _ANY_SPELLING_OF_QUANTITY)
-    shortened = F.regexp_replace(quoted, r'("(?:[^"\\]++|\\.)*+")|([0-9]{20})[0-9]++', "$1$2")
-    sealed = F.try_parse_json(F.concat(F.lit("["), shortened, F.lit(","), seal, F.lit("]")))
+    shortened = F.regexp_replace(quoted, rf"({_ANY_STRING})|([0-9]{{20}})[0-9]++", "$1$2")
+    open_pair = F.concat(F.lit("["), shortened, F.lit(","), seal)
+
+    def parsed(open_array: Column) -> Column:
+        return F.try_parse_json(F.concat(open_array, F.lit("]")))
 
     def unsealed(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "string") == seal
         return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
+    sealed = _given(open_pair, lambda text: F.coalesce(parsed(text), parsed(_in_layers(text))))
     return _given(sealed, unsealed)
 
 
+def _in_layers(open_array: Column) -> Column:
+    """The text of an unclosed JSON array, rewritten to nest less deeply and to be just as valid.
+
+    Each container that starts a layer moves to the end of the array and leaves ``[]`` in its place. A
+    bracket's depth follows from its place among all brackets and its place among those of its own kind.
+    """
+    pieces = F.regexp_extract_all(open_array, F.lit(rf'[\[\]{{}}](?:{_ANY_STRING}|[^\[\]{{}}"]++)*+'), 0)
+
+    def part(depth: Column, place: Column, text: Column) -> Column:
+        layer = F.floor(F.greatest(depth, F.lit(0)) / _LAYER_DEPTH)
+        return F.struct(layer.alias("layer"), place.alias("place"), text.alias("text"))
+
+    def at_border(depth: Column, mark: str, text: Column) -> Column:
+        return F.concat(F.when((depth > 0) & (depth % _LAYER_DEPTH == 0), mark).otherwise(""), text)
+
+    def opening(piece: Column, n_opened: Column) -> Column:
+        depth = 2 * n_opened - piece["at"]
+        return part(depth, 2 * piece["at"], at_border(depth, ",", piece["text"]))
+
+    def closing(piece: Column, n_closed: Column) -> Column:
+        depth, place = piece["at"] - 2 * n_closed - 1, 2 * piece["at"]
+        bracket, rest = F.left(piece["text"], F.lit(1)), F.substr(piece["text"], F.lit(2))
+        return F.array(part(depth, place, bracket), part(depth - 1, place + 1, at_border(depth, "[]", rest)))
+
+    def rearranged(numbered: Column) -> Column:
+        def with_bracket(*brackets: str) -> Column:
+            return F.filter(numbered, lambda piece: F.left(piece["text"], F.lit(1)).isin(*brackets))
+
+        openings = F.transform(with_bracket("[", "{"), opening)
+        closings = F.flatten(F.transform(with_bracket("]", "}"), closing))
+        return F.array_join(F.sort_array(F.concat(openings, closings))["text"], "")
+
+    numbered = F.transform(pieces, lambda text, at: F.struct(at.alias("at"), text.alias("text")))
+    return _given(numbered, rearranged)
+
+
 def _member_texts(members: Column) -> Column:
     def text(name: str) -> Column:
         value = members[name]

@@ -17,6 +17,10 @@ def with_raw(field, raw_json):
     return json.dumps(sent_event(**{field: "@"})).replace('"@"', raw_json)
 
 
+def nested(core, pairs=1100):
+    return '[1,{"]\\"":' * pairs + core + ',"b":{}},[]]' * pairs
+
+
 QUANTITIES = {
     "0.1": "0.1",
     "12345678901234.000001": "12345678901234.000001",
@@ -63,7 +67,13 @@ SINGLES = {
     with_raw("note", json.dumps('"quantity": 5,')): [(1, "unknown_field")],
     with_raw("note", "1" * 1100 + "." + "2" * 1100): [(1, "unknown_field")],
     with_raw("note", "[" * 900 + "]" * 900): [(1, "unknown_field")],
-    with_raw("note", "[" * 1100 + "]" * 1100): [(0, "body")],
+    **{with_raw("note", "[" * n + "]" * n): [(1, "unknown_field")] for n in (998, 999, 1100, 50_000)},
+    **{with_raw("note", "[" * 1100 + "]" * n): [(0, "body")] for n in (0, 1000, 1099, 1101, 1300)},
+    **{with_raw("note", nested(core)): [(1, "unknown_field")] for core in ("null", '"[{"', nested("1", 49))},
+    **{with_raw("note", nested(core)): [(0, "body")] for core in ("", "01", "[}", "[][]", "[1,]", '"')},
+    **{with_raw("note", "[" * n + nested("1") * 2 + "]" * n): [(0, "body")] for n in (97, 98, 99)},
+    with_raw("note", '"' + '\\"' * 200_000): [(0, "body")],
+    with_raw("meter", nested("1")): [(1, "meter")],
     with_raw("meter", "1" * 1100): [(1, "meter")],
     GOOD.replace("customer_id", "meter"): [(0, "body")],
     GOOD.replace("{", '{"meter": "calls", '): [(0, "body")],
@@ -77,6 +87,7 @@ BATCHES = {
     f'{{"events":[{GOOD}],"source":null}}': [(0, "body")],
     f'{{"events":[{GOOD},]}}': [(0, "body")],
     '{"events":[null]}': [(1, "not_object")],
+    f'{{"events":[{GOOD},{nested("1")},{GOOD}]}}': [(2, "not_object")],
     f'{{"events":[{GOOD},[],{json.dumps(GOOD)}]}}': [(2, "not_object"), (3, "not_object")],
     f'{{ "ev\\u0065nts" : [ {GOOD} , {GOOD} ] }}': [],
 }
