@@ -8,7 +8,7 @@ from tallybook.functions.times import hour_of
 from tallybook.operators.groups import first_per_key
 from tallybook.operators.rollup import places_of
 from tallybook.sources.scratch import materialize
-from tallybook.sources.skipping import Listing
+from tallybook.sources.skipping import Listing, sieve
 from tallybook.sources.tables import EVENT_IDS
 
 ARRIVAL_ORDER = ("received_at", "request_id", "event_no")
@@ -25,9 +25,13 @@ def stored_among(stored: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def locate(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """The rows of the index ``stored_ids`` for ``ids``. A few ids read only their own pages of it."""
-    hashes = ids.selectExpr(f"{EVENT_IDS.derived['id_hash'].expression} as id_hash")
-    return stored_among(Listing(hashes).narrow(stored_ids), ids)
+    """The rows of the index ``stored_ids`` for ``ids``. A few ids read only their own pages of it.
+
+    Many ids sieve it as it is scanned, so that even a batch too large to broadcast shuffles little of it.
+    """
+    pages = Listing(ids.selectExpr(f"{EVENT_IDS.derived['id_hash'].expression} as id_hash"))
+    nearby = pages.narrow(stored_ids) if pages.lists("id_hash") else sieve(stored_ids, ids.select("event_id"))
+    return stored_among(nearby, ids)
 
 
 def not_stored(events: DataFrame, stored_ids: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallybook.operators.groups import before_row
 from tallybook.operators.rollup import METER_MONTH, with_usage_period
 from tallybook.periods import Close
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.skipping import Listing
+from tallybook.sources.skipping import Listing, sieve
 
 
 def invoice_id(period: Column, customer_id: Column) -> Column:
@@ -31,12 +31,16 @@ def events_for_close(events: DataFrame, close: Close) -> DataFrame:
     """The events that ``close`` needs: its own month's, and of history those beside a late event.
 
     Old months without a late event are skipped whole. In the others, files are sorted by customer, so the
-    pages of other customers are skipped too as long as the late ones are few enough to list.
+    pages of other customers are skipped too as long as the late ones are few enough to list. Beyond that,
+    the other customers' and meters' events are sieved out before anything is summed or shuffled.
     """
     is_old = F.col("usage_month") < close.period.first_day
     late = events.where(is_old & received_after(close.previous_cutoff) & covered_by(close))
-    is_beside_late = Listing(late.select("usage_month", "customer_id")).may_match(events.columns)
-    return events.where(used_in(close.period) | is_beside_late)
+    places = Listing(late.select("usage_month", "customer_id"))
+    if places.lists("customer_id"):
+        return events.where(used_in(close.period) | places.may_match(events.columns))
+    beside_late = sieve(places.narrow(events.where(is_old)), late.select(*METER_MONTH))
+    return events.where(used_in(close.period)).unionByName(beside_late)
 
 
 def billable_usage(events: DataFrame, closes: Sequence[Close]) -> DataFrame:

@@ -1,15 +1,19 @@
 """Filters that let Parquet skip folders, files and pages. They change what is read, never a result.
 
 A join cannot skip anything by itself, so the values that it will look for are listed in a filter first.
+Where they are too many to list, ``sieve`` still keeps most of the other rows out of the shuffle.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A column with more values than this is not listed, as they would touch nearly every page anyway.
 MAX_LISTED = 5000
+# A sieve has at most this many 64-bit words. With ten million keys, about 1 in 70 other rows gets through.
+SIEVE_WORDS = 1 << 21
 
 
 class Listing:
@@ -29,6 +33,9 @@ class Listing:
             if len(values) <= MAX_LISTED:
                 self._tests[name] = _among(values, kind)
 
+    def lists(self, column: str) -> bool:
+        return column in self._tests
+
     def may_match(self, columns: Iterable[str]) -> Column:
         """For a table with ``columns``: true at least for every row that matches one of the keys."""
         filters = [f"{name} {test}" for name, test in self._tests.items()]
@@ -40,6 +47,21 @@ class Listing:
         return rows.where(self.may_match(rows.columns))
 
 
+def sieve(rows: DataFrame, keys: DataFrame, n_words: int = SIEVE_WORDS) -> DataFrame:
+    """All ``rows`` that match a row of ``keys`` in its columns, and a few more. The rows are not shuffled.
+
+    The keys are reduced to a Bloom filter in which each sets three bits of one word. So what is broadcast
+    has at most ``n_words`` rows, however many keys there are. Both sides must have the same column types.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word, one = F.pmod(digest, F.lit(n_words)), F.lit(1).cast("long")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    words = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    gets_through = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), gets_through, "left_semi")
+
+
 def _among(values: set[str], kind: str) -> str:
     """As SQL text, which is parsed in one call where thousands of literals would take one each."""
     escapes = {ord(letter): f"\\u{ord(letter):04x}" for letter in "\\'$"}

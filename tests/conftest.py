@@ -36,3 +36,11 @@ def warehouse_of(spark, tmp_path_factory):
         return Warehouse.create(spark, str(folder / "warehouse"), write_tables(folder / "source", **rows))
 
     return make
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan joins as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -6,13 +6,13 @@ import pytest
 
 from tallybook.jobs.ingest import ingest_requests
 from tallybook.jobs.rollup import customer_cells, rebuild
-from tallybook.operators import first_write, rollup
-from tallybook.periods import Period
+from tallybook.operators import first_write, invoicing, rollup
+from tallybook.periods import Close, Period
 from tallybook.sources.literal import literal_frame
-from tallybook.sources.skipping import MAX_LISTED, Listing
+from tallybook.sources.skipping import MAX_LISTED, Listing, sieve
 from tallybook.sources.tables import EVENT_IDS, INGEST_REQUESTS, USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import working_copy
-from tests.builders import event, frame, request, sent_event, tuples
+from tests.builders import at, event, frame, request, sent_event, tuples
 
 EVENTS = 1_200_000
 
@@ -33,20 +33,24 @@ def large(spark):
     return rebuild(warehouse)
 
 
-def share_scanned(rows) -> float:
-    """Run ``rows``, and return how many rows its scans produced for each one in the store."""
+def metric_sum(rows, node_name: str, metric: str) -> int:
+    """Run ``rows``, and sum a metric over one kind of node in its plan."""
 
-    def scanned(node):
+    def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
-            return scanned(node.executedPlan())
+            return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
-            return scanned(node.plan())
-        if node.nodeName().startswith("Scan parquet"):
-            return node.longMetric("numOutputRows").value()
-        return sum(scanned(node.children().apply(no)) for no in range(node.children().size()))
+            return below(node.plan())
+        own = node.longMetric(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(below(node.children().apply(no)) for no in range(node.children().size()))
 
     assert rows.collect()
-    return scanned(rows._jdf.queryExecution().executedPlan()) / EVENTS
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def share_scanned(rows) -> float:
+    """Run ``rows``, and return how many rows its scans produced for each one in the store."""
+    return metric_sum(rows, "Scan parquet", "numOutputRows") / EVENTS
 
 
 def test_a_small_batch_reads_a_few_pages_of_ids(spark, large):
@@ -56,6 +60,39 @@ def test_a_small_batch_reads_a_few_pages_of_ids(spark, large):
     assert tuples(new, "event_id") == [("new",)]
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_index(spark, large, without_broadcasts):
+    batch = spark.range(EVENTS - 2000, EVENTS + 8000).selectExpr("concat('e', id) as event_id")
+    new = first_write.not_stored(batch, large.read(EVENT_IDS))
+    assert metric_sum(new, "Exchange", "shuffleRecordsWritten") < 0.05 * EVENTS
+    assert tuples(new) == [(f"e{no}",) for no in range(EVENTS, EVENTS + 8000)]
+
+
+def test_a_close_with_many_late_customers_leaves_out_the_others_history(spark):
+    """Every customer has two January events and one of February. For one in ten, the second comes late."""
+    n_late = MAX_LISTED + 1000
+    events = spark.range(30 * n_late).selectExpr(
+        "concat('e', id) as event_id",
+        "concat('c', id div 3) as customer_id",
+        "'calls' as meter",
+        "1 + id % 3 as quantity",
+        "if(id % 3 = 2, timestamp_ntz'2026-02-10', timestamp_ntz'2026-01-10') as occurred_at",
+        "if(id % 30 = 1, timestamp_ntz'2026-02-20', occurred_at) as received_at",
+    )
+    warehouse = working_copy(spark)
+    stored = warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: events}).read(USAGE_EVENTS)
+    close = Close(Period(2026, 2), at("2026-03-02"), previous_cutoff=at("2026-02-02"))
+    needed = invoicing.events_for_close(stored, close)
+    assert 12 * n_late <= needed.count() < 12.1 * n_late
+    narrowed, whole = (tuples(invoicing.billable_usage(rows, [close])) for rows in (needed, stored))
+    assert narrowed == whole and len(whole) == 11 * n_late
+
+
+@pytest.mark.parametrize(("n_keys", "most_kept"), [(0, 0), (300, 600), (9000, 10_000)])
+def test_a_sieve_never_loses_a_match_however_full_it_is(spark, n_keys, most_kept):
+    kept = tuples(sieve(spark.range(10_000), spark.range(n_keys), n_words=64))
+    assert kept[:n_keys] == [(no,) for no in range(n_keys)] and len(kept) <= most_kept
+
+
 def test_a_point_read_skips_most_of_the_store(spark, large):
     ids = literal_frame(spark, [("e900001",)], "event_id string")
     assert 0 < share_scanned(first_write.fetch(ids, large.read(EVENT_IDS), large.read(USAGE_EVENTS))) < 0.05
