@@ -3,13 +3,14 @@
 Each value that is found and passes its format's validation is replaced by another valid value of the same
 format, chosen by a keyed permutation. So equal values get equal pseudonyms in every document and every run,
 however they are spaced or capitalised, different values get different ones, and no table of values is kept.
-It is a map without a shuffle.
+It is a map without a shuffle. One exception to the linking: a date such as 25/12/1990 needs a pseudonym that
+also reads day first, which for two dates in five is not the one that the same day gets in other spellings.
 
 Keys derived from the secret are part of the query plan, so protect plans and event logs like the secret.
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +28,25 @@ HEX_DIGITS = (string.digits + "abcdef",)
 ALPHANUMERIC = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 # The 73,049 days of the years 1900 to 2099 are permuted as two digits with these radices.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
+MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# Spellings of dates with their patterns. The first that matches applies.
+DATE_SPELLINGS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "MMMM d, yyyy": rf"{MONTH} \d\d?, \d{{4}}",
+    "MMM d, yyyy": rf"{SHORT_MONTH} \d\d?, \d{{4}}",
+    "d MMMM yyyy": rf"\d\d? {MONTH} \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {SHORT_MONTH} \d{{4}}",
+}
+DAY_FIRST_SPELLINGS = {"dd/MM/yyyy": r"\d\d/\d\d/\d{4}", "dd/M/yyyy": r"\d\d/\d/\d{4}"}
+# Three days in five come after the 12th, so a walk of this many steps misses them with a chance of 1e-26.
+MAX_WALK = 64
+HEX_GROUP = "[0-9a-fA-F]{1,4}+"
 # How well-known services begin their access tokens.
 TOKEN_PREFIX = "AKIA|gh[opsur]_|sk-|[ps]k_(?:live|test)_"
 # What stands before a credential in a setting such as DB_PASSWORD="...".
@@ -137,21 +157,44 @@ def _permute_ssn(value: Column, cipher: Feistel) -> Column:
     return bind(cipher.digits(digits, F.lit([898, 99, 9999])), spell)
 
 
-def _date_format(pattern: str, spelling: str) -> Format:
+def _date_format(spellings: Mapping[str, str], min_day_of_month: int = 1) -> Format:
+    """Dates from ``min_day_of_month`` on. The permutation is repeated until it reaches such a date again."""
     high, low = DAY_RADICES
 
-    def day_number(value: Column) -> Column:
-        return F.datediff(F.try_to_date(value, spelling), F.lit(FIRST_DAY))
+    def by_spelling(value: Column, use: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(value.rlike(f"^{shape}$"), use(own)) for own, shape in spellings.items()))
+
+    def number_of(value: Column) -> Column:
+        return F.datediff(by_spelling(value, lambda own: F.try_to_date(value, own)), F.lit(FIRST_DAY))
+
+    def date_of(number: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY), number)
+
+    def is_allowed(number: Column) -> Column:
+        return number.between(0, high * low - 1) & (F.dayofmonth(date_of(number)) >= min_day_of_month)
 
     def permute(value: Column, cipher: Feistel) -> Column:
-        day = day_number(value)
-        moved = cipher.digits(F.array(F.floor(day / low), day % low), F.lit([high, low]))
-        return F.date_format(F.date_add(F.lit(FIRST_DAY), bind(moved, lambda d: d[0] * low + d[1])), spelling)
+        def step(number: Column) -> Column:
+            moved = cipher.digits(F.array(F.floor(number / low), number % low), F.lit([high, low]))
+            return bind(moved, lambda digits: digits[0] * low + digits[1])
 
-    return Format("date", pattern, permute, lambda value: day_number(value).between(0, high * low - 1))
+        def walk(reached: Column, _: Column) -> Column:
+            further = bind(F.coalesce(reached, number_of(value)), step)
+            return F.when(is_allowed(reached), reached).otherwise(further)
+
+        moved = date_of(F.aggregate(F.array_repeat(F.lit(0), MAX_WALK), F.lit(None).cast("int"), walk))
+        return bind(moved, lambda day: by_spelling(value, lambda own: F.date_format(day, own)))
+
+    pattern = "|".join(spellings.values())
+    return Format("date", pattern, permute, lambda value: bind(number_of(value), is_allowed))
+
+
+def _is_ipv6(value: Column) -> Column:
+    """Short forms such as a::b are more often names in source code than addresses."""
+    n_groups = F.regexp_count(value, F.lit(HEX_GROUP))
+    return F.when(value.contains("::"), n_groups.between(3, 7)).otherwise(n_groups == 8)
 
 
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 FORMATS = (
     Format(
         "email",
@@ -179,6 +222,13 @@ FORMATS = (
     ),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _permute_ssn, lambda value: ~value.rlike("^(000|666|9)|-00-|-0000")),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _permute_ip, lambda value: F.array_max(_numbers(value)) < 256),
+    Format(
+        "ip",
+        rf"(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}}",
+        _keeping("", HEX_DIGITS),
+        _is_ipv6,
+    ),
+    Format("mac", "[0-9a-fA-F]{2}(?::[0-9a-fA-F]{2}){5}", _keeping("", HEX_DIGITS)),
     Format(
         "phone",
         r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
@@ -186,11 +236,9 @@ FORMATS = (
         _keeping(r"\+[17]|\+\d\d|1-|", DIGITS),
         lambda value: F.length(_bare(value, DIGITS)).between(8, 15),
     ),
-    _date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    _date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    _date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    _date_format(rf"{MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
-    _date_format(rf"\d\d? {MONTH} \d{{4}}", "d MMMM yyyy"),
+    _date_format(DATE_SPELLINGS),
+    # With slashes, only a day after the 12th shows that it stands first, so its pseudonym must be one too.
+    _date_format(DAY_FIRST_SPELLINGS, min_day_of_month=13),
 )
 
 
@@ -206,7 +254,10 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
 
 
 def reidentify(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo ``pseudonymise``, given the same secret."""
+    """Undo ``pseudonymise``, given the same secret.
+
+    A date comes back in the longer spelling where its pseudonym fits two, as 10/20/1984 and 5 May 1984 do.
+    """
     return _rewrite(docs, secret, formats, inverse=True)
 
 
