@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from tallybook.llm import passages
 from tallybook.llm.compact_windows import PassageSearch, compact_windows, positions
 from tallybook.llm.rows import Carried, row_key
+from tallybook.operators.groups import top_per_group
 from tallybook.sources.scratch import materialize
 
 # A hot signature or passage is spread over this many groups.
@@ -31,6 +32,9 @@ SALTS = 1024
 # work is spread, never what is found. The list is broadcast, so only the hottest are listed, which leaves no
 # other signature with much over a 100,000th of all windows.
 HOT_SAMPLE_SHARE, HOT_SAMPLE_COUNT, MAX_HOT_SIGNATURES = 0.02, 3, 100_000
+# Equal rows meet in one task of every join. Where an id, or null, has more rows than this, they are reduced
+# to one within each task first. That costs another shuffle of the texts and changes no result.
+CROWDED_ID_ROWS = 1000
 
 
 def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -51,9 +55,13 @@ def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     carried = Carried(docs, leave_out=("doc_id", "text"))
     rows = carried.beside(key=row_key(), text=F.col("text"))
     texts = rows.select("key", "text")
+    is_crowded = not docs.groupBy("doc_id").count().where(F.col("count") > CROWDED_ID_ROWS).isEmpty()
+    if is_crowded:
+        texts = materialize(top_per_group(texts, ["key"], ["key"], 1, "place").drop("place"))
     candidates = materialize(_join_intervals(_link_windows(texts, search), search))
-    findings = _match_suspects(_verify(candidates, texts, search))
-    result = _cut(rows.join(_marks(findings), "key", "left"), search.min_words)
+    marks = _marks(_match_suspects(_verify(candidates, texts, search)))
+    # Adaptive execution can split a hot key only in a join with a stored table.
+    result = _cut(rows.join(materialize(marks) if is_crowded else marks, "key", "left"), search.min_words)
     results = ("doc_id", "text", "n_repeated_words", "n_removed_words", "removed_spans", "source_ids")
     return carried.restore(result.withColumn("doc_id", F.col("key.doc_id")), *results)
 

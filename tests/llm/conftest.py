@@ -16,8 +16,11 @@ def folder_of(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Plan joins as for tables too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+def with_small_partitions(spark, without_broadcasts):
+    """Let a few kilobytes count as a partition that is worth splitting."""
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    for size in sizes:
+        spark.conf.set(f"spark.sql.adaptive.{size}", "1k")
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for size in sizes:
+        spark.conf.unset(f"spark.sql.adaptive.{size}")

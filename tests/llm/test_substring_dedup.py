@@ -1,6 +1,7 @@
 """Substring dedup against a table of every passage, and on planted near copies."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tallybook.llm import queries, substring_dedup
 from tallybook.llm.compact_windows import PassageSearch, cartesian_nodes
 from tallybook.llm.passages import matching_passages
 from tallybook.llm.substring_dedup import dedup_substrings
-from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of, with_ids, words
+from tests.llm.corpus import documents, final_plan, in_order, odd_rows, prose, rows_of, with_ids, words
 from tests.specification import sample_tables
 
 RESULT = ("doc_id", "text", "n_repeated_words", "n_removed_words", "source_ids")
@@ -107,6 +108,15 @@ def test_a_passage_in_most_documents_links_each_to_the_first(spark):
     assert rows_of(result, *RESULT)[1:] == expected
 
 
+def test_a_row_that_fills_the_table_is_spread_over_tasks(spark, folder_of, with_small_partitions):
+    others = [(at, prose(at, 60), "web") for at in range(40)]
+    docs = queries.read_table(spark, folder_of(others + [(None, prose(7, 60), "web")] * 3000))
+    result = dedup_substrings(docs.repartition(8)).select("doc_id", "text", "n_removed_words")
+    assert "skew=true" in final_plan(result)
+    expected = {(doc_id, text, 0): 1 for doc_id, text, _ in others} | {(None, "", 60): 3000}
+    assert Counter(map(tuple, result.collect())) == expected
+
+
 def test_odd_rows_stay_and_a_copy_without_an_id_goes(spark):
     rows = [*odd_rows(), (None, prose("twice", 80), "web")]
     expected = [(i, text, 80 * (i == 4), 0, []) for i, text, _ in odd_rows()] + [(None, "", 80, 80, [4])]
