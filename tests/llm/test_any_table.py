@@ -1,4 +1,4 @@
-"""What every operator and pipeline stage promises for empty tables, odd rows and clashing columns."""
+"""What operators and pipeline stages promise for empty tables, odd rows, clashing columns and retries."""
 
 from collections import Counter
 
@@ -12,7 +12,7 @@ from tallybook.llm.quality_classifier import classify_quality, fit_quality_model
 from tallybook.llm.quality_rules import apply_cascade, plan_cascade, standard_rules
 from tallybook.llm.simhash import find_near_duplicates
 from tallybook.llm.substring_dedup import dedup_substrings
-from tests.llm.corpus import CLASHING_NAMES, odd_rows, prose, text_shuffles, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, odd_rows, prose, rows_of, text_shuffles, with_clashing_columns
 
 # Each operator, and the clashing columns that its own results replace.
 OPERATORS = {
@@ -56,6 +56,19 @@ def test_texts_are_shuffled_at_most_once(spark, folder_of, without_broadcasts, o
     assert text_shuffles(operator(docs.drop("source"))) == shuffles
 
 
+@pytest.mark.parametrize("name", ["substrings", "simhash", "mixing", "exact"])
+def test_results_survive_the_loss_of_what_executors_hold(spark, folder_of, without_broadcasts, name):
+    """A lost executor takes its cached blocks and its shuffle files. Nothing is cached, and all files go."""
+    context = spark.sparkContext._jsc
+    cached_before = set(context.getPersistentRDDs())
+    rows = [(at, prose(at % 7, 80), "abc"[at % 3]) for at in range(40)]
+    result = OPERATORS[name][0](queries.read_table(spark, folder_of(rows + rows[:3])))
+    first = rows_of(result)
+    assert set(context.getPersistentRDDs()) <= cached_before
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    assert rows_of(result) == first
+
+
 def test_the_last_stage_encodes_every_row(spark, folder_of):
     folder = folder_of(odd_rows())
     tokens = corpus_pipeline.tokenize(spark, with_clashing_columns(queries.read_table(spark, folder)), folder)
