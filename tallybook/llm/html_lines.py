@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # HTML elements by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -36,8 +37,12 @@ FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo share sharing social "
     "comment comments reply replies responses discussion disqus".split()
 )
-# A class such as "has-sidebar" describes a layout, not the element that carries it.
-LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+# The id of a heading or a section is often made from its title, where these words name a topic.
+TOPIC_WORDS = frozenset(
+    "search related recommended social share sharing discussion responses copyright advertising".split()
+)
+# Classes such as "has-sidebar" and "tag-social" name a layout or a topic, not the element that carries them.
+DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 ARTICLE_CLASS = re.compile(r"\b(?:article|entry|post|story)")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 MARKUP_START = re.compile("<[A-Za-z/!?]")
@@ -56,6 +61,7 @@ class Block:
     first_line: int
     depth: int = 0
     end_line: int = 0
+    holds_heading: bool = False
     holds_headline: bool = False
     holds_main: bool = False
     furniture: bool = False
@@ -109,7 +115,7 @@ class _LineReader(HTMLParser):
         if tag in VOID or (tag in BLOCKS and self._block.depth >= MAX_DEPTH):
             return
         attributes = dict(attrs)
-        marked = tag not in ("html", "body") and _is_marked_as_furniture(attributes)
+        marked = self._is_marked_as_furniture(tag, attributes)
         self._open.append((tag, self._unread, self._in_link))
         self._n_open[tag] += 1
         self._unread |= tag in UNREAD or _is_hidden(attributes) or (marked and tag not in BLOCKS)
@@ -119,7 +125,7 @@ class _LineReader(HTMLParser):
             parent = self._block
             self._block = Block(tag, attributes.get("class"), parent, len(self.lines), parent.depth + 1)
             self._block.furniture = marked or tag in FURNITURE
-            self._block.holds_headline = tag == "h1"
+            self._block.holds_heading, self._block.holds_headline = tag in HEADINGS, tag == "h1"
             self._block.holds_main = self._block.in_main = is_main
             self._blocks.append(self._block)
 
@@ -146,8 +152,21 @@ class _LineReader(HTMLParser):
         while self._open:
             self._close_up_to(self._open[-1][0])
         self._block.end_line = len(self.lines)
+        prose_before = [0, *accumulate(len(line.text) * (line.block.tag == "p") for line in self.lines)]
         for block in self._blocks[1:]:
-            _inherit(block)
+            prose = prose_before[block.end_line] - prose_before[block.first_line]
+            _inherit(block, holds_most_prose=2 * prose > prose_before[-1])
+
+    def _is_marked_as_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        """Within source code, classes such as "comment" only colour the text."""
+        classes, own_id, role = map(attributes.get, ("class", "id", "role"))
+        is_code = tag not in BLOCKS and (self._n_open["pre"] or self._n_open["code"])
+        if not (classes or own_id or role) or tag in ("html", "body") or is_code:
+            return False
+        is_heading = (tag if tag in BLOCKS else self._block.tag) in HEADINGS
+        words = _name_words(own_id) - TOPIC_WORDS if is_heading or tag == "section" else _name_words(own_id)
+        words |= _name_words(classes) | _name_words(role)
+        return not FURNITURE_WORDS.isdisjoint(words - {"header"} if is_heading else words)
 
     def _close_up_to(self, tag: str) -> None:
         closed = None
@@ -157,6 +176,7 @@ class _LineReader(HTMLParser):
                 block, self._block = self._block, self._block.parent
                 block.end_line = len(self.lines)
                 block.holds_main |= block.tag == "article" and block.holds_headline
+                self._block.holds_heading |= block.holds_heading
                 self._block.holds_headline |= block.holds_headline
                 self._block.holds_main |= block.holds_main
             closed, self._unread, self._in_link = self._open.pop()
@@ -169,24 +189,23 @@ class _LineReader(HTMLParser):
         self._texts, self._link_chars = [], 0
 
 
-def _inherit(block: Block) -> None:
-    """Whatever wraps the main content is no furniture, and an article's header keeps its headline."""
+def _inherit(block: Block, holds_most_prose: bool) -> None:
+    """Whatever wraps the main content is no furniture, and a header within an article keeps its headings."""
     parent = block.parent
-    wraps_content = block.holds_main or (block.tag == "form" and block.holds_headline)
+    may_wrap = block.tag == "form" or (holds_most_prose and block.tag not in FURNITURE)
+    wraps_content = block.holds_main or (may_wrap and block.holds_headline)
     is_comment = block.tag == "article" and parent.article is not None
     is_title = block.holds_headline and bool(parent.article or ARTICLE_CLASS.search(block.classes or ""))
-    beside_title = parent.tag == "header" and not block.holds_headline
+    is_title |= block.tag == "header" and block.holds_heading and parent.article is not None
+    beside_title = parent.tag == "header" and not block.holds_heading
     own = (block.furniture or is_comment or beside_title) and not (wraps_content or is_title)
     block.furniture = parent.furniture or own
     block.article = block if block.tag == "article" else parent.article
     block.in_main |= parent.in_main
 
 
-def _is_marked_as_furniture(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    return bool(names) and not FURNITURE_WORDS.isdisjoint(
-        map(str.lower, NAME_WORD.findall(LAYOUT_CLASS.sub("", names)))
-    )
+def _name_words(names: str | None) -> set[str]:
+    return set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names)))) if names else set()
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

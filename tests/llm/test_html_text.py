@@ -35,6 +35,17 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{LINKS}<main>{BODY}</main>",
     "comments inside": f"<article>{BODY}<article>{OTHER}</article><form>{OTHER}</form></article>",
     "teasers": f"<main><article>{BODY}</article><article><p>Read on</p></article></main>{OTHER}",
+    "wrapper named for its layout": (
+        f'<div class="header"><h1>Site</h1><p>Our motto</p></div><div class="content-sidebar-wrap">'
+        f'<div>{BODY}</div><div class="sidebar">{OTHER}</div></div>'
+    ),
+    "classes for topics": f'{LINKS}<div class="category-social tag-ads">{BODY.replace("h1", "h2")}</div>',
+    "anchors named for topics": "<article>{}</section><section id='comments'>{}</section></article>".format(
+        BODY.replace("<h2>", '<section id="related-work"><h2 id="search"><span id="Social_life">'), OTHER
+    ),
+    "headers of chapters": "<article>{}</article>".format(
+        BODY.replace("<h2>", '<header><h2 class="part-header">').replace("</h2>", "</h2><p>By me</header>")
+    ),
     "hidden": f'<div>{BODY}<div hidden>{OTHER}</div><p style="display: none">Gone</p><!-- {OTHER} --></div>',
 }
 
@@ -53,6 +64,7 @@ def test_only_the_article_is_kept_and_all_of_it(layout):
         ('<p>See <a href="/x">this page</a> for it<span class="ad">Buy</span>.</p>', "See this page for it."),
         ("<div>One line<br>Another line</div>", "One line\nAnother line"),
         ("<article><header><h1>Title</h1><p>By me</p></header><p>Text</p></article>", "Title\nText"),
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', "x = 1 # one"),
         ("No markup at all", "No markup at all"),
         ("</div></p><![bogus]><p>Stray tags", "Stray tags"),
         (f"<nav>{LINKS}</nav><footer>Made by us</footer>", ""),
