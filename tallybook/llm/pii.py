@@ -185,7 +185,8 @@ def _date_format(spellings: Mapping[str, str], min_day_of_month: int = 1) -> For
         moved = date_of(F.aggregate(F.array_repeat(F.lit(0), MAX_WALK), F.lit(None).cast("int"), walk))
         return bind(moved, lambda day: by_spelling(value, lambda own: F.date_format(day, own)))
 
-    pattern = "|".join(spellings.values())
+    # One look at the first character spares most words all the spellings.
+    pattern = f"(?=[0-9A-Z])(?:{'|'.join(spellings.values())})"
     return Format("date", pattern, permute, lambda value: bind(number_of(value), is_allowed))
 
 
@@ -224,7 +225,7 @@ FORMATS = (
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _permute_ip, lambda value: F.array_max(_numbers(value)) < 256),
     Format(
         "ip",
-        rf"(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}}",
+        rf"{HEX_GROUP}:(?:(?:{HEX_GROUP}:){{6}}{HEX_GROUP}|(?:{HEX_GROUP}:){{0,5}}(?::{HEX_GROUP}){{1,6}})",
         _keeping("", HEX_DIGITS),
         _is_ipv6,
     ),
