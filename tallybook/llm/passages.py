@@ -7,17 +7,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallybook.llm.batches import Words, offsets_of, ranges, runs, sequence_hashes, text_parts
+from tallybook.llm.batches import Words, offsets_of, parts, ranges, runs, sequence_hashes, text_parts
 from tallybook.llm.compact_windows import PassageSearch
+from tallybook.llm.stretches import matching_stretches
 
 # Passages that differ are compared in arrays of this many at a time.
 COMPARE_STEP = 4096
+# The words of sources are worked through in parts of this many.
+SOURCE_WORDS = 1 << 16
 
 KEY = pa.struct([("doc_id", pa.int64()), ("digest", pa.int64())])
 CODES = pa.schema([("key", KEY), ("codes", pa.list_(pa.int32()))])
-SOURCE = pa.struct([("key", KEY), ("shift", pa.int64())])
 FINDING = pa.schema(
-    [("key", KEY), ("first", pa.int64()), ("last", pa.int64()), ("source", SOURCE), ("passage", pa.int64())]
+    [("key", KEY), ("source", KEY)]
+    + [(name, pa.int64()) for name in ("first", "last", "source_first", "source_last", "passage")]
 )
 CUT = pa.struct(
     [
@@ -40,31 +43,28 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
     """Compare each document's ``candidates`` with the words of their sources.
 
     A finding with a ``source`` is a run of matching passages, named by the words at which the ``first`` and
-    the ``last`` of them start. One without is a suspect passage that matched no source, with its hash.
+    the ``last`` of them start, here and in the source. One without is a suspect passage that matched no
+    source, with its hash.
     """
     for docs, words in _with_words(batches):
         hashes = sequence_hashes(words.codes, search.min_words)
+        shingles = sequence_hashes(words.codes, search.shingle_words)
         candidates = docs["candidates"].flatten()
-        first, last = (candidates.field(name).to_numpy() for name in ("first", "last"))
-        starts, sizes = words.bounds[pc.list_parent_indices(docs["candidates"])] + first, last - first + 1
+        owners = pc.list_parent_indices(docs["candidates"]).to_numpy()
         has_source = candidates.field("source").is_valid().to_numpy(zero_copy_only=False)
+        suspect = _starts(words, candidates.field("runs").filter(~has_source), owners[~has_source])
+
+        candidates, owners = candidates.filter(has_source), owners[has_source]
+        for part in parts(pc.list_value_length(candidates.field("codes")), SOURCE_WORDS):
+            at, first, last, *in_source = _compare(words, shingles, candidates[part], owners[part], search)
+            suspect[ranges(first, last - first + 1)] = False
+            sources = candidates[part].field("source").take(at)
+            yield _findings(docs["key"], words, hashes, sources, first, last, *in_source)
 
-        # The words of all candidates lie end to end, and those of their sources in the same way.
-        lengths = (sizes + search.min_words - 1) * has_source
-        places, offsets = ranges(starts, lengths), offsets_of(lengths)
-        others = candidates.field("codes").flatten().to_numpy().view(np.uint32)
-        compared = ranges(offsets[:-1], sizes * has_source)
-        matches = matching_passages(words.codes[places], others, compared, search)
-        begins, ends = runs(matches)
-        sources = candidates.field("source").take(np.searchsorted(offsets, begins, "right") - 1)
-        yield _findings(docs["key"], words, hashes, places[begins], places[ends - 1], sources)
-
-        suspect = np.zeros(len(words.codes), bool)
-        suspect[ranges(starts, sizes * ~has_source)] = True
-        suspect[places[matches]] = False
         is_new = words.first_occurrences(hashes, search.min_words) == np.arange(len(suspect))
         unmatched = np.flatnonzero(suspect & is_new)
-        yield _findings(docs["key"], words, hashes, unmatched, unmatched, pa.nulls(len(unmatched), SOURCE))
+        nowhere = [pa.nulls(len(unmatched), pa.int64())] * 2
+        yield _findings(docs["key"], words, hashes, pa.nulls(len(unmatched)), unmatched, unmatched, *nowhere)
 
 
 def cut(texts: pa.Array, marks: pa.Array, min_words: int) -> Iterator[pa.Array]:
@@ -111,12 +111,66 @@ def matching_passages(
     return matches
 
 
+def _compare(
+    words: Words, shingles: np.ndarray, candidates: pa.Array, owners: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Five rows: each match's candidate, its first and last passage in ``words``, and those in the source."""
+    length, span = search.min_words, search.span
+    codes = candidates.field("codes").flatten().to_numpy().view(np.uint32)
+    bounds = offsets_of(pc.list_value_length(candidates.field("codes")).to_numpy())
+    origins = bounds[:-1] - candidates.field("start").to_numpy()
+    of_run, first, last, shift = _fields(candidates.field("runs"), "first", "last", "shift")
+    # From here on, places count through all of ``words``, and a shift leads from there into ``codes``.
+    base = words.bounds[owners[of_run]]
+    first, last, shift = first + base, last + base, shift - base + origins[of_run]
+
+    # The words of all runs lie end to end, and those of their sources in the same way.
+    starts = np.maximum(first, bounds[of_run] - shift)
+    sizes = np.maximum(np.minimum(last, bounds[of_run + 1] - length - shift) - starts + 1, 0)
+    lengths = (sizes + length - 1) * (sizes > 0)
+    places, others, offsets = ranges(starts, lengths), ranges(starts + shift, lengths), offsets_of(lengths)
+    matches = matching_passages(words.codes[places], codes[others], ranges(offsets[:-1], sizes), search)
+    begins, ends = runs(matches)
+    matched = of_run[np.searchsorted(offsets, begins, "right") - 1]
+    short = np.stack([matched, places[begins], places[ends - 1], others[begins], others[ends - 1]])
+
+    other_shingles, joined = sequence_hashes(codes, search.shingle_words), []
+    run_bounds = np.searchsorted(of_run, np.arange(len(candidates) + 1))
+    for at, owner in enumerate(owners.tolist()):
+        own = slice(run_bounds[at], run_bounds[at + 1])
+        low = max(first[own][0] - length, words.bounds[owner])
+        high = min(last[own].max() + 2 * length, words.bounds[owner + 1]) - search.shingle_words + 1
+        around = np.arange(low, high)
+        expected = around + shift[own][first[own][1:].searchsorted(around, "right")] - bounds[at]
+        other = other_shingles[bounds[at] : bounds[at + 1] - search.shingle_words + 1]
+        for a, a_end, b, b_end in matching_stretches(shingles[low:high], other, expected, search):
+            joined.append((at, low + a, low + a_end - span, bounds[at] + b, bounds[at] + b_end - span))
+    found = np.unique(np.hstack([short, np.array(joined, np.int64).reshape(-1, 5).T]), axis=1)
+    found[3:] -= origins[found[0]]
+    return np.ascontiguousarray(found)
+
+
+def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
+    """For all structs in ``lists``: the number of their list, and their fields of these ``names``."""
+    items = lists.flatten()
+    return [pc.list_parent_indices(lists).to_numpy(), *(np.array(items.field(name)) for name in names)]
+
+
+def _starts(words: Words, lists: pa.Array, owners: np.ndarray) -> np.ndarray:
+    """Per word: one of the passages starts here that ``lists`` hold as runs in the texts of ``owners``."""
+    at, first, last = _fields(lists, "first", "last")
+    flags = np.zeros(len(words.codes), bool)
+    flags[ranges(words.bounds[owners[at]] + first, last - first + 1)] = True
+    return flags
+
+
 def _findings(
-    keys: pa.Array, words: Words, hashes: np.ndarray, first: np.ndarray, last: np.ndarray, sources: pa.Array
+    keys: pa.Array, words: Words, hashes: np.ndarray, sources: pa.Array, *places: np.ndarray
 ) -> pa.RecordBatch:
+    first, last, *in_source = places
     owners = words.owners[first]
     base, passage = words.bounds[owners], hashes[first].view(np.int64)
-    columns = [keys.take(owners).cast(KEY), first - base, last - base, sources.cast(SOURCE), passage]
+    columns = [keys.take(owners).cast(KEY), sources.cast(KEY), first - base, last - base, *in_source, passage]
     return pa.record_batch(columns, schema=FINDING)
 
 

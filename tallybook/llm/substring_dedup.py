@@ -3,7 +3,7 @@
 1. Each text is reduced to compact windows under several hash functions.
 2. Each window is linked to the earliest one with its signature, so n copies give n links, not n² pairs.
 3. An interval join finds the passages whose links, under enough hashes, point to the same place.
-4. These candidates are compared with the words at that place.
+4. These candidates are compared with the words at that place, one by one and joined into longer stretches.
 5. The earliest window of a signature may belong to an unrelated text that hides the true source. So the
    passages that are linked under enough hashes but matched nothing are grouped by their exact content.
 
@@ -58,8 +58,8 @@ def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     is_crowded = not docs.groupBy("doc_id").count().where(F.col("count") > CROWDED_ID_ROWS).isEmpty()
     if is_crowded:
         texts = materialize(top_per_group(texts, ["key"], ["key"], 1, "place").drop("place"))
-    candidates = materialize(_join_intervals(_link_windows(texts, search), search))
-    marks = _marks(_match_suspects(_verify(candidates, texts, search)))
+    pairs = materialize(_pairs(_join_intervals(_link_windows(texts, search), search), search))
+    marks = _marks(_match_suspects(_verify(pairs, texts, search)))
     # Adaptive execution can split a hot key only in a join with a stored table.
     result = _cut(rows.join(materialize(marks) if is_crowded else marks, "key", "left"), search.min_words)
     results = ("doc_id", "text", "n_repeated_words", "n_removed_words", "removed_spans", "source_ids")
@@ -122,23 +122,31 @@ def _join_intervals(links: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _pairs(candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document and ``source``: the ``runs`` of candidates, and the words of the source that they need."""
+    first, last, shift, length = F.col("first"), F.col("last"), F.col("shift"), search.min_words
+    # A stretch may go on beyond its candidates, so the length of a passage is added on either side.
+    return (
+        candidates.select("key", "first", "last", "source.shift", F.col("source.key").alias("source"))
+        .groupBy("key", "source")
+        .agg(
+            F.sort_array(F.collect_set(F.struct(first, last, shift))).alias("runs"),
+            F.greatest(F.min(first + shift) - length, F.lit(0)).alias("start"),
+            (F.max(last + shift) + 2 * length).alias("end"),
+        )
+    )
+
+
+def _verify(pairs: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Bring each candidate just the words of its source that it needs, and compare them with its own."""
-    sources = texts.join(candidates.select("source.key").distinct(), "key", "left_semi")
+    sources = texts.join(pairs.select(F.col("source").alias("key")).distinct(), "key", "left_semi")
     codes = sources.dropDuplicates(["key"]).mapInArrow(passages.word_codes, from_arrow_schema(passages.CODES))
-    first, last, shift, length = F.col("first"), F.col("last"), F.col("source.shift"), search.min_words
-    with_codes = (
-        candidates.join(codes.toDF("source_key", "codes"), F.col("source.key") == F.col("source_key"))
-        .withColumn("first", F.greatest(first, -shift))
-        .withColumn("last", F.least(last, F.size("codes") - length - shift))
-        .where(first <= last)
-        .withColumn("codes", F.slice("codes", first + shift + 1, last - first + length))
-        .drop("source_key")
-    )
+    needed = F.slice("codes", F.col("start") + 1, F.col("end") - F.col("start"))
+    with_codes = pairs.join(codes.toDF("source", "codes"), "source").withColumn("codes", needed)
     by_document = (
-        with_codes.unionByName(candidates.where(F.col("source").isNull()), allowMissingColumns=True)
+        with_codes.unionByName(pairs.where(F.col("source").isNull()), allowMissingColumns=True)
         .groupBy("key")
-        .agg(F.collect_list(F.struct("first", "last", "source", "codes")).alias("candidates"))
+        .agg(F.collect_list(F.struct("source", "runs", "start", "codes")).alias("candidates"))
     )
     verify = partial(passages.verify, search=search)
     return texts.join(by_document, "key").mapInArrow(verify, from_arrow_schema(passages.FINDING))
@@ -149,17 +157,18 @@ def _match_suspects(findings: DataFrame) -> DataFrame:
     key, source, earliest = F.col("key"), F.col("source"), F.col("earliest")
     place = F.struct(key["doc_id"].isNull().alias("unnamed"), "key", "first")
     for group in (_salt("key"), F.when(source.isNotNull(), _salt("key"))):
-        found = F.struct(earliest["key"].alias("key"), (earliest["first"] - F.col("first")).alias("shift"))
         findings = findings.withColumn("earliest", F.min(place).over(Window.partitionBy("passage", group)))
-        findings = findings.withColumn("source", F.coalesce(source, F.when(earliest["key"] != key, found)))
+        found = F.when(earliest["key"] != key, earliest)
+        filled = {"source": found["key"], "source_first": found["first"], "source_last": found["first"]}
+        findings = findings.withColumns({name: F.coalesce(name, value) for name, value in filled.items()})
     return findings.where(source.isNotNull())
 
 
 def _marks(findings: DataFrame) -> DataFrame:
     """Each document's ``marks`` as a copy and as a source. A source gets at most one mark per word."""
     both_roles = """stack(2,
-        key, first, last, true, source.key.doc_id,
-        source.key, first + source.shift, last + source.shift, false, CAST(NULL AS long)
+        key, first, last, true, source.doc_id,
+        source, source_first, source_last, false, CAST(NULL AS long)
     ) AS (key, first, last, is_copy, source_id)"""
     return (
         findings.selectExpr(both_roles)

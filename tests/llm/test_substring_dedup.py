@@ -98,7 +98,23 @@ def test_edited_passages_are_found(spark):
     result = dedup_substrings(documents(spark, texts))
     found = rows_of(result.where("n_removed_words > 0"), "doc_id", "source_ids")
     assert all(sources == [doc_id - 90] for doc_id, sources in found)
-    assert sum(doc_id % 3 < 2 for doc_id, _ in found) >= 0.9 * 60
+    assert [doc_id for doc_id, _ in found] == list(range(90, 180))
+
+
+def test_a_long_passage_is_judged_as_a_whole(spark):
+    """Two changed words in a row leave a similarity of 0.806 in 60 words, 0.8 in 58 and 0.797 in 57."""
+    lengths = [57, 58, 60, 200]
+    originals = [words(prose(length, length)) for length in lengths]
+    copies = [[*own[:29], "changed", "twice", *own[31:]] for own in originals]
+    result = dedup_substrings(documents(spark, map(" ".join, originals + copies)))
+    expected = [(at, n, n * (at >= 4)) for at, n in enumerate([0, *lengths[1:]] * 2)]
+    assert rows_of(result, "doc_id", "n_repeated_words", "n_removed_words") == expected
+
+
+def test_a_new_passage_between_two_copied_ones_stays(spark):
+    before, after, new = prose("before", 400), prose("after", 400), prose("new", 50)
+    result = dedup_substrings(documents(spark, [f"{before} {after}", f"{before} {new} {after}"]))
+    assert rows_of(result, *RESULT)[1] == (1, f"{new} ", 800, 800, [0])
 
 
 def test_a_passage_in_most_documents_links_each_to_the_first(spark):
