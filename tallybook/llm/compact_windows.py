@@ -25,10 +25,10 @@ REACH_BITS = 12
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """What counts as a repeated passage, and how hard to look for inexact ones.
+    """What counts as a repeated passage, and which ones the quick first search finds.
 
-    Two passages of ``min_words`` are compared if they agree on ``shared_hashes`` of ``n_hashes`` min-hashes,
-    and match if their sets of shingles have a Jaccard similarity of ``min_similarity`` or more.
+    Two passages of ``min_words`` or more match if their sets of shingles have a Jaccard similarity of at
+    least ``min_similarity``. Those that agree on ``shared_hashes`` of ``n_hashes`` min-hashes come first.
     """
 
     min_words: int = 50

@@ -20,7 +20,7 @@ KEY = pa.struct([("doc_id", pa.int64()), ("digest", pa.int64())])
 CODES = pa.schema([("key", KEY), ("codes", pa.list_(pa.int32()))])
 FINDING = pa.schema(
     [("key", KEY), ("source", KEY)]
-    + [(name, pa.int64()) for name in ("first", "last", "source_first", "source_last", "passage")]
+    + [(name, pa.int64()) for name in ("first", "last", "source_first", "source_last")]
 )
 CUT = pa.struct(
     [
@@ -34,7 +34,7 @@ CUT = pa.struct(
 
 def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``key`` and the ``codes`` of the words of ``text``."""
-    for docs, words in _with_words(batches):
+    for docs, words in with_words(batches):
         codes = pa.ListArray.from_arrays(words.bounds, words.codes.view(np.int32))
         yield pa.record_batch({"key": docs["key"], "codes": codes})
 
@@ -42,29 +42,19 @@ def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     """Compare each document's ``candidates`` with the words of their sources.
 
-    A finding with a ``source`` is a run of matching passages, named by the words at which the ``first`` and
-    the ``last`` of them start, here and in the source. One without is a suspect passage that matched no
-    source, with its hash.
+    A finding is a run of matching passages, named by the words at which the ``first`` and the ``last`` of
+    them start, here and in the ``source``.
     """
-    for docs, words in _with_words(batches):
-        hashes = sequence_hashes(words.codes, search.min_words)
+    for docs, words in with_words(batches):
         shingles = sequence_hashes(words.codes, search.shingle_words)
         candidates = docs["candidates"].flatten()
         owners = pc.list_parent_indices(docs["candidates"]).to_numpy()
-        has_source = candidates.field("source").is_valid().to_numpy(zero_copy_only=False)
-        suspect = _starts(words, candidates.field("runs").filter(~has_source), owners[~has_source])
-
-        candidates, owners = candidates.filter(has_source), owners[has_source]
         for part in parts(pc.list_value_length(candidates.field("codes")), SOURCE_WORDS):
             at, first, last, *in_source = _compare(words, shingles, candidates[part], owners[part], search)
-            suspect[ranges(first, last - first + 1)] = False
-            sources = candidates[part].field("source").take(at)
-            yield _findings(docs["key"], words, hashes, sources, first, last, *in_source)
-
-        is_new = words.first_occurrences(hashes, search.min_words) == np.arange(len(suspect))
-        unmatched = np.flatnonzero(suspect & is_new)
-        nowhere = [pa.nulls(len(unmatched), pa.int64())] * 2
-        yield _findings(docs["key"], words, hashes, pa.nulls(len(unmatched)), unmatched, unmatched, *nowhere)
+            keys, sources = docs["key"].take(owners[part][at]), candidates[part].field("source").take(at)
+            base = words.bounds[owners[part][at]]
+            columns = [keys.cast(KEY), sources.cast(KEY), first - base, last - base, *in_source]
+            yield pa.record_batch(columns, schema=FINDING)
 
 
 def cut(texts: pa.Array, marks: pa.Array, min_words: int) -> Iterator[pa.Array]:
@@ -119,10 +109,11 @@ def _compare(
     codes = candidates.field("codes").flatten().to_numpy().view(np.uint32)
     bounds = offsets_of(pc.list_value_length(candidates.field("codes")).to_numpy())
     origins = bounds[:-1] - candidates.field("start").to_numpy()
-    of_run, first, last, shift = _fields(candidates.field("runs"), "first", "last", "shift")
+    of_run, first, last, shift = fields(candidates.field("runs"), "first", "last", "shift")
     # From here on, places count through all of ``words``, and a shift leads from there into ``codes``.
     base = words.bounds[owners[of_run]]
     first, last, shift = first + base, last + base, shift - base + origins[of_run]
+    last = np.minimum(last, words.bounds[owners[of_run] + 1] - length)
 
     # The words of all runs lie end to end, and those of their sources in the same way.
     starts = np.maximum(first, bounds[of_run] - shift)
@@ -150,30 +141,12 @@ def _compare(
     return np.ascontiguousarray(found)
 
 
-def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
+def fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
     """For all structs in ``lists``: the number of their list, and their fields of these ``names``."""
     items = lists.flatten()
     return [pc.list_parent_indices(lists).to_numpy(), *(np.array(items.field(name)) for name in names)]
 
 
-def _starts(words: Words, lists: pa.Array, owners: np.ndarray) -> np.ndarray:
-    """Per word: one of the passages starts here that ``lists`` hold as runs in the texts of ``owners``."""
-    at, first, last = _fields(lists, "first", "last")
-    flags = np.zeros(len(words.codes), bool)
-    flags[ranges(words.bounds[owners[at]] + first, last - first + 1)] = True
-    return flags
-
-
-def _findings(
-    keys: pa.Array, words: Words, hashes: np.ndarray, sources: pa.Array, *places: np.ndarray
-) -> pa.RecordBatch:
-    first, last, *in_source = places
-    owners = words.owners[first]
-    base, passage = words.bounds[owners], hashes[first].view(np.int64)
-    columns = [keys.take(owners).cast(KEY), sources.cast(KEY), first - base, last - base, *in_source, passage]
-    return pa.record_batch(columns, schema=FINDING)
-
-
 def _covered(first_occurrences: np.ndarray, starts: np.ndarray, min_words: int) -> np.ndarray:
     """Per word: it is in a passage at one of ``starts``, or in an equal passage of the same text."""
     marked = np.zeros(len(first_occurrences), bool)
@@ -197,7 +170,7 @@ def _n_distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
-def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in text_parts(batch["text"]):
-            yield batch[part], Words.of(batch["text"][part].cast(pa.binary()).to_pylist())
+            yield batch[part], Words.of(batch["text"][part].cast(pa.binary()).fill_null(b"").to_pylist())

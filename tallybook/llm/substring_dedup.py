@@ -4,12 +4,11 @@
 2. Each window is linked to the earliest one with its signature, so n copies give n links, not n² pairs.
 3. An interval join finds the passages whose links, under enough hashes, point to the same place.
 4. These candidates are compared with the words at that place, one by one and joined into longer stretches.
-5. The earliest window of a signature may belong to an unrelated text that hides the true source. So the
-   passages that are linked under enough hashes but matched nothing are grouped by their exact content.
+5. The earliest window of a signature may belong to an unrelated text that hides the true source, and
+   min-hashes may disagree by chance. So what is still uncut goes through a prefix filter, which names every
+   earlier text that can be similar enough, and is compared with those.
 
-The last step makes the search complete for exact repeats. Equal passages have the same windows, hence the
-same candidates. If the earliest of them leads enough of its signatures, the others are compared with it.
-If not, all of them are suspects, and they either match the same source or meet in the last step.
+The first four steps settle large groups of copies cheaply, and the last leaves no copy to chance.
 """
 
 from collections.abc import Iterator
@@ -22,11 +21,12 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tallybook.llm import passages
 from tallybook.llm.compact_windows import PassageSearch, compact_windows, positions
+from tallybook.llm.prefix_filter import ShingleIndex
 from tallybook.llm.rows import Carried, row_key
 from tallybook.operators.groups import top_per_group
 from tallybook.sources.scratch import materialize
 
-# A hot signature or passage is spread over this many groups.
+# A hot signature is spread over this many groups.
 SALTS = 1024
 # Hot signatures are those that a sample of the documents holds several times. The sample decides only how
 # work is spread, never what is found. The list is broadcast, so only the hottest are listed, which leaves no
@@ -35,14 +35,16 @@ HOT_SAMPLE_SHARE, HOT_SAMPLE_COUNT, MAX_HOT_SIGNATURES = 0.02, 3, 100_000
 # Equal rows meet in one task of every join. Where an id, or null, has more rows than this, they are reduced
 # to one within each task first. That costs another shuffle of the texts and changes no result.
 CROWDED_ID_ROWS = 1000
+# A passage is compared with this many holders of a shingle first, and with all of them if it is still uncut.
+# So the members of a group of copies are not all compared with each other.
+FIRST_HOLDERS = 8
 
 
 def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut from each ``text`` the passages that an earlier document, by ``doc_id`` with nulls last, holds too.
 
-    Words are split at ASCII white space and compared without regard to the case of A-Z. Every exact repeat
-    of ``search.min_words`` or more is found, and an inexact one with a probability that rises with its
-    similarity and length. Adds:
+    Words are split at ASCII white space and compared without regard to the case of A-Z. A passage has
+    ``search.min_words`` or more, and is a copy if its similarity is ``search.min_similarity`` or more. Adds:
 
     - ``n_repeated_words``: the words in repeated passages, also in the document that keeps them,
     - ``n_removed_words`` and ``removed_spans``, the code point ranges cut from the original text,
@@ -59,7 +61,7 @@ def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     if is_crowded:
         texts = materialize(top_per_group(texts, ["key"], ["key"], 1, "place").drop("place"))
     pairs = materialize(_pairs(_join_intervals(_link_windows(texts, search), search), search))
-    marks = _marks(_match_suspects(_verify(pairs, texts, search)))
+    marks = _marks(_add_hidden_copies(materialize(_verify(pairs, texts, search)), texts, search))
     # Adaptive execution can split a hot key only in a join with a stored table.
     result = _cut(rows.join(materialize(marks) if is_crowded else marks, "key", "left"), search.min_words)
     results = ("doc_id", "text", "n_repeated_words", "n_removed_words", "removed_spans", "source_ids")
@@ -96,14 +98,12 @@ def _link_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
 def _join_intervals(links: DataFrame, search: PassageSearch) -> DataFrame:
     """The runs of passages, ``first`` to ``last``, in which enough links overlap.
 
-    A sweep over the ends of the intervals counts the overlap twice: per ``source``, for candidates, and over
-    all sources, for suspects, whose source is null. A document has a few links per passage length.
+    A sweep over the ends of the intervals counts the overlap per ``source``. A document has a few links per
+    passage length.
     """
-    needed_by_suspects = search.n_hashes - search.shared_hashes + 1
     by_document = links.groupBy("key").agg(F.collect_set("link").alias("links"))
     steps = (
         by_document.select("key", F.inline("links"))
-        .withColumn("source", F.explode(F.array("source", F.lit(None))))
         .where(~F.col("source.key").eqNullSafe(F.col("key")))
         .selectExpr("key", "source", "stack(2, first, 1, last + 1, -1) AS (word, step)")
         .groupBy("key", "source", "word")
@@ -111,10 +111,9 @@ def _join_intervals(links: DataFrame, search: PassageSearch) -> DataFrame:
         .where(F.col("step") != 0)
     )
     sweep = Window.partitionBy("key", "source").orderBy("word")
-    needed = F.when(F.col("source").isNull(), needed_by_suspects).otherwise(search.shared_hashes)
     surplus = F.col("surplus")
     return (
-        steps.withColumn("surplus", F.sum("step").over(sweep) - needed)
+        steps.withColumn("surplus", F.sum("step").over(sweep) - search.shared_hashes)
         .where((surplus >= 0) != (surplus - F.col("step") >= 0))
         .withColumn("last", F.lead("word").over(sweep) - 1)
         .where(surplus >= 0)
@@ -142,9 +141,9 @@ def _verify(pairs: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFr
     sources = texts.join(pairs.select(F.col("source").alias("key")).distinct(), "key", "left_semi")
     codes = sources.dropDuplicates(["key"]).mapInArrow(passages.word_codes, from_arrow_schema(passages.CODES))
     needed = F.slice("codes", F.col("start") + 1, F.col("end") - F.col("start"))
-    with_codes = pairs.join(codes.toDF("source", "codes"), "source").withColumn("codes", needed)
     by_document = (
-        with_codes.unionByName(pairs.where(F.col("source").isNull()), allowMissingColumns=True)
+        pairs.join(codes.toDF("source", "codes"), "source")
+        .withColumn("codes", needed)
         .groupBy("key")
         .agg(F.collect_list(F.struct("source", "runs", "start", "codes")).alias("candidates"))
     )
@@ -152,16 +151,16 @@ def _verify(pairs: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFr
     return texts.join(by_document, "key").mapInArrow(verify, from_arrow_schema(passages.FINDING))
 
 
-def _match_suspects(findings: DataFrame) -> DataFrame:
-    """Give each suspect an earlier equal one as its source: within its salt, else across the salts."""
-    key, source, earliest = F.col("key"), F.col("source"), F.col("earliest")
-    place = F.struct(key["doc_id"].isNull().alias("unnamed"), "key", "first")
-    for group in (_salt("key"), F.when(source.isNotNull(), _salt("key"))):
-        findings = findings.withColumn("earliest", F.min(place).over(Window.partitionBy("passage", group)))
-        found = F.when(earliest["key"] != key, earliest)
-        filled = {"source": found["key"], "source_first": found["first"], "source_last": found["first"]}
-        findings = findings.withColumns({name: F.coalesce(name, value) for name, value in filled.items()})
-    return findings.where(source.isNotNull())
+def _add_hidden_copies(findings: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the copies to which the earliest holders of their signatures did not lead."""
+    index = ShingleIndex.of(texts, findings, search)
+    for n_holders in (FIRST_HOLDERS, None):
+        probes = index.probes(findings)
+        if probes.isEmpty():
+            break
+        pairs = materialize(_pairs(index.candidates(probes, n_holders), search))
+        findings = findings.unionByName(materialize(_verify(pairs, index.texts, search)))
+    return findings
 
 
 def _marks(findings: DataFrame) -> DataFrame:
@@ -172,8 +171,8 @@ def _marks(findings: DataFrame) -> DataFrame:
     ) AS (key, first, last, is_copy, source_id)"""
     return (
         findings.selectExpr(both_roles)
-        .groupBy("key", "first", "is_copy", "source_id")
-        .agg(F.max("last").alias("last"))
+        .groupBy("key", "first", "is_copy", F.when(F.col("is_copy"), F.col("last")))
+        .agg(F.max("last").alias("last"), F.min("source_id").alias("source_id"))
         .groupBy("key")
         .agg(
             F.collect_list(F.struct("first", "last", "is_copy")).alias("marks"),

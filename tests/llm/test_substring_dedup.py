@@ -117,6 +117,29 @@ def test_a_new_passage_between_two_copied_ones_stays(spark):
     assert rows_of(result, *RESULT)[1] == (1, f"{new} ", 800, 800, [0])
 
 
+def changed(own, places, word):
+    return " ".join(word if at in places else old for at, old in enumerate(own))
+
+
+def test_an_earlier_variant_does_not_hide_a_near_copy(spark):
+    """The variant holds most shingles first, but is not similar enough to either of the later texts."""
+    originals = [words(prose(seed, 50)) for seed in range(100)]
+    edits = [(10, 25, 40), (), (18,)]
+    texts = [changed(own, places, "changed") for places in edits for own in originals]
+    result = dedup_substrings(documents(spark, texts)).where("n_removed_words > 0")
+    found = rows_of(result, *RESULT)
+    assert len(found) == 100
+    assert found == [(at + 100, "", 50, 50, [at]) for at in range(100, 200)]
+
+
+def test_a_source_is_found_behind_many_holders_of_each_of_its_shingles(spark):
+    own = words(prose("template", 50))
+    variants = [changed(own, range(at % 16, 50, 16), f"slot{at}") for at in range(160)]
+    texts = [*variants, " ".join(own), changed(own, [18], "changed")]
+    result = dedup_substrings(documents(spark, texts)).where("n_removed_words > 0")
+    assert rows_of(result, *RESULT) == [(161, "", 50, 50, [160])]
+
+
 def test_a_passage_in_most_documents_links_each_to_the_first(spark):
     texts = [f"{prose(seed, 12)} {seed} {prose('everywhere', 55)}" for seed in range(900)]
     result = dedup_substrings(documents(spark, texts).repartition(7))
