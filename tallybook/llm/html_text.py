@@ -23,6 +23,8 @@ from tallybook.llm.html_lines import HEADINGS, PROSE, Block, Line, read_lines
 SIGMA = 1.0
 # Dense text beside the headline counts this many times, so that a long comment does not outweigh a note.
 HEADLINE_WEIGHT = 4
+# Text counts this many times within an article element, and as many times again within the main element.
+DECLARED_WEIGHT = 4
 # The elements that structure a text from within, as opposed to those that lay out a page.
 TEXT_STRUCTURE = PROSE | {"ul", "ol", "dl", "figure"}
 TABLE_STRUCTURE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
@@ -47,13 +49,15 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
 def main_text(html: str, sigma: float = SIGMA) -> str:
     lines = read_lines(html)
-    eligible = _eligible(lines)
+    eligible = np.array([not line.block.furniture for line in lines], bool)
     ratios = eligible * [max(len(line.text) - line.link_chars, 0) / max(line.n_tags, 1) for line in lines]
     ratios[[line.is_links and line.block.tag != "p" for line in lines]] = 0
     if not ratios.any():
         return ""
     # Smoothing spreads density onto a sparse neighbour, which must not select a region by that alone.
     density = np.minimum(_smooth(ratios, sigma), ratios)
+    eligible &= _leading_part(lines, eligible, density)
+    density *= eligible
     dense = np.flatnonzero(density >= _threshold(density)).tolist()
     if articles := {lines[at].block.article for at in dense} - {None}:
         region = [at for at, line in enumerate(lines) if line.block.article in articles]
@@ -62,14 +66,18 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     return "\n".join(lines[at].text for at in region if eligible[at] and not _is_menu(lines[at]))
 
 
-def _eligible(lines: Sequence[Line]) -> np.ndarray:
-    """The lines outside furniture, narrowed to the page's main element and articles where it has them."""
-    eligible = np.array([not line.block.furniture for line in lines], bool)
-    readable = np.array([not line.is_links for line in lines], bool)
-    for declared in ([line.block.in_main for line in lines], [bool(line.block.article) for line in lines]):
-        if ((within := eligible & np.array(declared, bool)) & readable).any():
-            eligible = within
-    return eligible
+def _leading_part(lines: Sequence[Line], eligible: np.ndarray, density: np.ndarray) -> np.ndarray:
+    """The lines that lie in or outside articles and the main element as the weightiest dense region does."""
+    parts = [(line.block.in_main, line.block.article is not None) for line in lines]
+    regions = [(part, line.block.article or _container(line.block)) for part, line in zip(parts, lines)]
+    headlined = [own for own, line, ok in zip(regions, lines, eligible) if ok and line.block.tag == "h1"]
+    favoured = {region for region in headlined if any(region[0])} or set(headlined[-1:])
+    factors = [DECLARED_WEIGHT ** sum(own[0]) * HEADLINE_WEIGHT ** (own in favoured) for own in regions]
+    weights = Counter()
+    for at in np.flatnonzero(density * factors >= _threshold(density)).tolist():
+        weights[regions[at]] += len(lines[at].text) * factors[at]
+    lead, _ = max(weights, key=weights.get)
+    return np.array([part == lead for part in parts], bool)
 
 
 def _smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:

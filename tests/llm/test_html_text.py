@@ -35,6 +35,9 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{LINKS}<main>{BODY}</main>",
     "comments inside": f"<article>{BODY}<article>{OTHER}</article><form>{OTHER}</form></article>",
     "teasers": f"<main><article>{BODY}</article><article><p>Read on</p></article></main>{OTHER}",
+    "story beside a teaser": f"<div>{BODY}</div><article><p>Read on</p></article>",
+    "story after wordy teasers": f"<article><p>{prose(5, 40)}</p></article>" * 3 + f"<div>{BODY}</div>",
+    "story outside the main element": f"<main><p>Read on</p></main><div>{BODY}</div>",
     "wrapper named for its layout": (
         f'<div class="header"><h1>Site</h1><p>Our motto</p></div><div class="content-sidebar-wrap">'
         f'<div>{BODY}</div><div class="sidebar">{OTHER}</div></div>'
