@@ -85,6 +85,12 @@ class Words:
         bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
         return cls(data, starts, ends, codes, bounds, np.repeat(np.arange(len(texts)), np.diff(bounds)))
 
+    @classmethod
+    def of_codes(cls, codes: np.ndarray, counts: np.ndarray) -> "Words":
+        """Texts of which only the ``codes`` are known, so they have no bytes."""
+        none = np.empty(0, np.uint8)
+        return cls(none, none, none, codes, offsets_of(counts), np.repeat(np.arange(len(counts)), counts))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)

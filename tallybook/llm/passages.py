@@ -1,6 +1,7 @@
 """The steps of substring dedup that need one document's words: comparing passages and cutting them out."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,28 @@ CUT = pa.struct(
 )
 
 
+class Sources(NamedTuple):
+    """Parts of texts, end to end in ``codes``, each from word ``skipped`` on, and their candidate runs."""
+
+    codes: np.ndarray
+    bounds: np.ndarray
+    skipped: np.ndarray
+    of_run: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    shift: np.ndarray
+
+    @classmethod
+    def of(cls, candidates: pa.Array) -> "Sources":
+        codes = candidates.field("codes")
+        return cls(
+            codes.flatten().to_numpy().view(np.uint32),
+            offsets_of(pc.list_value_length(codes).to_numpy()),
+            candidates.field("start").to_numpy(),
+            *fields(candidates.field("runs"), "first", "last", "shift"),
+        )
+
+
 def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``key`` and the ``codes`` of the words of ``text``."""
     for docs, words in with_words(batches):
@@ -50,7 +73,8 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
         candidates = docs["candidates"].flatten()
         owners = pc.list_parent_indices(docs["candidates"]).to_numpy()
         for part in parts(pc.list_value_length(candidates.field("codes")), SOURCE_WORDS):
-            at, first, last, *in_source = _compare(words, shingles, candidates[part], owners[part], search)
+            found = compare(words, shingles, Sources.of(candidates[part]), owners[part], search)
+            at, first, last, *in_source = found
             keys, sources = docs["key"].take(owners[part][at]), candidates[part].field("source").take(at)
             base = words.bounds[owners[part][at]]
             columns = [keys.cast(KEY), sources.cast(KEY), first - base, last - base, *in_source]
@@ -65,7 +89,7 @@ def cut(texts: pa.Array, marks: pa.Array, min_words: int) -> Iterator[pa.Array]:
         firsts = words.first_occurrences(sequence_hashes(words.codes, min_words), min_words)
         first, last, is_copy = (np.array(own_marks.field(name)) for name in ("first", "last", "is_copy"))
         starts, sizes = words.bounds[pc.list_parent_indices(marks[part])] + first, last - first + 1
-        repeated, removed = (_covered(firsts, ranges(starts, n), min_words) for n in (sizes, sizes * is_copy))
+        repeated, removed = (covered(firsts, ranges(starts, n), min_words) for n in (sizes, sizes * is_copy))
         n_repeated, n_removed = (np.diff(offsets_of(flags)[words.bounds]) for flags in (repeated, removed))
         results, offset = [], 0
         for row, text in enumerate(own_texts):
@@ -90,26 +114,40 @@ def matching_passages(
     matches, n_unequal = np.zeros(len(own), bool), offsets_of(a != b)
     matches[starts] = n_unequal[starts + search.span] == n_unequal[starts]
     unequal = starts[~matches[starts]]
-    for start in range(0, len(unequal), COMPARE_STEP):
-        some = unequal[start : start + COMPARE_STEP]
-        of_a, of_b = (sliding_window_view(shingles, search.span)[some] for shingles in (a, b))
-        union = _n_distinct(np.hstack([of_a, of_b]))
-        alike = (_n_distinct(of_a) + _n_distinct(of_b) - union) / union >= search.min_similarity
-        for end in (0, -1):
-            alike &= ((of_a[:, [end]] == of_b) | (of_b[:, [end]] == of_a)).any(axis=1)
-        matches[some] = alike
+    matches[unequal] = are_alike(a, b, unequal, unequal, search)
+    return matches
+
+
+def are_alike(
+    own: np.ndarray, other: np.ndarray, starts: np.ndarray, other_starts: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Per pair of starts in two runs of shingles: the passages there match."""
+    matches, span = np.zeros(len(starts), bool), search.span
+    for step in range(0, len(starts), COMPARE_STEP):
+        here, there = starts[step : step + COMPARE_STEP], other_starts[step : step + COMPARE_STEP]
+        # Passages that follow each other share their shingles, which are laid out once.
+        heads = np.flatnonzero(np.append(True, (np.diff(here) != 1) | (np.diff(there) != 1)))
+        sizes = np.diff(heads, append=len(here))
+        a, b = own[ranges(here[heads], sizes + span - 1)], other[ranges(there[heads], sizes + span - 1)]
+        at = ranges(offsets_of(sizes + span - 1)[:-1], sizes)
+        union = _n_distinct(np.column_stack([a, b]).ravel(), 2 * span)[2 * at]
+        shared = (_n_distinct(a, span) + _n_distinct(b, span))[at] - union
+        alike = shared / union >= search.min_similarity
+        for end in (0, span - 1):
+            doubtful = np.flatnonzero(alike & (a[at + end] != b[at + end]))
+            of_a, of_b = (sliding_window_view(shingles, span)[at[doubtful]] for shingles in (a, b))
+            alike[doubtful] = ((of_a[:, [end]] == of_b) | (of_b[:, [end]] == of_a)).any(axis=1)
+        matches[step : step + COMPARE_STEP] = alike
     return matches
 
 
-def _compare(
-    words: Words, shingles: np.ndarray, candidates: pa.Array, owners: np.ndarray, search: PassageSearch
+def compare(
+    words: Words, shingles: np.ndarray, sources: Sources, owners: np.ndarray, search: PassageSearch
 ) -> np.ndarray:
-    """Five rows: each match's candidate, its first and last passage in ``words``, and those in the source."""
+    """Five rows: each match's source, its first and last passage in ``words``, and those in the source."""
     length, span = search.min_words, search.span
-    codes = candidates.field("codes").flatten().to_numpy().view(np.uint32)
-    bounds = offsets_of(pc.list_value_length(candidates.field("codes")).to_numpy())
-    origins = bounds[:-1] - candidates.field("start").to_numpy()
-    of_run, first, last, shift = fields(candidates.field("runs"), "first", "last", "shift")
+    codes, bounds, skipped, of_run, first, last, shift = sources
+    origins = bounds[:-1] - skipped
     # From here on, places count through all of ``words``, and a shift leads from there into ``codes``.
     base = words.bounds[owners[of_run]]
     first, last, shift = first + base, last + base, shift - base + origins[of_run]
@@ -126,7 +164,7 @@ def _compare(
     short = np.stack([matched, places[begins], places[ends - 1], others[begins], others[ends - 1]])
 
     other_shingles, joined = sequence_hashes(codes, search.shingle_words), []
-    run_bounds = np.searchsorted(of_run, np.arange(len(candidates) + 1))
+    run_bounds = np.searchsorted(of_run, np.arange(len(owners) + 1))
     for at, owner in enumerate(owners.tolist()):
         own = slice(run_bounds[at], run_bounds[at + 1])
         low = max(first[own][0] - length, words.bounds[owner])
@@ -147,7 +185,13 @@ def fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
     return [pc.list_parent_indices(lists).to_numpy(), *(np.array(items.field(name)) for name in names)]
 
 
-def _covered(first_occurrences: np.ndarray, starts: np.ndarray, min_words: int) -> np.ndarray:
+def within(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per word: it is in one of the ranges from ``starts`` to before ``ends``."""
+    opened, closed = (np.bincount(edges, minlength=len(words.codes) + 1) for edges in (starts, ends))
+    return offsets_of(opened - closed)[1:-1] > 0
+
+
+def covered(first_occurrences: np.ndarray, starts: np.ndarray, min_words: int) -> np.ndarray:
     """Per word: it is in a passage at one of ``starts``, or in an equal passage of the same text."""
     marked = np.zeros(len(first_occurrences), bool)
     marked[first_occurrences[starts]] = True
@@ -165,9 +209,17 @@ def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndar
     return left, list(map(tuple, (spans - np.searchsorted(continuation_bytes, spans)).tolist()))
 
 
-def _n_distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
+def _n_distinct(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Per place: how many of the ``width`` hashes from here on differ.
+
+    With its place in its lowest bits, each hash sorts next to its repeats, at their distance in the text.
+    """
+    bits = (len(hashes) + width).bit_length()
+    keys = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    repeats, places = np.flatnonzero(np.diff(keys) < width), (keys & (1 << bits) - 1).view(np.int64)
+    edges = np.maximum(places[repeats + 1] - width + 1, 0), places[repeats] + 1
+    opened, closed = (np.bincount(edge, minlength=len(hashes)) for edge in edges)
+    return width - np.cumsum(opened - closed)
 
 
 def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:

@@ -11,7 +11,7 @@ Passages with a loop are also indexed whole, as they may start anywhere within i
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.batches import Words, offsets_of, ranges, sequence_hashes
 from tallybook.llm.compact_windows import PassageSearch
-from tallybook.llm.passages import fields, with_words
+from tallybook.llm.passages import fields, with_words, within
 from tallybook.llm.stretches import TOLERANCE
 from tallybook.sources.scratch import materialize
 
@@ -32,10 +32,14 @@ POSTING = f"{OCCURRENCE}, rank long, before long, after long, open boolean"
 
 @dataclass(frozen=True)
 class ShingleIndex:
-    """The ``texts`` around shared seeds, their ``postings``, and per text those ``seen`` before."""
+    """The ``texts`` around shared seeds, their ``postings``, and per text those ``seen`` before.
+
+    ``repeated`` has the number of holders of each shingle with several, and the earliest of them.
+    """
 
     texts: DataFrame
     postings: DataFrame
+    repeated: DataFrame
     seen: DataFrame
     search: PassageSearch
 
@@ -46,20 +50,31 @@ class ShingleIndex:
         near = texts.join(seeds.select("key"), "key", "left_semi").dropDuplicates(["key"])
         near = materialize(near.join(seeds, "key"))
         postings = materialize(near.mapInArrow(partial(_postings, search=search), POSTING))
+        repeated = _repeated(postings)
         shingle = F.struct("word", "rank", "before", "after", "hash", "holders")
         seen = (
             postings.where("open")
-            .join(_repeated(postings), "hash")
+            .join(repeated, "hash")
             .where(F.col("earliest") != _place())
-            .groupBy(_key())
+            .groupBy("digest", "doc_id")
             .agg(F.sort_array(F.collect_list(shingle)).alias("seen"))
+            .select(_key(), "seen")
         )
-        return cls(near.select("key", "text"), postings, materialize(seen), search)
+        return cls(near.select("key", "text"), postings, repeated, materialize(seen), search)
+
+    def narrowed_to(self, probes: DataFrame) -> "ShingleIndex":
+        """The index with only the postings that ``probes`` meet."""
+        postings = self.postings.select("hash", "doc_id", "digest", "word")
+        asked = materialize(probes.select("hash").distinct())
+        return replace(self, postings=materialize(postings.join(asked, "hash")))
 
-    def probes(self, findings: DataFrame) -> DataFrame:
-        """The shingles to look up for the stretches that ``findings`` do not cover yet."""
+    def probes(self, findings: DataFrame, few_holders: float = math.inf) -> DataFrame:
+        """The shingles to look up for the stretches that ``findings`` do not cover yet.
+
+        A text that would meet more than ``few_holders`` seeks no more sources for a loop that is cut.
+        """
         with_cuts = self.seen.join(_cuts(findings), "key", "left")
-        choose = partial(_probes, search=self.search)
+        choose = partial(_probes, search=self.search, few_holders=few_holders)
         return materialize(with_cuts.mapInArrow(choose, f"{OCCURRENCE}, first long"))
 
     def candidates(self, probes: DataFrame, n_holders: int | None) -> DataFrame:
@@ -106,11 +121,11 @@ def rarest_needed(seen: np.ndarray, uncut: np.ndarray, search: PassageSearch) ->
         best_from_end = np.maximum.accumulate(surplus[::-1]) + 1 - least + TOLERANCE
         farthest = len(left) - 1 - best_from_end.searchsorted(surplus - head_start[left])
         farthest[(places + after)[left[farthest]] < must_reach[left]] = -1
-        within = left[np.maximum.accumulate(farthest) >= np.arange(len(left))]
-        if not len(within):
+        inside = left[np.maximum.accumulate(farthest) >= np.arange(len(left))]
+        if not len(inside):
             break
-        blocks = np.arange(len(within)) // (2 * search.span)
-        taken[within[np.lexsort((holders[within], blocks))[:: 2 * search.span]]] = True
+        blocks = np.arange(len(inside)) // (2 * search.span)
+        taken[inside[np.lexsort((holders[inside], blocks))[:: 2 * search.span]]] = True
     return taken
 
 
@@ -130,11 +145,13 @@ def _shared_seeds(texts: DataFrame, findings: DataFrame, search: PassageSearch)
         seeds.join(_repeated(seeds), "hash")
         .withColumn("key", _key())
         .join(_cuts(findings), "key", "left")
-        .select("key", "hash", "start", "end", ((F.col("earliest") != _place()) & ~is_cut).alias("open"))
+        .withColumn("open", (F.col("earliest") != _place()) & ~is_cut)
+        .select("doc_id", "digest", "hash", "start", "end", "open")
     )
     wanted = seeds.join(materialize(seeds.where("open").select("hash").distinct()), "hash")
     seed = F.struct("start", "end", "open")
-    return materialize(wanted.groupBy("key").agg(F.collect_set(seed).alias("seeds")))
+    by_text = wanted.groupBy("digest", "doc_id").agg(F.collect_set(seed).alias("seeds"))
+    return materialize(by_text.select(_key(), "seeds"))
 
 
 def _repeated(occurrences: DataFrame) -> DataFrame:
@@ -180,15 +197,16 @@ def _postings(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Itera
     for docs, words in with_words(batches):
         owners, start, end, is_open = fields(docs["seeds"], "start", "end", "open")
         start, end = words.bounds[owners] + start, words.bounds[owners] + end - search.shingle_words + 1
-        near, is_open = _within(words, start, end), _within(words, start[is_open], end[is_open])
+        near, is_open = within(words, start, end), within(words, start[is_open], end[is_open])
         periodic, looping = _loops(words, search.shingle_words)
 
         kept = np.flatnonzero(~looping)
         skipped = np.diff(kept, prepend=-1, append=len(looping)) - 1
-        ranks = np.flatnonzero((near & _in_new_passage(words, search.shingle_words, search))[kept])
+        starts = _new_passages(words, search)
+        ranks = np.flatnonzero((near & within(words, starts, starts + search.span))[kept])
         shingles = search.shingle_words, kept[ranks], ranks, skipped[ranks], skipped[ranks + 1]
 
-        starts, n_periodic = _new_passages(words, search), offsets_of(periodic)
+        n_periodic = offsets_of(periodic)
         starts = starts[near[starts] & (n_periodic[starts + search.span] > n_periodic[starts])]
         none = np.zeros_like(starts)
         passages = search.min_words, starts, none - 1, none, none
@@ -198,24 +216,47 @@ def _postings(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Itera
             yield _occurrences(docs["key"].take(owners), hashes, places - words.bounds[owners], **more)
 
 
-def _probes(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+def _probes(
+    batches: Iterator[pa.RecordBatch], search: PassageSearch, few_holders: float
+) -> Iterator[pa.RecordBatch]:
     for docs in batches:
         owners, *columns = fields(docs["seen"], "word", "rank", "before", "after", "hash", "holders")
-        places, ranks, _, _, hashes, _ = columns
+        places, ranks, _, after, hashes, holders = columns
         bounds, taken = owners.searchsorted(np.arange(len(docs) + 1)), np.zeros(len(places), bool)
         for row, cuts in enumerate(docs["cuts"]):
-            own = np.arange(bounds[row], bounds[row + 1])
+            own = slice(bounds[row], bounds[row + 1])
+            seen = np.stack([column[own] for column in columns])
             cuts = [(cut["first"], cut["last"] + search.span) for cut in cuts.as_py() or []]
-            is_uncut = np.ones(max([places[own[-1]], *(end for _, end in cuts)]) + 1, bool)
-            for start, end in cuts:
-                is_uncut[start:end] = False
-            uncut, whole, single = np.flatnonzero(is_uncut), own[ranks[own] < 0], own[ranks[own] >= 0]
-            taken[whole] = uncut[uncut.searchsorted(places[whole])] < places[whole] + search.span
-            taken[single] = rarest_needed(np.stack([column[single] for column in columns]), uncut, search)
+            taken[own] = _needed(seen, cuts, search)
+            if (holders[own][taken[own]] > few_holders).any():
+                if loops := _cut_loops(places[own], after[own], cuts, search):
+                    taken[own] = _needed(seen, cuts + loops, search)
         first = np.maximum(places - (search.span - 1) * (ranks >= 0), 0)
         yield _occurrences(docs["key"].take(owners[taken]), hashes[taken], places[taken], first=first[taken])
 
 
+def _needed(seen: np.ndarray, cuts: list[tuple[int, int]], search: PassageSearch) -> np.ndarray:
+    """Flag the probes among one text's ``seen`` shingles and passages, given the ranges of cut shingles."""
+    places, whole, taken = seen[0], seen[1] < 0, np.zeros(seen.shape[1], bool)
+    is_uncut = np.ones(max([places[-1], *(end for _, end in cuts)]) + 1, bool)
+    for start, end in cuts:
+        is_uncut[start:end] = False
+    uncut = np.flatnonzero(is_uncut)
+    taken[whole] = uncut[uncut.searchsorted(places[whole])] < places[whole] + search.span
+    taken[~whole] = rarest_needed(seen[:, ~whole], uncut, search)
+    return taken
+
+
+def _cut_loops(
+    places: np.ndarray, after: np.ndarray, cuts: list[tuple[int, int]], search: PassageSearch
+) -> list[tuple[int, int]]:
+    """The loops that go as a whole, as a cut holds one passage for each word of a turn, and so equals all."""
+    enough = search.span + search.shingle_words - 3
+    long = after + 1 >= enough
+    loops = zip(places[long].tolist(), (places + after + 1)[long].tolist())
+    return [(a, b) for a, b in loops if any(min(b, end) - max(a, start) >= enough for start, end in cuts)]
+
+
 def _loops(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Per word: the shingle here repeats within itself, and it is a later turn of such a loop."""
     periodic, looping = np.zeros((2, len(words.codes)), bool)
@@ -242,9 +283,4 @@ def _new_passages(words: Words, search: PassageSearch) -> np.ndarray:
 
 def _in_new_passage(words: Words, length: int, search: PassageSearch) -> np.ndarray:
     starts = _new_passages(words, search)
-    return _within(words, starts, starts + search.min_words - length + 1)
-
-
-def _within(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    opened, closed = (np.bincount(edges, minlength=len(words.codes) + 1) for edges in (starts, ends))
-    return offsets_of(opened - closed)[1:-1] > 0
+    return within(words, starts, starts + search.min_words - length + 1)

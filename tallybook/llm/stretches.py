@@ -18,28 +18,19 @@ def matching_stretches(
     A stretch starts and ends with a shared shingle and is at least a passage long. It does not bridge a whole
     passage of new words. Of equal shingles in ``other``, that nearest to the ``expected`` place is taken.
     """
-    order = np.argsort(other, kind="stable")
-    ordered = other[order]
-    low, high = ordered.searchsorted(own), ordered.searchsorted(own, "right")
-    shared = np.flatnonzero(high > low)
+    partners = _partners(own, other, expected)
+    shared = np.flatnonzero(partners >= 0)
     if len(shared) < max(search.min_similarity * search.span - TOLERANCE, 1):
         return
-    low, high, expected = low[shared], high[shared], expected[shared]
-    keys = ordered.searchsorted(ordered) * len(other) + order
-    after = np.clip(keys.searchsorted(low * len(other) + expected), low, high - 1)
-    later, earlier = order[after], order[np.maximum(after - 1, low)]
-    partners = np.where(abs(later - expected) <= abs(earlier - expected), later, earlier)
     borders = np.flatnonzero(np.diff(shared) - search.shingle_words >= search.min_words) + 1
-    for places, others in zip(np.split(shared, borders), np.split(partners, borders)):
+    for places, others in zip(np.split(shared, borders), np.split(partners[shared], borders)):
         yield from _join_runs(own, other, places, others, search)
 
 
-def _join_runs(
-    own: np.ndarray, other: np.ndarray, places: np.ndarray, partners: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int, int, int]]:
-    """Join each run of equal shingles with the farthest later one that leaves the whole similar enough."""
-    heads = np.flatnonzero(np.append(True, (np.diff(places) != 1) | (np.diff(partners) != 1)))
-    sizes, starts, other_starts = np.diff(heads, append=len(places)), places[heads], partners[heads]
+def run_balances(
+    starts: np.ndarray, other_starts: np.ndarray, sizes: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """A number for the start and the end of each run. Along a similar stretch of runs it does not fall."""
     ends, other_ends, least = starts + sizes, other_starts + sizes, search.min_similarity
     # An edit breaks the shingles across it. Where these still occur elsewhere, that is no sign of copying.
     by_chance = np.maximum(search.shingle_words - 1 - (starts[1:] - ends[:-1]), 0)
@@ -48,6 +39,35 @@ def _join_runs(
     # shared / (own + other - shared) >= least splits into one term for each end.
     at_end = (1 + least) * n_shared - least * (ends + other_ends) + TOLERANCE
     at_start = (1 + least) * (n_shared - sizes) - least * (starts + other_starts)
+    return at_start, at_end
+
+
+def _partners(own: np.ndarray, other: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Each shingle's place in ``other``, or -1. Only those that are not where ``expected`` are searched."""
+    if not len(other):
+        return np.full(len(own), -1)
+    expected = np.clip(expected, 0, len(other) - 1)
+    partners, ordered = np.where(other[expected] == own, expected, -1), np.sort(other)
+    moved = np.flatnonzero(partners < 0)
+    moved = moved[ordered.take(ordered.searchsorted(own[moved]), mode="clip") == own[moved]]
+    if len(moved):
+        order, expected = np.argsort(other, kind="stable"), expected[moved]
+        low, high = ordered.searchsorted(own[moved]), ordered.searchsorted(own[moved], "right")
+        keys = ordered.searchsorted(ordered) * len(other) + order
+        after = np.clip(keys.searchsorted(low * len(other) + expected), low, high - 1)
+        later, earlier = order[after], order[np.maximum(after - 1, low)]
+        partners[moved] = np.where(abs(later - expected) <= abs(earlier - expected), later, earlier)
+    return partners
+
+
+def _join_runs(
+    own: np.ndarray, other: np.ndarray, places: np.ndarray, partners: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int, int, int]]:
+    """Join each run of equal shingles with the farthest later one that leaves the whole similar enough."""
+    heads = np.flatnonzero(np.append(True, (np.diff(places) != 1) | (np.diff(partners) != 1)))
+    sizes, starts, other_starts = np.diff(heads, append=len(places)), places[heads], partners[heads]
+    ends, other_ends, least = starts + sizes, other_starts + sizes, search.min_similarity
+    at_start, at_end = run_balances(starts, other_starts, sizes, search)
     best_from = np.append(np.maximum.accumulate(at_end[::-1])[::-1], -np.inf)
     nearest, reached = ends.searchsorted(starts + search.span), 0
     for run in np.flatnonzero(best_from[nearest] >= at_start).tolist():
@@ -55,11 +75,13 @@ def _join_runs(
         may_match = (at_end[low:] >= at_start[run]) & (other_ends[low:] - other_start >= search.span)
         for last in low + np.flatnonzero(may_match)[::-1]:
             a, b = own[start : ends[last]], other[other_start : other_ends[last]]
-            if last == run or _similarity(set(a.tolist()), set(b.tolist())) >= least:
+            if last == run or _similarity(a, b) >= least:
                 yield start, ends[last], other_start, other_ends[last]
                 reached = last + 1
                 break
 
 
-def _similarity(a: set[int], b: set[int]) -> float:
-    return len(a & b) / len(a | b)
+def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+    ordered = (np.sort(shingles) for shingles in (a, b, np.concatenate([a, b])))
+    in_a, in_b, union = (1 + np.count_nonzero(own[1:] != own[:-1]) for own in ordered)
+    return (in_a + in_b - union) / union

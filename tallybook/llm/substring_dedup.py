@@ -6,7 +6,8 @@
 4. These candidates are compared with the words at that place, one by one and joined into longer stretches.
 5. The earliest window of a signature may belong to an unrelated text that hides the true source, and
    min-hashes may disagree by chance. So what is still uncut goes through a prefix filter, which names every
-   earlier text that can be similar enough, and is compared with those.
+   earlier text that can be similar enough, and is compared with those. Where they are many, they are
+   screened in blocks, and only those that can add a cut or a repeated word are compared.
 
 The first four steps settle large groups of copies cheaply, and the last leaves no copy to chance.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tallybook.llm import passages
+from tallybook.llm import crowds, passages
 from tallybook.llm.compact_windows import PassageSearch, compact_windows, positions
 from tallybook.llm.prefix_filter import ShingleIndex
 from tallybook.llm.rows import Carried, row_key
@@ -48,7 +49,7 @@ def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
     - ``n_repeated_words``: the words in repeated passages, also in the document that keeps them,
     - ``n_removed_words`` and ``removed_spans``, the code point ranges cut from the original text,
-    - ``source_ids``: earlier documents that hold what was cut.
+    - ``source_ids``: earlier documents that hold what was cut. Of a large group, not all are named.
 
     Texts that are null, empty or shorter than a passage stay as they are, and so does repetition within one
     text alone. A whole copy is left empty. Rows with the same id and text count as one document, and each
@@ -154,13 +155,25 @@ def _verify(pairs: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFr
 def _add_hidden_copies(findings: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Add the copies to which the earliest holders of their signatures did not lead."""
     index = ShingleIndex.of(texts, findings, search)
-    for n_holders in (FIRST_HOLDERS, None):
-        probes = index.probes(findings)
-        if probes.isEmpty():
-            break
-        pairs = materialize(_pairs(index.candidates(probes, n_holders), search))
-        findings = findings.unionByName(materialize(_verify(pairs, index.texts, search)))
-    return findings
+    probes = index.probes(findings)
+    if probes.isEmpty():
+        return findings
+    findings = findings.unionByName(_look_up(index, probes, FIRST_HOLDERS))
+    probes = index.probes(findings, crowds.FEW_HOLDERS)
+    if probes.isEmpty():
+        return findings
+    index, probes = index.narrowed_to(probes), crowds.with_crowds(probes, index.repeated)
+    findings = findings.unionByName(_look_up(index, probes.where("crowd is null"), None))
+    crowded = probes.where("crowd is not null")
+    if crowded.isEmpty():
+        return findings
+    added = crowds.search_crowds(crowded, index.postings, index.texts, findings, search)
+    return findings.unionByName(materialize(added))
+
+
+def _look_up(index: ShingleIndex, probes: DataFrame, n_holders: int | None) -> DataFrame:
+    pairs = materialize(_pairs(index.candidates(probes, n_holders), index.search))
+    return materialize(_verify(pairs, index.texts, index.search))
 
 
 def _marks(findings: DataFrame) -> DataFrame:

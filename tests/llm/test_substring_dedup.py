@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallybook.llm import queries, substring_dedup
+from tallybook.llm import crowds, queries, substring_dedup
 from tallybook.llm.compact_windows import PassageSearch, cartesian_nodes
-from tallybook.llm.passages import matching_passages
+from tallybook.llm.passages import are_alike, matching_passages
 from tallybook.llm.substring_dedup import dedup_substrings
 from tests.llm.corpus import documents, final_plan, in_order, odd_rows, prose, rows_of, with_ids, words
 from tests.specification import sample_tables
@@ -52,6 +52,18 @@ def test_passages_match_by_the_similarity_of_their_shingles():
     assert matches == [True, True, False, False]
 
 
+def test_overlapping_passages_get_the_verdict_of_their_sets():
+    rng, search = np.random.default_rng(2), PassageSearch()
+    own = rng.integers(0, 2**63, 70, np.uint64)[rng.integers(0, 70, 9000)]
+    other = np.where(rng.random(9000) < 0.15, np.roll(own, 500), own)
+    starts, expected = np.flatnonzero(rng.random(9000 - search.span) < 0.8), []
+    for a, b in ((own[at : at + search.span], other[at : at + search.span]) for at in starts):
+        meet = all(a[end] in b or b[end] in a for end in (0, -1))
+        expected.append(meet and len({*a} & {*b}) / len({*a, *b}) >= search.min_similarity)
+    assert 0.1 < np.mean(expected) < 0.9
+    assert are_alike(own, other, starts, starts, search).tolist() == expected
+
+
 @pytest.mark.parametrize("hot_sample_share", [0.0, 1.0])
 def test_no_exact_repeat_is_missed_among_misleading_signatures(spark, monkeypatch, hot_sample_share):
     """With three different words, the earliest holder of a shingle is hardly ever the true source."""
@@ -140,6 +152,34 @@ def test_a_source_is_found_behind_many_holders_of_each_of_its_shingles(spark):
     assert rows_of(result, *RESULT) == [(161, "", 50, 50, [160])]
 
 
+def test_a_crowd_of_variants_is_cut_as_by_all_pairs_without_forming_them(spark, monkeypatch):
+    """The variants are made up for the test: one word in 40 of a template is changed, dropped or doubled."""
+    rng, verify, n_pairs = random.Random(5), substring_dedup._verify, []
+    template = words(f"{prose('head', 70)} {'loop ' * 12} {prose('tail', 60)} {prose('head', 20)}")
+
+    def edited(old, new):
+        return rng.choice([new, "", f"{old} {old}"]) if rng.random() < 0.025 else old
+
+    texts = [" ".join(edited(old, f"slot{at}") for old in template) for at in range(200)]
+    docs = with_ids(spark, [(at // 2 or None, text, "web") for at, text in enumerate(texts)])
+    columns = ("doc_id", "text", "n_repeated_words", "n_removed_words", "removed_spans")
+
+    def counting(pairs, *others):
+        """Keeps the count of the last round, which is that against all holders."""
+        n_pairs[-1] = pairs.count()
+        return verify(pairs, *others)
+
+    def cuts():
+        n_pairs.append(0)
+        return rows_of(dedup_substrings(docs), *columns)
+
+    monkeypatch.setattr(substring_dedup, "_verify", counting)
+    screened = cuts()
+    monkeypatch.setattr(crowds, "FEW_HOLDERS", 10**9)
+    assert screened == cuts()
+    assert n_pairs[0] < n_pairs[1] / 3
+
+
 def test_a_passage_in_most_documents_links_each_to_the_first(spark):
     texts = [f"{prose(seed, 12)} {seed} {prose('everywhere', 55)}" for seed in range(900)]
     result = dedup_substrings(documents(spark, texts).repartition(7))
