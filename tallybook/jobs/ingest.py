@@ -77,7 +77,7 @@ class Intake:
         def attempt(base: Snapshot) -> Snapshot:
             return warehouse.commit(base, add=self.changes(base), stale=has_closed)
 
-        return warehouse.retrying(attempt)
+        return warehouse.retrying_in_turn(attempt)
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,14 @@ from tallybook.functions.times import hour_of
 from tallybook.operators.groups import first_per_key
 from tallybook.operators.rollup import places_of
 from tallybook.sources.scratch import materialize
-from tallybook.sources.skipping import Listing, sieve
+from tallybook.sources.skipping import SIEVE_WORDS, Listing, sieve
 from tallybook.sources.tables import EVENT_IDS
 
 ARRIVAL_ORDER = ("received_at", "request_id", "event_no")
 CONTENT = ("customer_id", "meter", "occurred_at", "quantity")
+# A sieve passes through the driver. So it is built only for an index that is this many times larger than
+# the batch, and has one word for this many ids, which lets about 1 in 120 other ids through.
+SIEVE_FROM_RATIO, IDS_PER_SIEVE_WORD = 4, 4
 
 
 def stored_among(stored: DataFrame, ids: DataFrame) -> DataFrame:
@@ -27,11 +30,15 @@ def stored_among(stored: DataFrame, ids: DataFrame) -> DataFrame:
 def locate(ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """The rows of the index ``stored_ids`` for ``ids``. A few ids read only their own pages of it.
 
-    Many ids sieve it as it is scanned, so that even a batch too large to broadcast shuffles little of it.
+    Many ids sieve a large index as it is scanned, so a batch too large to broadcast shuffles little of it.
     """
     pages = Listing(ids.selectExpr(f"{EVENT_IDS.derived['id_hash'].expression} as id_hash"))
-    nearby = pages.narrow(stored_ids) if pages.lists("id_hash") else sieve(stored_ids, ids.select("event_id"))
-    return stored_among(nearby, ids)
+    if pages.lists("id_hash"):
+        return stored_among(pages.narrow(stored_ids), ids)
+    n_ids = ids.count()
+    if stored_ids.count() > SIEVE_FROM_RATIO * n_ids:
+        stored_ids = sieve(stored_ids, ids.select("event_id"), min(n_ids // IDS_PER_SIEVE_WORD, SIEVE_WORDS))
+    return stored_among(stored_ids, ids)
 
 
 def not_stored(events: DataFrame, stored_ids: DataFrame) -> DataFrame:

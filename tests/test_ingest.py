@@ -2,6 +2,7 @@ import json
 import random
 from decimal import Decimal
 from functools import partial
+from threading import Barrier
 
 import pytest
 
@@ -104,6 +105,23 @@ def test_overlapping_batches_all_succeed_and_store_each_id_once(spark, warehouse
     assert tuples(warehouse.snapshot().read(USAGE_EVENTS), "event_id") == [(f"e{no}",) for no in range(6)]
 
 
+def test_the_losers_of_a_race_each_try_only_once_more(spark, warehouse_of, monkeypatch):
+    warehouse, changes, start, versions = warehouse_of(), Intake.changes, Barrier(4), []
+
+    def changes_at_once(intake, tables):
+        versions.append(tables.version)
+        if tables.version == 1:
+            start.wait(timeout=300)
+        return changes(intake, tables)
+
+    monkeypatch.setattr(Intake, "changes", changes_at_once)
+    batches = [frame(spark, INGEST_REQUESTS, [request(no, sent_event(f"e{no}"))]) for no in range(4)]
+    side_by_side(spark, *(partial(ingest_requests, warehouse, batch) for batch in batches))
+
+    assert versions == [1, 1, 1, 1, 2, 3, 4]
+    assert tuples(warehouse.snapshot().read(USAGE_EVENTS), "event_id") == [(f"e{no}",) for no in range(4)]
+
+
 def test_event_files_load_once_and_bad_lines_are_quarantined(warehouse_of, tmp_path):
     # The broken lines are made up for the test.
     broken = ["{not json", json.dumps(sent_event("c", quantity="-1"))]

@@ -67,6 +67,14 @@ def test_a_batch_too_large_to_broadcast_shuffles_little_of_the_index(spark, larg
     assert tuples(new) == [(f"e{no}",) for no in range(EVENTS, EVENTS + 8000)]
 
 
+@pytest.mark.parametrize(("n_stored", "most_broadcast"), [(30_000, 0), (100_000, 2500)])
+def test_a_large_batch_sends_little_through_the_driver(spark, without_broadcasts, n_stored, most_broadcast):
+    batch, stored = spark.range(n_stored - 2000, n_stored + 8000), spark.range(n_stored)
+    new = first_write.not_stored(*(ids.selectExpr("concat('e', id) as event_id") for ids in (batch, stored)))
+    assert metric_sum(new, "BroadcastExchange", "numOutputRows") <= most_broadcast
+    assert tuples(new) == [(f"e{no}",) for no in range(n_stored, n_stored + 8000)]
+
+
 def test_a_close_with_many_late_customers_leaves_out_the_others_history(spark):
     """Every customer has two January events and one of February. For one in ten, the second comes late."""
     n_late = MAX_LISTED + 1000
