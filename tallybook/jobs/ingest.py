@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.cutoffs import covered_by
 from tallybook.functions.event_json import EVENT_FIELDS
+from tallybook.functions.money import whole_sum
 from tallybook.functions.times import instant, utc_now
 from tallybook.operators import first_write
 from tallybook.operators.groups import first_per_key
@@ -43,12 +44,12 @@ _log = logging.getLogger(__name__)
 class Intake:
     """Delivered events on their way into the store, with the ``refused`` input to quarantine beside them.
 
-    ``accepted`` starts as each id's first delivery and shrinks as it is checked against the store. A check
-    after a lost race reads only the ids that were stored since the one before.
+    ``accepted`` starts as the materialized ``firsts``, each id's first delivery, and shrinks as it is checked
+    against the store. A check after a lost race reads only the ids that were stored since the one before.
     """
 
-    def __init__(self, delivered: DataFrame, order: Sequence[str], refused: Changes):
-        self.accepted = materialize(first_per_key(delivered, ["event_id"], order))
+    def __init__(self, firsts: DataFrame, refused: Changes):
+        self.accepted = firsts
         self.stranded = 0
         self._refused, self._checked_through = refused, -1
 
@@ -111,8 +112,8 @@ def parse_requests(requests: DataFrame, max_events: int = MAX_BATCH_EVENTS) -> I
     """Validate ``requests`` and pick each id's first delivery. Each body is parsed once."""
     checked = check_requests(distinct_requests(requests), max_events)
     checked = materialize(checked.withColumn("body", F.expr("if(outcome = 'ok', null, body)")))
-    refused = {REFUSED_REQUESTS: refusals(checked)}
-    return Ingestion(checked, Intake(deliveries(checked), first_write.ARRIVAL_ORDER, refused))
+    firsts = materialize(first_per_key(deliveries(checked), ["event_id"], first_write.ARRIVAL_ORDER))
+    return Ingestion(checked, Intake(firsts, {REFUSED_REQUESTS: refusals(checked)}))
 
 
 def ingest_requests(
@@ -135,15 +136,23 @@ def acknowledgements(ingestions: Sequence[Ingestion]) -> DataFrame:
 def load_event_files(warehouse: Warehouse, path: str, received_at: datetime | None = None) -> FileLoad:
     """Load JSON Lines files of events, stamped as received now, and quarantine invalid lines.
 
-    Of lines that share an id the first wins, by file name and then by place in the file.
+    Of lines that share an id the first wins, by file name and then by place in the file. Lines are
+    reduced as they are read, so only one row per id or distinct invalid line is ever written.
     """
-    lines = check_event_lines(read_event_lines(warehouse.spark, path))
-    lines = materialize(lines.withColumn("line", F.expr("if(faults is null, null, line)")))
-    valid = lines.where("faults is null").select(*(f"event.{f}" for f in EVENT_FIELDS), *LINE_ORDER)
-    invalid = lines.where("faults is not null").select(*REFUSED_LINES.columns).distinct()
+    lines = check_event_lines(read_event_lines(warehouse.spark, path)).select(
+        F.expr("if(faults is null, event.event_id, null)").alias("event_id"),
+        F.when(F.col("faults").isNotNull(), F.struct(*REFUSED_LINES.columns)).alias("refusal"),
+        *(f"event.{name}" for name in first_write.CONTENT),
+        *LINE_ORDER,
+    )
+    firsts = first_per_key(lines, ["event_id", "refusal"], LINE_ORDER, lines=F.count("*"))
+    firsts = materialize(firsts.drop(*LINE_ORDER))
+    valid = firsts.where("refusal is null").select(*EVENT_FIELDS)
+    invalid = firsts.where("refusal is not null").select("refusal.*")
     stamped = valid.withColumn("received_at", instant(received_at or utc_now()))
-    intake = Intake(stamped, LINE_ORDER, {REFUSED_LINES: invalid})
+    intake = Intake(stamped, {REFUSED_LINES: invalid})
     intake.store(warehouse)
-    received, refused = lines.agg(F.count("*"), F.count("faults")).first()
+    refused_lines = F.when(F.col("refusal").isNotNull(), F.col("lines"))
+    received, refused = firsts.agg(whole_sum("lines"), whole_sum(refused_lines)).first()
     accepted = intake.accepted.count()
     return FileLoad(received, refused, accepted, received - refused - accepted, intake.stranded)

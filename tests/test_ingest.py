@@ -1,3 +1,4 @@
+import gzip
 import json
 import random
 from decimal import Decimal
@@ -6,10 +7,12 @@ from threading import Barrier
 
 import pytest
 
+from tallybook.jobs import ingest
 from tallybook.jobs.close import close_period
 from tallybook.jobs.ingest import FileLoad, Intake, acknowledgements, ingest_requests, load_event_files
 from tallybook.periods import Period
 from tallybook.sources.inputs import stream_input
+from tallybook.sources.scratch import materialize
 from tallybook.sources.tables import (
     INGEST_REQUESTS,
     REFUSED_LINES,
@@ -140,3 +143,20 @@ def test_event_files_load_once_and_bad_lines_are_quarantined(warehouse_of, tmp_p
         ("b", 1, arrival),
     ]
     assert tuples(tables.read(REFUSED_LINES), "faults", "line") == list(zip([["body"], ["quantity"]], broken))
+
+
+def test_repeated_lines_are_counted_but_never_written(warehouse_of, tmp_path, monkeypatch):
+    # The broken lines are made up for the test.
+    events = [sent_event("a", quantity="-1"), sent_event("a", quantity="2"), sent_event("a", quantity="1")]
+    lines = [*map(json.dumps, events), "{not json"] * 50
+    (tmp_path / "1.jsonl.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    warehouse, written = warehouse_of(), []
+
+    def noting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(ingest, "materialize", noting)
+    assert load_event_files(warehouse, str(tmp_path)) == FileLoad(200, 100, 1, 99, 0)
+    assert max(rows.count() for rows in written) == 3
+    assert tuples(warehouse.snapshot().read(USAGE_EVENTS), "event_id", "quantity") == [("a", 2)]
