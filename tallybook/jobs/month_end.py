@@ -19,6 +19,7 @@ from tallybook.jobs.sync import records_of, send
 from tallybook.periods import Period
 from tallybook.sources.scratch import materialize
 from tallybook.sources.warehouse import Warehouse
+from tallybook.threads import side_by_side
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,20 @@ def bill_from_requests(warehouse: Warehouse, requests: DataFrame, period: Period
     """
     ingest_requests(warehouse, requests)
     tables = rollup.rebuild(warehouse)
-    rollup.verify_total(tables)
-    cutoff = newest_arrival(tables, since=period.end)
+    _, cutoff = side_by_side(
+        warehouse.spark, lambda: rollup.verify_total(tables), lambda: newest_arrival(tables, since=period.end)
+    )
     if cutoff is None:
         raise CloseRefused("not_over", f"no event has been received since the end of {period}")
-    month = run_month_end(warehouse, period, cutoff, force=True)
+    # Re-rating needs only the closed month, so it runs beside the many small steps of the CRM's side.
+    close_period(warehouse, period, cutoff)
+    month, changed = side_by_side(
+        warehouse.spark,
+        lambda: run_month_end(warehouse, period, cutoff, force=True),
+        lambda: rerate(warehouse.snapshot(), period).where("not identical").count(),
+    )
     if month.drift or month.crm_total_cents != month.total_cents:
         raise CheckFailed(f"the CRM differs from the ledger in {month.drift} records of {period}")
-    if changed := rerate(warehouse.snapshot(), period).where("not identical").count():
+    if changed:
         raise CheckFailed(f"re-rating would change {changed} invoices of {period}")
     return month

@@ -23,6 +23,7 @@ from tallybook.sources.scratch import materialize, scratch_scope
 from tallybook.sources.skipping import Listing
 from tallybook.sources.tables import USAGE_EVENTS, USAGE_HOURLY
 from tallybook.sources.warehouse import Snapshot, Warehouse
+from tallybook.threads import side_by_side
 
 PASS_MARK = "rollup_pass"
 # The version up to which the table covers all events. It is None while the table covers only some of them.
@@ -124,9 +125,8 @@ def customer_cells(tables: Snapshot, customer_id: str, period: Period | None = N
 
 def verify_total(tables: Snapshot) -> None:
     """Fail unless the rollup holds exactly the quantity of the raw events."""
-    raw, rolled_up = (
-        tables.read(table).agg(total("quantity")).first()[0] for table in (USAGE_EVENTS, USAGE_HOURLY)
-    )
+    sums = (tables.read(table).agg(total("quantity")).first for table in (USAGE_EVENTS, USAGE_HOURLY))
+    (raw,), (rolled_up,) = side_by_side(tables.spark, *sums)
     if raw != rolled_up:
         raise CheckFailed(f"the rollup holds {rolled_up}, but the events add up to {raw}")
 

@@ -20,6 +20,7 @@ from tallybook.operators.groups import before_row
 from tallybook.operators.rollup import METER_MONTH, with_usage_period
 from tallybook.periods import Close
 from tallybook.sources.literal import literal_frame
+from tallybook.sources.scratch import materialize
 from tallybook.sources.skipping import Listing, sieve
 
 
@@ -36,10 +37,11 @@ def events_for_close(events: DataFrame, close: Close) -> DataFrame:
     """
     is_old = F.col("usage_month") < close.period.first_day
     late = events.where(is_old & received_after(close.previous_cutoff) & covered_by(close))
+    late = materialize(late.select(*METER_MONTH).distinct())
     places = Listing(late.select("usage_month", "customer_id"))
     if places.lists("customer_id"):
         return events.where(used_in(close.period) | places.may_match(events.columns))
-    beside_late = sieve(places.narrow(events.where(is_old)), late.select(*METER_MONTH))
+    beside_late = sieve(places.narrow(events.where(is_old)), late)
     return events.where(used_in(close.period)).unionByName(beside_late)
 
 

@@ -95,6 +95,24 @@ def test_a_close_with_many_late_customers_leaves_out_the_others_history(spark):
     assert narrowed == whole and len(whole) == 11 * n_late
 
 
+def test_a_close_does_not_search_the_store_for_its_late_events_again(spark):
+    n_late = MAX_LISTED + 1000
+    events = spark.range(10 * n_late).selectExpr(
+        "concat('e', id) as event_id",
+        "concat('c', id div 10) as customer_id",
+        "'calls' as meter",
+        "1 as quantity",
+        "timestamp_ntz'2026-01-10' as occurred_at",
+        "timestamp_ntz'2026-02-20' as received_at",
+    )
+    warehouse = working_copy(spark)
+    stored = warehouse.commit(warehouse.snapshot(), add={USAGE_EVENTS: events}).read(USAGE_EVENTS)
+    close = Close(Period(2026, 2), at("2026-03-02"), previous_cutoff=at("2026-02-02"))
+    needed = invoicing.events_for_close(stored, close).groupBy().count()
+    assert metric_sum(needed, "Scan parquet", "numOutputRows") == 11 * n_late
+    assert tuples(needed) == [(10 * n_late,)]
+
+
 @pytest.mark.parametrize(("n_keys", "most_kept"), [(0, 0), (300, 600), (9000, 10_000)])
 def test_a_sieve_never_loses_a_match_however_full_it_is(spark, n_keys, most_kept):
     kept = tuples(sieve(spark.range(10_000), spark.range(n_keys), n_words=64))
