@@ -41,6 +41,19 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
+def packed(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The items between each two ``bounds`` as one binary value, which Spark copies without converting it."""
+    offsets = pa.array(bounds * items.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(items.view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def unpacked(values: pa.Array, item: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All items of the ``packed`` values, and how many each value has."""
+    items = np.frombuffer(b"".join(values.to_pylist()), item)
+    return items, pc.binary_length(values).to_numpy() // items.itemsize
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A seeded permutation of the 64-bit integers. The constants are those of the SplitMix64 generator."""
     mixed = values.astype(np.uint64)
@@ -61,6 +74,18 @@ def sequence_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def sliding(pick: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """The ``np.minimum`` or ``np.maximum`` of every ``length`` consecutive values."""
+    for step in doubling_steps(length):
+        values = pick(values[:-step], values[step:])
+    return values
+
+
+def doubling_steps(length: int) -> list[int]:
+    """How far apart the two halves lie each time that a stretch doubles, from one value to ``length``."""
+    return [min(1 << level, length - (1 << level)) for level in range((length - 1).bit_length())]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several UTF-8 texts, split at ASCII white space.
@@ -99,22 +124,30 @@ class Words:
         """The mean of one value per word, and 0 for a text without words."""
         return np.bincount(self.owners, values, len(self.counts)) / np.maximum(self.counts, 1)
 
-    def first_occurrences(self, hashes: np.ndarray, length: int) -> np.ndarray:
-        """Per word: where its text first has the ``length`` words from here on, given their ``hashes``."""
+    def hashes_at(self, places: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` words from each of the ascending ``places`` on."""
+        sizes = np.minimum(np.diff(places, append=len(self.codes)), length)
+        return sequence_hashes(self.codes[ranges(places, sizes)], length)[offsets_of(sizes)[:-1]]
+
+    def first_occurrences(self, length: int) -> np.ndarray:
+        """Per word: where its text first has the ``length`` words from here on."""
         firsts = np.arange(len(self.codes))
-        places = ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
-        keys = hashes[places] + self.owners[places].view(np.uint64)
-        # Sorting bare values is quick. It leaves only the few that may repeat to be sorted with their places.
-        ordered, may_repeat = np.sort(keys), np.zeros(1 << 20, bool)
-        may_repeat[ordered[1:][ordered[1:] == ordered[:-1]] >> 44] = True
-        few = may_repeat[keys >> 44]
-        _, earliest, group = np.unique(keys[few], return_index=True, return_inverse=True)
-        firsts[places[few]] = places[few][earliest[group]]
+        # Sorting short, rough hashes is quick. It leaves only the few that may repeat to be hashed in full.
+        rough = self.codes + np.repeat(scramble(np.arange(len(self.counts))).astype(np.uint32), self.counts)
+        for level, step in enumerate(doubling_steps(length)):
+            rough = rough[:-step] * np.uint32(0x9E3779B3 + 8 * level) + rough[step:]
+        ordered, may_repeat = np.sort(rough), np.zeros(1 << 20, bool)
+        may_repeat[ordered[1:][ordered[1:] == ordered[:-1]] >> 12] = True
+        places = np.flatnonzero(may_repeat.take(rough >> 12))
+        places = places[places + length <= self.bounds[self.owners[places] + 1]]
+        keys = self.hashes_at(places, length) + self.owners[places].view(np.uint64)
+        _, earliest, group = np.unique(keys, return_index=True, return_inverse=True)
+        firsts[places] = places[earliest[group]]
         return firsts
 
     def starts_repeat(self, length: int) -> np.ndarray:
         """Per word: the ``length`` words from here on also stand earlier in the same text."""
-        firsts = self.first_occurrences(sequence_hashes(self.codes, length), length)
+        firsts = self.first_occurrences(length)
         return firsts < np.arange(len(firsts))
 
 

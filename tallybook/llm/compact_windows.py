@@ -9,14 +9,14 @@ Search at Scale for Large Language Model Memorization Evaluation" (SIGMOD 2023).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybook.llm.batches import Words, offsets_of, ranges, scramble, sequence_hashes, text_parts
+from tallybook.llm.batches import Words, offsets_of, ranges, scramble, sequence_hashes, sliding, text_parts
+from tallybook.llm.occurrences import occurrences_of
 
 # Windows are the bulk of what is shuffled, so their three positions share one number, ``extent``: that of
 # the minimum, then how far before it the first and the last passage start, in this many bits each.
@@ -49,14 +49,14 @@ class PassageSearch:
         return self.min_words - self.shingle_words + 1
 
 
-def compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """``signature``, ``doc_id``, ``digest`` and ``extent`` of each window of each ``key`` and ``text``.
+def compact_windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The windows of each ``key`` and ``text``, as occurrences of their signatures at their extents.
 
     A passage that repeats an earlier one of its own text needs no window, so a loop of words gives few.
     """
-    rows = texts.select("key.doc_id", "key.digest", F.col("text").cast("binary"))
-    layout = "signature long, doc_id long, digest long, extent long"
-    return rows.mapInArrow(partial(_windows, search=search), layout)
+    for batch in batches:
+        for part in text_parts(batch["text"]):
+            yield from _windows(batch[part], search)
 
 
 def positions(extent: Column) -> tuple[Column, Column, Column]:
@@ -73,44 +73,46 @@ def cartesian_nodes(values: np.ndarray, lefts: np.ndarray, rights: np.ndarray, s
     All trees grow together, a level at a time. Equal minima are taken in one step, each as the right child
     of the one before, so that repetition does not make the tree deep.
     """
-    nodes = [np.empty((3, 0), np.int64)]
-    while (wide := rights - lefts >= span).any():
-        lefts, rights = lefts[wide], rights[wide]
-        sizes = rights - lefts
-        places, firsts = ranges(lefts, sizes), offsets_of(sizes)[:-1]
-        level = values[places]
-        minima = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, firsts), sizes))
-        roots, subtree = places[minima], np.searchsorted(firsts, minima, "right") - 1
-        is_first = np.diff(subtree, prepend=-1) != 0
-        starts = np.where(is_first, lefts[subtree], np.roll(roots, 1) + 1)
+    nodes, possible = [np.empty((3, 0), np.int64)], _possible_roots(values, span)
+    lows, highs = possible.searchsorted(lefts), possible.searchsorted(rights)
+    while len(wide := np.flatnonzero(rights - lefts >= span)):
+        lefts, rights, lows, highs = lefts[wide], rights[wide], lows[wide], highs[wide]
+        sizes = highs - lows
+        places, subtree = ranges(lows, sizes), np.repeat(np.arange(len(wide)), sizes)
+        level = values[possible[places]]
+        minima = np.flatnonzero(level == np.minimum.reduceat(level, offsets_of(sizes)[:-1])[subtree])
+        places, subtree = places[minima], subtree[minima]
+        roots, bounds = possible[places], offsets_of(np.bincount(subtree))
+        starts, firsts = np.append(0, roots[:-1] + 1), np.append(0, places[:-1] + 1)
+        starts[bounds[:-1]], firsts[bounds[:-1]], last = lefts, lows, bounds[1:] - 1
         nodes.append(np.stack([starts, roots, rights[subtree]]))
-        lefts = np.concatenate([starts, roots[np.roll(is_first, -1)] + 1])
-        rights = np.concatenate([roots, rights])
+        lefts, rights = np.append(starts, roots[last] + 1), np.append(roots, rights)
+        lows, highs = np.append(firsts, places[last] + 1), np.append(places, highs)
     return np.hstack(nodes)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_parts(batch["text"]):
-            docs = batch[part]
-            words = Words.of(docs["text"].fill_null(b"").to_pylist())
-            shingles = sequence_hashes(words.codes, search.shingle_words)
-            stretches = words.bounds[:-1], words.bounds[1:] - search.shingle_words + 1
-            n_new_before = offsets_of(~words.starts_repeat(search.min_words))
-            for seed in range(search.n_hashes):
-                hashes = scramble(shingles, seed).view(np.int64)
-                left, root, right = cartesian_nodes(hashes, *stretches, search.span)
-                first, last = np.maximum(left, root - search.span + 1), np.minimum(root, right - search.span)
-                needed = np.flatnonzero(n_new_before[last + 1] > n_new_before[first])
-                needed = needed[np.argsort(root[needed])]
-                root, first, last = root[needed], first[needed], last[needed]
-                owners = words.owners[root]
-                reach = ((root - first) << REACH_BITS) | (root - last)
-                yield pa.record_batch(
-                    {
-                        "signature": hashes[root],
-                        "doc_id": docs["doc_id"].take(owners),
-                        "digest": docs["digest"].take(owners),
-                        "extent": ((root - words.bounds[owners]) << 2 * REACH_BITS) | reach,
-                    }
-                )
+def _possible_roots(values: np.ndarray, span: int) -> np.ndarray:
+    """The places that are the smallest of some ``span`` values in a row, as far as the top 16 bits tell."""
+    if len(values) < span:
+        return np.empty(0, np.int64)
+    rough = (values >> 48).astype(np.int16)
+    minima = np.pad(sliding(np.minimum, rough, span), span - 1, "edge")
+    return np.flatnonzero(sliding(np.maximum, minima, span) == rough)
+
+
+def _windows(docs: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    words = Words.of(docs["text"].fill_null(b"").to_pylist())
+    shingles = sequence_hashes(words.codes, search.shingle_words)
+    stretches = words.bounds[:-1], words.bounds[1:] - search.shingle_words + 1
+    repeats = np.flatnonzero(words.starts_repeat(search.min_words))
+    for seed in range(search.n_hashes):
+        hashes = scramble(shingles, seed).view(np.int64)
+        left, root, right = cartesian_nodes(hashes, *stretches, search.span)
+        first, last = np.maximum(left, root - search.span + 1), np.minimum(root, right - search.span)
+        needed = repeats.searchsorted(last, "right") - repeats.searchsorted(first) <= last - first
+        needed &= first <= last
+        root, first, last = root[needed], first[needed], last[needed]
+        owners = words.owners[root]
+        reach = ((root - first) << REACH_BITS) | (root - last)
+        extent = ((root - words.bounds[owners]) << 2 * REACH_BITS) | reach
+        yield occurrences_of(docs["key"].take(owners), hashes[root], extent, open=np.ones(len(root), bool))

@@ -27,9 +27,9 @@ def with_crowds(probes: DataFrame, repeated: DataFrame) -> DataFrame:
     A crowd is named after the earliest holder of the text's most common probe.
     """
     holders, founder = F.col("holders"), F.xxhash64("earliest.doc_id", "earliest.digest").alias("founder")
-    commonest = F.max(F.when(holders > FEW_HOLDERS, F.struct(holders, founder)))
-    crowd = commonest.over(Window.partitionBy("digest", "doc_id"))["founder"]
-    return materialize(probes.join(repeated, "hash").select(*probes.columns, crowd.alias("crowd")))
+    common = repeated.where(holders > FEW_HOLDERS).select("hash", F.struct(holders, founder).alias("common"))
+    crowd = F.max("common").over(Window.partitionBy("digest", "doc_id"))["founder"].alias("crowd")
+    return materialize(probes.join(materialize(common), "hash", "left").select(*probes.columns, crowd))
 
 
 def search_crowds(
@@ -86,7 +86,8 @@ def _members(probes: DataFrame, postings: DataFrame, texts: DataFrame, findings:
     return materialize(
         shared.join(codes, "key")
         .join(marks, "key", "left")
-        .selectExpr(*shared.columns, "codes", "size(codes) AS n_words", "if(asks, cuts, marks) AS marks")
+        .selectExpr(*shared.columns, "codes", "if(asks, cuts, marks) AS marks")
+        .withColumn("n_words", F.length("codes") / passages.CODE.itemsize)
     )
 
 

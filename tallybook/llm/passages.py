@@ -8,9 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallybook.llm.batches import Words, offsets_of, parts, ranges, runs, sequence_hashes, text_parts
+from tallybook.llm.batches import (
+    Words,
+    offsets_of,
+    packed,
+    parts,
+    ranges,
+    runs,
+    sequence_hashes,
+    text_parts,
+    unpacked,
+)
 from tallybook.llm.compact_windows import PassageSearch
-from tallybook.llm.stretches import matching_stretches
+from tallybook.llm.stretches import matching_stretches, nearest_partners
 
 # Passages that differ are compared in arrays of this many at a time.
 COMPARE_STEP = 4096
@@ -18,7 +28,8 @@ COMPARE_STEP = 4096
 SOURCE_WORDS = 1 << 16
 
 KEY = pa.struct([("doc_id", pa.int64()), ("digest", pa.int64())])
-CODES = pa.schema([("key", KEY), ("codes", pa.list_(pa.int32()))])
+CODE = np.dtype(np.uint32)
+CODES = pa.schema([("key", KEY), ("codes", pa.binary())])
 FINDING = pa.schema(
     [("key", KEY), ("source", KEY)]
     + [(name, pa.int64()) for name in ("first", "last", "source_first", "source_last")]
@@ -46,10 +57,10 @@ class Sources(NamedTuple):
 
     @classmethod
     def of(cls, candidates: pa.Array) -> "Sources":
-        codes = candidates.field("codes")
+        codes, counts = unpacked(candidates.field("codes"), CODE)
         return cls(
-            codes.flatten().to_numpy().view(np.uint32),
-            offsets_of(pc.list_value_length(codes).to_numpy()),
+            codes,
+            offsets_of(counts),
             candidates.field("start").to_numpy(),
             *fields(candidates.field("runs"), "first", "last", "shift"),
         )
@@ -58,8 +69,7 @@ class Sources(NamedTuple):
 def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``key`` and the ``codes`` of the words of ``text``."""
     for docs, words in with_words(batches):
-        codes = pa.ListArray.from_arrays(words.bounds, words.codes.view(np.int32))
-        yield pa.record_batch({"key": docs["key"], "codes": codes})
+        yield pa.record_batch({"key": docs["key"], "codes": packed(words.codes, words.bounds)})
 
 
 def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -72,7 +82,7 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
         shingles = sequence_hashes(words.codes, search.shingle_words)
         candidates = docs["candidates"].flatten()
         owners = pc.list_parent_indices(docs["candidates"]).to_numpy()
-        for part in parts(pc.list_value_length(candidates.field("codes")), SOURCE_WORDS):
+        for part in parts(pc.binary_length(candidates.field("codes")), SOURCE_WORDS * CODE.itemsize):
             found = compare(words, shingles, Sources.of(candidates[part]), owners[part], search)
             at, first, last, *in_source = found
             keys, sources = docs["key"].take(owners[part][at]), candidates[part].field("source").take(at)
@@ -86,7 +96,7 @@ def cut(texts: pa.Array, marks: pa.Array, min_words: int) -> Iterator[pa.Array]:
     for part in text_parts(texts):
         own_texts, own_marks = texts[part].to_pylist(), marks[part].flatten()
         words = Words.of([text or b"" for text in own_texts])
-        firsts = words.first_occurrences(sequence_hashes(words.codes, min_words), min_words)
+        firsts = words.first_occurrences(min_words)
         first, last, is_copy = (np.array(own_marks.field(name)) for name in ("first", "last", "is_copy"))
         starts, sizes = words.bounds[pc.list_parent_indices(marks[part])] + first, last - first + 1
         repeated, removed = (covered(firsts, ranges(starts, n), min_words) for n in (sizes, sizes * is_copy))
@@ -153,27 +163,24 @@ def compare(
     first, last, shift = first + base, last + base, shift - base + origins[of_run]
     last = np.minimum(last, words.bounds[owners[of_run] + 1] - length)
 
-    # The words of all runs lie end to end, and those of their sources in the same way.
     starts = np.maximum(first, bounds[of_run] - shift)
-    sizes = np.maximum(np.minimum(last, bounds[of_run + 1] - length - shift) - starts + 1, 0)
-    lengths = (sizes + length - 1) * (sizes > 0)
-    places, others, offsets = ranges(starts, lengths), ranges(starts + shift, lengths), offsets_of(lengths)
-    matches = matching_passages(words.codes[places], codes[others], ranges(offsets[:-1], sizes), search)
-    begins, ends = runs(matches)
-    matched = of_run[np.searchsorted(offsets, begins, "right") - 1]
-    short = np.stack([matched, places[begins], places[ends - 1], others[begins], others[ends - 1]])
-
-    other_shingles, joined = sequence_hashes(codes, search.shingle_words), []
+    sizes = np.minimum(last, bounds[of_run + 1] - length - shift) - starts + 1
+    run, begins, ends = _matching_runs(words.codes, codes, starts, sizes, shift, search)
+    short = np.stack([of_run[run], begins, ends - 1, begins + shift[run], ends - 1 + shift[run]])
+
+    # A shingle around the runs of a source is expected at the shift of the last run that starts before it.
     run_bounds = np.searchsorted(of_run, np.arange(len(owners) + 1))
-    for at, owner in enumerate(owners.tolist()):
-        own = slice(run_bounds[at], run_bounds[at + 1])
-        low = max(first[own][0] - length, words.bounds[owner])
-        high = min(last[own].max() + 2 * length, words.bounds[owner + 1]) - search.shingle_words + 1
-        around = np.arange(low, high)
-        expected = around + shift[own][first[own][1:].searchsorted(around, "right")] - bounds[at]
-        other = other_shingles[bounds[at] : bounds[at + 1] - search.shingle_words + 1]
-        for a, a_end, b, b_end in matching_stretches(shingles[low:high], other, expected, search):
-            joined.append((at, low + a, low + a_end - span, bounds[at] + b, bounds[at] + b_end - span))
+    heads, overlap = run_bounds[:-1], search.shingle_words - 1
+    low = np.maximum(first[heads] - length, words.bounds[owners])
+    high = np.minimum(np.maximum.reduceat(last, heads) + 2 * length, words.bounds[owners + 1]) - overlap
+    since, until = first.copy(), np.roll(first, -1)
+    since[heads], until[run_bounds[1:] - 1] = low, high
+    pairs, around = np.repeat(np.arange(len(owners)), high - low), ranges(low, high - low)
+    other, expected = sequence_hashes(codes, search.shingle_words), around + np.repeat(shift, until - since)
+    partners = nearest_partners(shingles[around], other, expected, bounds[pairs], bounds[pairs + 1] - overlap)
+    shared = np.stack([pairs, around, partners]).compress(partners >= 0, axis=1)
+    stretches = matching_stretches(shingles, other, shared, search)
+    joined = [(at, a, a_end - span, b, b_end - span) for at, a, a_end, b, b_end in stretches]
     found = np.unique(np.hstack([short, np.array(joined, np.int64).reshape(-1, 5).T]), axis=1)
     found[3:] -= origins[found[0]]
     return np.ascontiguousarray(found)
@@ -187,8 +194,10 @@ def fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
 
 def within(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Per word: it is in one of the ranges from ``starts`` to before ``ends``."""
-    opened, closed = (np.bincount(edges, minlength=len(words.codes) + 1) for edges in (starts, ends))
-    return offsets_of(opened - closed)[1:-1] > 0
+    starts, ends = np.sort(starts), np.sort(ends)
+    starts[1:] = np.maximum(starts[1:], ends[:-1])
+    sizes = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(words.codes))
+    return np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
 
 
 def covered(first_occurrences: np.ndarray, starts: np.ndarray, min_words: int) -> np.ndarray:
@@ -199,6 +208,35 @@ def covered(first_occurrences: np.ndarray, starts: np.ndarray, min_words: int) -
     return n_before[min_words:] > n_before[:-min_words]
 
 
+def _matching_runs(
+    own: np.ndarray,
+    other: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    shifts: np.ndarray,
+    search: PassageSearch,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The run, the start and the exclusive end of the matching parts of these runs of passages."""
+    order = np.flatnonzero(sizes > 0)
+    order = order[np.lexsort((starts[order], shifts[order]))]
+    starts, sizes, shifts = starts[order], sizes[order], shifts[order]
+    # Runs of one shift often overlap. Their words are laid out, and their passages compared, only once.
+    heads = shifts * (len(own) + 1) + starts
+    tails = np.maximum.accumulate(heads + sizes + search.min_words - 1)
+    n_known = np.maximum(np.append(heads[:1], tails[:-1]) - heads, 0)
+    n_new = tails - heads - n_known
+    places, offsets = ranges(starts + n_known, n_new), offsets_of(n_new)[:-1] - n_known
+    is_asked = np.zeros(len(places), bool)
+    is_asked[ranges(offsets, sizes)] = True
+    others = places + np.repeat(shifts, n_new)
+    begins, ends = runs(matching_passages(own[places], other[others], np.flatnonzero(is_asked), search))
+    low = ends.searchsorted(offsets, "right")
+    n_parts = begins.searchsorted(offsets + sizes) - low
+    run, part = np.repeat(np.arange(len(order)), n_parts), ranges(low, n_parts)
+    begins, ends = np.maximum(begins[part], offsets[run]), np.minimum(ends[part], (offsets + sizes)[run])
+    return order[run], places[begins], places[ends - 1] + 1
+
+
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray) -> tuple[bytes, list]:
     """The text without the ``removed`` words and the blanks after them, and their spans in code points."""
     first_words, end_words = runs(removed)

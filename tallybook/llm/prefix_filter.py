@@ -16,18 +16,37 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.batches import Words, offsets_of, ranges, sequence_hashes
+from tallybook.llm.batches import (
+    Words,
+    doubling_steps,
+    offsets_of,
+    parts,
+    ranges,
+    runs,
+    sequence_hashes,
+    sliding,
+    unpacked,
+)
 from tallybook.llm.compact_windows import PassageSearch
+from tallybook.llm.occurrences import OCCURRENCE, Buckets, occurrences_of
 from tallybook.llm.passages import fields, with_words, within
 from tallybook.llm.stretches import TOLERANCE
 from tallybook.sources.scratch import materialize
 
-OCCURRENCE = "hash long, doc_id long, digest long, word long"
+SEED = pa.schema([*OCCURRENCE, ("start", pa.int32()), ("end", pa.int32())])
 # ``rank`` counts indexed shingles, or is -1 for a whole passage. ``before`` and ``after`` count skipped ones.
-POSTING = f"{OCCURRENCE}, rank long, before long, after long, open boolean"
+POSTING = pa.schema([*OCCURRENCE, *((name, pa.int32()) for name in ("rank", "before", "after"))])
+PROBE = "hash long, doc_id long, digest long, word long, first long"
+AROUND = np.dtype([("start", "i4"), ("end", "i4"), ("open", bool)])
+SEEN = np.dtype(
+    [("word", "i4"), ("rank", "i4"), ("before", "i4"), ("after", "i4"), ("hash", "i8"), ("holders", "i8")]
+)
+# Probes are chosen for so many texts at a time that they have about this many shingles that were seen before.
+SEEN_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -44,29 +63,20 @@ class ShingleIndex:
     search: PassageSearch
 
     @classmethod
-    def of(cls, texts: DataFrame, findings: DataFrame, search: PassageSearch) -> "ShingleIndex":
+    def of(
+        cls, texts: DataFrame, findings: DataFrame, buckets: Buckets, search: PassageSearch
+    ) -> "ShingleIndex":
         """Index what is needed for the words that ``findings`` do not cover yet."""
-        seeds = _shared_seeds(texts, findings, search)
+        seeds = _shared_seeds(texts, findings, buckets, search)
         near = texts.join(seeds.select("key"), "key", "left_semi").dropDuplicates(["key"])
         near = materialize(near.join(seeds, "key"))
-        postings = materialize(near.mapInArrow(partial(_postings, search=search), POSTING))
-        repeated = _repeated(postings)
-        shingle = F.struct("word", "rank", "before", "after", "hash", "holders")
-        seen = (
-            postings.where("open")
-            .join(repeated, "hash")
-            .where(F.col("earliest") != _place())
-            .groupBy("digest", "doc_id")
-            .agg(F.sort_array(F.collect_list(shingle)).alias("seen"))
-            .select(_key(), "seen")
-        )
-        return cls(near.select("key", "text"), postings, repeated, materialize(seen), search)
+        postings = buckets.repeats(near, partial(_postings, search=search), POSTING)
+        seen = materialize(buckets.lists(postings.rows.where("open AND later"), "seen", SEEN))
+        return cls(near.select("key", "text"), postings.places, postings.hashes, seen, search)
 
     def narrowed_to(self, probes: DataFrame) -> "ShingleIndex":
         """The index with only the postings that ``probes`` meet."""
-        postings = self.postings.select("hash", "doc_id", "digest", "word")
-        asked = materialize(probes.select("hash").distinct())
-        return replace(self, postings=materialize(postings.join(asked, "hash")))
+        return replace(self, postings=materialize(self._met_by(probes)))
 
     def probes(self, findings: DataFrame, few_holders: float = math.inf) -> DataFrame:
         """The shingles to look up for the stretches that ``findings`` do not cover yet.
@@ -75,23 +85,26 @@ class ShingleIndex:
         """
         with_cuts = self.seen.join(_cuts(findings), "key", "left")
         choose = partial(_probes, search=self.search, few_holders=few_holders)
-        return materialize(with_cuts.mapInArrow(choose, f"{OCCURRENCE}, first long"))
+        return materialize(with_cuts.mapInArrow(choose, PROBE))
 
     def candidates(self, probes: DataFrame, n_holders: int | None) -> DataFrame:
         """The passages around each probe, with up to ``n_holders`` or else all of its earlier holders."""
-        holders = self.postings.select("hash", _place().alias("holder"))
+        postings = self._met_by(probes) if n_holders else self.postings
+        holders = postings.select("hash", _place().alias("holder"))
         if n_holders:
-            asked = holders.join(materialize(probes.select("hash").distinct()), "hash")
             lot = F.pmod(F.xxhash64("holder.doc_id", "holder.digest"), F.lit(n_holders)).alias("lot")
-            holders = materialize(asked.groupBy("hash", lot).agg(F.min("holder").alias("holder")))
-        word, source_key = F.col("word"), F.struct("holder.doc_id", "holder.digest")
-        source = F.struct(source_key.alias("key"), (F.col("holder.word") - word).alias("shift"))
+            holders = materialize(holders.groupBy("hash", lot).agg(F.min("holder").alias("holder")))
+        source = "holder.doc_id AS source_id", "holder.digest AS source_digest", "holder.word - word AS shift"
         return (
             probes.join(holders, "hash")
-            .where((F.col("holder") < _place()) & (source_key != _key()))
-            .select(_key(), "first", word.alias("last"), source.alias("source"))
+            .where((F.col("holder") < _place()) & (F.struct("holder.doc_id", "holder.digest") != _key()))
+            .selectExpr("doc_id", "digest", *source, "first", "word AS last")
         )
 
+    def _met_by(self, probes: DataFrame) -> DataFrame:
+        # The asked hashes are few and distinct, so a hash join saves sorting all postings.
+        return self.postings.join(materialize(probes.select("hash").distinct()).hint("shuffle_hash"), "hash")
+
 
 def sure_run(search: PassageSearch) -> int:
     """The number of equal words in a row that a passage and its near copy have at least.
@@ -106,57 +119,44 @@ def sure_run(search: PassageSearch) -> int:
     return max(math.ceil(longest - TOLERANCE), 1) + overlap
 
 
-def rarest_needed(seen: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Flag so many ``seen`` shingles that the others form no similar stretch with an ``uncut`` place."""
+def rarest_needed(
+    seen: np.ndarray, owners: np.ndarray, uncut: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Flag so many ``seen`` shingles that a text's others form no similar stretch with an ``uncut`` place."""
     places, ranks, before, after, hashes, holders = seen
     taken, least = np.zeros(len(places), bool), search.min_similarity
     must_reach = np.maximum(places - before + search.span - 1, uncut[uncut.searchsorted(places - before)])
     # A stretch that starts within a loop may share that loop's shingles too.
     head_start = (1 - least) * np.minimum(before, search.shingle_words - 2).clip(0)
-    while len(left := np.flatnonzero(~taken)):
+    # Each text lies so much lower than the one before that no stretch leads from one into the other.
+    is_head, sizes = np.diff(owners, prepend=-1) != 0, np.bincount(owners) + search.shingle_words
+    debts = least * np.cumsum(np.diff(ranks, prepend=0) * ~is_head) + (2 * np.cumsum(sizes) - sizes)[owners]
+    unsettled, ends = np.arange(len(places)), places + after
+    while len(left := unsettled[~taken[unsettled]]):
         # A missing shingle counts once against a set, however often it stands in the stretch.
-        is_again = taken & (least < 1)
-        is_again[np.flatnonzero(taken)[np.unique(hashes[taken], return_index=True)[1]]] = False
-        surplus = np.arange(len(left)) - least * (ranks - np.cumsum(is_again))[left]
+        gone = np.flatnonzero(taken & (least < 1))
+        gone = gone[np.argsort(hashes[gone], kind="stable")]
+        again = np.sort(gone[1:][(np.diff(hashes[gone]) == 0) & (np.diff(owners[gone]) == 0)])
+        surplus = np.arange(len(left)) - debts[left] + least * again.searchsorted(left)
         best_from_end = np.maximum.accumulate(surplus[::-1]) + 1 - least + TOLERANCE
         farthest = len(left) - 1 - best_from_end.searchsorted(surplus - head_start[left])
-        farthest[(places + after)[left[farthest]] < must_reach[left]] = -1
+        farthest[ends[left[farthest]] < must_reach[left]] = -1
         inside = left[np.maximum.accumulate(farthest) >= np.arange(len(left))]
-        if not len(inside):
-            break
-        blocks = np.arange(len(inside)) // (2 * search.span)
-        taken[inside[np.lexsort((holders[inside], blocks))[:: 2 * search.span]]] = True
+        n_inside = np.bincount(owners[inside], minlength=len(sizes))
+        blocks = np.flatnonzero(ranges(np.zeros_like(n_inside), n_inside) % (2 * search.span) == 0)
+        taken[np.minimum.reduceat(holders[inside] * len(places) + inside, blocks) % len(places)] = True
+        unsettled = unsettled[n_inside[owners[unsettled]] > 0]
     return taken
 
 
-def _shared_seeds(texts: DataFrame, findings: DataFrame, search: PassageSearch) -> DataFrame:
+def _shared_seeds(
+    texts: DataFrame, findings: DataFrame, buckets: Buckets, search: PassageSearch
+) -> DataFrame:
     """Per text, its ``seeds`` that are ``open`` in some text: seen earlier, and near uncut words."""
-    rows = texts.select("key", F.col("text").cast("binary"))
-    seeds = rows.mapInArrow(partial(_seeds, search=search), f"{OCCURRENCE}, start long, end long")
-    # Most seeds occur once. Reading the texts twice lets them go through the shuffle as bare hashes.
-    again = materialize(seeds.groupBy("hash").count().where("count > 1").select("hash"))
-    seeds = materialize(seeds.join(again, "hash"))
-
-    def covers(cut: Column) -> Column:
-        return (cut["first"] <= F.col("start")) & (cut["last"] + search.min_words >= F.col("end"))
-
-    is_cut = F.coalesce(F.exists("cuts", covers), F.lit(False))
-    seeds = materialize(
-        seeds.join(_repeated(seeds), "hash")
-        .withColumn("key", _key())
-        .join(_cuts(findings), "key", "left")
-        .withColumn("open", (F.col("earliest") != _place()) & ~is_cut)
-        .select("doc_id", "digest", "hash", "start", "end", "open")
-    )
-    wanted = seeds.join(materialize(seeds.where("open").select("hash").distinct()), "hash")
-    seed = F.struct("start", "end", "open")
-    by_text = wanted.groupBy("digest", "doc_id").agg(F.collect_set(seed).alias("seeds"))
-    return materialize(by_text.select(_key(), "seeds"))
-
-
-def _repeated(occurrences: DataFrame) -> DataFrame:
-    holders, earliest = F.count("*").alias("holders"), F.min(_place()).alias("earliest")
-    return materialize(occurrences.groupBy("hash").agg(holders, earliest).where("holders > 1"))
+    rows = texts.select("key", F.col("text").cast("binary")).join(_cuts(findings), "key", "left")
+    seeds = buckets.repeats(rows, partial(_seeds, search=search), SEED).rows
+    seeds = seeds.withColumn("open", F.col("open") & F.col("later"))
+    return materialize(buckets.lists(seeds, "seeds", AROUND))
 
 
 def _cuts(findings: DataFrame) -> DataFrame:
@@ -172,115 +172,135 @@ def _place() -> Column:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The seeds of all runs, each with the words from a passage before it to a passage after it."""
+    """The seeds of all runs, each with the words from a passage before it to a passage after it.
+
+    A seed is ``open`` unless one of its text's ``cuts`` covers these words.
+    """
     run = sure_run(search)
     choices = max(run // 2, 1)
     length = run - choices + 1
     for docs, words in with_words(batches):
-        hashes = sequence_hashes(words.codes, length)
-        starts = ranges(words.bounds[:-1], np.maximum(words.counts - run + 1, 0))
-        chosen, smallest = starts.copy(), hashes[starts]
-        for step in range(1, choices):
-            further = hashes[step:][starts]
-            np.add(starts, step, out=chosen, where=further < smallest)
-            np.minimum(smallest, further, out=smallest)
+        smallest = hashes = sequence_hashes(words.codes, length)
+        ahead = np.zeros(len(hashes), np.int16)
+        for step in doubling_steps(choices):
+            is_further = smallest[step:] < smallest[:-step]
+            ahead = ahead[:-step] + is_further * (ahead[step:] + step - ahead[:-step])
+            smallest = np.minimum(smallest[:-step], smallest[step:])
+        starts = np.flatnonzero(_has_room(words, run))
+        chosen = starts + ahead[starts]
         places = chosen[np.diff(chosen, prepend=-1) != 0]
-        places = places[_in_new_passage(words, length, search)[places]]
+        first, end = runs(_starts_new_passage(words, search))
+        places = places[within(words, first, end + search.min_words - length)[places]]
         owners = words.owners[places]
-        word = places - words.bounds[owners]
-        start = np.maximum(word - search.min_words, 0)
-        end = np.minimum(word + length + search.min_words, words.counts[owners])
-        yield _occurrences(docs["key"].take(owners), hashes[places], word, start=start, end=end)
+        base = words.bounds[owners]
+        start = np.maximum(places - search.min_words, base)
+        end = np.minimum(places + length + search.min_words, words.bounds[owners + 1])
+
+        of_cut, *cuts = fields(docs["cuts"], "first", "last")
+        first, last = cuts + words.bounds[of_cut]
+        order = np.argsort(first)
+        reached = np.maximum.accumulate(np.append(0, last[order] + search.min_words))
+        is_open = reached[first[order].searchsorted(start, "right")] < end
+        more = {"start": start - base, "end": end - base, "open": is_open}
+        yield occurrences_of(docs["key"].take(owners), hashes[places], places - base, **more)
 
 
 def _postings(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     for docs, words in with_words(batches):
-        owners, start, end, is_open = fields(docs["seeds"], "start", "end", "open")
+        owners, start, end, is_open = _items(docs["seeds"], AROUND)
         start, end = words.bounds[owners] + start, words.bounds[owners] + end - search.shingle_words + 1
         near, is_open = within(words, start, end), within(words, start[is_open], end[is_open])
         periodic, looping = _loops(words, search.shingle_words)
 
         kept = np.flatnonzero(~looping)
         skipped = np.diff(kept, prepend=-1, append=len(looping)) - 1
-        starts = _new_passages(words, search)
-        ranks = np.flatnonzero((near & within(words, starts, starts + search.span))[kept])
+        is_new = _starts_new_passage(words, search)
+        first, end = runs(is_new)
+        ranks = np.flatnonzero((near & within(words, first, end + search.span - 1))[kept])
         shingles = search.shingle_words, kept[ranks], ranks, skipped[ranks], skipped[ranks + 1]
 
-        n_periodic = offsets_of(periodic)
-        starts = starts[near[starts] & (n_periodic[starts + search.span] > n_periodic[starts])]
+        first, end = runs(periodic)
+        starts = np.flatnonzero(is_new & near & within(words, np.maximum(first - search.span + 1, 0), end))
         none = np.zeros_like(starts)
         passages = search.min_words, starts, none - 1, none, none
         for length, places, rank, before, after in (shingles, passages):
-            owners, hashes = words.owners[places], sequence_hashes(words.codes, length)[places]
+            owners, hashes = words.owners[places], words.hashes_at(places, length)
             more = {"rank": rank, "before": before, "after": after, "open": is_open[places]}
-            yield _occurrences(docs["key"].take(owners), hashes, places - words.bounds[owners], **more)
+            yield occurrences_of(docs["key"].take(owners), hashes, places - words.bounds[owners], **more)
 
 
 def _probes(
     batches: Iterator[pa.RecordBatch], search: PassageSearch, few_holders: float
 ) -> Iterator[pa.RecordBatch]:
-    for docs in batches:
-        owners, *columns = fields(docs["seen"], "word", "rank", "before", "after", "hash", "holders")
-        places, ranks, _, after, hashes, holders = columns
-        bounds, taken = owners.searchsorted(np.arange(len(docs) + 1)), np.zeros(len(places), bool)
-        for row, cuts in enumerate(docs["cuts"]):
-            own = slice(bounds[row], bounds[row + 1])
-            seen = np.stack([column[own] for column in columns])
-            cuts = [(cut["first"], cut["last"] + search.span) for cut in cuts.as_py() or []]
-            taken[own] = _needed(seen, cuts, search)
-            if (holders[own][taken[own]] > few_holders).any():
-                if loops := _cut_loops(places[own], after[own], cuts, search):
-                    taken[own] = _needed(seen, cuts + loops, search)
-        first = np.maximum(places - (search.span - 1) * (ranks >= 0), 0)
-        yield _occurrences(docs["key"].take(owners[taken]), hashes[taken], places[taken], first=first[taken])
-
-
-def _needed(seen: np.ndarray, cuts: list[tuple[int, int]], search: PassageSearch) -> np.ndarray:
-    """Flag the probes among one text's ``seen`` shingles and passages, given the ranges of cut shingles."""
-    places, whole, taken = seen[0], seen[1] < 0, np.zeros(seen.shape[1], bool)
-    is_uncut = np.ones(max([places[-1], *(end for _, end in cuts)]) + 1, bool)
-    for start, end in cuts:
-        is_uncut[start:end] = False
-    uncut = np.flatnonzero(is_uncut)
+    for batch in batches:
+        for part in parts(pc.binary_length(batch["seen"]), SEEN_STEP * SEEN.itemsize):
+            docs = batch[part]
+            owners, *columns = _items(docs["seen"], SEEN)
+            seen, cuts = np.stack(columns), np.stack(fields(docs["cuts"], "first", "last"))
+            cuts[2] += search.span
+            places, ranks, _, after, hashes, holders = seen
+            taken = _needed(seen, owners, cuts, search)
+            crowded = np.isin(owners, owners[taken & (holders > few_holders)])
+            loops = _cut_loops(owners[crowded], places[crowded], after[crowded], cuts, search)
+            if (again := np.isin(owners, loops[0])).any():
+                taken[again] = _needed(seen[:, again], owners[again], np.hstack([cuts, loops]), search)
+            keys, first = docs["key"].take(owners[taken]), places - (search.span - 1) * (ranks >= 0)
+            yield occurrences_of(keys, hashes[taken], places[taken], first=first[taken].clip(0))
+
+
+def _needed(seen: np.ndarray, owners: np.ndarray, cuts: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Flag the probes among the ``seen`` shingles and passages. ``cuts`` has rows of text, start and end."""
+    sizes = np.zeros(max(owners.max(), cuts[0].max(initial=0)) + 1, np.int64)
+    np.maximum.at(sizes, np.append(owners, cuts[0]), np.append(seen[0], cuts[2]) + 1)
+    # From here on, places count through all texts, each of which ends in an uncut one.
+    bases, seen = offsets_of(sizes), seen.copy()
+    seen[0] += bases[owners]
+    opened, closed = (np.bincount(edge, minlength=bases[-1]) for edge in cuts[1:] + bases[cuts[0]])
+    uncut = np.flatnonzero(np.cumsum(opened - closed) == 0)
+    places, whole, taken = seen[0], seen[1] < 0, np.zeros(len(owners), bool)
     taken[whole] = uncut[uncut.searchsorted(places[whole])] < places[whole] + search.span
-    taken[~whole] = rarest_needed(seen[:, ~whole], uncut, search)
+    taken[~whole] = rarest_needed(seen.compress(~whole, axis=1), owners[~whole], uncut, search)
     return taken
 
 
 def _cut_loops(
-    places: np.ndarray, after: np.ndarray, cuts: list[tuple[int, int]], search: PassageSearch
-) -> list[tuple[int, int]]:
+    owners: np.ndarray, places: np.ndarray, after: np.ndarray, cuts: np.ndarray, search: PassageSearch
+) -> np.ndarray:
     """The loops that go as a whole, as a cut holds one passage for each word of a turn, and so equals all."""
     enough = search.span + search.shingle_words - 3
-    long = after + 1 >= enough
-    loops = zip(places[long].tolist(), (places + after + 1)[long].tolist())
-    return [(a, b) for a, b in loops if any(min(b, end) - max(a, start) >= enough for start, end in cuts)]
+    loops = np.stack([owners, places, places + after + 1])[:, after + 1 >= enough]
+    low = cuts[0].searchsorted(loops[0])
+    n_cuts = cuts[0].searchsorted(loops[0], "right") - low
+    loop, (_, start, end) = np.repeat(np.arange(len(low)), n_cuts), cuts[:, ranges(low, n_cuts)]
+    overlap = np.minimum(loops[2, loop], end) - np.maximum(loops[1, loop], start)
+    return loops[:, np.unique(loop[overlap >= enough])]
 
 
 def _loops(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Per word: the shingle here repeats within itself, and it is a later turn of such a loop."""
     periodic, looping = np.zeros((2, len(words.codes)), bool)
-    places = ranges(words.bounds[:-1], np.maximum(words.counts - length + 1, 0))
+    has_room = _has_room(words, length)
     for turn in range(1, length - 1):
-        n_unequal = offsets_of(words.codes[turn:] != words.codes[:-turn])
-        some = places[n_unequal[places + length - turn] == n_unequal[places]]
+        equal = words.codes[turn:] == words.codes[:-turn]
+        some = np.flatnonzero(sliding(np.minimum, equal, length - turn))
+        some = some[has_room[some]]
         periodic[some] = True
         some = some[some - turn >= words.bounds[words.owners[some]]]
-        looping[some[n_unequal[some] == n_unequal[some - turn]]] = True
+        looping[some[sliding(np.minimum, equal, turn)[some - turn]]] = True
     return periodic, looping
 
 
-def _occurrences(keys: pa.Array, hashes: np.ndarray, word: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    doc_id, digest = keys.flatten()
-    return pa.record_batch(dict(hash=hashes.view(np.int64), doc_id=doc_id, digest=digest, word=word, **more))
+def _items(lists: pa.Array, item: np.dtype) -> list[np.ndarray]:
+    """For all items in the packed ``lists``: the number of their list, and their fields."""
+    items, counts = unpacked(lists, item)
+    return [np.repeat(np.arange(len(counts)), counts), *(items[name] for name in item.names)]
 
 
-def _new_passages(words: Words, search: PassageSearch) -> np.ndarray:
-    """Where the passages start that their own text has not had before."""
-    starts = ranges(words.bounds[:-1], np.maximum(words.counts - search.min_words + 1, 0))
-    return starts[~words.starts_repeat(search.min_words)[starts]]
+def _has_room(words: Words, length: int) -> np.ndarray:
+    """Per word: its text has ``length`` words from here on."""
+    return within(words, words.bounds[:-1], np.maximum(words.bounds[1:] - length + 1, words.bounds[:-1]))
 
 
-def _in_new_passage(words: Words, length: int, search: PassageSearch) -> np.ndarray:
-    starts = _new_passages(words, search)
-    return within(words, starts, starts + search.min_words - length + 1)
+def _starts_new_passage(words: Words, search: PassageSearch) -> np.ndarray:
+    """Per word: a passage starts here that its own text has not had before."""
+    return _has_room(words, search.min_words) & ~words.starts_repeat(search.min_words)

@@ -15,16 +15,14 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallybook.llm import passages
-from tallybook.llm.batches import Words, offsets_of, ranges, sequence_hashes
+from tallybook.llm.batches import Words, offsets_of, ranges, sequence_hashes, unpacked
 from tallybook.llm.compact_windows import PassageSearch
-from tallybook.llm.stretches import TOLERANCE, run_balances
+from tallybook.llm.stretches import TOLERANCE, farthest_runs, run_balances
 
 # A text is screened against so many holders at a time that they make a matrix of about this many cells.
 CELLS = 1 << 17
 # In that matrix: the holder lacks the shingle. No place follows this one, so it is never part of a run.
 ABSENT = -2
-# Outweighs the rounding in sums over the runs of many holders. It can only add comparisons.
-SLACK = 0.01
 # A holder's shingle is indexed only if a searching text has one whose hash starts with the same bits.
 WANTED_BITS = 22
 
@@ -62,11 +60,10 @@ class Texts:
             docs[name].combine_chunks() for name in ("key", "codes", "marks", "shared")
         )
         self.ranks, self.search = sorted(ranks), search
-        codes, counts = lists.flatten().to_numpy().view(np.uint32), pc.list_value_length(lists).to_numpy()
+        codes, counts = unpacked(lists, passages.CODE)
         self.words = Words.of_codes(codes, counts)
         self.shingles = sequence_hashes(codes, search.shingle_words)
-        length = search.min_words
-        self._equal = self.words.first_occurrences(sequence_hashes(codes, length), length)
+        self._equal = self.words.first_occurrences(search.min_words)
         owners, first, last = passages.fields(marks, "first", "last")
         base = self.words.bounds[owners]
         self._marked = passages.within(self.words, base + first, base + last + 1)
@@ -220,12 +217,8 @@ class Screen:
         row, column = np.divmod(heads, partners.shape[1] + 2)
         starts, other_starts, sizes = low + column, cells[heads + 1], tails - heads
         ends = starts + sizes
-        at_start, at_end = run_balances(starts, other_starts, sizes, search)
-        # Each holder, and each part beyond a whole passage of new words, lies lower than all before it.
-        is_apart = starts[1:] - ends[:-1] + 1 - search.shingle_words >= search.min_words
-        drops = offsets_of(is_apart | (np.diff(row) != 0)) * (np.ptp([at_start, at_end]) + 1)
-        best_from_end = np.maximum.accumulate((at_end - drops)[::-1])
-        farthest = len(heads) - 1 - best_from_end.searchsorted(at_start - drops - SLACK)
+        balances = run_balances(starts, other_starts, sizes, search)
+        farthest = farthest_runs(row, starts, ends, balances, search)
         last = ends[farthest] - search.span
         other_last = np.maximum.accumulate(other_starts + sizes)[farthest] - search.span
         bounds = np.stack([starts, last, other_starts, other_last])

@@ -4,27 +4,66 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from tallybook.llm.batches import offsets_of
 from tallybook.llm.compact_windows import PassageSearch
 
 # Keeps a similarity that is exactly at the threshold from being rounded below it.
 TOLERANCE = 1e-7
+# Outweighs the rounding in sums over the runs of many pairs. It can only add comparisons.
+SLACK = 0.01
+
+
+def nearest_partners(
+    own: np.ndarray, other: np.ndarray, expected: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    """Each shingle's place in ``other``, from ``low`` to before ``high``, nearest to ``expected``, or -1."""
+    expected = np.clip(expected, low, high - 1)
+    partners, moved = expected.copy(), np.flatnonzero(other[expected] != own)
+    own, expected, low, high = own[moved], expected[moved], low[moved], high[moved]
+    # With its place in its lowest bits, each hash sorts among its repeats in the order of the text.
+    bits = len(other).bit_length()
+    keys = np.sort(other >> bits << bits | np.arange(len(other), dtype=np.uint64))
+    after = keys.searchsorted(own >> bits << bits | expected.view(np.uint64))
+    places = (keys.take([after, after - 1], mode="clip") & (1 << bits) - 1).view(np.int64)
+    later, earlier = np.where((other[places] == own) & (places >= low) & (places < high), places, -1)
+    is_nearer = (earlier >= 0) & (abs(earlier - expected) < abs(later - expected))
+    partners[moved] = np.where((later < 0) | is_nearer, earlier, later)
+    return partners
 
 
 def matching_stretches(
-    own: np.ndarray, other: np.ndarray, expected: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int, int, int]]:
-    """Start and end in ``own``, then in ``other``, of the longest similar stretches of two runs of shingles.
+    own: np.ndarray, other: np.ndarray, shared: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """The pair, then start and end in ``own`` and in ``other``, of the longest similar stretches of shingles.
 
-    A stretch starts and ends with a shared shingle and is at least a passage long. It does not bridge a whole
-    passage of new words. Of equal shingles in ``other``, that nearest to the ``expected`` place is taken.
+    ``shared`` has three sorted rows: a pair of texts, a place in ``own`` and its partner in ``other``. A
+    stretch starts and ends with a shared shingle and is at least a passage long. It does not bridge a whole
+    passage of new words. Each run of equal shingles is joined with the farthest later one that allows it.
     """
-    partners = _partners(own, other, expected)
-    shared = np.flatnonzero(partners >= 0)
-    if len(shared) < max(search.min_similarity * search.span - TOLERANCE, 1):
+    least, span = search.min_similarity, search.span
+    has_enough = np.bincount(shared[0]) >= least * span - TOLERANCE
+    pairs, places, partners = shared = shared.compress(has_enough[shared[0]], axis=1)
+    if not len(pairs):
         return
-    borders = np.flatnonzero(np.diff(shared) - search.shingle_words >= search.min_words) + 1
-    for places, others in zip(np.split(shared, borders), np.split(partners[shared], borders)):
-        yield from _join_runs(own, other, places, others, search)
+    goes_on = (np.diff(pairs) == 0) & (np.diff(places) == 1) & (np.diff(partners) == 1)
+    heads = np.flatnonzero(np.append(True, ~goes_on))
+    sizes, (pairs, starts, other_starts) = np.diff(heads, append=len(places)), shared[:, heads]
+    ends, other_ends = starts + sizes, other_starts + sizes
+    at_start, at_end = run_balances(starts, other_starts, sizes, search)
+    farthest, reached = farthest_runs(pairs, starts, ends, (at_start, at_end), search), 0
+    may_start = (farthest >= np.arange(len(heads))) & (ends[farthest] - starts >= span)
+    for run in np.flatnonzero(may_start).tolist():
+        if farthest[run] < reached:
+            continue
+        start, other_start = starts[run], other_starts[run]
+        later = slice(max(run, reached), farthest[run] + 1)
+        is_long = (ends[later] >= start + span) & (other_ends[later] >= other_start + span)
+        for last in later.start + np.flatnonzero(is_long & (at_end[later] >= at_start[run]))[::-1]:
+            a, b = own[start : ends[last]], other[other_start : other_ends[last]]
+            if last == run or _similarity(a, b) >= least:
+                yield pairs[run], start, ends[last], other_start, other_ends[last]
+                reached = last + 1
+                break
 
 
 def run_balances(
@@ -42,43 +81,20 @@ def run_balances(
     return at_start, at_end
 
 
-def _partners(own: np.ndarray, other: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Each shingle's place in ``other``, or -1. Only those that are not where ``expected`` are searched."""
-    if not len(other):
-        return np.full(len(own), -1)
-    expected = np.clip(expected, 0, len(other) - 1)
-    partners, ordered = np.where(other[expected] == own, expected, -1), np.sort(other)
-    moved = np.flatnonzero(partners < 0)
-    moved = moved[ordered.take(ordered.searchsorted(own[moved]), mode="clip") == own[moved]]
-    if len(moved):
-        order, expected = np.argsort(other, kind="stable"), expected[moved]
-        low, high = ordered.searchsorted(own[moved]), ordered.searchsorted(own[moved], "right")
-        keys = ordered.searchsorted(ordered) * len(other) + order
-        after = np.clip(keys.searchsorted(low * len(other) + expected), low, high - 1)
-        later, earlier = order[after], order[np.maximum(after - 1, low)]
-        partners[moved] = np.where(abs(later - expected) <= abs(earlier - expected), later, earlier)
-    return partners
-
-
-def _join_runs(
-    own: np.ndarray, other: np.ndarray, places: np.ndarray, partners: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int, int, int]]:
-    """Join each run of equal shingles with the farthest later one that leaves the whole similar enough."""
-    heads = np.flatnonzero(np.append(True, (np.diff(places) != 1) | (np.diff(partners) != 1)))
-    sizes, starts, other_starts = np.diff(heads, append=len(places)), places[heads], partners[heads]
-    ends, other_ends, least = starts + sizes, other_starts + sizes, search.min_similarity
-    at_start, at_end = run_balances(starts, other_starts, sizes, search)
-    best_from = np.append(np.maximum.accumulate(at_end[::-1])[::-1], -np.inf)
-    nearest, reached = ends.searchsorted(starts + search.span), 0
-    for run in np.flatnonzero(best_from[nearest] >= at_start).tolist():
-        start, other_start, low = starts[run], other_starts[run], max(nearest[run], reached)
-        may_match = (at_end[low:] >= at_start[run]) & (other_ends[low:] - other_start >= search.span)
-        for last in low + np.flatnonzero(may_match)[::-1]:
-            a, b = own[start : ends[last]], other[other_start : other_ends[last]]
-            if last == run or _similarity(a, b) >= least:
-                yield start, ends[last], other_start, other_ends[last]
-                reached = last + 1
-                break
+def farthest_runs(
+    pairs: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    balances: tuple[np.ndarray, np.ndarray],
+    search: PassageSearch,
+) -> np.ndarray:
+    """Per run: the last one of its pair of texts with which it may form a stretch, or else an earlier one."""
+    at_start, at_end = balances
+    # Each pair, and each part beyond a whole passage of new words, lies lower than all before it.
+    is_apart = starts[1:] - ends[:-1] + 1 - search.shingle_words >= search.min_words
+    drops = offsets_of(is_apart | (np.diff(pairs) != 0)) * (np.ptp(balances) + 1)
+    best_from_end = np.maximum.accumulate((at_end - drops)[::-1])
+    return len(starts) - 1 - best_from_end.searchsorted(at_start - drops - SLACK)
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> float:

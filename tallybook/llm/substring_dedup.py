@@ -15,20 +15,21 @@ The first four steps settle large groups of copies cheaply, and the last leaves
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tallybook.llm import crowds, passages
+from tallybook.llm.batches import runs
 from tallybook.llm.compact_windows import PassageSearch, compact_windows, positions
+from tallybook.llm.occurrences import OCCURRENCE, Buckets, changes
 from tallybook.llm.prefix_filter import ShingleIndex
 from tallybook.llm.rows import Carried, row_key
 from tallybook.operators.groups import top_per_group
 from tallybook.sources.scratch import materialize
 
-# A hot signature is spread over this many groups.
-SALTS = 1024
 # Hot signatures are those that a sample of the documents holds several times. The sample decides only how
 # work is spread, never what is found. The list is broadcast, so only the hottest are listed, which leaves no
 # other signature with much over a 100,000th of all windows.
@@ -58,82 +59,80 @@ def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     carried = Carried(docs, leave_out=("doc_id", "text"))
     rows = carried.beside(key=row_key(), text=F.col("text"))
     texts = rows.select("key", "text")
-    is_crowded = not docs.groupBy("doc_id").count().where(F.col("count") > CROWDED_ID_ROWS).isEmpty()
+    by_id = docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size"))
+    most_rows, n_bytes = (n or 0 for n in by_id.agg(F.max("n"), F.sum("size")).first())
+    is_crowded, buckets = most_rows > CROWDED_ID_ROWS, Buckets.for_corpus(docs.sparkSession, n_bytes)
     if is_crowded:
         texts = materialize(top_per_group(texts, ["key"], ["key"], 1, "place").drop("place"))
-    pairs = materialize(_pairs(_join_intervals(_link_windows(texts, search), search), search))
-    marks = _marks(_add_hidden_copies(materialize(_verify(pairs, texts, search)), texts, search))
+    candidates = _join_intervals(_link_windows(texts, buckets, search), buckets, search)
+    findings = materialize(_verify(materialize(_pairs(candidates, search)), texts, search))
+    marks = _marks(_add_hidden_copies(findings, texts, buckets, search))
     # Adaptive execution can split a hot key only in a join with a stored table.
     result = _cut(rows.join(materialize(marks) if is_crowded else marks, "key", "left"), search.min_words)
     results = ("doc_id", "text", "n_repeated_words", "n_removed_words", "removed_spans", "source_ids")
     return carried.restore(result.withColumn("doc_id", F.col("key.doc_id")), *results)
 
 
-def _link_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows that are not the earliest of their signature, as ``key`` and ``link``."""
-    sampled = compact_windows(texts.sample(HOT_SAMPLE_SHARE, seed=0), search).groupBy("signature").count()
-    hottest = sampled.where(F.col("count") >= HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "signature")
-    hot = hottest.limit(MAX_HOT_SIGNATURES).select("signature", F.lit(True).alias("hot"))
-
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "extent")
-    salted = Window.partitionBy("signature", F.when(F.col("hot"), _salt("doc_id", "digest")))
-    windows = materialize(
-        compact_windows(texts, search)
-        .join(F.broadcast(hot), "signature", "left")
-        .withColumn("earliest", F.min(place).over(salted))
-        .where(F.col("hot") | (F.col("earliest") != place))
-    )
-    across_salts = windows.where("hot").groupBy("signature").agg(F.min("earliest").alias("overall"))
-    earliest = F.coalesce("overall", "earliest")
-    minimum, first, last = positions(F.col("extent"))
-    source_key = F.struct(earliest["doc_id"].alias("doc_id"), earliest["digest"].alias("digest"))
-    source = F.struct(source_key.alias("key"), (positions(earliest["extent"])[0] - minimum).alias("shift"))
-    link = F.struct("signature", first.alias("first"), last.alias("last"), source.alias("source"))
+def _link_windows(texts: DataFrame, buckets: Buckets, search: PassageSearch) -> DataFrame:
+    """The windows whose signature another text has first, with that source and the ``shift`` into it."""
+    rows, windows = texts.select("key", F.col("text").cast("binary")), partial(compact_windows, search=search)
+    sampled = rows.sample(HOT_SAMPLE_SHARE, seed=0).mapInArrow(windows, from_arrow_schema(OCCURRENCE))
+    frequent = sampled.groupBy("hash").count().where(F.col("count") >= HOT_SAMPLE_COUNT)
+    hottest = frequent.orderBy(F.desc("count"), "hash").limit(MAX_HOT_SIGNATURES)
+    hot = [signature for signature, _ in hottest.collect()]
+
+    minimum, first, last = positions(F.col("word"))
+    link = {
+        "source_id": F.col("earliest.doc_id"),
+        "source_digest": F.col("earliest.digest"),
+        "shift": positions(F.col("earliest.word"))[0] - minimum,
+        "first": first,
+        "last": last,
+    }
     return (
-        windows.join(F.broadcast(across_salts), "signature", "left")
-        .where(earliest != place)
-        .select(F.struct("doc_id", "digest").alias("key"), link.alias("link"))
+        buckets.repeats(rows, windows, hot=hot, name_earliest=True)
+        .rows.withColumns(link)
+        .where("NOT (source_id <=> doc_id AND source_digest = digest)")
+        .select("doc_id", "digest", *link, "hash")
     )
 
 
-def _join_intervals(links: DataFrame, search: PassageSearch) -> DataFrame:
+def _join_intervals(links: DataFrame, buckets: Buckets, search: PassageSearch) -> DataFrame:
     """The runs of passages, ``first`` to ``last``, in which enough links overlap.
 
-    A sweep over the ends of the intervals counts the overlap per ``source``. A document has a few links per
-    passage length.
+    A sweep over the ends of the intervals counts the overlap per source and shift. A document has a few links
+    per passage length.
     """
-    by_document = links.groupBy("key").agg(F.collect_set("link").alias("links"))
-    steps = (
-        by_document.select("key", F.inline("links"))
-        .where(~F.col("source.key").eqNullSafe(F.col("key")))
-        .selectExpr("key", "source", "stack(2, first, 1, last + 1, -1) AS (word, step)")
-        .groupBy("key", "source", "word")
-        .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
-    )
-    sweep = Window.partitionBy("key", "source").orderBy("word")
-    surplus = F.col("surplus")
-    return (
-        steps.withColumn("surplus", F.sum("step").over(sweep) - search.shared_hashes)
-        .where((surplus >= 0) != (surplus - F.col("step") >= 0))
-        .withColumn("last", F.lead("word").over(sweep) - 1)
-        .where(surplus >= 0)
-        .select("key", F.col("word").alias("first"), "last", "source")
-    )
+    target = ("doc_id", "digest", "source_id", "source_digest", "shift")
+
+    def sweep(links: pa.Table) -> pa.Table:
+        starts, ends = links["first"].to_numpy(), links["last"].to_numpy() + 1
+        is_head, stride = changes(links, target), ends.max() + 1
+        origins = (np.cumsum(is_head) - 1) * stride
+        edges, at = np.unique(np.append(origins + starts, origins + ends), return_inverse=True)
+        overlap = np.cumsum(np.bincount(at, np.repeat([1, -1], len(links))))
+        opened, closed = runs(overlap >= search.shared_hashes)
+        found = links.select(target).filter(is_head).take(edges[opened] // stride)
+        first, last = edges[opened] % stride, edges[closed] % stride - 1
+        return found.append_column("first", pa.array(first)).append_column("last", pa.array(last))
+
+    return buckets.by_text(links, sweep, ", ".join(f"{name} long" for name in (*target, "first", "last")))
 
 
 def _pairs(candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """Per document and ``source``: the ``runs`` of candidates, and the words of the source that they need."""
     first, last, shift, length = F.col("first"), F.col("last"), F.col("shift"), search.min_words
+    source = F.struct(F.col("source_id").alias("doc_id"), F.col("source_digest").alias("digest"))
     # A stretch may go on beyond its candidates, so the length of a passage is added on either side.
     return (
-        candidates.select("key", "first", "last", "source.shift", F.col("source.key").alias("source"))
-        .groupBy("key", "source")
+        candidates.repartition("digest", "doc_id")
+        .groupBy("digest", "source_digest", "doc_id", "source_id")
         .agg(
             F.sort_array(F.collect_set(F.struct(first, last, shift))).alias("runs"),
             F.greatest(F.min(first + shift) - length, F.lit(0)).alias("start"),
             (F.max(last + shift) + 2 * length).alias("end"),
         )
+        .select(F.struct("doc_id", "digest").alias("key"), source.alias("source"), "runs", "start", "end")
     )
 
 
@@ -141,7 +140,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFr
     """Bring each candidate just the words of its source that it needs, and compare them with its own."""
     sources = texts.join(pairs.select(F.col("source").alias("key")).distinct(), "key", "left_semi")
     codes = sources.dropDuplicates(["key"]).mapInArrow(passages.word_codes, from_arrow_schema(passages.CODES))
-    needed = F.slice("codes", F.col("start") + 1, F.col("end") - F.col("start"))
+    start, end = (F.col(name) * passages.CODE.itemsize for name in ("start", "end"))
+    needed = F.col("codes").substr(start + 1, end - start)
     by_document = (
         pairs.join(codes.toDF("source", "codes"), "source")
         .withColumn("codes", needed)
@@ -152,9 +152,11 @@ def _verify(pairs: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFr
     return texts.join(by_document, "key").mapInArrow(verify, from_arrow_schema(passages.FINDING))
 
 
-def _add_hidden_copies(findings: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _add_hidden_copies(
+    findings: DataFrame, texts: DataFrame, buckets: Buckets, search: PassageSearch
+) -> DataFrame:
     """Add the copies to which the earliest holders of their signatures did not lead."""
-    index = ShingleIndex.of(texts, findings, search)
+    index = ShingleIndex.of(texts, findings, buckets, search)
     probes = index.probes(findings)
     if probes.isEmpty():
         return findings
@@ -212,7 +214,3 @@ def _cut(rows: DataFrame, min_words: int) -> DataFrame:
             "source_ids": F.coalesce("source_ids", F.array()),
         }
     )
-
-
-def _salt(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

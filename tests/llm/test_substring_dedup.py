@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallybook.llm import crowds, queries, substring_dedup
+from tallybook.llm import crowds, occurrences, queries, substring_dedup
 from tallybook.llm.compact_windows import PassageSearch, cartesian_nodes
 from tallybook.llm.passages import are_alike, matching_passages
 from tallybook.llm.substring_dedup import dedup_substrings
+from tallybook.sources.literal import literal_frame
 from tests.llm.corpus import documents, final_plan, in_order, odd_rows, prose, rows_of, with_ids, words
 from tests.specification import sample_tables
 
@@ -180,6 +181,41 @@ def test_a_crowd_of_variants_is_cut_as_by_all_pairs_without_forming_them(spark,
     assert n_pairs[0] < n_pairs[1] / 3
 
 
+def test_unrepeated_text_does_not_become_a_row_per_window(spark, monkeypatch):
+    texts = [prose(seed, 5000) for seed in range(40)] + [prose("shared", 60)] * 2
+    docs, n_rows = documents(spark, texts).coalesce(2), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(docs).mapInArrow
+
+    def counting(frame, work, layout):
+        def counted(batches):
+            for batch in work(batches):
+                n_rows.add(len(batch))
+                yield batch
+
+        return map_in_arrow(frame, counted, layout)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    result = dedup_substrings(docs).where("n_removed_words > 0")
+    assert rows_of(result, *RESULT) == [(41, "", 60, 60, [40])]
+    assert 0 < n_rows.value < 5000
+
+
+@pytest.mark.parametrize(("few_in_chunk", "hot"), [(10**6, []), (10**6, [0, 1, 2]), (1, [])])
+def test_repeats_are_the_same_whichever_hashes_are_set_aside(spark, monkeypatch, few_in_chunk, hot):
+    monkeypatch.setattr(occurrences, "FEW_IN_CHUNK", few_in_chunk)
+    rng, expected = random.Random(6), []
+    places = [(i, digest, word) for i in (-3, 0, 7, None) for digest in (-1, 1) for word in range(40)]
+    rows = [(int(rng.paretovariate(0.3)) - 1, rng.randrange(len(places))) for _ in range(900)]
+    for value, at in rows:
+        held = sorted(other for own, other in rows if own == value)
+        if any(other % 5 == 0 and other != held[0] for other in held):
+            expected.append((value, *places[at], at % 5 == 0, places[held[0]], len(held), at != held[0]))
+    layout = "hash long, doc_id long, digest long, word long, open boolean"
+    frame = literal_frame(spark, [(value, *places[at], at % 5 == 0) for value, at in rows], layout)
+    found = occurrences.Buckets(5).repeats(frame.repartition(3), iter, hot=hot, name_earliest=True)
+    assert Counter(map(tuple, found.rows.collect())) == Counter(expected)
+
+
 def test_a_passage_in_most_documents_links_each_to_the_first(spark):
     texts = [f"{prose(seed, 12)} {seed} {prose('everywhere', 55)}" for seed in range(900)]
     result = dedup_substrings(documents(spark, texts).repartition(7))
