@@ -67,6 +67,7 @@ def _members(probes: DataFrame, postings: DataFrame, texts: DataFrame, findings:
     For a text that ``asks`` these are its cuts, and for a holder all its repeated passages.
     """
     held = postings.join(materialize(probes.select("crowd", "hash").distinct()), "hash")
+    held = held.select("crowd", "hash", F.inline("places"))
     shared = materialize(
         probes.withColumn("asks", F.lit(True))
         .unionByName(held.withColumn("asks", F.lit(False)), allowMissingColumns=True)

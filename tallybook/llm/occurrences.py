@@ -5,6 +5,8 @@ into one block per bucket of hashes, Spark groups the blocks by bucket, and only
 
 A common hash must not fill its bucket. Each chunk of occurrences sends just its earliest one there, which
 stands for the others. Those are set aside, spread over all buckets, and get their result from a join.
+
+Nor must it fill that join. So repeats are stored and joined as lists of one hash each, and unpacked after.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.llm.batches import packed, scramble, unpacked
+from tallybook.llm.batches import offsets_of, packed, ranges, scramble, unpacked
 from tallybook.sources.scratch import materialize
 
 # A bucket is held in memory, so there is one for each so many bytes of text, and a few for each task.
@@ -26,9 +28,12 @@ BUCKET_BYTES, BUCKETS_PER_TASK = 1 << 22, 4
 CHUNK_ROWS, FEW_IN_CHUNK = 1 << 18, 32
 # What is set aside travels in blocks of this many.
 ASIDE_ROWS = 256
+# A hash with more occurrences than this has several lists.
+LIST_ROWS = 256
 
 PLACE = pa.struct([(name, pa.int64()) for name in ("doc_id", "digest", "word")])
 OCCURRENCE = pa.schema([("hash", pa.int64()), *PLACE, ("open", pa.bool_())])
+SUMMARY = pa.schema([("hash", pa.int64()), ("holders", pa.int64()), ("earliest", PLACE)])
 ORDER = ("unnamed", "doc_id", "digest", "word")
 
 Batches = Iterator[pa.RecordBatch]
@@ -38,8 +43,8 @@ class Repeats(NamedTuple):
     """The hashes that are ``open`` somewhere other than at their earliest place.
 
     ``rows`` are all their occurrences, with the number of ``holders`` and whether they are ``later`` than the
-    earliest. ``hashes`` has ``holders`` and ``earliest`` once per hash. ``places`` has the places of ``rows``
-    and of some common hashes besides, and is cheaper to read.
+    earliest. ``hashes`` has ``holders`` and ``earliest`` once per hash. ``places`` has each ``hash`` of
+    ``rows``, and some common ones besides, with one or more lists of its ``places``.
     """
 
     rows: DataFrame
@@ -71,9 +76,9 @@ class Buckets:
         ``hot`` hashes count as common in every chunk. ``name_earliest`` adds ``earliest`` to each row.
         """
         record, hot, n_buckets = _record(layout), np.array(hot, np.int64), self.count
-        named = [("earliest", PLACE)] * name_earliest
-        result = pa.schema([*layout, *named, ("holders", pa.int64()), ("later", pa.bool_())])
-        settled = result.append(pa.field("common", pa.bool_()))
+        detail = pa.struct([field for field in layout if field.name not in ("hash", *PLACE.names)])
+        lists = ("places", pa.list_(PLACE)), ("details", pa.list_(detail))
+        settled = pa.schema([*SUMMARY, ("continued", pa.bool_()), *lists])
 
         def pack(batches: Batches) -> Batches:
             for rows in _chunks(occurrences(batches), record):
@@ -84,17 +89,17 @@ class Buckets:
 
         blocks = texts.mapInArrow(pack, "bucket long, block binary")
         stored = materialize(blocks.groupBy("bucket").applyInArrow(settle, from_arrow_schema(settled)))
-        place, is_aside = F.struct(*PLACE.names), F.col("holders") == 0
-
-        def hashes(rows: DataFrame) -> DataFrame:
-            first = rows.where(~is_aside & ~F.col("later"))
-            return first.select("hash", "holders", place.alias("earliest")).distinct()
-
-        aside = stored.where(is_aside).select(*layout.names)
-        aside = aside.join(materialize(hashes(stored.where("common"))), "hash")
-        aside = aside.withColumn("later", F.col("earliest") != place)
-        rows = stored.where(~is_aside).select(*result.names).union(aside.select(*result.names))
-        return Repeats(rows, hashes(stored), stored.select("hash", *PLACE.names))
+        first = stored.where("holders > 0")
+        further = stored.where("holders = 0").select("hash", "places", "details")
+        further = further.join(materialize(first.where("continued").select(*SUMMARY.names)), "hash")
+        rows = (
+            first.drop("continued")
+            .unionByName(further)
+            .select(*SUMMARY.names, "details", F.posexplode("places").alias("at", "place"))
+            .withColumns({"detail": F.expr("details[at]"), "later": F.expr("earliest != place")})
+            .select("hash", "place.*", "detail.*", *["earliest"] * name_earliest, "holders", "later")
+        )
+        return Repeats(rows, first.select(*SUMMARY.names), stored.select("hash", "places"))
 
     def by_text(self, rows: DataFrame, work: Callable[[pa.Table], pa.Table], layout: str) -> DataFrame:
         """Give ``work`` the distinct rows of a bucket of whole texts, sorted by all their columns."""
@@ -170,7 +175,7 @@ def _pack(rows: np.ndarray, hot: np.ndarray, n_buckets: int) -> Batches:
     is_common = sizes > FEW_IN_CHUNK
     is_common[sizes > 1] |= np.isin(rows["hash"][heads[sizes > 1]], hot)
     common, sizes = np.flatnonzero(np.repeat(is_common, sizes)), sizes[is_common]
-    earliest, _, asked = _elect(rows.take(common), sizes)
+    earliest, asked = _elect(rows.take(common), sizes)
     rows["weight"][common] = 0
     rows["weight"][common[earliest]], rows["asked"][common[earliest]] = sizes, asked
 
@@ -190,28 +195,39 @@ def _blocks(rows: np.ndarray, heads: np.ndarray, buckets: np.ndarray) -> pa.Reco
 
 
 def _settle(rows: np.ndarray, layout: pa.Schema) -> pa.Table:
-    """The wanted repeats of one bucket, then what was set aside, which has no ``holders`` yet."""
+    """The wanted repeats of one bucket, then what was set aside, in lists of one hash each.
+
+    Only the first list of a hash knows its ``holders``, its ``earliest`` place and whether it is
+    ``continued`` in further lists. These have no ``holders`` yet.
+    """
     aside, sent = np.flatnonzero(rows["weight"] == 0), np.flatnonzero(rows["weight"] > 0)
     sent = sent[np.argsort(rows["hash"][sent])]
     heads, sizes = _groups(rows["hash"][sent])
     holders = np.add.reduceat(rows["weight"][sent], heads, dtype=np.int64)
     sent, sizes, holders = sent[np.repeat(holders > 1, sizes)], sizes[holders > 1], holders[holders > 1]
-    earliest, later, asked = _elect(rows.take(sent), sizes)
-    is_wanted, group = np.repeat(asked, sizes), np.repeat(np.flatnonzero(asked), sizes[asked])
+    earliest, asked = _elect(rows.take(sent), sizes)
+
+    aside = aside[np.argsort(rows["hash"][aside])]
+    listed, starts = np.append(sent[np.repeat(asked, sizes)], aside), offsets_of(sizes[asked])[:-1]
+    bounds = _list_bounds(np.append(sizes[asked], _groups(rows["hash"][aside])[1]))
+    leaders, counts, first = listed[bounds[:-1]], np.zeros_like(bounds[:-1]), bounds.searchsorted(starts)
+    leaders[first], counts[first] = sent[earliest[asked]], holders[asked]
+    summary = rows["hash"][leaders], counts, _structs(rows.take(leaders), PLACE)
+    items, detail = rows.take(listed), layout.field("details").type.value_type
+    lists = (pa.ListArray.from_arrays(bounds, _structs(items, part)) for part in (PLACE, detail))
+    return pa.table([*summary, counts > np.diff(bounds), *lists], schema=layout)
+
 
-    added = {"holders": holders[group], "later": later[is_wanted], "common": (holders > sizes)[group]}
-    columns = {name: np.pad(values, (0, len(aside))) for name, values in added.items()}
-    columns |= _columns(rows.take(np.append(sent[is_wanted], aside)), layout.names)
-    if "earliest" in layout.names:
-        place = _columns(rows.take(np.append(sent[earliest[group]], aside)), PLACE.names)
-        columns["earliest"] = pa.record_batch(place).to_struct_array()
-    return pa.table(columns, schema=layout)
+def _list_bounds(sizes: np.ndarray) -> np.ndarray:
+    """The bounds of the lists into which groups of these ``sizes``, laid end to end, are divided."""
+    in_group = ranges(np.zeros_like(sizes), sizes)
+    return np.append(np.flatnonzero(in_group % LIST_ROWS == 0), len(in_group))
 
 
-def _columns(rows: np.ndarray, names: Sequence[str]) -> dict[str, pa.Array]:
+def _structs(rows: np.ndarray, layout: pa.StructType) -> pa.StructArray:
     nulls = {"doc_id": rows["unnamed"].copy()}
-    own = (name for name in names if name in rows.dtype.names)
-    return {name: pa.array(rows[name].copy(), mask=nulls.get(name)) for name in own}
+    columns = [pa.array(rows[name].copy(), mask=nulls.get(name)) for name in layout.names]
+    return pa.StructArray.from_arrays(columns, layout.names)
 
 
 def _groups(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,8 +236,8 @@ def _groups(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return heads, np.diff(heads, append=len(ordered))
 
 
-def _elect(rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The earliest row of each group, the rows at later places, and the groups with an open one of those."""
+def _elect(rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest row of each group, and the groups with an open row at a later place."""
     group, left = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(rows))
     for name in ORDER:
         values, (heads, n_left) = rows[name][left], _groups(group[left])
@@ -229,4 +245,4 @@ def _elect(rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     later, asked = np.ones(len(rows), bool), np.zeros(len(sizes), bool)
     later[left] = False
     asked[group[later & rows["open"] | rows["asked"]]] = True
-    return left[_groups(group[left])[0]], later, asked
+    return left[_groups(group[left])[0]], asked

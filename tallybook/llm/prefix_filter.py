@@ -53,7 +53,8 @@ SEEN_STEP = 1 << 15
 class ShingleIndex:
     """The ``texts`` around shared seeds, their ``postings``, and per text those ``seen`` before.
 
-    ``repeated`` has the number of holders of each shingle with several, and the earliest of them.
+    ``postings`` has one or more lists of ``places`` per ``hash``. ``repeated`` has the number of holders of
+    each shingle with several, and the earliest of them.
     """
 
     texts: DataFrame
@@ -90,7 +91,7 @@ class ShingleIndex:
     def candidates(self, probes: DataFrame, n_holders: int | None) -> DataFrame:
         """The passages around each probe, with up to ``n_holders`` or else all of its earlier holders."""
         postings = self._met_by(probes) if n_holders else self.postings
-        holders = postings.select("hash", _place().alias("holder"))
+        holders = postings.select("hash", F.inline("places")).select("hash", _place().alias("holder"))
         if n_holders:
             lot = F.pmod(F.xxhash64("holder.doc_id", "holder.digest"), F.lit(n_holders)).alias("lot")
             holders = materialize(holders.groupBy("hash", lot).agg(F.min("holder").alias("holder")))

@@ -28,7 +28,7 @@ from tallybook.llm.occurrences import OCCURRENCE, Buckets, changes
 from tallybook.llm.prefix_filter import ShingleIndex
 from tallybook.llm.rows import Carried, row_key
 from tallybook.operators.groups import top_per_group
-from tallybook.sources.scratch import materialize
+from tallybook.sources.scratch import materialize, transient_shuffles
 
 # Hot signatures are those that a sample of the documents holds several times. The sample decides only how
 # work is spread, never what is found. The list is broadcast, so only the hottest are listed, which leaves no
@@ -62,11 +62,12 @@ def dedup_substrings(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     by_id = docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size"))
     most_rows, n_bytes = (n or 0 for n in by_id.agg(F.max("n"), F.sum("size")).first())
     is_crowded, buckets = most_rows > CROWDED_ID_ROWS, Buckets.for_corpus(docs.sparkSession, n_bytes)
-    if is_crowded:
-        texts = materialize(top_per_group(texts, ["key"], ["key"], 1, "place").drop("place"))
-    candidates = _join_intervals(_link_windows(texts, buckets, search), buckets, search)
-    findings = materialize(_verify(materialize(_pairs(candidates, search)), texts, search))
-    marks = _marks(_add_hidden_copies(findings, texts, buckets, search))
+    with transient_shuffles(docs.sparkSession):
+        if is_crowded:
+            texts = materialize(top_per_group(texts, ["key"], ["key"], 1, "place").drop("place"))
+        candidates = _join_intervals(_link_windows(texts, buckets, search), buckets, search)
+        findings = materialize(_verify(materialize(_pairs(candidates, search)), texts, search))
+        marks = _marks(_add_hidden_copies(findings, texts, buckets, search))
     # Adaptive execution can split a hot key only in a join with a stored table.
     result = _cut(rows.join(materialize(marks) if is_crowded else marks, "key", "left"), search.min_words)
     results = ("doc_id", "text", "n_repeated_words", "n_removed_words", "removed_spans", "source_ids")

@@ -97,6 +97,20 @@ def text_shuffles(frame: DataFrame) -> int:
     return count(frame._jdf.queryExecution().executedPlan())
 
 
+def joined_rows(frame: DataFrame) -> int:
+    """The rows that came out of the joins of ``frame``, which must have been collected once."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if "Join" in node.nodeName() else 0
+        return own + sum(count(node.children().apply(at)) for at in range(node.children().size()))
+
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
     groups = {node: {node} for node in nodes}
     for a, b in links:

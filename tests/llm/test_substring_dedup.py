@@ -1,6 +1,7 @@
 """Substring dedup against a table of every passage, and on planted near copies."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,17 @@ from tallybook.llm.compact_windows import PassageSearch, cartesian_nodes
 from tallybook.llm.passages import are_alike, matching_passages
 from tallybook.llm.substring_dedup import dedup_substrings
 from tallybook.sources.literal import literal_frame
-from tests.llm.corpus import documents, final_plan, in_order, odd_rows, prose, rows_of, with_ids, words
+from tests.llm.corpus import (
+    documents,
+    final_plan,
+    in_order,
+    joined_rows,
+    odd_rows,
+    prose,
+    rows_of,
+    with_ids,
+    words,
+)
 from tests.specification import sample_tables
 
 RESULT = ("doc_id", "text", "n_repeated_words", "n_removed_words", "source_ids")
@@ -216,6 +227,42 @@ def test_repeats_are_the_same_whichever_hashes_are_set_aside(spark, monkeypatch,
     assert Counter(map(tuple, found.rows.collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("n_tasks", [2, 40])
+def test_frequent_hashes_keep_all_holders_without_a_joined_row_for_each(spark, n_tasks):
+    """In two tasks the hashes are common and set aside. In forty they are not, and meet in their buckets."""
+    n_texts, columns = 1200, ("id % 3 AS hash", "id div 3 AS doc_id", "7L AS digest", "id % 3 AS word")
+    frame = spark.range(3 * n_texts, numPartitions=n_tasks).selectExpr(*columns, "true AS open")
+    found = occurrences.Buckets(5).repeats(frame, iter)
+    places = [(value, doc_id, 7, value) for value in range(3) for doc_id in range(n_texts)]
+    assert rows_of(found.rows) == [(*place, True, n_texts, place[1] > 0) for place in places]
+    assert 0 < joined_rows(found.rows) < len(places) / 100
+    assert rows_of(found.hashes) == [(value, n_texts, (0, 7, value)) for value in range(3)]
+    lists = found.places.collect()
+    assert in_order((value, *place) for value, listed in lists for place in listed) == places
+    assert max(len(listed) for _, listed in lists) == occurrences.LIST_ROWS
+
+
+def test_stored_steps_do_not_keep_their_shuffle_files(spark, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    setting, store = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", occurrences.materialize
+
+    def shuffle_files():
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+
+    def checked(rows):
+        older, stored, deadline = shuffle_files(), store(rows), time.monotonic() + 5
+        while shuffle_files() - older:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return stored
+
+    monkeypatch.setattr(occurrences, "materialize", checked)
+    before = spark.conf.get(setting)
+    result = dedup_substrings(documents(spark, [prose("shared", 60)] * 2))
+    assert spark.conf.get(setting) == before
+    assert rows_of(result, "doc_id", "n_removed_words") == [(0, 0), (1, 60)]
+
+
 def test_a_passage_in_most_documents_links_each_to_the_first(spark):
     texts = [f"{prose(seed, 12)} {seed} {prose('everywhere', 55)}" for seed in range(900)]
     result = dedup_substrings(documents(spark, texts).repartition(7))
